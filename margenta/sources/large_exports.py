@@ -1,0 +1,87 @@
+"""Cutting a large export into pieces at record borders, in parallel.
+
+A line break ends a record only outside quotes, which a task cannot see from its own block. So the
+first pass counts each block's quotes and notes its first line break under both assumptions; the
+counts of the earlier blocks then pick the right one. The second pass reads between the cuts. Only
+one small row per block is shuffled. (Ge et al., "Speculative Distributed CSV Data Parsing for Big
+Data Analytics", SIGMOD 2019, describe this as the two-pass approach.)
+"""
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from margenta.sources.files import open_filesystem
+
+PIECE_BYTES = 16 * 2**20
+
+_BLOCKS_PER_TASK = 8
+_HEADER = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")++\n')
+
+
+def _open(path: str) -> pa.NativeFile:
+    filesystem, location = open_filesystem(path)
+    return filesystem.open_input_file(location)
+
+
+def _scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block: its quotes, and the ends of its first lines after an even and an odd number."""
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        with _open(block["path"]) as file:
+            data = np.frombuffer(file.read_at(block["size"], block["start"]), np.uint8)
+        quotes, breaks = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+        parity = np.searchsorted(quotes, breaks) % 2
+        block["quotes"] = len(quotes)
+        for name, ends in (("even_cut", breaks[parity == 0]), ("odd_cut", breaks[parity == 1])):
+            block[name] = block["start"] + int(ends[0]) + 1 if len(ends) else -1
+        yield pa.RecordBatch.from_pylist([block])
+
+
+def _header_of(file: pa.NativeFile) -> bytes:
+    """The bytes of a file up to the end of its first record."""
+    size = 2**12
+    while True:
+        start = file.read_at(min(size, file.size()), 0)
+        header = _HEADER.match(start)
+        if header or len(start) < size:
+            return header.group() if header else start
+        size *= 4
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        with _open(piece["path"]) as file:
+            header = _header_of(file)
+            start, stop = max(piece.pop("cut"), len(header)), piece.pop("stop")
+            piece["content"] = header + file.read_at(max(0, stop - start), start)
+        yield pa.RecordBatch.from_pylist([piece])
+
+
+def read_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Turn ``file_id, path, length`` rows into ``file_id, path, content`` pieces with headers."""
+    n_blocks = files.agg(F.sum("length")).first()[0] // piece_bytes
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
+    blocks = files.selectExpr(
+        "file_id", "path", "length", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start"
+    ).withColumn("size", F.expr(f"least({piece_bytes}L, length - start)"))
+    scanned = blocks.repartition(tasks).mapInArrow(
+        _scan_blocks,
+        "file_id bigint, path string, length bigint, start bigint, size bigint,"
+        " quotes bigint, even_cut bigint, odd_cut bigint",
+    )
+    in_file = Window.partitionBy("path").orderBy("start")
+    cut = "CASE WHEN start = 0 THEN 0 WHEN quotes_before % 2 = 0 THEN even_cut ELSE odd_cut END"
+    pieces = (
+        scanned.withColumn("quotes_before", F.sum("quotes").over(in_file) - F.col("quotes"))
+        .withColumn("cut", F.expr(cut))
+        .where("cut >= 0")
+        .withColumn("stop", F.coalesce(F.lead("cut").over(in_file), "length"))
+        .select("file_id", "path", "cut", "stop")
+    )
+    return pieces.repartition(tasks).mapInArrow(
+        _read_pieces, "file_id bigint, path string, content binary"
+    )
