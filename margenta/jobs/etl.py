@@ -42,6 +42,14 @@ def refused_archives(spark: SparkSession, staging: str) -> PublishedTable:
     return PublishedTable(spark, f"{staging}/refused-archives")
 
 
+def _quarantine_refused(manifest: DataFrame, staging: str, check_key: bool) -> None:
+    statuses = dict(manifest.groupBy("status").count().collect())
+    if check_key and set(statuses) == {"bad_token"}:
+        raise ValueError("no delivery is authentic, so the key is probably wrong")
+    refused_archives(manifest.sparkSession, staging).replace(manifest.where("status != 'ok'"))
+    log.info("%d files extracted; archives refused: %s", statuses.pop("ok", 0), statuses or "none")
+
+
 def run_etl(
     spark: SparkSession,
     source: str,
@@ -49,6 +57,7 @@ def run_etl(
     serving: str,
     key: KeyLike = None,
     force: bool = False,
+    check_key: bool = True,
 ) -> EtlReport:
     """Extract and stage the deliveries, then append cost and sales to the serving store.
 
@@ -59,14 +68,15 @@ def run_etl(
         key: the deliveries' key; by default the one in the environment.
         force: extract and stage again although the stage is whole. Otherwise a whole stage is
             reused, and neither the source nor the key is touched.
+        check_key: fail, instead of staging an empty ledger, if every delivery is refused as
+            altered or foreign.
     """
     stage = open_stage(spark, staging)
     if stage.is_whole() and not force:
         staged = reuse_stage(stage)
     else:
         extracted = storage.new_folder(f"{staging}/extracted", "run")
-        manifest = extract_folder(spark, source, extracted, key)
-        refused_archives(spark, staging).replace(manifest.where("status != 'ok'"))
+        _quarantine_refused(extract_folder(spark, source, extracted, key), staging, check_key)
         staged = build_stage(stage, extracted, CSV_FILES, force=True)
     ledger, store = stage.ledger(), ServingStore(spark, serving)
     return EtlReport(staged, load_costs(ledger, store), load_sales(ledger, store))
@@ -77,7 +87,7 @@ def etl_full_run(spark: SparkSession, data_dir: str, key: KeyLike = None) -> Dat
     key = resolve_key(key)
     source = land_deliveries(spark, data_dir, "sealed_archives")
     store = ServingStore(spark, scratch_folder(spark, "serving"))
-    run_etl(spark, source, scratch_folder(spark, "staging"), store.root, key)
+    run_etl(spark, source, scratch_folder(spark, "staging"), store.root, key, check_key=False)
     costs, sales = (
         store.table(name).read().selectExpr(f"'{name}' AS tabla", "*") for name in LONG_TABLES
     )

@@ -27,9 +27,9 @@ def extract(archives: DataFrame, target: str, key: KeyLike = None) -> DataFrame:
 
 
 def extract_folder(spark: SparkSession, source: str, target: str, key: KeyLike = None) -> DataFrame:
-    """``extract`` every file under ``source``."""
+    """``extract`` every file under ``source``. The manifest also has each archive's ``path``."""
     key = resolve_key(key)
-    archives = read_every_file(spark, source).withColumnRenamed("file_id", "archive_id")
+    archives = read_every_file(spark, source).selectExpr("file_id AS archive_id", "path", "content")
     return extract(archives, target, key)
 
 
@@ -48,7 +48,7 @@ def extract_archives(spark: SparkSession, data_dir: str, key: KeyLike = None) ->
     """Unpack every delivered archive and list what came out of it."""
     key = resolve_key(key)
     source = land_deliveries(spark, data_dir, "sealed_archives")
-    return extract_folder(spark, source, scratch_folder(spark, "extracted"), key)
+    return extract_folder(spark, source, scratch_folder(spark, "extracted"), key).drop("path")
 
 
 def transcode_exports(spark: SparkSession, data_dir: str) -> DataFrame:

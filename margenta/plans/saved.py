@@ -9,7 +9,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +100,7 @@ def _report_rows(
         [(report.spec_id, [], 0) for report in reports if not report.group_keys],
         "spec_id bigint, group_values array<string>, covered int",
     )
-    scans = []
+    scans = [ledger.select(*columns).limit(0)]
     for start in range(0, len(reports), REPORTS_PER_SCAN):
         batch = reports[start : start + REPORTS_PER_SCAN]
         matches = [
@@ -119,7 +119,7 @@ def _report_rows(
                 "spec_id", f"CASE spec_id {values} END AS group_values", "1 AS covered", *columns
             )
         )
-    return reduce(lambda rows, scan: scan.unionByName(rows, True), scans, placeholders)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans, placeholders)
 
 
 def run_reports(ledger: DataFrame, reports: Sequence[SavedReport]) -> DataFrame:

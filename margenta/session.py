@@ -9,8 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where a later step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The stage has three partitions and a serving table one per year: write them without a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Lets a task write the stage's three partitions without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

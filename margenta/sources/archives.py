@@ -12,19 +12,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from margenta.sources import storage
 from margenta.sources.files import new_file, open_filesystem, safe_name
 from margenta.sources.scratch import materialize
 
-_MANIFEST = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "member": pa.string(),
-        "status": pa.string(),
-        "n_bytes": pa.int64(),
-        "sha256": pa.string(),
-    }
+_MEMBER = pa.schema(
+    {"member": pa.string(), "status": pa.string(), "n_bytes": pa.int64(), "sha256": pa.string()}
 )
 
 # What ``zipfile`` raises on archives that are cut, corrupt, encrypted or oddly compressed.
@@ -86,19 +81,20 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     Members are streamed, so their size is not limited by memory, and nothing is written from an
     archive that does not unpack whole. The result lists each member with status ``ok``, and each
-    other archive as ``bad_token`` (null content), ``bad_zip`` or ``empty``.
+    other archive as ``bad_token`` (null content), ``bad_zip`` or ``empty``, after the archive's
+    own columns.
     """
     target = storage.qualified(archives.sparkSession, folder)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = open_filesystem(target)
         for batch in batches:
-            ids, manifest = batch["archive_id"].to_pylist(), []
-            for archive_id, content in zip(ids, batch["content"], strict=True):
-                members = _unpack(content.as_py(), filesystem, f"{root}/archive-{archive_id}")
-                manifest += [{"archive_id": archive_id, **member} for member in members]
-            yield pa.RecordBatch.from_pylist(manifest, _MANIFEST)
+            described, manifest = batch.drop_columns("content"), []
+            for archive, content in zip(described.to_pylist(), batch["content"], strict=True):
+                place = f"{root}/archive-{archive['archive_id']}"
+                manifest += [archive | row for row in _unpack(content.as_py(), filesystem, place)]
+            yield pa.RecordBatch.from_pylist(manifest, pa.schema([*described.schema, *_MEMBER]))
 
     storage.make_folder(archives.sparkSession, target)
-    contents = archives.select("archive_id", "content")
-    return materialize(contents.mapInArrow(unpack, from_arrow_schema(_MANIFEST)))
+    schema = StructType([*archives.drop("content").schema, *from_arrow_schema(_MEMBER)])
+    return materialize(archives.mapInArrow(unpack, schema))

@@ -39,10 +39,10 @@ def safe_name(name: str) -> str:
 
     Different texts get different names. An overlong one keeps its end, and so its extension.
     """
-    escaped = quote(name, safe=" ") or "%"
-    if escaped[0] in "._":
-        escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
-    if escaped[-1] == "_":
+    escaped = quote(name, safe=" ")
+    if escaped[:1] in ("", ".", "_"):
+        escaped = f"%{escaped}"
+    if escaped.endswith("_"):
         escaped = f"{escaped[:-1]}%5F"
     if len(escaped) > _LONGEST_NAME:
         escaped = f"{hashlib.sha256(escaped.encode()).hexdigest()}-{escaped[-100:]}"

@@ -45,9 +45,14 @@ class ServingStore:
 
     def sql(self, text: str, **parameters) -> DataFrame:
         """Answer Spark SQL in which the tables go by their names; ``:name`` marks a parameter."""
-        for name in self.names():
-            self.table(name).read().createOrReplaceTempView(name)
-        return self.spark.sql(text, args=parameters)
+        names = self.names()
+        try:
+            for name in names:
+                self.table(name).read().createOrReplaceTempView(name)
+            return self.spark.sql(text, args=parameters)
+        finally:
+            for name in names:
+                self.spark.catalog.dropTempView(name)
 
 
 def _checked(name: str) -> str:
