@@ -10,22 +10,43 @@ from pyspark.sql import DataFrame
 from margenta.catalog import named_queries
 from margenta.jobs.encryption import open_files, seal_files
 from margenta.jobs.etl import open_stage, run_etl
-from margenta.jobs.extraction import extract_folder
+from margenta.jobs.extraction import extract_folder, transcode
 from margenta.jobs.reporting import refresh_model
 from margenta.jobs.staging import build_stage
+from margenta.jobs.upkeep import keep_latest_loads, reload_cost_year
 from margenta.operators.fernet import generate_key, resolve_key
-from margenta.schema import COSTS_TABLE, SALES_TABLE
+from margenta.operators.filters import filter_from_text
+from margenta.operators.ledger_query import query_ledger
+from margenta.quality.ledger import validate_run
+from margenta.schema import COSTS_TABLE, MONTHS, SALES_TABLE
 from margenta.session import get_session
+from margenta.sources.downloads import download
 from margenta.sources.exports import CSV_FILES
 from margenta.sources.files import read_every_file
 from margenta.sources.serving import ServingStore
+from margenta.streaming.deliveries import ingest_exports
 
 Arguments = argparse.Namespace
 
 
+def _ledger(args: Arguments) -> DataFrame:
+    return open_stage(get_session(), args.staging).ledger().drop("file_id")
+
+
+def _store(args: Arguments) -> ServingStore:
+    return ServingStore(get_session(), args.serving)
+
+
 def _run(args: Arguments) -> None:
     """Extract, stage and load: the whole batch job."""
-    run_etl(get_session(), args.source, args.staging, args.serving, force=args.force)
+    places = (args.source, args.staging, args.serving)
+    run_etl(get_session(), *places, force=args.force, overwrite=args.overwrite)
+
+
+def _fetch(args: Arguments) -> DataFrame:
+    """Download the deliveries listed in a text file, one URL per line."""
+    lines = get_session().read.text(args.urls).selectExpr("trim(value) AS url")
+    return download(lines.where("url != ''"), args.target)
 
 
 def _extract(args: Arguments) -> DataFrame:
@@ -33,31 +54,76 @@ def _extract(args: Arguments) -> DataFrame:
     return extract_folder(get_session(), args.source, args.target)
 
 
+def _transcode(args: Arguments) -> DataFrame:
+    """Convert every Latin-1 file of a folder to UTF-8."""
+    return transcode(read_every_file(get_session(), args.source), args.target)
+
+
 def _stage(args: Arguments) -> None:
     """Stage plain CSV exports; a later run loads from that stage."""
     build_stage(open_stage(get_session(), args.staging), args.source, CSV_FILES, args.force)
 
 
+def _ingest(args: Arguments) -> None:
+    """Add to the stage the CSV exports that earlier calls of this command have not seen."""
+    query = ingest_exports(get_session(), args.source, args.staging, CSV_FILES, args.every)
+    query.awaitTermination()
+
+
+def _validate(args: Arguments) -> DataFrame:
+    """Show the validation report of the staged ledger."""
+    return validate_run(_ledger(args))
+
+
+def _report(args: Arguments) -> DataFrame:
+    """Filter, group and total the staged ledger."""
+    filters = [filter_from_text(*test) for test in args.where]
+    return query_ledger(
+        _ledger(args),
+        filters,
+        args.by,
+        months=args.months,
+        quarters=args.quarters,
+        annual=args.annual,
+        long=args.long,
+        sort=True,
+    )
+
+
+def _dedupe(args: Arguments) -> None:
+    """Keep only the last loaded row of each figure in a long serving table."""
+    keep_latest_loads(_store(args).table(args.table))
+
+
+def _reload_year(args: Arguments) -> None:
+    """Replace one fiscal year of the long cost table from the stage."""
+    reload_cost_year(_store(args).table(COSTS_TABLE), _ledger(args), args.year)
+
+
 def _model(args: Arguments) -> DataFrame:
     """Rebuild the dashboard's calendar and fact tables from the serving store."""
-    store = ServingStore(get_session(), args.serving)
-    costs, sales = (store.table(name).read() for name in (COSTS_TABLE, SALES_TABLE))
+    costs, sales = (_store(args).table(name).read() for name in (COSTS_TABLE, SALES_TABLE))
     return refresh_model(costs, sales, args.target)
 
 
+def _expose(args: Arguments) -> None:
+    """Point views in a catalog database at the current serving tables, for reporting tools."""
+    _store(args).expose(args.database)
+
+
 def _sql(args: Arguments) -> DataFrame:
     """Answer SQL over the serving tables."""
-    return ServingStore(get_session(), args.serving).sql(args.statement)
+    return _store(args).sql(args.statement)
 
 
 def _tables(args: Arguments) -> DataFrame:
     """List the serving tables with their row counts."""
-    return ServingStore(get_session(), args.serving).inventory()
+    return _store(args).inventory()
 
 
 def _drop(args: Arguments) -> None:
     """Drop a serving table and print the data folders that can now be deleted."""
-    store = ServingStore(get_session(), args.serving)
+    store = _store(args)
     store.drop(args.table)
     print(*store.table(args.table).unused_folders(), sep="\n")
 
@@ -94,16 +160,39 @@ def _new_key(_: Arguments) -> None:
     print(generate_key())
 
 
-_OPTIONS = {
+_SWITCH = {"action": argparse.BooleanOptionalAction, "default": True}
+
+_ARGUMENTS = {
+    "source": {"help": "folder to read"},
+    "target": {"help": "folder to write to"},
+    "staging": {"help": "folder of the stage and its quarantines"},
+    "serving": {"help": "folder of the serving store"},
+    "year": {"type": int},
     "--force": {"action": "store_true", "help": "stage again although the stage is whole"},
+    "--overwrite": {"action": "store_true", "help": "replace the served rows instead of adding"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+    "--every": {"help": "keep running and look for new files at this interval, as in '5 minutes'"},
+    "--where": {"action": "append", "default": [], "nargs": 3, "metavar": ("COLUMN", "OP", "VALUE")},
+    "--by": {"nargs": "+", "metavar": "COLUMN"},
+    "--months": {"nargs": "+", "default": MONTHS, "metavar": "MONTH"},
+    "--quarters": _SWITCH,
+    "--annual": _SWITCH,
+    "--long": {"action": "store_true", "help": "one row per amount instead of one column"},
 }
 
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "run": (_run, "source staging serving --force"),
+    "run": (_run, "source staging serving --force --overwrite"),
+    "fetch": (_fetch, "urls target --output"),
     "extract": (_extract, "source target --output"),
+    "transcode": (_transcode, "source target --output"),
     "stage": (_stage, "source staging --force"),
+    "ingest": (_ingest, "source staging --every"),
+    "validate": (_validate, "staging --output"),
+    "report": (_report, "staging --where --by --months --quarters --annual --long --output"),
+    "dedupe": (_dedupe, "serving table"),
+    "reload-year": (_reload_year, "staging serving year"),
     "model": (_model, "serving target --output"),
+    "expose": (_expose, "serving database"),
     "sql": (_sql, "serving statement --output"),
     "tables": (_tables, "serving --output"),
     "drop": (_drop, "serving table"),
@@ -123,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for argument in arguments.split():
-            command.add_argument(argument, **_OPTIONS.get(argument, {}))
+            command.add_argument(argument, **_ARGUMENTS.get(argument, {}))
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(message)s")

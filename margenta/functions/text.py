@@ -1,6 +1,7 @@
 """Text clean-up as JVM expressions."""
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ ACCENTED = "áéíóúÁÉÍÓÚüÜñÑ"
 UNACCENTED = "aeiouAEIOUuUnN"
 REPLACEMENT_CHARACTER = "�"
 
+LATIN_CAPITALS = "".join(letter for letter in map(chr, range(256)) if letter.isupper())
+
 # Symbols that report fonts lack, with the text shown instead.
 PLAIN_SYMBOLS = {
     **dict.fromkeys("┌┐└┘├┤┬┴┼", "+"),
@@ -34,32 +37,35 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def without_accents(column: str) -> Column:
-    """Spanish accents folded and U+FFFD deleted; every other character stays.
+def is_ascii(text: Column) -> Column:
+    """Whether each character is one byte: a cheap test that lets most text skip a costly one."""
+    return F.octet_length(text) == F.length(text)
+
 
-    ``translate`` looks up each character, so ASCII values, the usual case, bypass it.
-    """
-    text = quoted(column)
-    return F.expr(
-        f"IF(octet_length({text}) = length({text}), {text},"
-        f" translate({text}, '{ACCENTED}{REPLACEMENT_CHARACTER}', '{UNACCENTED}'))"
-    )
+def without_accents(text: Column) -> Column:
+    """Spanish accents folded and U+FFFD deleted; every other character stays."""
+    folded = F.translate(text, ACCENTED + REPLACEMENT_CHARACTER, UNACCENTED)
+    return F.when(is_ascii(text), text).otherwise(folded)
 
 
 def has_accents(text: Column) -> Column:
     """Whether ``without_accents`` would change the text."""
-    return text.rlike(f"[{ACCENTED}{REPLACEMENT_CHARACTER}]")
+    return ~is_ascii(text) & text.rlike(f"[{ACCENTED}{REPLACEMENT_CHARACTER}]")
+
+
+def replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Every occurrence of each key replaced by its value, key after key."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def without_symbols(column: str) -> Column:
+def without_symbols(text: Column) -> Column:
     """Box drawing, arrows and status marks spelt in ASCII."""
-    text = plain = quoted(column)
-    for symbol, spelling in PLAIN_SYMBOLS.items():
-        plain = f"replace({plain}, '{symbol}', '{spelling}')"
-    return F.expr(f"IF(octet_length({text}) = length({text}), {text}, {plain})")
+    return F.when(is_ascii(text), text).otherwise(replace_all(text, PLAIN_SYMBOLS))
 
 
-def normal_label(column: str) -> Column:
+def normal_label(text: Column) -> Column:
     """The form that spellings of one label share: no accents, a-z raised, single inner spaces."""
-    raised = F.translate(without_accents(column), string.ascii_lowercase, string.ascii_uppercase)
+    raised = F.translate(without_accents(text), string.ascii_lowercase, string.ascii_uppercase)
     return F.trim(F.regexp_replace(raised, "[ \N{NO-BREAK SPACE}]+", " "))

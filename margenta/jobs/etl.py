@@ -2,16 +2,17 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from margenta.jobs.extraction import extract_folder, land_deliveries
+from margenta.jobs.extraction import extract_folder, extracted_exports, land_deliveries
 from margenta.jobs.loading import LoadReport, last_id, load_costs, load_sales
-from margenta.jobs.staging import StageReport, build_stage, reuse_stage
+from margenta.jobs.staging import StageReport, reuse_stage, write_stage
 from margenta.operators.fernet import KeyLike, resolve_key
 from margenta.schema import COSTS_TABLE, SALES_TABLE
+from margenta.session import together
 from margenta.sources import storage
-from margenta.sources.exports import CSV_FILES
 from margenta.sources.published import PublishedTable
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.serving import ServingStore
@@ -57,6 +58,7 @@ def run_etl(
     serving: str,
     key: KeyLike = None,
     force: bool = False,
+    overwrite: bool = False,
     check_key: bool = True,
 ) -> EtlReport:
     """Extract and stage the deliveries, then append cost and sales to the serving store.
@@ -68,6 +70,7 @@ def run_etl(
         key: the deliveries' key; by default the one in the environment.
         force: extract and stage again although the stage is whole. Otherwise a whole stage is
             reused, and neither the source nor the key is touched.
+        overwrite: replace what the two tables hold. By default each run adds its rows again.
         check_key: fail, instead of staging an empty ledger, if every delivery is refused as
             altered or foreign.
     """
@@ -76,10 +79,12 @@ def run_etl(
         staged = reuse_stage(stage)
     else:
         extracted = storage.new_folder(f"{staging}/extracted", "run")
-        _quarantine_refused(extract_folder(spark, source, extracted, key), staging, check_key)
-        staged = build_stage(stage, extracted, CSV_FILES, force=True)
+        manifest = extract_folder(spark, source, extracted, key)
+        _quarantine_refused(manifest, staging, check_key)
+        staged = write_stage(stage, extracted_exports(manifest))
     ledger, store = stage.ledger(), ServingStore(spark, serving)
-    return EtlReport(staged, load_costs(ledger, store), load_sales(ledger, store))
+    loads = [partial(load, ledger, store, overwrite=overwrite) for load in (load_costs, load_sales)]
+    return EtlReport(staged, *together(spark, *loads))
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, key: KeyLike = None) -> DataFrame:

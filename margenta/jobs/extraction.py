@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from margenta.operators.fernet import KeyLike, resolve_key, try_unseal
 from margenta.sources.archives import unpack_archives
 from margenta.sources.files import read_every_file, write_files
+from margenta.sources.pieces import read_in_pieces
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.tables import read_spread
 
@@ -33,6 +34,14 @@ def extract_folder(spark: SparkSession, source: str, target: str, key: KeyLike =
     return extract(archives, target, key)
 
 
+def extracted_exports(manifest: DataFrame) -> DataFrame:
+    """``file_id, path, content`` of a manifest's CSV members; ``file_id`` is their archive's id."""
+    members = manifest.where("member ILIKE '%.csv'")
+    return read_in_pieces(
+        members.selectExpr("archive_id AS file_id", "written_to AS path", "n_bytes AS length")
+    )
+
+
 def transcode(files: DataFrame, target: str) -> DataFrame:
     """Write each Latin-1 file as UTF-8; return the sizes and the digest of what was written."""
     converted = files.selectExpr(
@@ -48,7 +57,8 @@ def extract_archives(spark: SparkSession, data_dir: str, key: KeyLike = None) ->
     """Unpack every delivered archive and list what came out of it."""
     key = resolve_key(key)
     source = land_deliveries(spark, data_dir, "sealed_archives")
-    return extract_folder(spark, source, scratch_folder(spark, "extracted"), key).drop("path")
+    manifest = extract_folder(spark, source, scratch_folder(spark, "extracted"), key)
+    return manifest.drop("path", "written_to")
 
 
 def transcode_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,16 @@ table shows them only once all are written.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from margenta.functions.periods import label_order
-from margenta.operators.filters import ACTUAL_COST, ACTUAL_SALES, Filters, filter_rows
+from margenta.operators.filters import ACTUAL_COST, ACTUAL_SALES, filter_rows
 from margenta.operators.ledger_query import query_ledger
 from margenta.operators.ordering import Numbered, number_rows
 from margenta.operators.reshape import to_long
@@ -29,7 +30,7 @@ from margenta.schema import (
     WIDE_TABLE,
 )
 from margenta.sources.published import PublishedTable
-from margenta.sources.scratch import scratch_folder
+from margenta.sources.scratch import scratch_folder, scratch_scope
 from margenta.sources.serving import ServingStore
 from margenta.sources.tables import SCHEMAS, read_ledger, small_table, table_path
 
@@ -106,60 +107,80 @@ def with_ids(numbered: Numbered, after: int) -> DataFrame:
     return numbered.rows.selectExpr(f"position + {after}L AS id", "* EXCEPT (position)")
 
 
-def append_numbered(table: PublishedTable, numbered: Numbered) -> int:
-    """Append under the table's next ids, creating it if absent. Returns the rows inserted."""
+def append_numbered(table: PublishedTable, numbered: Numbered, overwrite: bool = False) -> int:
+    """Append under the table's next ids, creating it if absent. Returns the rows inserted.
+
+    With ``overwrite`` the earlier rows go at the same moment; their ids are not used again.
+    """
     require_periods(numbered.rows)
     after = last_id(table)
-    table.append(with_ids(numbered, after), last_id=after + numbered.size)
+    write = table.replace if overwrite else table.append
+    write(with_ids(numbered, after), last_id=after + numbered.size)
     return numbered.size
 
 
-def append_long(table: PublishedTable, rows: DataFrame) -> int:
+def append_long(table: PublishedTable, rows: DataFrame, overwrite: bool = False) -> int:
     """Append a long result. Key columns that it lacks are null."""
-    return append_numbered(table, number_long(rows))
+    with scratch_scope(table.spark):
+        return append_numbered(table, number_long(rows), overwrite)
+
+
+def append_months(table: PublishedTable, groups: DataFrame, overwrite: bool = False) -> int:
+    """As ``append_long``, and cheaper, for a result that still has its months as columns."""
+    with scratch_scope(table.spark):
+        return append_numbered(table, number_months(groups), overwrite)
 
 
-def append_wide(table: PublishedTable, rows: DataFrame) -> int:
+def append_wide(table: PublishedTable, rows: DataFrame, overwrite: bool = False) -> int:
     """Append a wide result, which must have every key and every amount column."""
     present = {column.lower() for column in rows.columns}
     if missing := [name for name in SERVED_WIDE.names[1:] if name not in present]:
         raise ValueError(f"a wide load needs the columns {missing}")
-    return append_numbered(table, number_rows(conform(rows, SERVED_WIDE), COST_KEYS))
+    with scratch_scope(table.spark):
+        return append_numbered(table, number_rows(conform(rows, SERVED_WIDE), COST_KEYS), overwrite)
 
 
-def _set_aside_undated(
-    ledger: DataFrame, filters: Filters, store: ServingStore, name: str
-) -> tuple[DataFrame, int]:
-    """Keep the qualifying rows without a year for repair; return the dated ledger and their count."""
-    undated = store.set_aside(name)
-    undated.replace(filter_rows(ledger, filters).where("ano IS NULL").hint("rebalance"))
-    return ledger.where("ano IS NOT NULL"), undated.read().count()
+def _set_aside(undated: DataFrame, table: PublishedTable) -> int:
+    seen = Observation()
+    table.replace(undated.hint("rebalance").observe(seen, F.expr("count(*) AS rows")))
+    return seen.get["rows"]
 
 
-def _reported(report: LoadReport) -> LoadReport:
-    log.info("%s: %d rows inserted, %d set aside", report.table, report.inserted, report.set_aside)
-    return report
+def _load(
+    rows: DataFrame, result: DataFrame, append: Callable, store: ServingStore, name: str
+) -> LoadReport:
+    """Append the dated part of a result, and keep the undated rows behind it for repair."""
+    set_aside = _set_aside(rows.where("ano IS NULL"), store.set_aside(name))
+    inserted = append(store.table(name), result.where("ano IS NOT NULL"))
+    log.info("%s: %d rows inserted, %d set aside", name, inserted, set_aside)
+    return LoadReport(name, inserted, set_aside)
 
 
-def load_costs(ledger: DataFrame, store: ServingStore, name: str = COSTS_TABLE) -> LoadReport:
+def load_costs(
+    ledger: DataFrame, store: ServingStore, name: str = COSTS_TABLE, overwrite: bool = False
+) -> LoadReport:
     """Append monthly actual cost by account level to a long table."""
-    dated, set_aside = _set_aside_undated(ledger, ACTUAL_COST, store, name)
-    inserted = append_numbered(store.table(name), number_months(monthly_costs(dated, long=False)))
-    return _reported(LoadReport(name, inserted, set_aside))
+    append = partial(append_months, overwrite=overwrite)
+    result = monthly_costs(ledger, long=False)
+    return _load(filter_rows(ledger, ACTUAL_COST), result, append, store, name)
 
 
-def load_sales(ledger: DataFrame, store: ServingStore, name: str = SALES_TABLE) -> LoadReport:
+def load_sales(
+    ledger: DataFrame, store: ServingStore, name: str = SALES_TABLE, overwrite: bool = False
+) -> LoadReport:
     """Append monthly actual sales to a long table."""
-    dated, set_aside = _set_aside_undated(ledger, ACTUAL_SALES, store, name)
-    inserted = append_numbered(store.table(name), number_months(monthly_sales(dated, long=False)))
-    return _reported(LoadReport(name, inserted, set_aside))
+    append = partial(append_months, overwrite=overwrite)
+    result = monthly_sales(ledger, long=False)
+    return _load(filter_rows(ledger, ACTUAL_SALES), result, append, store, name)
 
 
-def load_wide_costs(ledger: DataFrame, store: ServingStore, name: str = WIDE_TABLE) -> LoadReport:
+def load_wide_costs(
+    ledger: DataFrame, store: ServingStore, name: str = WIDE_TABLE, overwrite: bool = False
+) -> LoadReport:
     """Append actual cost with months, quarters and annual total as columns to a wide table."""
-    dated, set_aside = _set_aside_undated(ledger, ACTUAL_COST, store, name)
-    inserted = append_wide(store.table(name), query_ledger(dated, ACTUAL_COST, COST_KEYS))
-    return _reported(LoadReport(name, inserted, set_aside))
+    append = partial(append_wide, overwrite=overwrite)
+    result = query_ledger(ledger, ACTUAL_COST, COST_KEYS)
+    return _load(filter_rows(ledger, ACTUAL_COST), result, append, store, name)
 
 
 def working_store(spark: SparkSession, data_dir: str, *names: str) -> ServingStore:
@@ -199,7 +220,7 @@ def load_not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = []
     for attempt, offer in enumerate([groups, groups.where("ano IS NOT NULL")], 1):
         try:
-            offered, violations = append_numbered(table, number_months(offer)), 0
+            offered, violations = append_months(table, offer), 0
         except NotNullError as refusal:
             offered, violations = refusal.offered, refusal.violations
         state = table.read().selectExpr("count(*)", "max(id)").first()

@@ -1,11 +1,14 @@
 """What dashboards and analysts use of the serving store: the model, ad-hoc SQL, the inventory."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from margenta.functions.periods import MONTH_LIST
 from margenta.jobs.loading import EARLIER_LOADS, working_store
 from margenta.plans.dashboard import calendar_of, calendar_share, read_served, with_periods
 from margenta.schema import COSTS_TABLE, SALES_TABLE, WIDE_TABLE
+from margenta.session import together
 from margenta.sources.published import PublishedTable
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.serving import ServingStore
@@ -34,17 +37,14 @@ def refresh_model(costs: DataFrame, sales: DataFrame, target: str) -> DataFrame:
 
     All three are written before any is published, so a failed refresh leaves the old model.
     """
-    names = (COSTS_TABLE, SALES_TABLE, CALENDAR_TABLE)
-    tables = [PublishedTable(costs.sparkSession, f"{target}/{name}") for name in names]
-    cost_facts, sales_facts, calendar = tables
-    versions = [
-        table.write(with_periods(rows).where("periodo IS NOT NULL"))
-        for table, rows in ((cost_facts, costs), (sales_facts, sales))
-    ]
-    versions.append(calendar.write(calendar_of(cost_facts.read(versions[0]))))
-    for table, version in zip(tables, versions, strict=True):
+    spark = costs.sparkSession
+    costs, sales = (with_periods(rows).where("periodo IS NOT NULL") for rows in (costs, sales))
+    model = {COSTS_TABLE: costs, SALES_TABLE: sales, CALENDAR_TABLE: calendar_of(costs)}
+    tables = {name: PublishedTable(spark, f"{target}/{name}") for name in model}
+    versions = together(spark, *[partial(tables[name].write, model[name]) for name in model])
+    for table, version in zip(tables.values(), versions, strict=True):
         table.publish(version)
-    return calendar_share(cost_facts.read(), sales_facts.read())
+    return calendar_share(tables[COSTS_TABLE].read(), tables[SALES_TABLE].read())
 
 
 def bi_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,11 @@ def served_sql(spark: SparkSession, data_dir: str, question: str = LOSS_MAKING_L
 def served_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three serving tables, and list the store before and after the wide one goes."""
     store = ServingStore(spark, scratch_folder(spark, "serving"))
-    for name, source in EARLIER_LOADS.items():
-        store.table(name).replace(read_table(spark, data_dir, source))
+    copies = [
+        partial(store.table(name).replace, read_table(spark, data_dir, source))
+        for name, source in EARLIER_LOADS.items()
+    ]
+    together(spark, *copies)
     before = store.inventory().selectExpr("'before' AS phase", "*")
     # A drop that is retried finds nothing and passes.
     store.drop(WIDE_TABLE)

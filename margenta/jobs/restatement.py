@@ -1,9 +1,10 @@
 """Applying the restatement feed to the staged ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from margenta.operators.cleaning import fold_text_columns
-from margenta.operators.joins import join_on
+from margenta.operators.joins import join_on, look_up
 from margenta.operators.versions import latest_per_key
 from margenta.schema import LEDGER_COLUMNS, LINE_KEY
 from margenta.sources.published import PublishedTable
@@ -20,15 +21,12 @@ def apply_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """
     newest = materialize(latest_per_key(fold_text_columns(feed)))
     restated = newest.select(*LINE_KEY)
-    kept = join_on(ledger, restated, LINE_KEY, "left_anti").selectExpr(
+    kept = look_up(ledger, restated, LINE_KEY, "left_anti").selectExpr(
         *LEDGER_COLUMNS, "'kept' AS origin", "bigint(NULL) AS change_id"
     )
-    staged = (
-        join_on(ledger.select(*LINE_KEY), restated, LINE_KEY, "left_semi")
-        .distinct()
-        .selectExpr(*LINE_KEY, "'replaced' AS origin")
-    )
-    applied = join_on(newest, staged, LINE_KEY, "left").selectExpr(
+    staged = join_on(ledger.select(*LINE_KEY).distinct(), restated, LINE_KEY, "left_semi")
+    replaced = staged.withColumn("origin", F.lit("replaced"))
+    applied = join_on(newest, replaced, LINE_KEY, "left").selectExpr(
         *LEDGER_COLUMNS, "coalesce(origin, 'added') AS origin", "change_id"
     )
     return kept.unionByName(applied)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from margenta.jobs.extraction import land_deliveries
-from margenta.sources.exports import FAULTS, judge_records, read_exports
+from margenta.sources.exports import FAULTS, judge_records, read_export_table, read_exports
+from margenta.sources.files import read_files
 from margenta.sources.published import PublishedTable
 from margenta.sources.scratch import materialize, scratch_folder
 from margenta.sources.stage import Stage, staged_rows
-from margenta.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
 
@@ -36,16 +36,13 @@ def reuse_stage(stage: Stage) -> StageReport:
     return _report("skipped", stage.read())
 
 
-def build_stage(stage: Stage, source: str, pattern: str = "*", force: bool = False) -> StageReport:
-    """Stage the exports under ``source``, unless the stage is whole and this is not forced.
+def write_stage(stage: Stage, files: DataFrame) -> StageReport:
+    """Make the records of ``file_id, path, content`` rows the stage.
 
-    A new stage is published only once it is known to hold every record that was read.
+    The new stage is published only once it is known to hold every record that was read.
     """
-    if stage.is_whole() and not force:
-        return reuse_stage(stage)
     read = Observation()
-    rows = staged_rows(read_exports(stage.spark, source, pattern))
-    version = stage.write(rows.observe(read, F.expr("count(*) AS records")))
+    version = stage.write(staged_rows(files).observe(read, F.expr("count(*) AS records")))
     report = _report("built", stage.read(version))
     if report.staged + report.rejected != read.get["records"]:
         raise RuntimeError(f"{read.get['records']} records were read, but the stage has {report}")
@@ -53,6 +50,13 @@ def build_stage(stage: Stage, source: str, pattern: str = "*", force: bool = Fal
     return report
 
 
+def build_stage(stage: Stage, source: str, pattern: str = "*", force: bool = False) -> StageReport:
+    """Stage the exports under ``source``, unless the stage is whole and this is not forced."""
+    if stage.is_whole() and not force:
+        return reuse_stage(stage)
+    return write_stage(stage, read_exports(stage.spark, source, pattern))
+
+
 def account_for_records(files: DataFrame, quarantine: PublishedTable) -> DataFrame:
     """Count each file's records by verdict, and put the rejected ones into the quarantine."""
     verdicts = materialize(
@@ -74,7 +78,20 @@ def stage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.ledger()
 
 
+def stage_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much smaller the stage is than the raw exports, to plan storage."""
+    source = land_deliveries(spark, data_dir, "export_files")
+    stage = Stage(spark, scratch_folder(spark, "stage"))
+    report = build_stage(stage, source)
+    sizes = read_files(spark, source).agg(
+        F.lit(report.staged + report.rejected).cast("bigint").alias("n_records"),
+        F.expr("coalesce(sum(length), 0) AS raw_bytes"),
+        F.lit(stage.size()).cast("bigint").alias("stage_bytes"),
+    )
+    return sizes.withColumn("saved_pct", F.expr("100 * (1 - try_divide(stage_bytes, raw_bytes))"))
+
+
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every export: accepted, or rejected for a reason."""
     quarantine = PublishedTable(spark, scratch_folder(spark, "quarantine"))
-    return account_for_records(read_spread(spark, data_dir, "export_files"), quarantine)
+    return account_for_records(read_export_table(spark, data_dir), quarantine)

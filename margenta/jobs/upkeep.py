@@ -13,7 +13,7 @@ from margenta.jobs.loading import (
     with_ids,
     working_store,
 )
-from margenta.operators.joins import join_on
+from margenta.operators.joins import join_on, look_up
 from margenta.plans.ledger_reports import monthly_costs, monthly_sales
 from margenta.schema import COSTS_TABLE, FIGURE_KEYS, SALES_TABLE, SERVED_LONG
 from margenta.sources.published import PublishedTable
@@ -55,7 +55,7 @@ def upsert_long(table: PublishedTable, fresh: DataFrame) -> DataFrame:
 
     updated = matched.where("id IS NOT NULL")
     inserted = number_long(matched.where("id IS NULL"))
-    kept = join_on(stored.where(F.col("ano").isin(years)), updated, FIGURE_KEYS, "left_anti")
+    kept = look_up(stored.where(F.col("ano").isin(years)), updated, FIGURE_KEYS, "left_anti")
     rows = kept.unionByName(updated).unionByName(with_ids(inserted, after))
     table.replace_partitions(rows, years, last_id=after + inserted.size)
 

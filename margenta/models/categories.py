@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from margenta.functions.text import normal_label
-from margenta.operators.joins import join_on, with_group_totals
+from margenta.operators.joins import look_up, with_group_totals
 from margenta.plans.facts import on_sides
 from margenta.sources.scratch import materialize
 from margenta.sources.tables import read_ledger
@@ -37,7 +37,7 @@ def suggest_categories(ledger: DataFrame) -> DataFrame:
     """
     accounts = materialize(recorded_categories(ledger))
     # Every name also has the empty word, which falls back on the commonest category.
-    words = F.regexp_extract_all(normal_label("nivel9"), F.lit(r"\p{L}+|\d+"), 0)
+    words = F.regexp_extract_all(normal_label(F.col("nivel9")), F.lit(r"\p{L}+|\d+"), 0)
     cues = accounts.withColumn("word", F.explode(F.array_union(words, F.array(F.lit("")))))
     votes = (
         cues.where("recorded IS NOT NULL")
@@ -45,8 +45,8 @@ def suggest_categories(ledger: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS votes"))
     )
     place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("votes"), "category"))
-    leaders = (
-        with_group_totals(votes, ["word"], F.expr("sum(votes) AS voters"))
+    leaders = materialize(
+        with_group_totals(votes, ["word"], ["category"], F.expr("sum(votes) AS voters"))
         .withColumn("place", place)
         .where("place <= 2")
     )
@@ -54,7 +54,7 @@ def suggest_categories(ledger: DataFrame) -> DataFrame:
     others = "voters - int(recorded IS NOT NULL)"
     best = "min_by(category, struct(-confidence, category)) FILTER (WHERE confidence IS NOT NULL)"
     return (
-        join_on(cues, leaders, ["word"], "left")
+        look_up(cues, leaders, ["word"], "left")
         .withColumn("confidence", F.expr(f"{support} / ({others} + 1)"))
         .groupBy(*accounts.columns)
         .agg(F.expr(f"{best} AS suggested"), F.expr("max(confidence) AS confidence"))

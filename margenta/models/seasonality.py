@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margenta.functions.amounts import has_null_month, row_size, row_total
-from margenta.operators.joins import join_on
+from margenta.operators.joins import look_up
 from margenta.plans.facts import YEAR_TOTAL, served_groups
 from margenta.schema import ANNUAL, MONTH_COLUMNS, MONTHS, PRODUCT_LINE
 from margenta.sources.scratch import materialize
@@ -100,7 +100,7 @@ def fill_missing_months(ledger: DataFrame) -> DataFrame:
     """
     keys = (*PRODUCT_LINE, "nivel1")
     complete = ledger.where(~has_null_month())
-    seasons = (
+    seasons = materialize(
         complete.withColumn("size", row_size())
         .where("size > 0")
         .groupBy(*keys)
@@ -114,7 +114,7 @@ def fill_missing_months(ledger: DataFrame) -> DataFrame:
     }
     # Only the incomplete rows, a small part of the ledger, go through the join.
     filled = (
-        join_on(ledger.where(has_null_month()), seasons, keys, "left")
+        look_up(ledger.where(has_null_month()), seasons, keys, "left")
         .withColumns({"known": row_total(), "n_known": F.expr(n_known)})
         .withColumn("level", F.expr(f"try_divide(known, {known_weight})"))
         .withColumns(estimates)

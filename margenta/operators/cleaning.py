@@ -3,15 +3,16 @@
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from margenta.functions.text import without_accents
+from margenta.functions.text import quoted, without_accents
 
 
 def fold_text_columns(table: DataFrame) -> DataFrame:
     """Fold accents in every string column; other columns and all names stay."""
     text = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    return table.withColumns({name: without_accents(name) for name in text}) if text else table
+    return table.withColumns({name: without_accents(F.col(quoted(name))) for name in text})
 
 
 def underscore_names(table: DataFrame) -> DataFrame:

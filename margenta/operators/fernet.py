@@ -75,14 +75,12 @@ def _signature(spark: SparkSession, key: Key, message: Column) -> Column:
 def seal(rows: DataFrame, column: str, into: str, key: KeyLike = None) -> DataFrame:
     """Put a token of a binary or text column into column ``into``. Null stays null."""
     key, spark = resolve_key(key), rows.sparkSession
-    cipher_key = _secret(spark, key.material[16:])
-    cbc, pkcs = F.lit("CBC"), F.lit("PKCS")
-    # ``aes_encrypt`` starts its output with a block from the JVM's secure generator. Drawing the
-    # IV from it over ``uuid()`` marks the expression as random, so that the optimizer cannot
-    # evaluate it once for the signature and again for the token.
-    iv = F.substring(F.aes_encrypt(F.expr("uuid()"), cipher_key, cbc), 1, _BLOCK_BYTES)
+    # ``aes_encrypt`` draws its IV from the JVM's secure generator, yet Spark takes it for
+    # deterministic. This always-true test is not, so the optimizer cannot evaluate the cipher
+    # once for the signature and again for the token.
+    plain = F.when(F.spark_partition_id() >= 0, F.col(column).cast("binary"))
+    body = F.aes_encrypt(plain, _secret(spark, key.material[16:]), F.lit("CBC"))
     head = F.expr("concat(X'80', unhex(lpad(hex(unix_seconds(current_timestamp())), 16, '0')))")
-    body = F.aes_encrypt(F.col(column).cast("binary"), cipher_key, cbc, pkcs, iv)
     signed = F.concat("_unsigned", _signature(spark, key, F.col("_unsigned")))
     url_safe = r"replace(replace(replace(base64(_signed), '\r\n', ''), '+', '-'), '/', '_')"
     return (

@@ -2,6 +2,7 @@
 
 import math
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from margenta.functions.text import quoted
-from margenta.schema import BUDGET_COMPANY, COST_ACCOUNT, SALES_ACCOUNT
+from margenta.schema import BUDGET_COMPANY, COST_ACCOUNT, DOUBLE_COLUMNS, LEDGER, SALES_ACCOUNT
 
 COMPARISONS = {
     "=": operator.eq,
@@ -33,6 +34,8 @@ _VALUE_TYPES = {
     "date": (date,),
     "timestamp": (datetime,),
 }
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 class Filter(NamedTuple):
@@ -58,6 +61,27 @@ def field_named(schema: StructType, column: str) -> StructField:
     raise ValueError(f"unknown column {column!r}; the table has {', '.join(schema.names)}")
 
 
+def typed_operand(column: str, text: str | None) -> str | int | float | None:
+    """Text as a value of a ledger column's type, or None if it is not of that type."""
+    if text is None:
+        return None
+    if column == "ano":
+        # Beyond 32 bits all integers compare alike with a year.
+        return max(-(2**32), min(2**32, int(text))) if _INTEGER.fullmatch(text) else None
+    if column in DOUBLE_COLUMNS:
+        return float(text) if _NUMBER.fullmatch(text) and math.isfinite(float(text)) else None
+    return text
+
+
+def filter_from_text(column: str, op: str, text: str) -> Filter:
+    """A filter on the ledger whose value was typed by hand."""
+    field = field_named(LEDGER, column)
+    value = typed_operand(field.name, text)
+    if value is None:
+        raise ValueError(f"{field.name} is {field.dataType.simpleString()}, and {text!r} is not")
+    return Filter(field.name, op, value)
+
+
 def _as_list(filters: Filters) -> list[Filter]:
     if isinstance(filters, Mapping):
         return [

@@ -1,7 +1,8 @@
 """Joins on keys that may be null and may be hot.
 
-Nothing here is broadcast by hint. Adaptive execution measures both sides, broadcasts one that
-proves small, and otherwise splits the partitions of a hot key across tasks.
+Adaptive execution broadcasts a side that proves small and splits partitions that prove large. It
+goes by compressed bytes, though, and copies of one row compress to almost nothing. The joins that
+such a group can reach therefore deal with it themselves.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The parts that a group is split into: one for each bit of a long integer.
+SALTS = 64
+# A key is hot if it holds more than one row in this many, so fewer keys than this can be hot.
+HOT_ONE_IN = 20
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,9 +26,37 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Give every row aggregates of its group.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """As ``join_on``, against a stored table that has no more than a few rows per key.
+
+    One pass over the key columns finds the hot keys from a sketch. Their rows are not shuffled:
+    the table's few rows for those keys are sent to them instead.
+    """
+    key = F.xxhash64(*keys)
+    commonest, total = rows.agg(
+        F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN)), F.count("*")
+    ).first()
+    hot = [found for found, uses in commonest if uses * HOT_ONE_IN > total]
+    if not hot:
+        return join_on(rows, table, keys, how)
+    is_hot = key.isin(hot)
+    in_place = join_on(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+    return in_place.unionByName(join_on(rows.where(~is_hot), table, keys, how))
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], member: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Give every row aggregates of its group, where a window would put the group in one task.
 
-    A window would sort each whole group in one task; an aggregate joined back does not.
+    Rows are salted by ``member``, the key columns that tell them apart inside a group. A group's
+    totals are copied only to the salts that it occupies, so they never outnumber its rows.
     """
-    return join_on(rows, rows.groupBy(*keys).agg(*totals), keys)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*member), F.lit(SALTS)))
+    copies = (
+        salted.groupBy(*keys)
+        .agg(F.expr("bit_or(shiftleft(1L, _salt)) AS _occupied"), *totals)
+        .withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        .where("bit_get(_occupied, _salt) = 1")
+    )
+    return join_on(salted, copies, [*keys, "_salt"]).drop("_salt", "_occupied")

@@ -14,8 +14,8 @@ def to_long(wide: DataFrame) -> DataFrame:
     """One ``(mes, total_mes)`` row per amount column, nulls too; other columns are repeated."""
     amounts = [column for column in AMOUNTS if column in wide.columns]
     others = [quoted(column) for column in wide.columns if column not in amounts]
-    cells = ", ".join(f"'{column.upper()}', {column}" for column in amounts)
-    return wide.selectExpr(*others, f"stack({len(amounts)}, {cells}) AS (mes, total_mes)")
+    labelled = [F.expr(f"{column} AS {column.upper()}") for column in amounts]
+    return wide.unpivot(others, labelled, "mes", "total_mes")
 
 
 def to_wide(long: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -32,7 +32,8 @@ def group_accounts(ledger: DataFrame) -> DataFrame:
     label, so a label shared by very many codes makes a star and never all their pairs.
     """
     pairs = ledger.where("objeto IS NOT NULL").select("objeto", "nivel9").distinct()
-    pairs = materialize(with_group_totals(pairs, ["nivel9"], F.expr("min(objeto) AS first_code")))
+    first_code = F.expr("min(objeto) AS first_code")
+    pairs = materialize(with_group_totals(pairs, ["nivel9"], ["objeto"], first_code))
     links = pairs.where("nivel9 IS NOT NULL").selectExpr("objeto AS source", "first_code AS target")
     # A label is counted at its smallest code, and so exactly once in its family.
     codes = pairs.groupBy("objeto").agg(
@@ -42,7 +43,7 @@ def group_accounts(ledger: DataFrame) -> DataFrame:
         connected_components(links).toDF("objeto", "root"), "objeto", "left"
     ).selectExpr("objeto", "coalesce(root, objeto) AS family", "labels")
     sizes = (F.expr("count(*) AS n_codes"), F.expr("sum(labels) AS n_labels"))
-    return with_group_totals(members, ["family"], *sizes).drop("labels")
+    return with_group_totals(members, ["family"], ["objeto"], *sizes).drop("labels")
 
 
 def account_tree_closure(spark: SparkSession, data_dir: str) -> DataFrame:

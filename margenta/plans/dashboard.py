@@ -95,6 +95,11 @@ def fact_period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calendar_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's calendar: each period and territory that has cost, with its key."""
+    return calendar_of(with_periods(read_table(spark, data_dir, "served_costs")))
+
+
 def sales_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the dashboard loses because its calendar comes from cost alone."""
     return find_lost_sales(*read_served(spark, data_dir))

@@ -19,6 +19,12 @@ SELECT tabla, id, '1/' || mes || '/' || ano AS period_text, periodo, idperiodo,
 FROM dated_facts
 """
 
+CALENDAR_DIM = f"""
+WITH {DATED_FACTS}
+SELECT DISTINCT periodo, pais_territorio_negocio, idperiodo
+FROM dated_facts WHERE tabla = 'costos_totales_largo' AND periodo IS NOT NULL
+"""
+
 SALES_OUTSIDE_CALENDAR = f"""
 SELECT ano, mes, pais_territorio_negocio, count(*) AS n_rows, coalesce(sum(total_mes), 0) AS sales
 FROM served_sales s

@@ -43,4 +43,4 @@ def fold_accents(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's notes in characters that report fonts can show."""
     feed = read_table(spark, data_dir, "ledger_feed")
-    return feed.select("change_id", without_symbols("variaciones").alias("plain"))
+    return feed.select("change_id", without_symbols(feed.variaciones).alias("plain"))

@@ -5,8 +5,6 @@ the ledger: each row is emitted once for every report whose filters it meets.
 """
 
 import logging
-import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from margenta.operators.filters import COMPARISONS, Filter, condition
+from margenta.operators.filters import COMPARISONS, Filter, condition, typed_operand
 from margenta.operators.ledger_query import amount_totals
 from margenta.operators.reshape import to_long
 from margenta.schema import (
@@ -34,8 +32,6 @@ REPORTS_PER_SCAN = 64
 
 # Saved filters spell equality as a missing operator.
 _SAVED_OPERATORS = {None if op == "=" else op: op for op in COMPARISONS}
-_INTEGER = re.compile(r"[+-]?[0-9]+")
-_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 @dataclass(frozen=True)
@@ -50,18 +46,6 @@ class SavedReport:
     annual: bool = True
 
 
-def _typed_operand(column: str, text: str | None) -> str | int | float | None:
-    """The operand in its column's type, or None if it is not of that type."""
-    if text is None:
-        return None
-    if column == "ano":
-        # Beyond 32 bits all integers compare alike with a year.
-        return max(-(2**32), min(2**32, int(text))) if _INTEGER.fullmatch(text) else None
-    if column in DOUBLE_COLUMNS:
-        return float(text) if _NUMBER.fullmatch(text) and math.isfinite(float(text)) else None
-    return text
-
-
 def check_report(spec: Row) -> SavedReport:
     """Validate one row of the report table against the ledger schema."""
     tests = [test or (None, None, None) for test in spec.filters or ()]
@@ -71,7 +55,7 @@ def check_report(spec: Row) -> SavedReport:
     if any(op not in _SAVED_OPERATORS for _, op, _ in tests):
         return SavedReport(spec.spec_id, "unknown_operator")
     filters = tuple(
-        Filter(column, _SAVED_OPERATORS[op], _typed_operand(column, operand))
+        Filter(column, _SAVED_OPERATORS[op], typed_operand(column, operand))
         for column, op, operand in tests
     )
     if any(test.value is None for test in filters):

@@ -62,7 +62,8 @@ def rank_businesses(ledger: DataFrame) -> DataFrame:
 def compare_territories(ledger: DataFrame) -> DataFrame:
     """Yearly share of each territory, and the territory's weight in that year's sales."""
     totals = totals_by(ledger, ["ano", TERRITORY]).withColumn("share", share())
-    return with_group_totals(totals, ["ano"], F.expr("sum(sales) AS year_sales")).selectExpr(
+    year_sales = F.expr("sum(sales) AS year_sales")
+    return with_group_totals(totals, ["ano"], [TERRITORY], year_sales).selectExpr(
         *totals.columns, "try_divide(sales, year_sales) AS sales_weight"
     )
 
@@ -90,6 +91,7 @@ def explain_by_category(ledger: DataFrame) -> DataFrame:
     categories = with_group_totals(
         _beside_last_year(ledger, ["negocio", "nivel2"]),
         BUSINESS_YEAR,
+        ["nivel2"],
         F.expr("sum(sales_now) AS business_now"),
         F.expr("sum(sales_before) AS business_before"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from margenta.functions.amounts import signed_total
 from margenta.operators.filters import actuals
-from margenta.operators.joins import join_on, with_group_totals
+from margenta.operators.joins import with_group_totals
 from margenta.operators.ledger_query import amount_totals
 from margenta.operators.ordering import along_order
 from margenta.operators.reshape import by_period
@@ -46,14 +46,14 @@ def drill_down_cost(ledger: DataFrame) -> DataFrame:
         COST_LEVELS,
         F.expr("sum(cost) AS cost"),
     ).selectExpr(*BUSINESS_YEAR, "depth + 1 AS depth", *SERVED_LEVELS, "cost")
-    labels = f"array({', '.join(SERVED_LEVELS)})"
-    parents = nodes.selectExpr(
-        *BUSINESS_YEAR, f"slice({labels}, 1, depth) AS parent", "cost AS parent_cost"
-    )
-    children = nodes.withColumn("parent", F.expr(f"slice({labels}, 1, depth - 1)"))
-    return join_on(children, parents, [*BUSINESS_YEAR, "parent"], "left").selectExpr(
-        *nodes.columns, "try_divide(cost, parent_cost) AS of_parent"
-    )
+    # The nodes under one parent add up to it.
+    parent = F.expr(f"slice(array({', '.join(SERVED_LEVELS)}), 1, depth - 1)")
+    return with_group_totals(
+        nodes.withColumn("parent", parent),
+        [*BUSINESS_YEAR, "parent"],
+        COST_LEVELS,
+        F.expr("sum(cost) FILTER (WHERE depth > 1) AS parent_cost"),
+    ).selectExpr(*nodes.columns, "try_divide(cost, parent_cost) AS of_parent")
 
 
 def consolidate_income(ledger: DataFrame) -> DataFrame:
@@ -81,6 +81,7 @@ def largest_accounts(ledger: DataFrame, top: int = 10) -> DataFrame:
     accounts = with_group_totals(
         totals_by(ledger, [*BUSINESS_YEAR, "nivel9"], ["cost"]),
         BUSINESS_YEAR,
+        ["nivel9"],
         F.expr("sum(cost) AS business_cost"),
     )
     by_cost = Window.partitionBy(*BUSINESS_YEAR).orderBy(F.desc("cost"), "nivel9")

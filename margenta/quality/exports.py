@@ -9,11 +9,12 @@ from margenta.sources.exports import (
     NULL_TOKENS,
     NUMBER_FORM,
     explode_records,
+    read_export_table,
     read_headers,
     split_records,
 )
 from margenta.sources.scratch import materialize
-from margenta.sources.tables import read_spread, read_table
+from margenta.sources.tables import read_table
 
 # Columns whose type is declared, whatever their values look like.
 FORCED_TYPES = {
@@ -49,7 +50,7 @@ def _cells(files: DataFrame) -> DataFrame:
 
 
 def count_null_spellings(files: DataFrame) -> DataFrame:
-    """Per column, how often each null token occurs, and how often one that staging keeps as text."""
+    """Per column, the count of each null token and of the look-alikes that stay text."""
     lookalike = rf"value NOT IN {NULL_TOKENS} AND value RLIKE r'(?i)\A *+(null)? *+\z'"
     return (
         _cells(files)
@@ -89,12 +90,30 @@ def infer_types(files: DataFrame) -> DataFrame:
     )
 
 
+def detect_encodings(files: DataFrame) -> DataFrame:
+    """Whether each file is ``ascii``, ``latin-1`` or ``utf-8``, and its bytes beyond ASCII.
+
+    Staging reads every file as Latin-1, so in a UTF-8 file it garbles just those bytes. Latin-1
+    text is almost never valid UTF-8: each accent would have to be followed by a rare symbol.
+    """
+    high_bytes = "octet_length(decode(content, 'ISO-8859-1')) - length(content)"
+    encoding = """CASE WHEN high_bytes = 0 THEN 'ascii'
+                       WHEN is_valid_utf8(string(content)) THEN 'utf-8' ELSE 'latin-1' END"""
+    return files.withColumn("high_bytes", F.expr(f"bigint({high_bytes})")).selectExpr(
+        "file_id",
+        f"{encoding} AS encoding",
+        "high_bytes",
+        "startswith(content, X'EFBBBF') AS byte_order_mark",
+    )
+
+
 def find_resent(files: DataFrame) -> DataFrame:
     """Each file with the first arrival of the same bytes. Only digests are shuffled."""
     digests = materialize(files.selectExpr("file_id", "arrived_at", "sha2(content, 256) AS digest"))
     return with_group_totals(
         digests,
         ["digest"],
+        ["file_id"],
         F.expr("min_by(file_id, struct(arrived_at, file_id)) AS original_id"),
         F.expr("count(*) AS copies"),
     ).selectExpr("file_id", "original_id", "copies", "file_id != original_id AS resent")
@@ -107,12 +126,17 @@ def export_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the exports spell missing values, per column."""
-    return count_null_spellings(read_spread(spark, data_dir, "export_files"))
+    return count_null_spellings(read_export_table(spark, data_dir))
 
 
 def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred and the applied type of every export column."""
-    return infer_types(read_spread(spark, data_dir, "export_files"))
+    return infer_types(read_export_table(spark, data_dir))
+
+
+def export_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoding of every export, to catch those saved as UTF-8 before staging garbles them."""
+    return detect_encodings(read_table(spark, data_dir, "export_files"))
 
 
 def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:

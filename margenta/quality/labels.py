@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from margenta.functions.text import normal_label, without_accents
 from margenta.operators.joins import with_group_totals
-from margenta.schema import LEVELS, TERRITORY
+from margenta.schema import LABEL_COLUMNS, LEVELS
 from margenta.sources.scratch import materialize
 from margenta.sources.tables import read_ledger, read_table
 
-LABEL_COLUMNS = ("nombre_cia", TERRITORY, *LEVELS)
-
 
 def find_spellings(table: DataFrame) -> DataFrame:
     """Labels that occur in several spellings, and how many are left once accents are folded.
@@ -22,7 +20,8 @@ def find_spellings(table: DataFrame) -> DataFrame:
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
         .agg(F.expr("count(*) AS uses"))
-        .withColumns({"normal": normal_label("spelling"), "folded": without_accents("spelling")})
+        .withColumn("normal", normal_label(F.col("spelling")))
+        .withColumn("folded", without_accents(F.col("spelling")))
     )
     return (
         spellings.groupBy("column_name", "normal")
@@ -57,7 +56,8 @@ def find_moved_accounts(ledger: DataFrame) -> DataFrame:
             F.expr("max(last_year) AS last_year"),
         )
     )
-    counted = with_group_totals(pairings, ["depth", "label"], F.expr("count(*) AS parents"))
+    parents = F.expr("count(*) AS parents")
+    counted = with_group_totals(pairings, ["depth", "label"], ["parent"], parents)
     return counted.where("parents > 1").drop("parents")
 
 

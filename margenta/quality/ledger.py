@@ -1,5 +1,8 @@
 """Checks on the staged ledger as a table: schema, columns, budget rows and repeated lines."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +37,11 @@ def validate_run(stage: DataFrame) -> DataFrame:
     """One row of figures to look at after a run: counts of suspect rows, and control amounts."""
     require_ledger_schema(stage)
     bad_code = r"negocio NOT RLIKE r'\A[0-9]{4}\z' OR linea NOT RLIKE r'\A[0-9]{3}\z'"
+    unclean = reduce(operator.or_, [has_accents(F.col(name)) for name in TEXT_COLUMNS])
     counts = stage.agg(
         F.expr("count(*) AS total"),
         F.expr(f"count_if({bad_code}) AS bad_code_rows"),
-        F.count_if(has_accents(F.concat_ws("", *TEXT_COLUMNS))).alias("unclean_rows"),
+        F.count_if(unclean).alias("unclean_rows"),
         F.expr(f"count_if(nombre_cia = '{BUDGET_COMPANY}') AS budget_rows"),
     )
     cost, sales = (f"FILTER (WHERE nivel1 = '{side}')" for side in (COST_ACCOUNT, SALES_ACCOUNT))

@@ -22,6 +22,7 @@ from margenta.schema import (
     LINE_KEY,
     LINE_YEAR,
     MONTH_COLUMNS,
+    PERCENT_COLUMNS,
     QUARTER_COLUMNS,
 )
 from margenta.sources.tables import read_ledger, read_table
@@ -44,6 +45,18 @@ def reconcile_quarters(ledger: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_percentages(ledger: DataFrame) -> DataFrame:
+    """Each stored percentage of a ledger row that is not its quarter's part of the row's year.
+
+    A percentage that is missing is not reported. In a year that adds up to 0, all should be 0.
+    """
+    parts = [f"try_divide(100 * coalesce({quarter}, 0D), year)" for quarter in QUARTER_COLUMNS]
+    years = ledger.withColumn("year", row_total(QUARTER_COLUMNS))
+    return by_period(
+        years, LINE_KEY, "quarter_no", stored=PERCENT_COLUMNS, from_quarters=parts
+    ).where(f"abs(stored - coalesce(from_quarters, 0D)) > {TOLERANCE}D")
+
+
 def explain_annual_totals(ledger: DataFrame) -> DataFrame:
     """Groups whose annual total is not the sum of their reported months.
 
@@ -109,6 +122,11 @@ def quarter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_quarters(read_ledger(spark, data_dir))
 
 
+def percentage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored quarterly percentages that disagree with the stored quarters."""
+    return reconcile_percentages(read_ledger(spark, data_dir))
+
+
 def annual_total_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why the annual total differs from the sum of the months."""
     return explain_annual_totals(read_ledger(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of ``reconciliation``."""
 
-from margenta.schema import LINE_KEY, LINE_YEAR, MONTH_COLUMNS, QUARTER_COLUMNS
+from margenta.schema import LINE_KEY, LINE_YEAR, MONTH_COLUMNS, PERCENT_COLUMNS, QUARTER_COLUMNS
 from margenta.sql_parts import FACTS, IS_MONTH, REAL, ROW_TOTAL, listed, same
 
 _WHOLE_YEAR = " + ".join(MONTH_COLUMNS)
@@ -13,6 +13,14 @@ SELECT {listed(LINE_KEY)}, quarter_no, [{listed(QUARTER_COLUMNS)}][quarter_no] A
 FROM (SELECT *, unnest([1, 2, 3, 4]) AS quarter_no FROM ledger) WHERE abs(gap) > 0.01
 """
 
+PERCENTAGE_RECONCILIATION = f"""
+SELECT {listed(LINE_KEY)}, quarter_no, [{listed(PERCENT_COLUMNS)}][quarter_no] AS "stored",
+       100 * coalesce(quarters[quarter_no], 0) / nullif(list_sum(quarters), 0) AS from_quarters
+FROM (SELECT *, [{listed(QUARTER_COLUMNS)}] AS quarters, unnest([1, 2, 3, 4]) AS quarter_no
+      FROM ledger)
+WHERE abs("stored" - coalesce(from_quarters, 0)) > 0.01
+"""
+
 ANNUAL_TOTAL_GAP = f"""
 SELECT ano, negocio, linea, nivel1,
        {" + ".join(f"abs(coalesce(sum({month}), 0))" for month in MONTH_COLUMNS)} AS sum_of_months,

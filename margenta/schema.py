@@ -53,6 +53,9 @@ LEVELS = tuple(f"nivel{n}" for n in range(1, 10))
 TERRITORY = "pais_territorio_negocio"
 DIMENSIONS = ("negocio", "linea", "cia", "nombre_cia", TERRITORY, "objeto", *LEVELS)
 TEXT_COLUMNS = (*DIMENSIONS, "variaciones")
+LABEL_COLUMNS = ("nombre_cia", TERRITORY, *LEVELS)
+# Codes are text of a fixed number of digits; their leading zeros matter.
+CODE_DIGITS = {"negocio": 4, "linea": 3, "cia": 5}
 
 # Grouping keys. None of them is unique in the ledger, and all may hold nulls.
 PRODUCT_LINE = ("negocio", "linea")

@@ -1,5 +1,9 @@
 """A Spark session with the settings that these jobs are designed for."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a task write the stage's three partitions without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Deliveries are often small. More of them per task make for fewer and larger Parquet files.
+    "spark.sql.files.openCostInBytes": str(512 * 2**10),
 }
 
 
@@ -18,3 +24,13 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("margenta").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent actions side by side, so that one's idle cores serve the others.
+
+    All have ended by the time this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

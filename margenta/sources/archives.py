@@ -9,17 +9,22 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from margenta.sources import storage
-from margenta.sources.files import new_file, open_filesystem, safe_name
+from margenta.sources.files import new_file, safe_name, subfolder
 from margenta.sources.scratch import materialize
 
 _MEMBER = pa.schema(
-    {"member": pa.string(), "status": pa.string(), "n_bytes": pa.int64(), "sha256": pa.string()}
+    {
+        "member": pa.string(),
+        "status": pa.string(),
+        "n_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "written_to": pa.string(),
+    }
 )
 
 # What ``zipfile`` raises on archives that are cut, corrupt, encrypted or oddly compressed.
@@ -55,44 +60,45 @@ def _open_whole(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def _unpack(content: bytes | None, filesystem: fs.FileSystem, folder: str) -> list[dict]:
+def _write_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, folder: str) -> dict:
+    path, digest = f"{folder}/{safe_name(entry.filename)}", hashlib.sha256()
+    with new_file(path) as stream:
+        for chunk in _chunks(archive, entry):
+            digest.update(chunk)
+            stream.write(chunk)
+        size = stream.tell()
+    described = (entry.filename, "ok", size, digest.hexdigest(), path)
+    return dict(zip(_MEMBER.names, described, strict=True))
+
+
+def _unpack(content: bytes | None, folder: str) -> list[dict]:
     if content is None:
         return [{"status": "bad_token"}]
     archive = _open_whole(content)
     if archive is None:
         return [{"status": "bad_zip"}]
     files = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
-    written = []
-    for name, entry in files.items():
-        digest = hashlib.sha256()
-        with new_file(filesystem, f"{folder}/{safe_name(name)}") as stream:
-            for chunk in _chunks(archive, entry):
-                digest.update(chunk)
-                stream.write(chunk)
-            size = stream.tell()
-        written.append(
-            {"member": name, "status": "ok", "n_bytes": size, "sha256": digest.hexdigest()}
-        )
+    written = [_write_member(archive, entry, folder) for entry in files.values()]
     return written or [{"status": "empty"}]
 
 
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Write the members of ``archive_id, content`` rows under ``folder/archive-<id>/``.
+    """Write the members of ``archive_id, content`` rows, one subfolder per archive.
 
     Members are streamed, so their size is not limited by memory, and nothing is written from an
-    archive that does not unpack whole. The result lists each member with status ``ok``, and each
-    other archive as ``bad_token`` (null content), ``bad_zip`` or ``empty``, after the archive's
-    own columns.
+    archive that does not unpack whole. The result lists each member with status ``ok`` and the
+    path it was ``written_to``, and each other archive as ``bad_token`` (null content), ``bad_zip``
+    or ``empty``, after the archive's own columns.
     """
     target = storage.qualified(archives.sparkSession, folder)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_filesystem(target)
         for batch in batches:
             described, manifest = batch.drop_columns("content"), []
             for archive, content in zip(described.to_pylist(), batch["content"], strict=True):
-                place = f"{root}/archive-{archive['archive_id']}"
-                manifest += [archive | row for row in _unpack(content.as_py(), filesystem, place)]
+                archive_id = archive["archive_id"]
+                place = f"{subfolder(target, archive_id)}/archive-{archive_id}"
+                manifest += [archive | row for row in _unpack(content.as_py(), place)]
             yield pa.RecordBatch.from_pylist(manifest, pa.schema([*described.schema, *_MEMBER]))
 
     storage.make_folder(archives.sparkSession, target)

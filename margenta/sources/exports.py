@@ -3,16 +3,19 @@
 Exports are Latin-1 text with ``|`` between fields, double quotes around fields that hold
 separators or line breaks, and a header whose columns and order differ from file to file. Spark's
 CSV reader binds columns by position and knows one null token, so it cannot read a folder of them.
-Here every file is matched to the ledger by its own header, and nothing is shuffled.
+Here every file is matched to the ledger by its own header, and no record is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margenta.functions.text import without_accents
-from margenta.schema import DOUBLE_COLUMNS, LEDGER, LEDGER_COLUMNS, TEXT_COLUMNS
+from margenta.functions.text import LATIN_CAPITALS, without_accents
+from margenta.schema import DOUBLE_COLUMNS, LEDGER_COLUMNS, TEXT_COLUMNS
 from margenta.sources.files import read_files
-from margenta.sources.large_exports import PIECE_BYTES, read_in_pieces
+from margenta.sources.pieces import PIECE_BYTES, read_in_pieces
+from margenta.sources.tables import read_spread, read_table
 
 CSV_FILES = "*.[cC][sS][vV]"
 NULL_TOKENS = "('NULL', 'null', '')"
@@ -22,12 +25,15 @@ NUMBER_FORM = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # Why a record is rejected, in the order in which the faults are looked for.
 FAULTS = ("bad_header", "ragged", "bad_number")
 
+RECORDS_PER_PIECE = 1000
+
+_TEXT = "decode(content, 'ISO-8859-1')"
 # Stands between fields once quotes are gone. Latin-1 text cannot contain it.
 _BREAK = "\N{SYMBOL FOR UNIT SEPARATOR}"
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^|\n])"{_IN_QUOTES}"|"|\r(?!\n))++'
-_FIELD = rf'(?:"({_IN_QUOTES})"|([^|]*+))\|'
-_CAPITALS = "".join(letter for letter in map(chr, range(256)) if letter.isupper())
+_FIELD = rf'\|(?:"({_IN_QUOTES})"(?![^|])|([^|]*+))'
+_FIRST_RECORD = f"regexp_substr({_TEXT}, r'{_RECORD}')"
 
 
 def read_exports(
@@ -45,18 +51,40 @@ def read_exports(
     return small if large.isEmpty() else small.unionByName(read_in_pieces(large, piece_bytes))
 
 
+def read_export_table(
+    spark: SparkSession, data_dir: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """``file_id, content`` for the exports kept as table rows, large ones in pieces as above."""
+    is_large = F.length("content") > piece_bytes
+    small = read_spread(spark, data_dir, "export_files").where(~is_large)
+    piece = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_PIECE}}}+"
+    with_header = r"IF(piece_no = 0, piece, concat(header, '\r\n', piece))"
+    pieces = (
+        read_table(spark, data_dir, "export_files")
+        .where(is_large)
+        .withColumn("header", F.expr(_FIRST_RECORD))
+        .selectExpr(
+            "file_id",
+            "header",
+            f"posexplode_outer(regexp_extract_all({_TEXT}, r'{piece}', 0)) AS (piece_no, piece)",
+        )
+        .repartition(spark.sparkContext.defaultParallelism, "file_id", "piece_no")
+        .selectExpr("file_id", f"encode({with_header}, 'ISO-8859-1') AS content")
+    )
+    return small.select("file_id", "content").unionByName(pieces)
+
+
 def _fields(record: str) -> str:
     """SQL for the unquoted fields of a record. Most records have no quote and are just split."""
-    marked = f"regexp_replace(concat({record}, '|'), r'{_FIELD}', '$1$2{_BREAK}')"
-    unquoted = f"""split(replace({marked}, '""', '"'), '{_BREAK}')"""
-    without_last = f"slice({unquoted}, 1, size({unquoted}) - 1)"
-    return rf"""IF(contains({record}, '"'), {without_last}, split({record}, r'\|'))"""
+    marked = f"regexp_replace(concat('|', {record}), r'{_FIELD}', '{_BREAK}$1$2')"
+    unquoted = f"""split(replace(substring({marked}, 2), '""', '"'), '{_BREAK}')"""
+    return rf"""IF(contains({record}, '"'), {unquoted}, split({record}, r'\|'))"""
 
 
 def _with_header(files: DataFrame, first_record: str) -> DataFrame:
     return (
         files.withColumn("_header", F.expr(f"replace({first_record}, ' ', '_')"))
-        .withColumn("_lower", F.translate("_header", _CAPITALS, _CAPITALS.lower()))
+        .withColumn("_lower", F.translate("_header", LATIN_CAPITALS, LATIN_CAPITALS.lower()))
         .selectExpr(
             "* EXCEPT (content, _header, _lower)",
             f"coalesce({_fields('_header')}, array()) AS names",
@@ -72,13 +100,12 @@ def read_headers(files: DataFrame) -> DataFrame:
     ``names`` are the header names with spaces as underscores, ``columns`` the same in lower case,
     and ``collides`` tells whether two columns are equal.
     """
-    first = f"regexp_substr(decode(content, 'ISO-8859-1'), r'{_RECORD}')"
-    return _with_header(files, first)
+    return _with_header(files, _FIRST_RECORD)
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """As ``read_headers``, plus ``records``: the text of the file's data records."""
-    found = F.expr(f"regexp_extract_all(decode(content, 'ISO-8859-1'), r'{_RECORD}', 0)")
+    """As ``read_headers``, plus ``records``: the text of the file's records, header first."""
+    found = F.expr(f"regexp_extract_all({_TEXT}, r'{_RECORD}', 0)")
     return _with_header(files.withColumn("records", found), "get(records, 0)")
 
 
@@ -90,32 +117,43 @@ def explode_records(files: DataFrame, keep_empty_files: bool = False) -> DataFra
     ).withColumn("fields", F.expr(_fields("record")))
 
 
+def _places(columns: Sequence[str]) -> str:
+    """SQL for where a file has the given columns: counted from 0, and -1 for one it lacks."""
+    wanted = ", ".join(f"'{column}'" for column in columns)
+    return f"transform(array({wanted}), name -> int(array_position(columns, name)) - 1)"
+
+
+def _values(places: str) -> str:
+    """SQL for a record's fields at those places, with null for the null tokens."""
+    picked = f"transform({places}, place -> get(fields, place))"
+    return f"transform({picked}, value -> IF(value IN {NULL_TOKENS}, NULL, value))"
+
+
 def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Every data record with its ledger values as text and the ``reason`` to reject it, if any.
+    """Every data record with the ``reason`` to reject it, if any, and its values as text.
 
+    The values are ``ano`` and the arrays ``texts`` and ``numbers``. Handled as 37 columns, they
+    would make a generated method too long for the JVM to compile, and parsing a half slower.
     With ``keep_empty_files``, a file without records gives one row whose ``record`` is null.
     """
-    wanted = ", ".join(f"'{column}'" for column in LEDGER_COLUMNS)
-    places = f"transform(array({wanted}), name -> int(array_position(columns, name)) - 1)"
+    carried = [column for column in files.columns if column != "content"]
     located = split_records(files).selectExpr(
-        "* EXCEPT (names, columns)", "size(columns) AS width", f"{places} AS places"
+        "* EXCEPT (names, columns)",
+        "size(columns) AS width",
+        f"{_places(['ano'])} AS year_place",
+        f"{_places(TEXT_COLUMNS)} AS text_places",
+        f"{_places(DOUBLE_COLUMNS)} AS number_places",
     )
-    carried = [column for column in files.columns if column != "content"]
-    cells = explode_records(located, keep_empty_files).selectExpr(
+    values = explode_records(located, keep_empty_files).selectExpr(
         *carried,
         "record",
         "collides",
         "size(fields) != width AS ragged",
-        *[f"get(fields, places[{n}]) AS {column}" for n, column in enumerate(LEDGER_COLUMNS)],
+        f"{_values('year_place')}[0] AS ano",
+        f"{_values('text_places')} AS texts",
+        f"{_values('number_places')} AS numbers",
     )
-    values = cells.selectExpr(
-        *carried,
-        "record",
-        "collides",
-        "ragged",
-        *[f"IF({name} IN {NULL_TOKENS}, NULL, {name}) AS {name}" for name in LEDGER_COLUMNS],
-    )
-    numbers = f"concat_ws('{_BREAK}', {', '.join(DOUBLE_COLUMNS)}, '')"
+    numbers = f"concat_ws('{_BREAK}', numbers, '')"
     reason = rf"""
         CASE WHEN record IS NULL THEN NULL
              WHEN collides THEN 'bad_header'
@@ -123,7 +161,7 @@ def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
              WHEN ano NOT RLIKE r'\A{YEAR_FORM}\z'
                OR {numbers} NOT RLIKE r'\A(?:{NUMBER_FORM}{_BREAK})*+\z' THEN 'bad_number'
         END AS reason"""
-    return values.selectExpr(*carried, "record", reason, *LEDGER_COLUMNS)
+    return values.selectExpr(*carried, "record", reason, "ano", "texts", "numbers")
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
@@ -132,13 +170,18 @@ def parse_exports(files: DataFrame) -> DataFrame:
     An accepted record has the ledger columns, typed and free of accents. A rejected one has
     instead its ``reason`` and its text in ``record``.
     """
-    judged = judge_records(files)
+    typed = judge_records(files).withColumns(
+        {
+            "record": F.expr("IF(reason IS NULL, NULL, record)"),
+            "ano": F.expr("int(IF(reason IS NULL, ano, NULL))"),
+            "texts": F.transform(F.expr("IF(reason IS NULL, texts, NULL)"), without_accents),
+            "numbers": F.expr("CAST(IF(reason IS NULL, numbers, NULL) AS array<double>)"),
+        }
+    )
+    columns = {
+        "ano": "ano",
+        **{name: f"texts[{n}] AS {name}" for n, name in enumerate(TEXT_COLUMNS)},
+        **{name: f"numbers[{n}] AS {name}" for n, name in enumerate(DOUBLE_COLUMNS)},
+    }
     carried = [column for column in files.columns if column != "content"]
-    typed = [
-        f"CAST(IF(reason IS NULL, {field.name}, NULL) AS {field.dataType.simpleString()})"
-        f" AS {field.name}"
-        for field in LEDGER
-    ]
-    return judged.selectExpr(
-        *carried, "reason", "IF(reason IS NULL, NULL, record) AS record", *typed
-    ).withColumns({column: without_accents(column) for column in TEXT_COLUMNS})
+    return typed.selectExpr(*carried, "reason", "record", *map(columns.get, LEDGER_COLUMNS))

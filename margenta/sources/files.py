@@ -13,7 +13,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,17 +22,26 @@ from margenta.sources import storage
 from margenta.sources.scratch import materialize
 from margenta.sources.tables import STREAM_OPTIONS, small_table
 
-FILES_PER_FOLDER = 10_000
+# Consecutive ids share a subfolder, and hashed ids are spread over all of them.
+_IDS_PER_FOLDER = 10_000
+_FOLDERS = 1000
 
 _LONGEST_NAME = 200
 _HIDDEN = re.compile("/[._]")
+_QUALIFIED = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_filesystems: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a fully qualified Spark path."""
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    """Arrow's file system and path for a fully qualified Spark path. Connections are reused."""
+    scheme, authority, location = _QUALIFIED.fullmatch(path).groups("")
+    store = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if store not in _filesystems:
+        _filesystems[store] = fs.FileSystem.from_uri(store)
+    filesystem, root = _filesystems[store]
+    return filesystem, root.rstrip("/") + location
 
 
 def safe_name(name: str) -> str:
@@ -49,15 +59,31 @@ def safe_name(name: str) -> str:
     return escaped
 
 
+def subfolder(folder: str, file_id: int) -> str:
+    """The numbered subfolder for an id, which keeps any one folder from holding every file."""
+    return f"{folder}/{file_id // _IDS_PER_FOLDER % _FOLDERS}"
+
+
+def file_path(folder: str, file_id: int, name: str) -> str:
+    """Where a file goes so that equal names stay apart and ``read_files`` finds its id."""
+    return f"{subfolder(folder, file_id)}/{file_id}-{safe_name(name)}"
+
+
+def hashed_id(column: str) -> Column:
+    """An id for a file that is known only by its address."""
+    return F.shiftrightunsigned(F.xxhash64(column), 1)
+
+
 @contextmanager
-def new_file(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def new_file(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so a repeated task leaves one whole file."""
-    folder = posixpath.dirname(path)
+    filesystem, location = open_filesystem(path)
+    folder = posixpath.dirname(location)
     filesystem.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     with filesystem.open_output_stream(draft, compression=None) as stream:
         yield stream
-    filesystem.move(draft, path)
+    filesystem.move(draft, location)
 
 
 def write_files(files: DataFrame, folder: str, id_column: str, name_column: str) -> DataFrame:
@@ -68,13 +94,11 @@ def write_files(files: DataFrame, folder: str, id_column: str, name_column: str)
     target = storage.qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_filesystem(target)
         for batch in batches:
             ids, names = batch[id_column].to_pylist(), batch[name_column].to_pylist()
             for file_id, name, content in zip(ids, names, batch["content"], strict=True):
                 if content.is_valid:
-                    path = f"{root}/{file_id // FILES_PER_FOLDER}/{file_id}-{safe_name(name)}"
-                    with new_file(filesystem, path) as stream:
+                    with new_file(file_path(target, file_id, name)) as stream:
                         stream.write(content.as_buffer())
             yield batch.drop_columns("content")
 
@@ -92,10 +116,14 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -
 
 
 def _identify(files: DataFrame) -> DataFrame:
-    written_id = r"try_cast(regexp_extract(path, r'/-?\d+/(-?\d+)-[^/]*\z') AS bigint)"
-    return files.selectExpr(
-        f"coalesce({written_id}, shiftrightunsigned(xxhash64(path), 1)) AS file_id",
-        r"regexp_extract(path, r'(?:/-?\d+/-?\d+-|/)([^/]*)\z') AS file_name",
+    written_id = F.regexp_extract("path", r"/\d+/(-?\d+)-[^/]*\z", 1).try_cast("bigint")
+    found_in = F.regexp_extract("path", r"/(\d+)/[^/]*\z", 1)
+    belongs_in = F.pmod(F.floor(written_id.cast("decimal(19)") / _IDS_PER_FOLDER), F.lit(_FOLDERS))
+    laid_out = found_in == belongs_in.cast("string")
+    name = F.substring_index("path", "/", -1)
+    return files.select(
+        F.when(laid_out, written_id).otherwise(hashed_id("path")).alias("file_id"),
+        F.when(laid_out, F.regexp_replace(name, r"\A-?\d+-", "")).otherwise(name).alias("file_name"),
         "path",
         "length",
         "content",

@@ -1,4 +1,4 @@
-"""Cutting a large export into pieces at record borders, in parallel.
+"""Reading exports that a DataFrame lists, the large ones cut at record borders in parallel.
 
 A line break ends a record only outside quotes, which a task cannot see from its own block. So the
 first pass counts each block's quotes and notes its first line break under both assumptions; the
@@ -12,14 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from margenta.operators.ordering import along_order
 from margenta.sources.files import open_filesystem
+from margenta.sources.scratch import materialize
 
-PIECE_BYTES = 16 * 2**20
+PIECE_BYTES = 4 * 2**20
+
+# A task reads about this much, and opening a file counts as reading that much.
+_TASK_BYTES = 128 * 2**20
+_OPENING_BYTES = 2**17
 
-_BLOCKS_PER_TASK = 8
 _HEADER = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")++\n')
 
 
@@ -41,6 +46,27 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([block])
 
 
+def _find_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """``file_id, path, cut, stop``: byte ranges of whole records that together cover each file."""
+    blocks = files.selectExpr(
+        "file_id", "path", "length", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start"
+    ).withColumn("size", F.expr(f"least({piece_bytes}L, length - start)"))
+    scanned = blocks.repartition(tasks).mapInArrow(
+        _scan_blocks,
+        "file_id bigint, path string, length bigint, start bigint, size bigint,"
+        " quotes bigint, even_cut bigint, odd_cut bigint",
+    )
+    cut = "CASE WHEN start = 0 THEN 0 WHEN quotes_before % 2 = 0 THEN even_cut ELSE odd_cut END"
+    cuts = (
+        along_order(materialize(scanned), ["path"], ["start"], running=["quotes"])
+        .selectExpr("file_id", "path", "length", f"{cut} AS cut")
+        .where("cut >= 0")
+    )
+    return along_order(cuts, ["path"], ["cut"], neighbours=["cut"]).selectExpr(
+        "file_id", "path", "cut", "coalesce(cut_next, length) AS stop"
+    )
+
+
 def _header_of(file: pa.NativeFile) -> bytes:
     """The bytes of a file up to the end of its first record."""
     size = 2**12
@@ -54,34 +80,27 @@ def _header_of(file: pa.NativeFile) -> bytes:
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (row for batch in batches for row in batch.to_pylist()):
+        cut, stop = piece.pop("cut"), piece.pop("stop")
         with _open(piece["path"]) as file:
-            header = _header_of(file)
-            start, stop = max(piece.pop("cut"), len(header)), piece.pop("stop")
+            header = _header_of(file) if cut else b""
+            start = max(cut, len(header))
             piece["content"] = header + file.read_at(max(0, stop - start), start)
         yield pa.RecordBatch.from_pylist([piece])
 
 
 def read_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Turn ``file_id, path, length`` rows into ``file_id, path, content`` pieces with headers."""
-    n_blocks = files.agg(F.sum("length")).first()[0] // piece_bytes
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
-    blocks = files.selectExpr(
-        "file_id", "path", "length", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start"
-    ).withColumn("size", F.expr(f"least({piece_bytes}L, length - start)"))
-    scanned = blocks.repartition(tasks).mapInArrow(
-        _scan_blocks,
-        "file_id bigint, path string, length bigint, start bigint, size bigint,"
-        " quotes bigint, even_cut bigint, odd_cut bigint",
-    )
-    in_file = Window.partitionBy("path").orderBy("start")
-    cut = "CASE WHEN start = 0 THEN 0 WHEN quotes_before % 2 = 0 THEN even_cut ELSE odd_cut END"
-    pieces = (
-        scanned.withColumn("quotes_before", F.sum("quotes").over(in_file) - F.col("quotes"))
-        .withColumn("cut", F.expr(cut))
-        .where("cut >= 0")
-        .withColumn("stop", F.coalesce(F.lead("cut").over(in_file), "length"))
-        .select("file_id", "path", "cut", "stop")
-    )
+    """Turn ``file_id, path, length`` rows into ``file_id, path, content`` pieces with headers.
+
+    No folder is listed, so the number of files is not limited by one machine's memory.
+    """
+    work, longest = files.selectExpr(
+        f"coalesce(sum(length + {_OPENING_BYTES}), 0)", "coalesce(max(length), 0)"
+    ).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    is_large = F.col("length") > piece_bytes
+    pieces = files.where(~is_large).selectExpr("file_id", "path", "0L AS cut", "length AS stop")
+    if longest > piece_bytes:
+        pieces = pieces.unionByName(_find_pieces(files.where(is_large), piece_bytes, tasks))
     return pieces.repartition(tasks).mapInArrow(
         _read_pieces, "file_id bigint, path string, content binary"
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from margenta.functions.text import quoted
 from margenta.sources import storage
 
 
@@ -64,6 +65,10 @@ class PublishedTable:
             and self._measure(self.version.folders) == self.version.folders
         )
 
+    def size(self) -> int:
+        """The bytes that the table's own folders hold."""
+        return sum(self.version.folders.values())
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the table, or of a version that ``write`` has prepared."""
         version = version or self.version
@@ -79,6 +84,18 @@ class PublishedTable:
             rows = rows.unionByName(adopted) if paths else adopted.selectExpr(*schema.names)
         return rows
 
+    def as_sql(self) -> str:
+        """A query for the table as it is now, which any Spark session can run."""
+        schema, version = self.read().schema, self.version
+        data = storage.qualified(self.spark, f"{self.root}/data")
+        sources = [f"parquet.{quoted(version.adopted)}"] if version.adopted else []
+        if version.folders:
+            folders = quoted(f"{data}/{{{','.join(version.folders)}}}")
+            sources.append(f"parquet.{folders} WITH ('basePath' = {data!r})")
+        nulls = ", ".join(f"CAST(NULL AS {x.dataType.simpleString()}) AS {x.name}" for x in schema)
+        selects = [f"SELECT {', '.join(schema.names)} FROM {source}" for source in sources]
+        return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+
     def write(self, rows: DataFrame) -> Version:
         """Write the rows as a version that nobody sees until it is published."""
         number = self.version.number + 1

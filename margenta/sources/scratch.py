@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from margenta.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _session_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,31 +25,37 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in this application's working space, which ends with the application."""
+def _session_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     session = (spark.sparkContext.applicationId, shared)
     if session not in _session_folders:
         _session_folders[session] = storage.new_session_folder(spark, shared, "margenta")
-    return storage.new_folder(_session_folders[session], purpose)
+    return _session_folders[session]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path that lasts until the enclosing ``scratch_scope``, or the application, ends."""
+    return storage.new_folder(_scope_folder.get() or _session_folder(spark), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the working space taken inside the block, so that a long-running job does not grow."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        storage.discard(spark, folder)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a Parquet table in the working space.
 
     This cuts the lineage, fixes anything random, survives the loss of executors, and gives the
     planner the true size of the rows for the joins that follow.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "rows")
+    folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """As ``materialize``, for rows that are needed only inside a ``with`` block."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    try:
-        yield materialize(rows, folder)
-    finally:
-        storage.discard(rows.sparkSession, folder)

@@ -43,6 +43,13 @@ class ServingStore:
         rows = [(name, place, self.count(name)) for place, name in enumerate(self.names(), 1)]
         return small_table(self.spark, rows, "tabla string, position int, registros bigint")
 
+    def expose(self, database: str) -> None:
+        """Point a view per table at its current state, for tools that connect to the catalog."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)}")
+        for name in self.names():
+            query = self.table(name).as_sql()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
     def sql(self, text: str, **parameters) -> DataFrame:
         """Answer Spark SQL in which the tables go by their names; ``:name`` marks a parameter."""
         names = self.names()
@@ -57,5 +64,5 @@ class ServingStore:
 
 def _checked(name: str) -> str:
     if not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"a table name is a-z, then a-z, digits and underscores, not {name!r}")
+        raise ValueError(f"a name is a-z, then a-z, digits and underscores, not {name!r}")
     return name

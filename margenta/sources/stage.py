@@ -8,9 +8,12 @@ from margenta.schema import LEDGER, LEDGER_COLUMNS
 from margenta.sources.exports import parse_exports
 from margenta.sources.published import PublishedTable
 
+# Where a record came from and, if it was rejected, why and with what text.
+PROVENANCE = ("file_id", "path", "reason", "record")
+
 STAGED = StructType(
     [StructField("file_id", LongType())]
-    + [StructField(name, StringType()) for name in ("path", "reason", "record")]
+    + [StructField(name, StringType()) for name in PROVENANCE[1:]]
     + LEDGER.fields
     + [StructField("outcome", StringType())]
 )
@@ -47,5 +50,4 @@ class Stage(PublishedTable):
 
     def quarantine(self) -> DataFrame:
         """The rejected records, each with its file, its reason and its text."""
-        rejected = self.read().where("outcome = 'rejected'")
-        return rejected.selectExpr("file_id", "path", "reason", "record")
+        return self.read().where("outcome = 'rejected'").selectExpr(*PROVENANCE)

@@ -33,6 +33,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or under a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getFileCount()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)
@@ -84,4 +90,4 @@ def discard(spark: SparkSession, folder: str) -> None:
     if folder in _own_folders:
         filesystem, location = _locate(spark, folder)
         filesystem.delete(location, True)
-        _own_folders.discard(folder)
+        _own_folders.difference_update(x for x in list(_own_folders) if x.startswith(folder))

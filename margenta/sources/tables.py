@@ -49,13 +49,14 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table ahead of costly per-row work, dealt out to all cores if it is small.
+    """An input table ahead of costly per-row work, dealt out to all cores if it has few splits.
 
-    A large table already has enough splits and is not shuffled.
+    A table that is large or has many files is not shuffled.
     """
-    table = read_table(spark, data_dir, name)
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    small = storage.size_of(spark, table_path(data_dir, name)) < cores * _BYTES_PER_CORE
+    few_files = storage.count_files(spark, path) < cores
+    small = few_files and storage.size_of(spark, path) < cores * _BYTES_PER_CORE
     return table.repartition(cores) if small else table
 
 

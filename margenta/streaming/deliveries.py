@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from margenta.functions.amounts import row_total, signed_total
-from margenta.jobs.extraction import extract, land_deliveries
+from margenta.jobs.extraction import extract, extracted_exports, land_deliveries
 from margenta.operators.fernet import KeyLike, resolve_key
 from margenta.operators.filters import ACTUAL_SALES, filter_rows
 from margenta.operators.reshape import to_long
 from margenta.schema import LINE_YEAR, MONTH_COLUMNS, MONTHS, SALES_TABLE, TERRITORY
-from margenta.sources import storage
-from margenta.sources.exports import CSV_FILES, read_exports
 from margenta.sources.files import watch_folder
-from margenta.sources.large_exports import read_in_pieces
+from margenta.sources.pieces import read_in_pieces
 from margenta.sources.published import PublishedTable
-from margenta.sources.scratch import materialized, scratch_folder
-from margenta.sources.stage import STAGED, Stage, staged_rows
+from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
+from margenta.sources.stage import PROVENANCE, STAGED, Stage, staged_rows
 from margenta.sources.tables import stream_table
 from margenta.streaming.runner import KeyedTable, first_copies, has_batch, start
 
 _SALES_GROUP = (*LINE_YEAR, TERRITORY)
+_SALES_INPUTS = (*PROVENANCE, "outcome", *_SALES_GROUP, "nombre_cia", "nivel1", *MONTH_COLUMNS)
 
 
 def ingested_stage(spark: SparkSession, target: str) -> Stage:
@@ -36,7 +35,8 @@ def ingest_exports(
     def append(arrivals: DataFrame, batch_id: int) -> None:
         stage = ingested_stage(arrivals.sparkSession, target)
         if not has_batch(stage, batch_id):
-            stage.append(staged_rows(read_in_pieces(arrivals)), batch_id=batch_id)
+            with scratch_scope(stage.spark):
+                stage.append(staged_rows(read_in_pieces(arrivals)), batch_id=batch_id)
 
     ingested_stage(spark, target).create(STAGED)
     writer = watch_folder(spark, source, pattern).writeStream.foreachBatch(append)
@@ -55,12 +55,8 @@ def sales_quarantine(spark: SparkSession, target: str) -> PublishedTable:
 
 def _refusals(manifest: DataFrame, records: DataFrame) -> DataFrame:
     archives = manifest.where("status != 'ok'").selectExpr("archive_id", "status AS reason")
-    member = r"r'/archive-(-?\d+)/([^/]*)\z'"
     rejected = records.where("outcome = 'rejected'").selectExpr(
-        f"bigint(regexp_extract(path, {member}, 1)) AS archive_id",
-        f"regexp_extract(path, {member}, 2) AS member",
-        "reason",
-        "record",
+        "file_id AS archive_id", "substring_index(path, '/', -1) AS member", "reason", "record"
     )
     return rejected.unionByName(archives, allowMissingColumns=True)
 
@@ -95,14 +91,13 @@ def track_sales(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sales, quarantine = running_sales(spark, target), sales_quarantine(spark, target)
-        folder = scratch_folder(spark, "extracted")
-        manifest = extract(batch, folder, key)
-        with materialized(staged_rows(read_exports(spark, folder, CSV_FILES))) as records:
+        with scratch_scope(spark):
+            manifest = extract(batch, scratch_folder(spark, "extracted"), key)
+            records = materialize(staged_rows(extracted_exports(manifest)).select(*_SALES_INPUTS))
             if not has_batch(quarantine, batch_id):
                 quarantine.append(_refusals(manifest, records), batch_id=batch_id)
             if not has_batch(sales.table, batch_id):
                 _add_sales(sales, records, batch_id)
-        storage.discard(spark, folder)
 
     digested = archives.selectExpr("archive_id", "content", "sha2(content, 256) AS digest")
     writer = first_copies(digested, "digest").writeStream.foreachBatch(apply)

@@ -22,7 +22,7 @@ from margenta.schema import (
     PRODUCT_LINE,
     TERRITORY,
 )
-from margenta.sources.scratch import materialized, scratch_folder
+from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
 from margenta.sources.tables import stream_table
 from margenta.streaming.runner import KeyedTable, first_copies, start
 
@@ -94,7 +94,8 @@ def track_cost_share(feed: DataFrame, target: str, every: str | None = None) ->
     def apply(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         lines = KeyedTable(spark, f"{target}/lines", LINE_KEY, VERSION_ORDER)
-        with materialized(latest_per_key(batch)) as versions:
+        with scratch_scope(spark):
+            versions = materialize(latest_per_key(batch))
             lines.upsert(versions)
             current = lines.read(among=versions.select(*LINE_YEAR).distinct())
             # Rows that no longer count stay, on neither side, to blank their line's old result.

@@ -15,10 +15,15 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # The tests are many short queries, which gain nothing from the JVM's slower compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Not UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "America/Bogota",
     }
-    session = get_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = get_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

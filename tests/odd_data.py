@@ -55,6 +55,7 @@ BROKEN_EXPORTS = [
     b'Ano|Vr Ene SUM\n2024|"1\n"\n2024|NaN\n2024|1d\n2024\n2024|1|2\n|\n0007|-0.50E+1\nnull|NULL\n',
     b'Variaciones\n""\n \n""""\nNull\n null \n"NULL"\n',
     "Linea|Nivel1\n003|PÉRDIDA\n".encode(),
+    "Ano|Linea\n2024|003\n".encode("utf-8-sig"),
 ]
 
 

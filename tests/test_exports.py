@@ -8,18 +8,29 @@ from collections import Counter, defaultdict
 import pytest
 
 from margenta.jobs.extraction import transcode, transcode_exports
-from margenta.jobs.staging import account_for_records, build_stage, export_quarantine, stage_exports
-from margenta.quality.exports import export_header_names, export_null_tokens, export_type_inference
+from margenta.jobs.staging import (
+    account_for_records,
+    build_stage,
+    export_quarantine,
+    stage_compression,
+    stage_exports,
+)
+from margenta.quality.exports import (
+    export_encodings,
+    export_header_names,
+    export_null_tokens,
+    export_type_inference,
+)
 from margenta.quality.ledger import validate_run
 from margenta.schema import LEDGER_COLUMNS
-from margenta.sources.exports import parse_exports, read_exports
-from margenta.sources.files import read_every_file, safe_name
+from margenta.sources.exports import parse_exports, read_export_table, read_exports
+from margenta.sources.files import read_every_file, read_files, safe_name
 from margenta.sources.published import PublishedTable
 from margenta.sources.stage import Stage
 from margenta.sources.tables import read_table
 from tests.brute_force import NULL_TOKENS, NUMBER, accepted_rows, judge_export, read_export
 from tests.odd_data import BROKEN_EXPORTS, export_of, ledger_rows
-from tests.support import assert_rows, cost, frame, input_rows, records
+from tests.support import assert_rows, cost, frame, input_rows, records, sample_dir
 
 
 def contents(data_dir):
@@ -96,6 +107,24 @@ def test_type_inference(spark, data_dir):
     assert_rows(export_type_inference(spark, data_dir), expected)
 
 
+def test_encodings(spark, data_dir):
+    expected = []
+    for file_id, content in contents(data_dir).items():
+        is_utf8 = content.decode(errors="ignore").encode() == content
+        encoding = "ascii" if content.isascii() else "utf-8" if is_utf8 else "latin-1"
+        marked = content.startswith("\ufeff".encode())
+        expected.append((file_id, encoding, sum(byte > 127 for byte in content), marked))
+    assert_rows(export_encodings(spark, data_dir), expected)
+
+
+def test_the_stage_is_smaller_than_the_exports(spark):
+    files = contents(sample_dir()).values()
+    (sizes,) = records(stage_compression(spark, sample_dir()))
+    assert sizes["n_records"] == sum(len(read_export(content)[1]) for content in files)
+    assert sizes["raw_bytes"] == sum(map(len, files)) > sizes["stage_bytes"] > 0
+    assert sizes["saved_pct"] == pytest.approx(100 - 100 * sizes["stage_bytes"] / sizes["raw_bytes"])
+
+
 def test_transcoding(spark, data_dir, tmp_path):
     latin = contents(data_dir)
     utf8 = {file_id: content.decode("latin-1").encode() for file_id, content in latin.items()}
@@ -108,6 +137,15 @@ def test_transcoding(spark, data_dir, tmp_path):
     assert_rows(written, utf8.items())
 
 
+def test_files_in_dated_folders_are_not_taken_for_numbered_ones(spark, tmp_path):
+    for year in ("2023", "2024"):
+        (tmp_path / year).mkdir()
+        (tmp_path / year / "03-close.csv").write_bytes(b"Ano")
+    found = records(read_files(spark, tmp_path))
+    assert [row["file_name"] for row in found] == ["03-close.csv"] * 2
+    assert found[0]["file_id"] != found[1]["file_id"]
+
+
 def test_safe_names_are_distinct_visible_and_flat():
     names = ["", "%", ".", "..", "../a", "a/b", "a%2Fb", "_x", "x._COPYING_", "ñ" * 99, "ñ" * 100]
     safe = [safe_name(name) for name in names]
@@ -126,6 +164,14 @@ def test_large_files_are_cut_at_record_borders(spark, tmp_path, piece_bytes):
     assert_rows(parse_exports(pieces), parse_exports(whole))
 
 
+def test_large_table_rows_are_cut_at_record_borders(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("margenta.sources.exports.RECORDS_PER_PIECE", 2)
+    whole, pieces = read_export_table(spark, odd_dir), read_export_table(spark, odd_dir, 2)
+    assert pieces.count() > whole.count() + 100
+    assert_rows(pieces.select("file_id").distinct(), whole.select("file_id"))
+    assert_rows(parse_exports(pieces), parse_exports(whole))
+
+
 def test_a_stray_quote_or_carriage_return_is_text(spark):
     files = frame(spark, [{"content": b'Ano|Nivel9\n1|TUBO 5"\n2|a\rb\n'}], "content binary")
     assert_rows(parse_exports(files).select("ano", "nivel9"), [(1, 'TUBO 5"'), (2, "a\rb")])

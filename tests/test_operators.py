@@ -1,7 +1,8 @@
-"""Distributed ordering and graph operators, against windows and plain searches."""
+"""Distributed ordering, join and graph operators, against windows and plain searches."""
 
 import random
 from collections import defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from margenta.operators.graph import connected_components, shortest_paths
+from margenta.operators.joins import join_on, look_up, with_group_totals
 from margenta.operators.ordering import along_order, number_rows
-from margenta.sources.scratch import materialize, shared_folder
+from margenta.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, frame
 
 
@@ -58,6 +60,18 @@ def test_ties_share_a_position(skewed, many_ranges):
     assert_rows(along_order(skewed, ["g"], [F.desc("tie")]).select("n", "position"), expected)
 
 
+def test_salted_group_totals_equal_a_window(skewed):
+    expected = skewed.select("*", F.sum("x").over(Window.partitionBy("g")))
+    assert_rows(with_group_totals(skewed, ["g"], ["n"], F.sum("x")), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_around_hot_keys_equals_a_plain_join(spark, skewed, how):
+    known = [{"g": group, "y": n} for n, group in enumerate([None, "cold 1", "unused"])]
+    table = frame(spark, known, "g string, y int")
+    assert_rows(look_up(skewed, table, ["g"], how), join_on(skewed, table, ["g"], how))
+
+
 def distances_from(start, links):
     following = defaultdict(list)
     for source, target in links:
@@ -100,6 +114,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_what_was_stored_inside_it_and_nothing_else(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert inside and not any(Path(name.removeprefix("file:")).exists() for name in inside)
+    assert before.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

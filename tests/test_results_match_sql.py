@@ -2,12 +2,18 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 import margenta
 from tests.support import assert_matches_sql
 
+# Steps that compare all pairs of rows, call Python row by row, or open one window on all rows.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*SinglePartition"
+)
+
 
 def stated_queries():
     for found in pkgutil.walk_packages(margenta.__path__, "margenta."):
@@ -20,5 +26,8 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_result(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_result(spark, data_dir, query, sql, capsys):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, sql)
+    result.explain()
+    assert not UNSCALABLE.search(capsys.readouterr().out)

@@ -177,6 +177,18 @@ def test_sql_sees_tables_by_name_until_they_are_dropped(spark, store):
         store.sql("SELECT * FROM t")
 
 
+def test_exposed_views_show_exactly_the_published_rows(spark, store, odd_dir):
+    load_costs(frame(spark, [cost(1.0, ano=2023), cost(2.0)]), store, "reloaded")
+    reload_cost_year(store.table("reloaded"), frame(spark, [cost(5.0)]), 2024)
+    store.table("adopted").adopt(table_path(odd_dir, "served_sales"), SERVED_LONG)
+    append_long(store.table("adopted"), long_rows(spark, (2024, "MAYO", 1.0)))
+    store.table("unloaded").create(SERVED_LONG)
+    store.expose("finance")
+    for name in store.names():
+        assert spark.table(f"finance.{name}").dtypes == store.table(name).read().dtypes
+        assert_rows(spark.table(f"finance.{name}"), store.table(name).read())
+
+
 def test_a_drop_removes_own_data_and_nothing_else(spark, tmp_path, store):
     frame(spark, [{"id": 1, "ano": 1, "mes": "MAYO"}], SERVED_LONG).write.parquet(f"{tmp_path}/old")
     store.table("t").adopt(tmp_path / "old", SERVED_LONG)
