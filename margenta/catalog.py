@@ -14,7 +14,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 

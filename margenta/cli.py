@@ -70,6 +70,11 @@ def _ingest(args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _compact(args: Arguments) -> None:
+    """Merge the small files that repeated ingestion has left in the stage."""
+    open_stage(get_session(), args.staging).compact()
+
+
 def _validate(args: Arguments) -> DataFrame:
     """Show the validation report of the staged ledger."""
     return validate_run(_ledger(args))
@@ -172,8 +177,8 @@ _ARGUMENTS = {
     "--overwrite": {"action": "store_true", "help": "replace the served rows instead of adding"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--every": {"help": "keep running and look for new files at this interval, as in '5 minutes'"},
-    "--where": {"action": "append", "default": [], "nargs": 3, "metavar": ("COLUMN", "OP", "VALUE")},
-    "--by": {"nargs": "+", "metavar": "COLUMN"},
+    "--where": {"action": "append", "default": [], "nargs": 3, "metavar": ("NAME", "OP", "VALUE")},
+    "--by": {"nargs": "+", "metavar": "NAME"},
     "--months": {"nargs": "+", "default": MONTHS, "metavar": "MONTH"},
     "--quarters": _SWITCH,
     "--annual": _SWITCH,
@@ -187,6 +192,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "transcode": (_transcode, "source target --output"),
     "stage": (_stage, "source staging --force"),
     "ingest": (_ingest, "source staging --every"),
+    "compact": (_compact, "staging"),
     "validate": (_validate, "staging --output"),
     "report": (_report, "staging --where --by --months --quarters --annual --long --output"),
     "dedupe": (_dedupe, "serving table"),

@@ -15,9 +15,8 @@ from margenta.sources.tables import read_ledger, read_table
 def apply_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """The ledger with the newest version of each restated line in place of its staged rows.
 
-    ``origin`` says whether a row was ``kept``, ``replaced`` or ``added``. The newest versions are
-    stored first: the planner then knows their size, and while they are few the ledger is only
-    scanned, never shuffled.
+    ``origin`` says whether a row was ``kept``, ``replaced`` or ``added``. While the restated lines
+    are few, the ledger is only scanned, never shuffled.
     """
     newest = materialize(latest_per_key(fold_text_columns(feed)))
     restated = newest.select(*LINE_KEY)

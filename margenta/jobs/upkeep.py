@@ -55,7 +55,8 @@ def upsert_long(table: PublishedTable, fresh: DataFrame) -> DataFrame:
 
     updated = matched.where("id IS NOT NULL")
     inserted = number_long(matched.where("id IS NULL"))
-    kept = look_up(stored.where(F.col("ano").isin(years)), updated, FIGURE_KEYS, "left_anti")
+    rewritten = stored.where(F.col("ano").isin(years))
+    kept = look_up(rewritten, updated.select(*FIGURE_KEYS), FIGURE_KEYS, "left_anti")
     rows = kept.unionByName(updated).unionByName(with_ids(inserted, after))
     table.replace_partitions(rows, years, last_id=after + inserted.size)
 

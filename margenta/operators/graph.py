@@ -50,7 +50,7 @@ def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def _roots_of(links: DataFrame) -> DataFrame:
     """Hang every node on its smallest smaller neighbour, then jump pointers up to the roots."""
-    roots = materialize(links.groupBy(F.col("source").alias("node")).agg(F.expr("min(target) AS root")))
+    roots = materialize(links.groupBy("source").agg(F.min("target")).toDF("node", "root"))
     moving = True
     while moving:
         roots, moving = _step(_follow(roots, "root", roots), "moved IS NOT NULL")
@@ -73,7 +73,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     left, which takes a number of steps logarithmic in the size of the largest component.
     """
     links, any_left = _step(_downhill(links), "true")
-    components = links.limit(0).toDF("node", "root")
+    components = links.where("false").toDF("node", "root")
     while any_left:
         roots = _roots_of(links)
         components = _follow(components, "root", roots).drop("moved").unionByName(roots)

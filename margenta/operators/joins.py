@@ -5,6 +5,7 @@ goes by compressed bytes, though, and copies of one row compress to almost nothi
 such a group can reach therefore deal with it themselves.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +27,24 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of text and numbers, uncompressed, is within the broadcast limit."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(table.columns)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= int(number) * 1024 ** "bkmgt".index(unit)
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """As ``join_on``, against a stored table that has no more than a few rows per key.
 
-    One pass over the key columns finds the hot keys from a sketch. Their rows are not shuffled:
-    the table's few rows for those keys are sent to them instead.
+    A table that is measured to be small is broadcast. Otherwise a sketch of the key columns finds
+    the hot keys. Their rows stay in place, and only the table's few rows for them are broadcast.
     """
+    if fits_broadcast(table):
+        return join_on(rows, F.broadcast(table), keys, how)
     key = F.xxhash64(*keys)
     commonest, total = rows.agg(
         F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN)), F.count("*")

@@ -31,9 +31,8 @@ def group_accounts(ledger: DataFrame) -> DataFrame:
     Each code is linked to the smallest code of each of its labels, one link per pair of code and
     label, so a label shared by very many codes makes a star and never all their pairs.
     """
-    pairs = ledger.where("objeto IS NOT NULL").select("objeto", "nivel9").distinct()
-    first_code = F.expr("min(objeto) AS first_code")
-    pairs = materialize(with_group_totals(pairs, ["nivel9"], ["objeto"], first_code))
+    pairs = materialize(ledger.where("objeto IS NOT NULL").select("objeto", "nivel9").distinct())
+    pairs = with_group_totals(pairs, ["nivel9"], ["objeto"], F.expr("min(objeto) AS first_code"))
     links = pairs.where("nivel9 IS NOT NULL").selectExpr("objeto AS source", "first_code AS target")
     # A label is counted at its smallest code, and so exactly once in its family.
     codes = pairs.groupBy("objeto").agg(

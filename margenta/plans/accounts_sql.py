@@ -15,7 +15,8 @@ reach(ancestor, descendant, distance) USING KEY (ancestor, descendant) AS (
     SELECT DISTINCT ancestor, child, distance + 1
     FROM reach JOIN links ON parent = descendant
     WHERE NOT EXISTS (
-        FROM recurring.reach known WHERE known.ancestor = reach.ancestor AND known.descendant = child))
+        FROM recurring.reach known
+        WHERE known.ancestor = reach.ancestor AND known.descendant = child))
 SELECT * FROM reach WHERE distance > 0
 """
 

@@ -7,7 +7,7 @@ come from one scan and travel in the same rows, so cost never has to be joined t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from margenta.functions.amounts import share
@@ -99,11 +99,11 @@ def share_points(ledger: DataFrame) -> DataFrame:
     return line_series(ledger).where("cost IS NOT NULL AND sales > 0")
 
 
-def line_window():
+def line_window() -> WindowSpec:
     """All months of one product line in ``line_series``."""
     return Window.partitionBy(*PRODUCT_LINE)
 
 
-def line_timeline():
+def line_timeline() -> WindowSpec:
     """The months of one product line in ``line_series``, in calendar order."""
     return line_window().orderBy("month_index")

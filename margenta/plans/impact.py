@@ -13,7 +13,7 @@ from margenta.operators.versions import latest_per_key
 from margenta.plans.facts import SIDES, totals_by
 from margenta.schema import COST_KEYS, LINE_KEY, LINE_YEAR, MONTH_COLUMNS
 from margenta.sources.scratch import materialize
-from margenta.sources.tables import read_ledger, read_table
+from margenta.sources.tables import read_ledger, read_spread, read_table
 
 _REPORTED_COLUMNS = (*COST_KEYS, "nombre_cia", *MONTH_COLUMNS)
 
@@ -66,7 +66,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with lost zeros restored and garbled or misspelt labels put right."""
-    return repair_rows(read_ledger(spark, data_dir))
+    return repair_rows(read_spread(spark, data_dir, "ledger"))
 
 
 def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _report_rows(
         [(report.spec_id, [], 0) for report in reports if not report.group_keys],
         "spec_id bigint, group_values array<string>, covered int",
     )
-    scans = [ledger.select(*columns).limit(0)]
+    scans = [ledger.select(*columns).where("false")]
     for start in range(0, len(reports), REPORTS_PER_SCAN):
         batch = reports[start : start + REPORTS_PER_SCAN]
         matches = [

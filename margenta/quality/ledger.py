@@ -19,7 +19,7 @@ from margenta.schema import (
     SALES_ACCOUNT,
     TEXT_COLUMNS,
 )
-from margenta.sources.tables import read_ledger, small_table, table_path
+from margenta.sources.tables import read_ledger, read_spread, small_table, table_path
 
 
 def require_ledger_schema(stage: DataFrame) -> None:
@@ -134,7 +134,7 @@ def budget_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every ledger column."""
-    return profile_columns(read_ledger(spark, data_dir))
+    return profile_columns(read_spread(spark, data_dir, "ledger"))
 
 
 def duplicate_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Amounts that ought to agree, and where they do not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margenta.functions.amounts import (
@@ -28,7 +28,7 @@ from margenta.schema import (
 from margenta.sources.tables import read_ledger, read_table
 
 
-def _signed_months() -> list:
+def _signed_months() -> list[Column]:
     return [signed_total(month).alias(month) for month in MONTH_COLUMNS]
 
 

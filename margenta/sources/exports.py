@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from margenta.functions.text import LATIN_CAPITALS, without_accents
 from margenta.schema import DOUBLE_COLUMNS, LEDGER_COLUMNS, TEXT_COLUMNS
-from margenta.sources.files import read_files
+from margenta.sources.files import read_files, write_files
 from margenta.sources.pieces import PIECE_BYTES, read_in_pieces
+from margenta.sources.scratch import scratch_folder
 from margenta.sources.tables import read_spread, read_table
 
 CSV_FILES = "*.[cC][sS][vV]"
@@ -25,15 +26,12 @@ NUMBER_FORM = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # Why a record is rejected, in the order in which the faults are looked for.
 FAULTS = ("bad_header", "ragged", "bad_number")
 
-RECORDS_PER_PIECE = 1000
-
 _TEXT = "decode(content, 'ISO-8859-1')"
 # Stands between fields once quotes are gone. Latin-1 text cannot contain it.
 _BREAK = "\N{SYMBOL FOR UNIT SEPARATOR}"
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^|\n])"{_IN_QUOTES}"|"|\r(?!\n))++'
 _FIELD = rf'\|(?:"({_IN_QUOTES})"(?![^|])|([^|]*+))'
-_FIRST_RECORD = f"regexp_substr({_TEXT}, r'{_RECORD}')"
 
 
 def read_exports(
@@ -54,24 +52,20 @@ def read_exports(
 def read_export_table(
     spark: SparkSession, data_dir: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """``file_id, content`` for the exports kept as table rows, large ones in pieces as above."""
+    """``file_id, content`` for the exports kept as table rows, the large ones in pieces.
+
+    A table cell can only be read whole, so large ones become files that tasks can read in parts.
+    """
     is_large = F.length("content") > piece_bytes
     small = read_spread(spark, data_dir, "export_files").where(~is_large)
-    piece = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_PIECE}}}+"
-    with_header = r"IF(piece_no = 0, piece, concat(header, '\r\n', piece))"
-    pieces = (
-        read_table(spark, data_dir, "export_files")
-        .where(is_large)
-        .withColumn("header", F.expr(_FIRST_RECORD))
-        .selectExpr(
-            "file_id",
-            "header",
-            f"posexplode_outer(regexp_extract_all({_TEXT}, r'{piece}', 0)) AS (piece_no, piece)",
-        )
-        .repartition(spark.sparkContext.defaultParallelism, "file_id", "piece_no")
-        .selectExpr("file_id", f"encode({with_header}, 'ISO-8859-1') AS content")
-    )
-    return small.select("file_id", "content").unionByName(pieces)
+    large = read_table(spark, data_dir, "export_files").where(is_large)
+    exports = small.select("file_id", "content")
+    if large.isEmpty():
+        return exports
+    folder = scratch_folder(spark, "landing")
+    write_files(large.select("file_id", "file_name", "content"), folder, "file_id", "file_name")
+    pieces = read_in_pieces(read_files(spark, folder).drop("content"), piece_bytes)
+    return exports.unionByName(pieces.drop("path"))
 
 
 def _fields(record: str) -> str:
@@ -100,7 +94,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     ``names`` are the header names with spaces as underscores, ``columns`` the same in lower case,
     and ``collides`` tells whether two columns are equal.
     """
-    return _with_header(files, _FIRST_RECORD)
+    return _with_header(files, f"regexp_substr({_TEXT}, r'{_RECORD}')")
 
 
 def split_records(files: DataFrame) -> DataFrame:

@@ -116,14 +116,16 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -
 
 
 def _identify(files: DataFrame) -> DataFrame:
+    """Add id and name. A number that starts a name is an id only in the subfolder for that id."""
     written_id = F.regexp_extract("path", r"/\d+/(-?\d+)-[^/]*\z", 1).try_cast("bigint")
     found_in = F.regexp_extract("path", r"/(\d+)/[^/]*\z", 1)
     belongs_in = F.pmod(F.floor(written_id.cast("decimal(19)") / _IDS_PER_FOLDER), F.lit(_FOLDERS))
     laid_out = found_in == belongs_in.cast("string")
     name = F.substring_index("path", "/", -1)
+    without_id = F.regexp_replace(name, r"\A-?\d+-", "")
     return files.select(
         F.when(laid_out, written_id).otherwise(hashed_id("path")).alias("file_id"),
-        F.when(laid_out, F.regexp_replace(name, r"\A-?\d+-", "")).otherwise(name).alias("file_name"),
+        F.when(laid_out, without_id).otherwise(name).alias("file_name"),
         "path",
         "length",
         "content",

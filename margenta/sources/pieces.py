@@ -12,18 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from margenta.operators.ordering import along_order
 from margenta.sources.files import open_filesystem
-from margenta.sources.scratch import materialize
 
 PIECE_BYTES = 4 * 2**20
 
-# A task reads about this much, and opening a file counts as reading that much.
 _TASK_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 2**17
+# A file of terabytes gets longer blocks, which bounds the window over its blocks.
+_BLOCKS_PER_FILE = 2**20
 
 _HEADER = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")++\n')
 
@@ -48,22 +48,23 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _find_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """``file_id, path, cut, stop``: byte ranges of whole records that together cover each file."""
+    step = f"greatest({piece_bytes}L, length DIV {_BLOCKS_PER_FILE} + 1)"
     blocks = files.selectExpr(
-        "file_id", "path", "length", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start"
-    ).withColumn("size", F.expr(f"least({piece_bytes}L, length - start)"))
+        "file_id", "path", "length", f"explode(sequence(0L, length - 1, {step})) AS start"
+    ).withColumn("size", F.expr(f"least({step}, length - start)"))
     scanned = blocks.repartition(tasks).mapInArrow(
         _scan_blocks,
         "file_id bigint, path string, length bigint, start bigint, size bigint,"
         " quotes bigint, even_cut bigint, odd_cut bigint",
     )
+    in_file = Window.partitionBy("path").orderBy("start")
     cut = "CASE WHEN start = 0 THEN 0 WHEN quotes_before % 2 = 0 THEN even_cut ELSE odd_cut END"
-    cuts = (
-        along_order(materialize(scanned), ["path"], ["start"], running=["quotes"])
-        .selectExpr("file_id", "path", "length", f"{cut} AS cut")
+    return (
+        scanned.withColumn("quotes_before", F.sum("quotes").over(in_file) - F.col("quotes"))
+        .withColumn("cut", F.expr(cut))
         .where("cut >= 0")
-    )
-    return along_order(cuts, ["path"], ["cut"], neighbours=["cut"]).selectExpr(
-        "file_id", "path", "cut", "coalesce(cut_next, length) AS stop"
+        .withColumn("stop", F.coalesce(F.lead("cut").over(in_file), "length"))
+        .select("file_id", "path", "cut", "stop")
     )
 
 

@@ -10,6 +10,7 @@ Readers see the old table or the new one. Replaced folders stay where they are.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -43,14 +44,9 @@ class PublishedTable:
 
     def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None) -> None:
         self.spark, self.root, self.partition_by = spark, str(root).rstrip("/"), partition_by
-        names = storage.list_names(spark, f"{self.root}/versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = Version()
-        if numbers:
-            self.version = Version(**json.loads(storage.read_text(spark, self._file(max(numbers)))))
-
-    def _file(self, number: int) -> str:
-        return f"{self.root}/versions/{number:06d}.json"
+        if newest := self._newest_number():
+            self.version = Version(**json.loads(storage.read_text(spark, self._file(newest))))
 
     def exists(self) -> bool:
         """Whether the table has been published and not dropped."""
@@ -150,6 +146,11 @@ class PublishedTable:
         new = self.write(rows)
         self.publish(Version(0, new.schema, {**kept, **new.folders}), **notes)
 
+    def compact(self) -> None:
+        """Rewrite the files that many small appends have left as a few of even size."""
+        columns = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *columns))
+
     def drop(self) -> None:
         """Remove the table, if there is one, and the data that this process wrote for it."""
         if self.exists():
@@ -162,6 +163,20 @@ class PublishedTable:
         used = {folder.partition("/")[0] for folder in self.version.folders}
         return [f"{self.root}/data/{name}" for name in self._writes() if name not in used]
 
+    def _file(self, number: int) -> str:
+        return f"{self.root}/versions/{number:06d}.json"
+
+    def _newest_number(self) -> int:
+        """Found by bisection, because a stream leaves a version for each of its batches."""
+
+        def is_unused(number: int) -> bool:
+            return not storage.exists(self.spark, self._file(number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect_left(range(1, unused), True, key=is_unused)
+
     def _writes(self) -> list[str]:
         return storage.list_names(self.spark, f"{self.root}/data")
 

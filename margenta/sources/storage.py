@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -90,4 +96,5 @@ def discard(spark: SparkSession, folder: str) -> None:
     if folder in _own_folders:
         filesystem, location = _locate(spark, folder)
         filesystem.delete(location, True)
-        _own_folders.difference_update(x for x in list(_own_folders) if x.startswith(folder))
+        gone = [own for own in _own_folders.copy() if own.startswith(folder)]
+        _own_folders.difference_update(gone)

@@ -51,7 +51,8 @@ BROKEN_EXPORTS = [
     b"Nombre Cia|NOMBRE_CIA\na|b\nragged too\n",
     b"A\xd1O|a\xf1o|Ano\n1|2|3\n",
     b'\n\n"Ano"|"Vr Ene SUM"|"N\xba de\nlote"|\r\n2024|1e3|007|\r\n\r\n"2023"|""|x|"|"',
-    b"Ano|Vr Ene SUM\n2024|1,5\n2024|(85)\n2024|.5\n2024| 1\n+2024|1\n1234567890|1\nAno|Vr Ene SUM\n",
+    b"Ano|Vr Ene SUM\n2024|1,5\n2024|(85)\n2024|.5\n2024| 1\n+2024|1\n1234567890|1\n"
+    b"Ano|Vr Ene SUM\n",
     b'Ano|Vr Ene SUM\n2024|"1\n"\n2024|NaN\n2024|1d\n2024\n2024|1|2\n|\n0007|-0.50E+1\nnull|NULL\n',
     b'Variaciones\n""\n \n""""\nNull\n null \n"NULL"\n',
     "Linea|Nivel1\n003|PÉRDIDA\n".encode(),
@@ -100,7 +101,8 @@ def zip_of(*members: tuple[str, bytes], compression: int = zipfile.ZIP_DEFLATED)
 def archive_tokens(exports: Sequence[bytes], fernet: Fernet) -> list[bytes]:
     first, second, third = exports
     stored = zip_of(("ok.csv", first), ("bad.csv", b"checksum"), compression=zipfile.ZIP_STORED)
-    awkward = ["../../up.csv", "/root.CSV", "_hidden.csv", ".csv", "añ:o [1]*.csv", "n" * 300 + ".csv"]
+    overlong = "n" * 300 + ".csv"
+    awkward = ["../../up.csv", "/root.CSV", "_hidden.csv", ".csv", "añ:o [1]*.csv", overlong]
     plain = [
         zip_of(("dir/", b""), ("dir/a.csv", first), ("notes.txt", second), ("b.Csv", third)),
         zip_of(("twice.csv", first), ("twice.csv", second), ("a", b""), ("a/b.gz", b"x")),

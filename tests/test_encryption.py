@@ -130,13 +130,14 @@ def test_sealed_exports_open_to_their_content(spark, data_dir, fernet):
 
 
 def test_a_sealed_column_is_restored_exactly(spark, data_dir, fernet):
-    result = records(encrypt_column(spark, data_dir, KEY))
+    ledger, result = input_rows(data_dir, "ledger"), records(encrypt_column(spark, data_dir, KEY))
     assert_rows(
         [[row[name] for name in (*LINE_KEY, "restored")] for row in result],
-        [[row[name] for name in (*LINE_KEY, "nombre_cia")] for row in input_rows(data_dir, "ledger")],
+        [[row[name] for name in (*LINE_KEY, "nombre_cia")] for row in ledger],
     )
     named = [row for row in result if row["token"] is not None]
-    assert len({row["token"] for row in named}) == sum(row["restored"] is not None for row in result)
+    tokens = {row["token"] for row in named}
+    assert len(tokens) == sum(row["restored"] is not None for row in result)
     assert all(row["token_length"] == token_length(len(row["restored"].encode())) for row in named)
     assert all(fernet.open(row["token"]).decode() == row["restored"] for row in named[:50])
 

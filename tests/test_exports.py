@@ -122,7 +122,8 @@ def test_the_stage_is_smaller_than_the_exports(spark):
     (sizes,) = records(stage_compression(spark, sample_dir()))
     assert sizes["n_records"] == sum(len(read_export(content)[1]) for content in files)
     assert sizes["raw_bytes"] == sum(map(len, files)) > sizes["stage_bytes"] > 0
-    assert sizes["saved_pct"] == pytest.approx(100 - 100 * sizes["stage_bytes"] / sizes["raw_bytes"])
+    left = sizes["stage_bytes"] / sizes["raw_bytes"]
+    assert sizes["saved_pct"] == pytest.approx(100 - 100 * left)
 
 
 def test_transcoding(spark, data_dir, tmp_path):
@@ -164,9 +165,8 @@ def test_large_files_are_cut_at_record_borders(spark, tmp_path, piece_bytes):
     assert_rows(parse_exports(pieces), parse_exports(whole))
 
 
-def test_large_table_rows_are_cut_at_record_borders(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("margenta.sources.exports.RECORDS_PER_PIECE", 2)
-    whole, pieces = read_export_table(spark, odd_dir), read_export_table(spark, odd_dir, 2)
+def test_large_table_rows_are_cut_at_record_borders(spark, odd_dir):
+    whole, pieces = read_export_table(spark, odd_dir), read_export_table(spark, odd_dir, 64)
     assert pieces.count() > whole.count() + 100
     assert_rows(pieces.select("file_id").distinct(), whole.select("file_id"))
     assert_rows(parse_exports(pieces), parse_exports(whole))

@@ -162,7 +162,8 @@ def test_saved_reports_equal_a_loop_over_the_rows(spark, data_dir, monkeypatch):
 
 
 def test_an_invalid_saved_report_is_named_by_its_first_fault(spark, odd_dir, caplog):
-    statuses = [row.status for row in sorted(saved.saved_report_validation(spark, odd_dir).collect())]
+    reports = sorted(saved.saved_report_validation(spark, odd_dir).collect())
+    statuses = [report.status for report in reports]
     faults = ["unknown_column"] * 3 + ["unknown_operator"] + ["bad_operand"] * 4 + ["bad_key"] * 2
     assert statuses == ["ok"] * 7 + faults
     saved.saved_reports(spark, odd_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from margenta.operators.graph import connected_components, shortest_paths
-from margenta.operators.joins import join_on, look_up, with_group_totals
+from margenta.operators.joins import fits_broadcast, join_on, look_up, with_group_totals
 from margenta.operators.ordering import along_order, number_rows
 from margenta.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, frame
@@ -66,9 +66,12 @@ def test_salted_group_totals_equal_a_window(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_around_hot_keys_equals_a_plain_join(spark, skewed, how):
+@pytest.mark.parametrize(("limit", "fits"), [("1KB", True), ("50", False), ("-1", False)])
+def test_a_lookup_equals_a_plain_join(spark, skewed, settings, how, limit, fits):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     known = [{"g": group, "y": n} for n, group in enumerate([None, "cold 1", "unused"])]
     table = frame(spark, known, "g string, y int")
+    assert fits_broadcast(table) == fits
     assert_rows(look_up(skewed, table, ["g"], how), join_on(skewed, table, ["g"], how))
 
 

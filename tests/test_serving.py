@@ -117,6 +117,13 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, tmp_path, change):
     assert_rows(PublishedTable(spark, tmp_path).read(), [(0,)])
 
 
+def test_a_table_opens_at_its_newest_version(spark, tmp_path):
+    for number in range(10):
+        table = PublishedTable(spark, tmp_path)
+        assert table.version.number == number
+        table.publish(table.version)
+
+
 def test_the_second_of_two_racing_loads_is_refused(spark, store):
     first, second = store.table("t"), store.table("t")
     append_long(first, long_rows(spark, (2024, "ENERO", 1.0)))

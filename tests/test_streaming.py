@@ -28,7 +28,8 @@ def deliver(folder, name, rows):
     """Add one Parquet file to an input table that is a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), table / f"{len(list(table.iterdir()))}.parquet")
+    file = table / f"{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), file)
 
 
 def forget_last_commit(target):
@@ -56,7 +57,7 @@ FEED_JOBS = {
 
 
 @pytest.mark.parametrize(("job", "result", "sql"), FEED_JOBS.values(), ids=FEED_JOBS)
-def test_feed_jobs_survive_restarts_and_a_repeated_batch(spark, odd_dir, tmp_path, job, result, sql):
+def test_feed_jobs_survive_restarts_and_replays(spark, odd_dir, tmp_path, job, result, sql):
     changes, target = input_rows(odd_dir, "ledger_feed"), tmp_path / "target"
     for wave in range(3):
         deliver(tmp_path, "ledger_feed", changes[wave::3])
@@ -113,6 +114,10 @@ def test_each_export_is_staged_once(spark, tmp_path):
     forget_last_commit(target)
     (source / "b.csv").write_bytes(export_of([cost(1.0)] * 2))
     assert run() == (3, 1)
+    deliveries.ingested_stage(spark, target).compact()
+    forget_last_commit(target)
+    assert run() == (3, 1)
+    assert len(deliveries.ingested_stage(spark, target).read().inputFiles()) == 2
 
 
 def test_streamed_archives_equal_a_single_machine_run(spark, data_dir, fernet):
