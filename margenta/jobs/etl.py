@@ -13,7 +13,7 @@ from margenta.operators.fernet import KeyLike, resolve_key
 from margenta.schema import COSTS_TABLE, SALES_TABLE
 from margenta.session import together
 from margenta.sources import storage
-from margenta.sources.published import PublishedTable
+from margenta.sources.published import PublishedTable, held_back
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.serving import ServingStore
 from margenta.sources.stage import Stage
@@ -63,6 +63,8 @@ def run_etl(
 ) -> EtlReport:
     """Extract and stage the deliveries, then append cost and sales to the serving store.
 
+    Neither table changes until both loads are written, since a share needs the two in step.
+
     Args:
         source: folder of sealed ZIP archives.
         staging: folder for the extracted files, the stage and the quarantines.
@@ -82,9 +84,14 @@ def run_etl(
         manifest = extract_folder(spark, source, extracted, key)
         _quarantine_refused(manifest, staging, check_key)
         staged = write_stage(stage, extracted_exports(manifest))
-    ledger, store = stage.ledger(), ServingStore(spark, serving)
-    loads = [partial(load, ledger, store, overwrite=overwrite) for load in (load_costs, load_sales)]
-    return EtlReport(staged, *together(spark, *loads))
+    with held_back() as pending:
+        ledger, store = stage.ledger(), ServingStore(spark, serving, pending)
+        costs, sales = together(
+            spark,
+            partial(load_costs, ledger, store, overwrite=overwrite),
+            partial(load_sales, ledger, store, overwrite=overwrite),
+        )
+    return EtlReport(staged, costs, sales)
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, key: KeyLike = None) -> DataFrame:

@@ -9,7 +9,7 @@ from margenta.jobs.loading import EARLIER_LOADS, working_store
 from margenta.plans.dashboard import calendar_of, calendar_share, read_served, with_periods
 from margenta.schema import COSTS_TABLE, SALES_TABLE, WIDE_TABLE
 from margenta.session import together
-from margenta.sources.published import PublishedTable
+from margenta.sources.published import PublishedTable, held_back
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.serving import ServingStore
 from margenta.sources.tables import read_table
@@ -40,10 +40,9 @@ def refresh_model(costs: DataFrame, sales: DataFrame, target: str) -> DataFrame:
     spark = costs.sparkSession
     costs, sales = (with_periods(rows).where("periodo IS NOT NULL") for rows in (costs, sales))
     model = {COSTS_TABLE: costs, SALES_TABLE: sales, CALENDAR_TABLE: calendar_of(costs)}
-    tables = {name: PublishedTable(spark, f"{target}/{name}") for name in model}
-    versions = together(spark, *[partial(tables[name].write, model[name]) for name in model])
-    for table, version in zip(tables.values(), versions, strict=True):
-        table.publish(version)
+    with held_back() as pending:
+        tables = {name: PublishedTable(spark, f"{target}/{name}", None, pending) for name in model}
+        together(spark, *[partial(tables[name].replace, model[name]) for name in model])
     return calendar_share(tables[COSTS_TABLE].read(), tables[SALES_TABLE].read())
 
 

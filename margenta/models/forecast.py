@@ -1,11 +1,13 @@
 """Forecasts of monthly cost and sales per product line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from margenta.operators.filters import actuals
 from margenta.operators.reshape import by_period
-from margenta.plans.facts import on_sides, served_groups, side_name
+from margenta.plans.facts import YEAR_TOTAL, line_window, on_sides, served_groups, side_name
 from margenta.schema import LINE_YEAR, MONTHS, PRODUCT_LINE
 from margenta.sources.tables import read_ledger
 
@@ -18,48 +20,68 @@ _GROWTH_TRUST = 0.5
 _GROWTH_BOUNDS = (0.8, 1.25)
 
 
-def forecast_newest_year(ledger: DataFrame) -> DataFrame:
-    """The newest year as it would have been forecast from the years before, beside its actuals.
-
-    A forecast is level times season times damped growth. All three are medians over the series'
-    own past, so spikes do not carry into it. A series has twelve rows a year and is shuffled once.
-    """
+def _yearly_series(ledger: DataFrame) -> DataFrame:
+    """Twelve month columns per series and year, with the year's ``age``: 0 for the newest."""
     newest = actuals(ledger).where(on_sides()).selectExpr("bigint(max(ano))").scalar()
-    years = (
+    return (
         served_groups(ledger)
         .groupBy(side_name().alias("measure"), *LINE_YEAR)
         .agg(*[F.expr(f"sum({month}) AS {month}") for month in MONTHS])
         .withColumn("age", newest - F.col("ano"))
-        .repartition(*SERIES)
+        .repartition(*PRODUCT_LINE)
     )
+
+
+def _row_median(values: Sequence[str]) -> Column:
+    known = F.expr(f"sort_array(array_compact(array({', '.join(values)})))")
+    lower, upper = (F.get(known, F.shiftright(F.size(known) - n, 1)) for n in (1, 0))
+    return (lower + upper) / 2
+
+
+def _decompose(years: DataFrame) -> DataFrame:
+    """Add each series' ``season_*``, each past year's ``level`` and each line's ``growth``.
+
+    All are medians over past years, so spikes do not carry into them. Cost and sales of a line
+    grow together, and pooling them doubles the evidence for its growth.
+    """
     series = Window.partitionBy(*SERIES)
-    year = Window.partitionBy(*SERIES, "age")
-    month = Window.partitionBy(*SERIES, "month_no")
-    earlier = F.lead(F.struct("age", "level")).over(month.orderBy("age"))
-    step = "median(pow(try_divide(level, earlier.level), 1 / (earlier.age - age)))"
+    seasons = {
+        f"season_{month}": F.expr(f"median(try_divide({month}, past_total))").over(series)
+        for month in MONTHS
+    }
+    level = _row_median([f"try_divide({month}, season_{month})" for month in MONTHS])
+    step = "pow(try_divide(level, earlier.level), 1 / (earlier.age - age))"
+    return (
+        years.withColumn("past_total", F.expr(f"IF(age > 0, {YEAR_TOTAL}, NULL)"))
+        .withColumns(seasons)
+        .withColumn("level", F.when(F.col("age") > 0, level))
+        .withColumn("earlier", F.lead(F.struct("age", "level")).over(series.orderBy("age")))
+        .withColumn("growth", F.expr(f"median({step})").over(line_window()))
+    )
+
+
+def forecast_newest_year(ledger: DataFrame) -> DataFrame:
+    """The newest year as it would have been forecast from the years before, beside its actuals.
+
+    A forecast is the season times a weighted mean of the past levels, each grown to the present.
+    Windows span one line, which has two rows a year.
+    """
     bounded = "least(greatest(coalesce(growth, 1), {}D), {}D)".format(*_GROWTH_BOUNDS)
     weight = f"IF(age > 0, pow({_MEMORY}D, age), NULL)"
     grown_weight = f"pow({_MEMORY}D * (1 + {_GROWTH_TRUST}D * ({bounded} - 1)), age)"
-    return (
-        by_period(years, [*SERIES, "age"], "month_no", amount=MONTHS)
-        .withColumn("past", F.expr("IF(age > 0, amount, NULL)"))
-        .withColumn("year_mean", F.avg("past").over(year))
-        .withColumn("season", F.expr("median(try_divide(past, year_mean))").over(month))
-        .withColumn("level", F.expr("median(try_divide(past, season))").over(year))
-        .withColumn("earlier", earlier)
-        .withColumn("growth", F.expr(step).over(series))
-        .groupBy(*SERIES, "month_no")
+    outlook = (
+        _decompose(_yearly_series(ledger))
+        .groupBy(*SERIES)
         .agg(
-            F.expr("max(amount) FILTER (WHERE age = 0) AS actual"),
-            F.expr(
-                f"coalesce(try_divide(sum({grown_weight} * level * season), sum({weight})), 0D)"
-                " AS forecast"
-            ),
             F.expr("any(age = 1) AS was_active"),
+            F.expr(f"try_divide(sum({grown_weight} * level), sum({weight})) AS level"),
+            *[F.expr(f"max(season_{month}) AS season_{month}") for month in MONTHS],
+            *[F.expr(f"max({month}) FILTER (WHERE age = 0) AS {month}") for month in MONTHS],
         )
         .where("was_active")
-        .drop("was_active")
     )
+    forecasts = [f"coalesce(level * season_{month}, 0D)" for month in MONTHS]
+    return by_period(outlook, SERIES, "month_no", actual=MONTHS, forecast=forecasts)
 
 
 def forecast_cost_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:

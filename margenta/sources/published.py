@@ -11,8 +11,10 @@ Readers see the old table or the new one. Replaced folders stay where they are.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +41,27 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
+@contextmanager
+def held_back() -> Iterator[list[Callable]]:
+    """Tables opened with this list as ``pending`` change only if the whole block succeeds."""
+    pending = []
+    yield pending
+    for commit in pending:
+        commit()
+
+
 class PublishedTable:
     """The table at ``root`` as it was when opened, plus what has been published through here."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None) -> None:
-        self.spark, self.root, self.partition_by = spark, str(root).rstrip("/"), partition_by
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: str | None = None,
+        pending: list[Callable] | None = None,
+    ) -> None:
+        self.spark, self.root = spark, str(root).rstrip("/")
+        self.partition_by, self.pending = partition_by, pending
         self.version = Version()
         if newest := self._newest_number():
             self.version = Version(**json.loads(storage.read_text(spark, self._file(newest))))
@@ -108,10 +126,10 @@ class PublishedTable:
         notes = {**self.version.notes, **notes} if version.schema else {}
         number = self.version.number + 1
         version = Version(number, version.schema, version.folders, version.adopted, notes)
-        try:
-            storage.publish_text(self.spark, self._file(number), json.dumps(asdict(version)))
-        except FileExistsError:
-            raise ConcurrentWriteError(f"{self.root} changed while it was being written") from None
+        if self.pending is None:
+            self._commit(version)
+        else:
+            self.pending.append(partial(self._commit, version))
         self.version = version
 
     def create(self, schema: StructType) -> None:
@@ -166,6 +184,13 @@ class PublishedTable:
     def _file(self, number: int) -> str:
         return f"{self.root}/versions/{number:06d}.json"
 
+    def _commit(self, version: Version) -> None:
+        text = json.dumps(asdict(version))
+        try:
+            storage.publish_text(self.spark, self._file(version.number), text)
+        except FileExistsError:
+            raise ConcurrentWriteError(f"{self.root} changed while it was being written") from None
+
     def _newest_number(self) -> int:
         """Found by bisection, because a stream leaves a version for each of its batches."""
 

@@ -1,6 +1,7 @@
 """The serving store: the named tables that loads add to and that dashboards read."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,14 @@ _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 class ServingStore:
     """A folder of published tables, each partitioned by fiscal year."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, str(root).rstrip("/")
+    def __init__(
+        self, spark: SparkSession, root: str, pending: list[Callable] | None = None
+    ) -> None:
+        self.spark, self.root, self.pending = spark, str(root).rstrip("/"), pending
 
     def table(self, name: str) -> PublishedTable:
         """The table of that name in its current state, whether or not it exists yet."""
-        return PublishedTable(self.spark, f"{self.root}/{_checked(name)}", partition_by="ano")
+        return PublishedTable(self.spark, f"{self.root}/{_checked(name)}", "ano", self.pending)
 
     def set_aside(self, name: str) -> PublishedTable:
         """The ledger rows that the last load of a table left out. It is not listed."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from margenta.operators.joins import join_on
+from margenta.operators.joins import look_up
 from margenta.operators.versions import latest_per_key
 from margenta.sources.published import PublishedTable
 
@@ -90,7 +90,7 @@ class KeyedTable:
         """The current rows; with ``among``, only those that match it on its key columns."""
         rows = self.table.read()
         if among is not None:
-            rows = join_on(rows, among, among.columns, "left_semi")
+            rows = look_up(rows, among, among.columns, "left_semi")
         return self._current(rows).drop("arrival")
 
     def _current(self, rows: DataFrame) -> DataFrame:

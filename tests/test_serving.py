@@ -79,6 +79,17 @@ def test_the_job_reports_quarantines_and_reuses_its_stage(spark, tmp_path, store
     assert_rows(store.inventory(), [(COSTS_TABLE, 1, 24), (SALES_TABLE, 2, 24)])
 
 
+def test_cost_is_not_loaded_if_sales_fail(spark, tmp_path, store, odd_dir, monkeypatch):
+    def failing_load(*args, **options):
+        raise OSError("a failure made up for the test")
+
+    monkeypatch.setattr("margenta.jobs.etl.load_sales", failing_load)
+    open_stage(spark, tmp_path).adopt_ledger(table_path(odd_dir, "ledger"))
+    with pytest.raises(OSError, match="made up"):
+        run_etl(spark, tmp_path / "source", tmp_path, store.root)
+    assert store.names() == []
+
+
 def test_ids_continue_across_appends_and_missing_columns_are_null(spark, store):
     first = long_rows(spark, (2024, "TOTAL_ANUAL", 3.0), (2025, "ABRIL", 2.0), (2025, "ENERO", 1.0))
     assert append_long(store.table("t"), first) == 3
