@@ -13,7 +13,7 @@ from margenta.jobs.etl import open_stage, run_etl
 from margenta.jobs.extraction import extract_folder, transcode
 from margenta.jobs.reporting import refresh_model
 from margenta.jobs.staging import build_stage
-from margenta.jobs.upkeep import keep_latest_loads, reload_cost_year
+from margenta.jobs.upkeep import keep_latest_loads, reload_cost_year, reload_sales_year
 from margenta.operators.fernet import generate_key, resolve_key
 from margenta.operators.filters import filter_from_text
 from margenta.operators.ledger_query import query_ledger
@@ -23,8 +23,9 @@ from margenta.session import get_session
 from margenta.sources.downloads import download
 from margenta.sources.exports import CSV_FILES
 from margenta.sources.files import read_every_file
+from margenta.sources.published import held_back
 from margenta.sources.serving import ServingStore
-from margenta.streaming.deliveries import ingest_exports
+from margenta.streaming.deliveries import ingest_archives, ingest_exports
 
 Arguments = argparse.Namespace
 
@@ -65,8 +66,11 @@ def _stage(args: Arguments) -> None:
 
 
 def _ingest(args: Arguments) -> None:
-    """Add to the stage the CSV exports that earlier calls of this command have not seen."""
-    query = ingest_exports(get_session(), args.source, args.staging, CSV_FILES, args.every)
+    """Add to the stage the deliveries that earlier calls of this command have not seen."""
+    if args.sealed:
+        query = ingest_archives(get_session(), args.source, args.staging, every=args.every)
+    else:
+        query = ingest_exports(get_session(), args.source, args.staging, CSV_FILES, args.every)
     query.awaitTermination()
 
 
@@ -101,8 +105,11 @@ def _dedupe(args: Arguments) -> None:
 
 
 def _reload_year(args: Arguments) -> None:
-    """Replace one fiscal year of the long cost table from the stage."""
-    reload_cost_year(_store(args).table(COSTS_TABLE), _ledger(args), args.year)
+    """Replace one fiscal year of the long cost and sales tables from the stage."""
+    with held_back() as pending:
+        ledger, store = _ledger(args), ServingStore(get_session(), args.serving, pending)
+        reload_cost_year(store.table(COSTS_TABLE), ledger, args.year)
+        reload_sales_year(store.table(SALES_TABLE), ledger, args.year)
 
 
 def _model(args: Arguments) -> DataFrame:
@@ -176,6 +183,7 @@ _ARGUMENTS = {
     "--force": {"action": "store_true", "help": "stage again although the stage is whole"},
     "--overwrite": {"action": "store_true", "help": "replace the served rows instead of adding"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+    "--sealed": {"action": "store_true", "help": "the deliveries are sealed archives, not CSV"},
     "--every": {"help": "keep running and look for new files at this interval, as in '5 minutes'"},
     "--where": {"action": "append", "default": [], "nargs": 3, "metavar": ("NAME", "OP", "VALUE")},
     "--by": {"nargs": "+", "metavar": "NAME"},
@@ -191,7 +199,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "extract": (_extract, "source target --output"),
     "transcode": (_transcode, "source target --output"),
     "stage": (_stage, "source staging --force"),
-    "ingest": (_ingest, "source staging --every"),
+    "ingest": (_ingest, "source staging --sealed --every"),
     "compact": (_compact, "staging"),
     "validate": (_validate, "staging --output"),
     "report": (_report, "staging --where --by --months --quarters --annual --long --output"),

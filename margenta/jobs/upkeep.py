@@ -17,7 +17,7 @@ from margenta.operators.joins import join_on, look_up
 from margenta.plans.ledger_reports import monthly_costs, monthly_sales
 from margenta.schema import COSTS_TABLE, FIGURE_KEYS, SALES_TABLE, SERVED_LONG
 from margenta.sources.published import PublishedTable
-from margenta.sources.scratch import materialize
+from margenta.sources.scratch import materialize, scratch_scope
 from margenta.sources.tables import read_ledger
 
 
@@ -68,12 +68,21 @@ def upsert_long(table: PublishedTable, fresh: DataFrame) -> DataFrame:
     )
 
 
+def _replace_year(table: PublishedTable, groups: DataFrame, year: int) -> int:
+    with scratch_scope(table.spark):
+        fresh, after = number_months(groups.where(F.col("ano") == year)), last_id(table)
+        table.replace_partitions(with_ids(fresh, after), [year], last_id=after + fresh.size)
+    return fresh.size
+
+
 def reload_cost_year(table: PublishedTable, ledger: DataFrame, year: int) -> int:
     """Replace one year of a long cost table from the ledger. Returns the rows inserted."""
-    fresh = number_months(monthly_costs(ledger.where(F.col("ano") == year), long=False))
-    after = last_id(table)
-    table.replace_partitions(with_ids(fresh, after), [year], last_id=after + fresh.size)
-    return fresh.size
+    return _replace_year(table, monthly_costs(ledger, long=False), year)
+
+
+def reload_sales_year(table: PublishedTable, ledger: DataFrame, year: int) -> int:
+    """As ``reload_cost_year``, for a long sales table."""
+    return _replace_year(table, monthly_sales(ledger, long=False), year)
 
 
 def dedupe_served_costs(spark: SparkSession, data_dir: str) -> DataFrame:

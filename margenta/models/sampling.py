@@ -1,15 +1,17 @@
 """Audit samples in which a row's chance is proportional to the money it moves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from margenta.functions.amounts import row_size
 from margenta.operators.filters import actuals
-from margenta.operators.joins import join_on
+from margenta.operators.joins import look_up
 from margenta.schema import LINE_KEY
 from margenta.sources.scratch import materialize
 from margenta.sources.tables import read_ledger
 
+# Buckets per year, which is also the most rows that the window on a year can see.
+_BUCKETS = 8192
 _COPIES_PER_BLOCK = 100_000
 
 
@@ -19,23 +21,39 @@ def _uniform(seed: int, draw: str) -> str:
     return f"((shiftrightunsigned(xxhash64({seed:d}L, {row}, size, {draw}), 12) + 0.5D) / {2**52})"
 
 
+def _with_probability(members: DataFrame, per_year: int) -> DataFrame:
+    """Add each row's ``probability``, and ``bucket_rows``: a number that its copies cannot exceed.
+
+    Equal rows fall into the same hash bucket, and buckets are cheap to count.
+    """
+    members = members.withColumn("bucket", F.pmod(F.hash(*members.columns), F.lit(_BUCKETS)))
+    buckets = members.groupBy("ano", "bucket").agg(
+        F.expr("count(*) AS bucket_rows"), F.expr("sum(size) AS bucket_size")
+    )
+    year_size = F.sum("bucket_size").over(Window.partitionBy("ano"))
+    sizes = materialize(buckets.withColumn("year_size", year_size).drop("bucket_size"))
+    return look_up(members, sizes, ["ano", "bucket"], "inner").withColumn(
+        "probability", F.least(F.lit(1.0), per_year * F.col("size") / F.col("year_size"))
+    )
+
+
 def draw_sample(ledger: DataFrame, per_year: int = 400, seed: int = 0) -> DataFrame:
     """Poisson sample of about ``per_year`` actual rows a year, each with its ``probability``.
 
     Draws are hashes of a row's values and its number among equal rows, so the sample depends on
     the seed and the data alone: not on row order, partitioning or repeated tasks.
+
+    One geometric draw says how many copies are skipped before the first is selected, which rules
+    out nearly all rows before the shuffle. Later copies are drawn one by one, in spread blocks.
     """
     members = actuals(ledger).select(*LINE_KEY, row_size().alias("size")).where("size > 0")
-    # Stored first, so that the planner sees how small it is and leaves the members in place.
-    years = materialize(members.groupBy("ano").agg(F.expr("sum(size) AS year_size")))
-    alike = members.groupBy(*LINE_KEY, "size").agg(F.expr("count(*) AS copies"))
-    # One geometric draw gives the first selected copy and so discards nearly all rows. The
-    # later copies of what is left are drawn one by one, in blocks spread over the cluster.
     skipped = f"IF(probability = 1, 0, try_divide(ln({_uniform(seed, '0L')}), log1p(-probability)))"
     return (
-        join_on(alike, years, ["ano"])
-        .withColumn("probability", F.expr(f"least(1D, {per_year:d} * size / year_size)"))
+        _with_probability(members, per_year)
         .withColumn("skipped", F.expr(skipped))
+        .where("skipped < bucket_rows")
+        .groupBy(*LINE_KEY, "size", "probability", "skipped")
+        .agg(F.expr("count(*) AS copies"))
         .where("skipped < copies")
         .withColumn("first", F.expr("floor(skipped) + 1"))
         .withColumn("block", F.expr(f"explode(sequence(first, copies, {_COPIES_PER_BLOCK}L))"))

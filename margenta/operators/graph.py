@@ -18,28 +18,36 @@ def _step(rows: DataFrame, unfinished: str) -> tuple[DataFrame, bool]:
     return stored, seen.get["rows"] > 0
 
 
+def _extend(known: DataFrame, heads: DataFrame) -> DataFrame:
+    """The shortest of the known paths and of those that put a head in front of a known one."""
+    longer = (
+        heads.toDF("source", "via", "first_leg")
+        .join(known.toDF("via", "target", "second_leg"), "via")
+        .where("source != target")
+        .selectExpr("source", "target", "first_leg + second_leg AS distance")
+    )
+    shortest = F.expr("min(distance) AS distance")
+    return known.unionByName(longer).groupBy("source", "target").agg(shortest)
+
+
 def shortest_paths(links: DataFrame) -> DataFrame:
     """``(source, target, distance)`` for every node that another node leads to.
 
     The reach doubles at each step: a shortest path longer than ``reach`` starts with a shortest
     path of exactly that length. Depth ``d`` takes about log2(d) steps, and cycles end by
-    themselves.
+    themselves. Leaves, most of a hierarchy, stay out of the loop and are attached once.
     """
-    direct = links.where("source != target").selectExpr("source", "target", "1 AS distance")
+    direct = materialize(
+        links.where("source != target").selectExpr("source", "target", "1 AS distance").distinct()
+    )
+    parents = direct.selectExpr("source AS target").distinct()
     reach = 1
-    paths, may_go_on = _step(direct.distinct(), f"distance = {reach}")
+    paths, may_go_on = _step(join_on(direct, parents, ["target"], "left_semi"), "true")
     while may_go_on:
-        heads = paths.where(f"distance = {reach}").selectExpr("source", "target AS via")
-        tails = paths.selectExpr("source AS via", "target", f"distance + {reach} AS distance")
-        longer = heads.join(tails, "via").where("source != target").drop("via")
-        shortest = (
-            paths.unionByName(longer)
-            .groupBy("source", "target")
-            .agg(F.expr("min(distance) AS distance"))
-        )
+        longer = _extend(paths, paths.where(f"distance = {reach}"))
         reach *= 2
-        paths, may_go_on = _step(shortest, f"distance = {reach}")
-    return paths
+        paths, may_go_on = _step(longer, f"distance = {reach}")
+    return _extend(direct, paths)
 
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -153,6 +153,5 @@ def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """A stream of ``file_id, path, length`` with one row for each file that appears in a folder."""
-    files = _load(spark.readStream.options(**STREAM_OPTIONS), folder, pattern)
-    return files.select("file_id", "path", "length")
+    """As ``read_files``, as a stream with one row for each file that appears in a folder."""
+    return _load(spark.readStream.options(**STREAM_OPTIONS), folder, pattern)

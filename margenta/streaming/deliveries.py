@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from margenta.functions.amounts import row_total, signed_total
+from margenta.jobs.etl import open_stage, refused_archives
 from margenta.jobs.extraction import extract, extracted_exports, land_deliveries
 from margenta.operators.fernet import KeyLike, resolve_key
 from margenta.operators.filters import ACTUAL_SALES, filter_rows
@@ -14,33 +15,55 @@ from margenta.sources.files import watch_folder
 from margenta.sources.pieces import read_in_pieces
 from margenta.sources.published import PublishedTable
 from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
-from margenta.sources.stage import PROVENANCE, STAGED, Stage, staged_rows
+from margenta.sources.stage import PROVENANCE, STAGED, staged_rows
 from margenta.sources.tables import stream_table
-from margenta.streaming.runner import KeyedTable, first_copies, has_batch, start
+from margenta.streaming.runner import KeyedTable, append_once, first_copies, has_batch, start
 
 _SALES_GROUP = (*LINE_YEAR, TERRITORY)
 _SALES_INPUTS = (*PROVENANCE, "outcome", *_SALES_GROUP, "nombre_cia", "nivel1", *MONTH_COLUMNS)
 
 
-def ingested_stage(spark: SparkSession, target: str) -> Stage:
-    """The stage that ``ingest_exports`` appends to."""
-    return Stage(spark, f"{target}/ledger")
-
-
 def ingest_exports(
-    spark: SparkSession, source: str, target: str, pattern: str = "*", every: str | None = None
+    spark: SparkSession, source: str, staging: str, pattern: str = "*", every: str | None = None
 ) -> StreamingQuery:
     """Stage each export that appears under ``source`` exactly once, with its rejected records."""
 
-    def append(arrivals: DataFrame, batch_id: int) -> None:
-        stage = ingested_stage(arrivals.sparkSession, target)
-        if not has_batch(stage, batch_id):
-            with scratch_scope(stage.spark):
-                stage.append(staged_rows(read_in_pieces(arrivals)), batch_id=batch_id)
+    def apply(arrivals: DataFrame, batch_id: int) -> None:
+        stage = open_stage(arrivals.sparkSession, staging)
+        with scratch_scope(stage.spark):
+            append_once(stage, staged_rows(read_in_pieces(arrivals)), batch_id)
+
+    open_stage(spark, staging).create(STAGED)
+    arrivals = watch_folder(spark, source, pattern).select("file_id", "path", "length")
+    return start(spark, arrivals.writeStream.foreachBatch(apply), staging, every)
+
+
+def ingest_archives(
+    spark: SparkSession, source: str, staging: str, key: KeyLike = None, every: str | None = None
+) -> StreamingQuery:
+    """As ``ingest_exports``, for sealed archives, so that new ones need no rebuild of the stage.
 
-    ingested_stage(spark, target).create(STAGED)
-    writer = watch_folder(spark, source, pattern).writeStream.foreachBatch(append)
-    return start(spark, writer, target, every)
+    An archive that is sent again, under whatever name, is dropped unopened.
+    """
+    key = resolve_key(key)
+
+    def apply(arrivals: DataFrame, batch_id: int) -> None:
+        spark = arrivals.sparkSession
+        stage, refused = open_stage(spark, staging), refused_archives(spark, staging)
+        with scratch_scope(spark):
+            manifest = extract(arrivals, scratch_folder(spark, "extracted"), key)
+            append_once(refused, manifest.where("status != 'ok'"), batch_id)
+            append_once(stage, staged_rows(extracted_exports(manifest)), batch_id)
+
+    open_stage(spark, staging).create(STAGED)
+    archives = watch_folder(spark, source).selectExpr("file_id AS archive_id", "path", "content")
+    return start(spark, _first_sendings(archives).writeStream.foreachBatch(apply), staging, every)
+
+
+def _first_sendings(archives: DataFrame) -> DataFrame:
+    """Each token once. The tokens' digests are all the state there is."""
+    digested = archives.withColumn("digest", F.sha2("content", 256))
+    return first_copies(digested, "digest").drop("digest")
 
 
 def running_sales(spark: SparkSession, target: str) -> KeyedTable:
@@ -83,8 +106,7 @@ def track_sales(
 ) -> StreamingQuery:
     """Keep monthly sales current from a stream of ``archive_id, content`` rows.
 
-    A resent archive is known by the digest of its token and dropped unopened; the digests are all
-    the state there is. Extracted files last only as long as their batch.
+    A resent archive is dropped unopened. Extracted files last only as long as their batch.
     """
     key = resolve_key(key)
 
@@ -94,27 +116,33 @@ def track_sales(
         with scratch_scope(spark):
             manifest = extract(batch, scratch_folder(spark, "extracted"), key)
             records = materialize(staged_rows(extracted_exports(manifest)).select(*_SALES_INPUTS))
-            if not has_batch(quarantine, batch_id):
-                quarantine.append(_refusals(manifest, records), batch_id=batch_id)
+            append_once(quarantine, _refusals(manifest, records), batch_id)
             if not has_batch(sales.table, batch_id):
                 _add_sales(sales, records, batch_id)
 
-    digested = archives.selectExpr("archive_id", "content", "sha2(content, 256) AS digest")
-    writer = first_copies(digested, "digest").writeStream.foreachBatch(apply)
-    return start(archives.sparkSession, writer, target, every)
+    new = _first_sendings(archives.select("archive_id", "content"))
+    return start(archives.sparkSession, new.writeStream.foreachBatch(apply), target, every)
+
+
+def _staged_totals(spark: SparkSession, staging: str, *keys: str) -> DataFrame:
+    totals = (F.expr("count(*) AS n_rows"), F.sum(row_total()).alias("amount"))
+    return open_stage(spark, staging).ledger().groupBy(*keys).agg(*totals)
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the exports as a stream of files, and total the stage per file, year and account."""
     source = land_deliveries(spark, data_dir, "export_files")
-    target = scratch_folder(spark, "stream")
-    ingest_exports(spark, source, target).awaitTermination()
-    return (
-        ingested_stage(spark, target)
-        .ledger()
-        .groupBy("file_id", "ano", "nivel1")
-        .agg(F.expr("count(*) AS n_rows"), F.sum(row_total()).alias("amount"))
-    )
+    staging = scratch_folder(spark, "stream")
+    ingest_exports(spark, source, staging).awaitTermination()
+    return _staged_totals(spark, staging, "file_id", "ano", "nivel1")
+
+
+def stream_ingest_archives(spark: SparkSession, data_dir: str, key: KeyLike = None) -> DataFrame:
+    """Stage the sealed deliveries as a stream, and total the stage per year and top account."""
+    source = land_deliveries(spark, data_dir, "sealed_archives")
+    staging = scratch_folder(spark, "stream")
+    ingest_archives(spark, source, staging, key).awaitTermination()
+    return _staged_totals(spark, staging, "ano", "nivel1")
 
 
 def stream_archives_to_sales(spark: SparkSession, data_dir: str, key: KeyLike = None) -> DataFrame:

@@ -61,6 +61,12 @@ def has_batch(table: PublishedTable, batch_id: int) -> bool:
     return table.version.notes.get("batch_id", -1) >= batch_id
 
 
+def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch's rows, unless they are there already."""
+    if not has_batch(table, batch_id):
+        table.append(rows, batch_id=batch_id)
+
+
 class KeyedTable:
     """A table that holds one current row per key.
 

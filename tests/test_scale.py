@@ -78,19 +78,6 @@ def hot_ledger(spark):
     return materialize(rows.withColumns(varied).drop("id").repartition(4))
 
 
-@pytest.fixture
-def nothing_is_small(settings):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": 32,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-        }
-    )
-
-
 HOT_JOINS = {
     "restatements": lambda ledger: apply_feed(
         ledger, frame(ledger.sparkSession, [cost(1.0, change_id=1)], FEED)
@@ -104,15 +91,24 @@ HOT_JOINS = {
 
 
 @pytest.mark.parametrize("job", HOT_JOINS.values(), ids=HOT_JOINS)
-def test_a_hot_key_is_spread_without_adaptive_help(hot_ledger, nothing_is_small, settings, job):
-    settings({"spark.sql.adaptive.skewJoin.enabled": False})
+def test_a_hot_key_is_spread_without_adaptive_help(hot_ledger, settings, job):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
     result = job(hot_ledger).withColumn("task", F.spark_partition_id())
     sizes = Counter(result.toArrow()["task"].to_pylist())
     assert sizes.total() >= 20_000 and max(sizes.values()) < 3000
 
 
-def test_adaptive_execution_splits_a_hot_year(hot_ledger, nothing_is_small):
-    assert "skew=true" in final_plan(draw_sample(hot_ledger))
+def test_ruling_rows_out_early_does_not_change_the_sample(hot_ledger, monkeypatch):
+    ledger = hot_ledger.withColumn("vr_feb_sum", F.col("vr_feb_sum") % 100)
+    sample = draw_sample(ledger)
+    monkeypatch.setattr("margenta.models.sampling._BUCKETS", 1)
+    assert_rows(sample, draw_sample(ledger))
 
 
 def test_the_largest_accounts_are_picked_before_the_shuffle(hot_ledger):

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from margenta.jobs.etl import open_stage, refused_archives
 from margenta.schema import FEED, MONTH_COLUMNS, SALES_ACCOUNT, SALES_KEYS
 from margenta.sources.tables import SCHEMAS, stream_table
 from margenta.streaming import deliveries, feed, feed_sql
@@ -89,13 +90,18 @@ def test_a_keyed_table_keeps_the_last_row_and_folds_its_writes(spark, tmp_path,
     assert len(table.table.version.folders) == 2
 
 
-def test_streamed_exports_equal_a_single_machine_read(spark, data_dir):
+def staged_totals(rows, *keys):
     groups = defaultdict(list)
-    for file in input_rows(data_dir, "export_files"):
-        for row in accepted_rows(file["content"]):
-            amount = sum(row[month] or 0.0 for month in MONTH_COLUMNS)
-            groups[file["file_id"], row["ano"], row["nivel1"]].append(amount)
-    expected = [(*key, len(amounts), sum(amounts)) for key, amounts in groups.items()]
+    for row in rows:
+        amount = sum(row[month] or 0.0 for month in MONTH_COLUMNS)
+        groups[tuple(row[key] for key in keys)].append(amount)
+    return [(*key, len(amounts), sum(amounts)) for key, amounts in groups.items()]
+
+
+def test_streamed_exports_equal_a_single_machine_read(spark, data_dir):
+    files = input_rows(data_dir, "export_files")
+    rows = [file | row for file in files for row in accepted_rows(file["content"])]
+    expected = staged_totals(rows, "file_id", "ano", "nivel1")
     assert_rows(deliveries.stream_ingest_exports(spark, data_dir), expected)
 
 
@@ -105,7 +111,7 @@ def test_each_export_is_staged_once(spark, tmp_path):
 
     def run():
         deliveries.ingest_exports(spark, source, target).awaitTermination()
-        stage = deliveries.ingested_stage(spark, target)
+        stage = open_stage(spark, target)
         return stage.ledger().count(), stage.quarantine().count()
 
     assert run() == (0, 0)
@@ -114,16 +120,33 @@ def test_each_export_is_staged_once(spark, tmp_path):
     forget_last_commit(target)
     (source / "b.csv").write_bytes(export_of([cost(1.0)] * 2))
     assert run() == (3, 1)
-    deliveries.ingested_stage(spark, target).compact()
+    open_stage(spark, target).compact()
     forget_last_commit(target)
     assert run() == (3, 1)
-    assert len(deliveries.ingested_stage(spark, target).read().inputFiles()) == 2
+    assert len(open_stage(spark, target).read().inputFiles()) == 2
+
+
+def test_each_archive_is_staged_once_whatever_its_name(spark, tmp_path, fernet):
+    source, staging = tmp_path / "source", tmp_path / "staging"
+    source.mkdir()
+    first, second = (fernet.seal(zip_of(("a.csv", export_of([cost(x)])))) for x in (1.0, 2.0))
+    for wave, tokens in enumerate([[first, b"no token"], [first, second], [second]]):
+        for n, token in enumerate(tokens):
+            (source / f"{wave}.{n}.enc").write_bytes(token)
+        deliveries.ingest_archives(spark, source, staging, KEY).awaitTermination()
+        if wave == 0:
+            forget_last_commit(staging)
+    assert_rows(open_stage(spark, staging).ledger().select("vr_ene_sum"), [(1.0,), (2.0,)])
+    assert_rows(refused_archives(spark, staging).read().select("status"), [("bad_token",)])
 
 
 def test_streamed_archives_equal_a_single_machine_run(spark, data_dir, fernet):
     tokens = {row["content"] for row in input_rows(data_dir, "sealed_archives")}
-    expected = long_totals(archive_rows(tokens, fernet), SALES_ACCOUNT, SALES_KEYS[:4])
-    assert_rows(deliveries.stream_archives_to_sales(spark, data_dir, KEY), expected)
+    rows = archive_rows(tokens, fernet)
+    sales = long_totals(rows, SALES_ACCOUNT, SALES_KEYS[:4])
+    assert_rows(deliveries.stream_archives_to_sales(spark, data_dir, KEY), sales)
+    staged = staged_totals(rows, "ano", "nivel1")
+    assert_rows(deliveries.stream_ingest_archives(spark, data_dir, KEY), staged)
 
 
 def test_sales_net_across_deliveries_and_ignore_resent_ones(spark, tmp_path, fernet):
