@@ -30,7 +30,7 @@ from margenta.schema import (
     WIDE_TABLE,
 )
 from margenta.sources.published import PublishedTable
-from margenta.sources.scratch import scratch_folder, scratch_scope
+from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
 from margenta.sources.serving import ServingStore
 from margenta.sources.tables import SCHEMAS, read_ledger, small_table, table_path
 
@@ -122,7 +122,7 @@ def append_numbered(table: PublishedTable, numbered: Numbered, overwrite: bool =
 def append_long(table: PublishedTable, rows: DataFrame, overwrite: bool = False) -> int:
     """Append a long result. Key columns that it lacks are null."""
     with scratch_scope(table.spark):
-        return append_numbered(table, number_long(rows), overwrite)
+        return append_numbered(table, number_long(materialize(rows)), overwrite)
 
 
 def append_months(table: PublishedTable, groups: DataFrame, overwrite: bool = False) -> int:

@@ -2,7 +2,8 @@
 
 Rows are cut into sampled ranges of the order, so a group that holds most of the table is spread
 like any other. The ranges are written to shared storage before anything is derived from them:
-sampling again after a lost executor could move their borders.
+sampling again after a lost executor could move their borders. For a like reason, callers store
+floating-point sums before ordering by them: added up anew, one could land across a border.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,8 @@ from margenta.functions.periods import month_label
 from margenta.operators.joins import with_group_totals
 from margenta.operators.ordering import along_order
 from margenta.plans.facts import line_months, served_groups, totals_by
-from margenta.schema import BUSINESS_YEAR, PRODUCT_LINE, TERRITORY
+from margenta.schema import BUSINESS_YEAR, LINE_YEAR, PRODUCT_LINE, TERRITORY
+from margenta.sources.scratch import materialize
 from margenta.sources.tables import read_ledger
 
 
@@ -33,7 +34,7 @@ def rank_businesses(ledger: DataFrame) -> DataFrame:
     Businesses are peers of each other, and lines of the lines of the same business. A share that
     lacks cost or sales says nothing about efficiency and gets no rank.
     """
-    totals = (
+    totals = materialize(
         totals_by(ledger, PRODUCT_LINE)
         .groupingSets([["negocio"], list(PRODUCT_LINE)], *PRODUCT_LINE)
         .agg(
@@ -68,6 +69,29 @@ def compare_territories(ledger: DataFrame) -> DataFrame:
     )
 
 
+def allocate_cost(ledger: DataFrame) -> DataFrame:
+    """Yearly share of each line once it bears its part of the cost booked without a line.
+
+    That cost is spread over its business's lines by their sales and is negative on the row
+    without a line, so ``allocated`` adds up to 0. Where no line has sales, it stays in place.
+    """
+    lines = with_group_totals(
+        totals_by(ledger, LINE_YEAR),
+        BUSINESS_YEAR,
+        ["linea"],
+        F.expr("coalesce(sum(cost) FILTER (WHERE linea IS NULL), 0D) AS unassigned"),
+        F.expr("coalesce(sum(sales) FILTER (WHERE linea IS NOT NULL), 0D) AS line_sales"),
+    )
+    allocated = """CASE WHEN line_sales = 0 OR unassigned = 0 THEN 0D
+                        WHEN linea IS NULL THEN -unassigned
+                        ELSE unassigned * coalesce(sales, 0D) / line_sales END"""
+    return (
+        lines.selectExpr(*LINE_YEAR, "cost", "sales", f"{allocated} AS allocated")
+        .withColumn("full_cost", F.expr("coalesce(cost, 0D) + allocated"))
+        .withColumns({"share": share(), "full_share": share("full_cost")})
+    )
+
+
 def _beside_last_year(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cost and sales per key in ``ano`` (``*_now``) and in the year before (``*_before``).
 
@@ -146,6 +170,11 @@ def share_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_territories(read_ledger(spark, data_dir))
 
 
+def share_after_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's yearly cost share with its part of the cost that no line was charged with."""
+    return allocate_cost(read_ledger(spark, data_dir))
+
+
 def share_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost categories behind each business's yearly change in share."""
     return explain_by_category(read_ledger(spark, data_dir))

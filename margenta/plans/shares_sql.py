@@ -31,6 +31,22 @@ FROM (SELECT ano, pais_territorio_negocio, sum(cost) AS cost, sum(sales) AS sale
       FROM facts GROUP BY ALL)
 """
 
+SHARE_AFTER_ALLOCATION = f"""
+WITH {FACTS},
+lines AS (
+    SELECT *, sum(if(linea IS NULL, cost, 0)) OVER business AS unassigned,
+           sum(if(linea IS NULL, 0, sales)) OVER business AS line_sales
+    FROM (SELECT ano, negocio, linea, sum(cost) AS cost, sum(sales) AS sales
+          FROM facts GROUP BY ALL)
+    WINDOW business AS (PARTITION BY ano, negocio))
+SELECT ano, negocio, linea, cost, sales,
+       coalesce(unassigned * (if(linea IS NULL, -line_sales, sales) / nullif(line_sales, 0)), 0)
+           AS allocated,
+       coalesce(cost, 0) + allocated AS full_cost, {SHARE} AS share,
+       if(sales > 0, full_cost / sales, 0) AS full_share
+FROM lines
+"""
+
 SHARE_CHANGE_DRIVERS = f"""
 WITH {FACTS},
 sold AS (SELECT ano, negocio, sum(sales) AS sales FROM facts GROUP BY ALL HAVING sum(sales) > 0),

@@ -23,6 +23,7 @@ from margenta.schema import (
     PRODUCT_LINE,
     QUARTERS,
 )
+from margenta.sources.scratch import materialize
 from margenta.sources.tables import read_ledger
 
 SERVED_LEVELS = ("nivel1", *COST_LEVELS)
@@ -103,7 +104,7 @@ def largest_accounts(ledger: DataFrame, top: int = 10) -> DataFrame:
 
 def classify_lines(ledger: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """ABC analysis: each year's lines by sales, in tier A until ``a_percent`` is covered."""
-    lines = totals_by(ledger, LINE_YEAR, ["sales"]).where("sales > 0")
+    lines = materialize(totals_by(ledger, LINE_YEAR, ["sales"]).where("sales > 0"))
     ranked = along_order(lines, ["ano"], [F.desc("sales"), *PRODUCT_LINE], running=["sales"])
     covered, total = 100 * F.col("sales_before"), F.col("sales_total")
     tier = F.when(covered < a_percent * total, "A").when(covered < b_percent * total, "B")

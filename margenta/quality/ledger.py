@@ -1,4 +1,4 @@
-"""Checks on the staged ledger as a table: schema, columns, budget rows and repeated lines."""
+"""Checks on the staged ledger as a table: schema, columns, budget rows, repeats and spikes."""
 
 import operator
 from functools import reduce
@@ -122,6 +122,26 @@ def find_repeated_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
+def find_spikes(ledger: DataFrame, factor: float = 5, min_months: int = 6) -> DataFrame:
+    """Months that exceed every other month of their ledger row many times over.
+
+    These are the likely typing errors behind an odd cost share. A row that moves money in fewer
+    than ``min_months`` months is a one-off booking and is not judged.
+    """
+    amounts = ", ".join(MONTH_COLUMNS)
+    sizes = ", ".join(f"coalesce(abs({month}), 0D)" for month in MONTH_COLUMNS)
+    return (
+        ledger.selectExpr(*LINE_KEY, f"array({amounts}) AS amounts", f"array({sizes}) AS sizes")
+        .withColumn("ranked", F.sort_array("sizes", asc=False))
+        .where(F.col("ranked")[0] > factor * F.col("ranked")[1])
+        .where(F.col("ranked")[min_months - 1] > 0)
+        .withColumn("month_no", F.expr("int(array_position(sizes, ranked[0]))"))
+        .selectExpr(
+            *LINE_KEY, "month_no", "amounts[month_no - 1] AS amount", "ranked[1] AS next_largest"
+        )
+    )
+
+
 def run_validations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation report of the staged ledger, read with the schema it really has."""
     return validate_run(spark.read.parquet(table_path(data_dir, "ledger")))
@@ -140,3 +160,8 @@ def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines that occur more than once, as exact repeats or as reversals."""
     return find_repeated_lines(read_ledger(spark, data_dir))
+
+
+def ledger_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single month amounts that dwarf the rest of their ledger row."""
+    return find_spikes(read_ledger(spark, data_dir))

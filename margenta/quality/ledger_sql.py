@@ -48,3 +48,11 @@ SELECT {listed(LINE_KEY)}, count(*) AS n_rows,
            AS cancels
 FROM ledger GROUP BY ALL HAVING count(*) >= 2
 """
+
+LEDGER_SPIKES = f"""
+SELECT {listed(LINE_KEY)}, month_no, amounts[month_no] AS amount,
+       list_max([abs(x) FOR x IN amounts[:month_no - 1] || amounts[month_no + 1:]]) AS next_largest
+FROM (SELECT *, [{listed(MONTH_COLUMNS)}] AS amounts, unnest(range(1, 13))::INT AS month_no
+      FROM ledger)
+WHERE abs(amount) > 5 * next_largest AND len([x FOR x IN amounts IF x <> 0]) >= 6
+"""

@@ -81,8 +81,13 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(location)
     filesystem.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        yield stream
+    stream = filesystem.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        filesystem.delete_file(draft)
+        raise
     filesystem.move(draft, location)
 
 

@@ -76,6 +76,7 @@ class PublishedTable:
         return (
             self.exists()
             and not any(name.startswith(begun) for name in self._writes())
+            and storage.exists(self.spark, self.version.adopted or self.root)
             and self._measure(self.version.folders) == self.version.folders
         )
 

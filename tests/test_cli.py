@@ -106,11 +106,11 @@ def test_mistakes_end_with_a_message(run, capsys, command, message):
     assert message in capsys.readouterr().err
 
 
-def test_a_download_that_is_cut_short_leaves_no_visible_file(tmp_path, monkeypatch):
+def test_a_download_that_is_cut_short_leaves_no_file(tmp_path, monkeypatch):
     class CutResponse(io.BytesIO):
         headers = {"Content-Length": "10"}
 
     monkeypatch.setattr(downloads, "urlopen", lambda url, timeout: CutResponse(b"half"))
     with pytest.raises(OSError, match="4 of 10 bytes"):
         downloads._fetch("https://example.invalid/a", f"file:{tmp_path}/a", timeout=1)
-    assert not list(tmp_path.glob("[!.]*"))
+    assert not list(tmp_path.iterdir())

@@ -1,4 +1,4 @@
-"""The general ledger query, its filters and the text clean-up, on rows written by hand."""
+"""The general ledger query, reports built on it and the text clean-up, on rows written by hand."""
 
 import operator
 from collections import defaultdict
@@ -9,7 +9,9 @@ from margenta.operators.cleaning import fold_text_columns, underscore_names
 from margenta.operators.filters import filter_rows
 from margenta.operators.ledger_query import query_ledger
 from margenta.plans import saved
-from margenta.plans.shares import monthly_cost_share
+from margenta.plans.shares import allocate_cost, monthly_cost_share
+from margenta.quality.coverage import find_coverage_gaps
+from margenta.quality.ledger import find_spikes
 from margenta.schema import (
     AMOUNT_LABELS,
     AMOUNTS,
@@ -107,6 +109,33 @@ def test_signs_cancel_inside_a_served_group_and_not_between_groups(spark):
     )
 
 
+def test_cost_without_a_line_is_spread_by_sales_or_stays(spark):
+    rows = [
+        cost(8.0, linea=None),
+        sale(-10.0),
+        sale(-30.0, linea="002"),
+        cost(5.0, linea=None, negocio="sells nothing"),
+    ]
+    assert_rows(
+        allocate_cost(frame(spark, rows)).select("linea", "allocated", "full_cost"),
+        [(None, -96.0, 0.0), ("001", 24.0, 24.0), ("002", 72.0, 72.0), (None, 0.0, 60.0)],
+    )
+
+
+def test_a_spike_is_told_from_a_one_off_booking(spark):
+    rows = [cost([2.0, -90.0, None] + [1.0] * 9), cost([90.0, 1.0] + [0.0] * 10), cost(90.0)]
+    spikes = find_spikes(frame(spark, rows)).select("month_no", "amount", "next_largest")
+    assert_rows(spikes, [(2, -90.0, 2.0)])
+
+
+def test_each_kind_of_coverage_gap_is_named(spark):
+    rows = [cost(1.0, ano=2019), sale(1.0, ano=2022), cost(1.0, ano=2023), sale(0.0, ano=2023)]
+    gaps = find_coverage_gaps(frame(spark, [*rows, cost(1.0), sale(1.0)]))
+    kinds = {2019: "no_sales", 2022: "no_cost", 2023: "zero_sales"}
+    expected = [(kind, year, year) for year, kind in kinds.items()] + [("absent", 2020, 2021)]
+    assert_rows(gaps.select("gap", "first_year", "last_year"), expected)
+
+
 def test_folding_touches_only_spanish_letters_in_text_columns(spark):
     # The corrupted text is made up for the test.
     texts = ["áÉñÑüàçê�x", "e\u0301", "�", None]
