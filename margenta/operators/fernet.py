@@ -98,14 +98,16 @@ def try_unseal(rows: DataFrame, column: str, into: str, key: KeyLike = None) ->
     """
     key, spark = resolve_key(key), rows.sparkSession
     text = f"string({column})"
-    decoded = (
-        rf"CASE WHEN octet_length({column}) % 4 = 0 AND {text} RLIKE r'\A[\w-]*+={{0,2}}\z'"
-        f" THEN unbase64(replace(replace({text}, '-', '+'), '_', '/')) END"
-    )
-    well_formed = F.expr(
-        f"length(_token) >= {_SHORTEST_TOKEN} AND substring(_token, 1, 1) = X'80'"
-        f" AND (length(_token) - {_SHORTEST_TOKEN}) % {_BLOCK_BYTES} = 0"
-    )
+    decoded = f"try_to_binary(replace(replace({text}, '-', '+'), '_', '/'), 'base64')"
+    # Spark's decoder lets white space and missing padding pass. Counting the characters rules
+    # both out at a fraction of the cost of a regular expression over the whole token.
+    padding = "pmod(-length(_token), 3)"
+    well_formed = F.expr(f"""
+        length(_token) >= {_SHORTEST_TOKEN} AND substring(_token, 1, 1) = X'80'
+        AND (length(_token) - {_SHORTEST_TOKEN}) % {_BLOCK_BYTES} = 0
+        AND octet_length({column}) = (length(_token) + {padding}) DIV 3 * 4
+        AND endswith({text}, repeat('=', {padding}))
+        AND NOT contains({text}, '+') AND NOT contains({text}, '/')""")
     unsigned = f"substring(_token, 1, length(_token) - {_SIGNATURE_BYTES})"
     signature = F.expr(f"substring(_token, -{_SIGNATURE_BYTES})")
     authentic = well_formed & (_signature(spark, key, F.expr(unsigned)) == signature)

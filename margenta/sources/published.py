@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from margenta.functions.text import quoted
 from margenta.sources import storage
+from margenta.sources.tables import parquet_writer
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -115,7 +116,7 @@ class PublishedTable:
         """Write the rows as a version that nobody sees until it is published."""
         number = self.version.number + 1
         target = storage.new_folder(f"{self.root}/data", f"write={number:06d}")
-        rows.write.parquet(target, partitionBy=self.partition_by, compression="zstd")
+        parquet_writer(rows).parquet(target, partitionBy=self.partition_by, compression="zstd")
         folders = [name := target.rpartition("/")[2]]
         if self.partition_by:
             parts = storage.list_names(self.spark, target)

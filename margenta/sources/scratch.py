@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from margenta.sources import storage
+from margenta.sources.tables import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,5 +58,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner the true size of the rows for the joins that follow.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    parquet_writer(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

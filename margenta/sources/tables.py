@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +68,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(literal, f"{{{name}}}"))
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionary of amounts: they seldom repeat, and it is costly."""
+    amounts = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in amounts})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows from Python as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

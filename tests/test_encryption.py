@@ -114,6 +114,26 @@ def test_a_wrong_key_or_an_altered_token_is_refused(spark, fernet):
             restore_text(rows, "x", "x", key).collect()
 
 
+def test_only_padded_url_safe_base64_is_a_token(spark, fernet):
+    token = fernet.seal(bytes(4800)).decode()
+    assert token.endswith("==")
+    respelt = [
+        token.replace("-", "+"),
+        token.replace("_", "/"),
+        token[:-2],
+        token[:-1],
+        token[:-2] + "\r\n",
+        token[:8] + "  " + token[8:-2],
+        token[:8] + " " + token[8:-1],
+        token[:8] + "????" + token[8:],
+        token + "\n",
+        token + "====",
+    ]
+    rows = frame(spark, [{"x": text} for text in (token, *respelt)], "x string")
+    opened = try_unseal(rows, "x", "plain", KEY).where("plain IS NOT NULL")
+    assert_rows(opened, [(token, bytes(4800))])
+
+
 def test_sealed_exports_open_to_their_content(spark, data_dir, fernet):
     sealed = records(seal_exports(spark, data_dir, KEY))
     assert_rows(
