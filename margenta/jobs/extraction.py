@@ -1,10 +1,13 @@
 """Extraction: from sealed deliveries to readable export files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from margenta.operators.fernet import KeyLike, resolve_key, try_unseal
+from margenta.operators.fernet import Key, KeyLike, resolve_key, try_unseal
+from margenta.sources import storage
 from margenta.sources.archives import unpack_archives
 from margenta.sources.files import read_every_file, write_files
+from margenta.sources.large_archives import LARGE_ARCHIVE_BYTES, decrypt_to_files
 from margenta.sources.pieces import read_in_pieces
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.tables import read_spread
@@ -27,11 +30,32 @@ def extract(archives: DataFrame, target: str, key: KeyLike = None) -> DataFrame:
     return unpack_archives(try_unseal(archives, "content", "content", key), target)
 
 
-def extract_folder(spark: SparkSession, source: str, target: str, key: KeyLike = None) -> DataFrame:
-    """``extract`` every file under ``source``. The manifest also has each archive's ``path``."""
+def _extract_large(archives: DataFrame, target: str, key: Key) -> DataFrame:
+    decrypted = scratch_folder(archives.sparkSession, "decrypted")
+    try:
+        return unpack_archives(decrypt_to_files(archives, decrypted, key), target)
+    finally:
+        storage.discard(archives.sparkSession, decrypted)
+
+
+def extract_folder(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    key: KeyLike = None,
+    large_bytes: int = LARGE_ARCHIVE_BYTES,
+) -> DataFrame:
+    """``extract`` every file under ``source``. The manifest also has each archive's ``path``.
+
+    A file longer than ``large_bytes`` is never held in memory. Its decrypted ZIP lies in the
+    working space until it is unpacked.
+    """
     key = resolve_key(key)
-    archives = read_every_file(spark, source).selectExpr("file_id AS archive_id", "path", "content")
-    return extract(archives, target, key)
+    files = read_every_file(spark, source).withColumnRenamed("file_id", "archive_id")
+    is_large = F.col("length") > large_bytes
+    manifest = extract(files.where(~is_large).select("archive_id", "path", "content"), target, key)
+    large = files.where(is_large).select("archive_id", "path")
+    return manifest if large.isEmpty() else manifest.unionByName(_extract_large(large, target, key))
 
 
 def extracted_exports(manifest: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ from margenta.sources.tables import small_table
 KEY_VARIABLE = "FERNET_KEY"
 NEW_KEY_VARIABLE = "FERNET_NEW_KEY"
 
-_HEAD_BYTES = 9
-_BLOCK_BYTES = 16
-_SIGNATURE_BYTES = 32
-_SHORTEST_TOKEN = _HEAD_BYTES + 2 * _BLOCK_BYTES + _SIGNATURE_BYTES
+HEAD_BYTES = 9
+BLOCK_BYTES = 16
+SIGNATURE_BYTES = 32
+SHORTEST_TOKEN = HEAD_BYTES + 2 * BLOCK_BYTES + SIGNATURE_BYTES
 
 
 class MissingKeyError(ValueError):
@@ -40,6 +40,16 @@ class Key:
         if len(self.material) != 32:
             raise ValueError("a Fernet key is 32 bytes, written in URL-safe base64")
 
+    @property
+    def signing(self) -> bytes:
+        """The HMAC key."""
+        return self.material[:16]
+
+    @property
+    def encrypting(self) -> bytes:
+        """The AES key."""
+        return self.material[16:]
+
 
 KeyLike = Key | str | bytes | None
 
@@ -65,7 +75,7 @@ def _secret(spark: SparkSession, value: bytes) -> Column:
 
 def _signature(spark: SparkSession, key: Key, message: Column) -> Column:
     """HMAC-SHA256 (RFC 2104): the message hashed under the inner pad, then under the outer."""
-    block = key.material[:16].ljust(64, b"\0")
+    block = key.signing.ljust(64, b"\0")
     for pad in (0x36, 0x5C):
         padded_key = _secret(spark, bytes(byte ^ pad for byte in block))
         message = F.unhex(F.sha2(F.concat(padded_key, message), 256))
@@ -79,7 +89,7 @@ def seal(rows: DataFrame, column: str, into: str, key: KeyLike = None) -> DataFr
     # deterministic. This always-true test is not, so the optimizer cannot evaluate the cipher
     # once for the signature and again for the token.
     plain = F.when(F.spark_partition_id() >= 0, F.col(column).cast("binary"))
-    body = F.aes_encrypt(plain, _secret(spark, key.material[16:]), F.lit("CBC"))
+    body = F.aes_encrypt(plain, _secret(spark, key.encrypting), F.lit("CBC"))
     head = F.expr("concat(X'80', unhex(lpad(hex(unix_seconds(current_timestamp())), 16, '0')))")
     signed = F.concat("_unsigned", _signature(spark, key, F.col("_unsigned")))
     url_safe = r"replace(replace(replace(base64(_signed), '\r\n', ''), '+', '-'), '/', '_')"
@@ -103,16 +113,16 @@ def try_unseal(rows: DataFrame, column: str, into: str, key: KeyLike = None) ->
     # both out at a fraction of the cost of a regular expression over the whole token.
     padding = "pmod(-length(_token), 3)"
     well_formed = F.expr(f"""
-        length(_token) >= {_SHORTEST_TOKEN} AND substring(_token, 1, 1) = X'80'
-        AND (length(_token) - {_SHORTEST_TOKEN}) % {_BLOCK_BYTES} = 0
+        length(_token) >= {SHORTEST_TOKEN} AND substring(_token, 1, 1) = X'80'
+        AND (length(_token) - {SHORTEST_TOKEN}) % {BLOCK_BYTES} = 0
         AND octet_length({column}) = (length(_token) + {padding}) DIV 3 * 4
         AND endswith({text}, repeat('=', {padding}))
         AND NOT contains({text}, '+') AND NOT contains({text}, '/')""")
-    unsigned = f"substring(_token, 1, length(_token) - {_SIGNATURE_BYTES})"
-    signature = F.expr(f"substring(_token, -{_SIGNATURE_BYTES})")
+    unsigned = f"substring(_token, 1, length(_token) - {SIGNATURE_BYTES})"
+    signature = F.expr(f"substring(_token, -{SIGNATURE_BYTES})")
     authentic = well_formed & (_signature(spark, key, F.expr(unsigned)) == signature)
-    body = F.expr(f"substring({unsigned}, {_HEAD_BYTES + 1})")
-    plain = F.try_aes_decrypt(body, _secret(spark, key.material[16:]), F.lit("CBC"))
+    body = F.expr(f"substring({unsigned}, {HEAD_BYTES + 1})")
+    plain = F.try_aes_decrypt(body, _secret(spark, key.encrypting), F.lit("CBC"))
     return (
         rows.withColumn("_token", F.expr(decoded))
         .withColumn(into, F.when(authentic, plain))
@@ -127,3 +137,19 @@ def unseal(rows: DataFrame, column: str, into: str, key: KeyLike = None) -> Data
         " THEN raise_error('a token is altered or was sealed under another key') ELSE _plain END"
     )
     return try_unseal(rows, column, "_plain", key).withColumn(into, F.expr(checked)).drop("_plain")
+
+
+def decrypt_runs(runs: DataFrame, key: Key) -> DataFrame:
+    """Decrypt each ``run``: some blocks of an authenticated token, led by the block before them.
+
+    Spark expects padding, which only the run marked ``is_last`` has. The others are given some:
+    no bytes, encrypted as if they followed the run.
+    """
+    secret, cbc, run = _secret(runs.sparkSession, key.encrypting), F.lit("CBC"), F.col("run")
+
+    def last_block(data: Column) -> Column:
+        return F.substring(data, -BLOCK_BYTES, BLOCK_BYTES)
+
+    padding = last_block(F.aes_encrypt(F.lit(b""), secret, cbc, F.lit("PKCS"), last_block(run)))
+    padded = F.when(F.col("is_last"), run).otherwise(F.concat(run, padding))
+    return runs.withColumn("run", F.try_aes_decrypt(padded, secret, cbc))

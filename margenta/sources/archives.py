@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from margenta.sources import storage
-from margenta.sources.files import new_file, safe_name, subfolder
+from margenta.sources.files import new_file, open_file, safe_name, subfolder
 from margenta.sources.scratch import materialize
 
 _MEMBER = pa.schema(
@@ -42,16 +42,51 @@ _DAMAGE = (
 _CHUNK_BYTES = 2**20
 
 
+class StorageError(Exception):
+    """An archive could not be read. That fails the task; it is no reason to refuse the archive."""
+
+
+class _StoredZip(io.RawIOBase):
+    """A file on any storage, behaving as ``zipfile`` expects of a local one."""
+
+    def __init__(self, path: str) -> None:
+        self.path, self.file, self.position = path, open_file(path), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self.position, self.file.size())[whence]
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self.position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        size = min(len(buffer), self.file.size() - self.position)
+        if size <= 0:
+            return 0
+        try:
+            buffer[:size] = self.file.read_at(size, self.position)
+        except OSError as error:
+            raise StorageError(self.path) from error
+        self.position += size
+        return size
+
+    def close(self) -> None:
+        self.file.close()
+
+
 def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     with archive.open(entry) as member:
         while chunk := member.read(_CHUNK_BYTES):
             yield chunk
 
 
-def _open_whole(content: bytes) -> zipfile.ZipFile | None:
+def _open_whole(file: io.IOBase) -> zipfile.ZipFile | None:
     """The archive, if every member inflates and matches its checksum."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         for entry in archive.infolist():
             for _ in _chunks(archive, entry):
                 pass
@@ -71,24 +106,26 @@ def _write_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, folder: str)
     return dict(zip(_MEMBER.names, described, strict=True))
 
 
-def _unpack(content: bytes | None, folder: str) -> list[dict]:
+def _unpack(content: bytes | str | None, folder: str) -> list[dict]:
     if content is None:
         return [{"status": "bad_token"}]
-    archive = _open_whole(content)
-    if archive is None:
-        return [{"status": "bad_zip"}]
-    files = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
-    written = [_write_member(archive, entry, folder) for entry in files.values()]
+    with io.BytesIO(content) if isinstance(content, bytes) else _StoredZip(content) as file:
+        archive = _open_whole(file)
+        if archive is None:
+            return [{"status": "bad_zip"}]
+        files = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
+        written = [_write_member(archive, entry, folder) for entry in files.values()]
     return written or [{"status": "empty"}]
 
 
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write the members of ``archive_id, content`` rows, one subfolder per archive.
 
-    Members are streamed, so their size is not limited by memory, and nothing is written from an
-    archive that does not unpack whole. The result lists each member with status ``ok`` and the
-    path it was ``written_to``, and each other archive as ``bad_token`` (null content), ``bad_zip``
-    or ``empty``, after the archive's own columns.
+    ``content`` is a ZIP archive's bytes or its path. Members are streamed, so their size is not
+    limited by memory, and nothing is written from an archive that does not unpack whole.
+
+    After the archive's own columns, the result lists each member with status ``ok`` and the path it
+    was ``written_to``, and each other archive as ``bad_token`` (null), ``bad_zip`` or ``empty``.
     """
     target = storage.qualified(archives.sparkSession, folder)
 

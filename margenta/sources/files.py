@@ -44,6 +44,12 @@ def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + location
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """A file that can be read at any position."""
+    filesystem, location = open_filesystem(path)
+    return filesystem.open_input_file(location)
+
+
 def safe_name(name: str) -> str:
     """A file name for any text, that stays in its folder and that Spark does not hide.
 

@@ -1,0 +1,103 @@
+"""Decrypting sealed files that are too large to be held as one value.
+
+A signature and a ZIP member can each only be worked through in order, so a file streams through
+one task, a run of cipher blocks at a time. Python reads and writes, and the JVM decrypts.
+"""
+
+import binascii
+import hmac
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from margenta.operators.fernet import (
+    BLOCK_BYTES,
+    HEAD_BYTES,
+    SHORTEST_TOKEN,
+    SIGNATURE_BYTES,
+    Key,
+    decrypt_runs,
+)
+from margenta.sources import storage
+from margenta.sources.files import file_path, new_file, open_file
+from margenta.sources.scratch import materialize
+
+LARGE_ARCHIVE_BYTES = 32 * 2**20
+RUN_BYTES = 2**18 * BLOCK_BYTES
+
+_RUNS = pa.schema(
+    {"archive_id": pa.int64(), "path": pa.string(), "run": pa.binary(), "is_last": pa.bool_()}
+)
+# To standard base64, whose own two symbols a token must not hold.
+_TO_STANDARD = bytes.maketrans(b"-_+/", b"+/??")
+
+
+def _decoded(file: pa.NativeFile, start: int, stop: int) -> bytes:
+    """A range of the bytes that a base64 file stands for."""
+    groups_before, skip = divmod(start, 3)
+    text = file.read_at(4 * ((stop + 2) // 3 - groups_before), 4 * groups_before)
+    data = binascii.a2b_base64(text.translate(_TO_STANDARD), strict_mode=True)[skip:]
+    if len(data) < stop - start:
+        raise binascii.Error("padding inside the text")
+    return data[: stop - start]
+
+
+def _authentic_bytes(file: pa.NativeFile, key: Key) -> int:
+    """How many bytes of a token file its signature vouches for; 0 if it is to be refused."""
+    groups, loose = divmod(file.size(), 4)
+    size = 3 * groups - file.read_at(2, max(0, file.size() - 2)).count(b"=")
+    if loose or size < SHORTEST_TOKEN or (size - SHORTEST_TOKEN) % BLOCK_BYTES:
+        return 0
+    signed, signature = size - SIGNATURE_BYTES, hmac.new(key.signing, digestmod="sha256")
+    try:
+        for start in range(0, signed, RUN_BYTES):
+            signature.update(_decoded(file, start, min(start + RUN_BYTES, signed)))
+        holds = hmac.compare_digest(signature.digest(), _decoded(file, signed, size))
+    except binascii.Error:
+        return 0
+    return signed if holds and _decoded(file, 0, 1) == b"\x80" else 0
+
+
+def _runs_of(path: str, key: Key) -> Iterator[dict]:
+    """The ciphertext of an authentic file in runs, and one null run for any other file."""
+    with open_file(path) as file:
+        end = _authentic_bytes(file, key)
+        if not end:
+            yield {"run": None, "is_last": True}
+        for start in range(HEAD_BYTES + BLOCK_BYTES, end, RUN_BYTES):
+            stop = min(start + RUN_BYTES, end)
+            yield {"run": _decoded(file, start - BLOCK_BYTES, stop), "is_last": stop == end}
+
+
+def decrypt_to_files(archives: DataFrame, folder: str, key: Key) -> DataFrame:
+    """Write the plaintext of the sealed files that ``archive_id, path`` rows name into a folder.
+
+    Adds ``content``: the path of the plaintext, or null if the file was refused.
+    """
+    target = storage.qualified(archives.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in (row for batch in batches for row in batch.to_pylist()):
+            for run in _runs_of(archive["path"], key):
+                yield pa.RecordBatch.from_pylist([archive | run], _RUNS)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (archive_id, path), runs in groupby(rows, itemgetter("archive_id", "path")):
+            plain, refused = file_path(target, archive_id, "plain"), False
+            with new_file(plain) as stream:
+                for row in runs:
+                    refused |= row["run"] is None
+                    stream.write(row["run"] or b"")
+            content = pa.array([None if refused else plain], pa.string())
+            yield pa.record_batch({"archive_id": [archive_id], "path": [path], "content": content})
+
+    runs = archives.repartition(max(1, archives.count())).mapInArrow(
+        read, "archive_id bigint, path string, run binary, is_last boolean"
+    )
+    return materialize(
+        decrypt_runs(runs, key).mapInArrow(write, "archive_id bigint, path string, content string")
+    )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from margenta.sources.files import open_filesystem
+from margenta.sources.files import open_file
 
 PIECE_BYTES = 4 * 2**20
 
@@ -28,15 +28,10 @@ _BLOCKS_PER_FILE = 2**20
 _HEADER = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")++\n')
 
 
-def _open(path: str) -> pa.NativeFile:
-    filesystem, location = open_filesystem(path)
-    return filesystem.open_input_file(location)
-
-
 def _scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block: its quotes, and the ends of its first lines after an even and an odd number."""
     for block in (row for batch in batches for row in batch.to_pylist()):
-        with _open(block["path"]) as file:
+        with open_file(block["path"]) as file:
             data = np.frombuffer(file.read_at(block["size"], block["start"]), np.uint8)
         quotes, breaks = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
         parity = np.searchsorted(quotes, breaks) % 2
@@ -82,7 +77,7 @@ def _header_of(file: pa.NativeFile) -> bytes:
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (row for batch in batches for row in batch.to_pylist()):
         cut, stop = piece.pop("cut"), piece.pop("stop")
-        with _open(piece["path"]) as file:
+        with open_file(piece["path"]) as file:
             header = _header_of(file) if cut else b""
             start = max(cut, len(header))
             piece["content"] = header + file.read_at(max(0, stop - start), start)

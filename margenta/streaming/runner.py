@@ -32,10 +32,14 @@ def start(
     ``STATE_SETTINGS`` apply to this query only, and only where the session has no value of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition is a store of its own, and the default 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         return writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoint")
     finally:
         for name in unset:

@@ -3,9 +3,12 @@
 import base64
 import hashlib
 import time
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from margenta.jobs.encryption import (
     decrypt_archives,
@@ -16,7 +19,7 @@ from margenta.jobs.encryption import (
     seal_exports,
 )
 from margenta.jobs.etl import etl_full_run
-from margenta.jobs.extraction import extract, extract_archives
+from margenta.jobs.extraction import extract, extract_archives, extract_folder
 from margenta.operators.fernet import (
     MissingKeyError,
     generate_key,
@@ -26,6 +29,7 @@ from margenta.operators.fernet import (
     unseal,
 )
 from margenta.schema import LINE_KEY
+from margenta.sources import archives
 from margenta.sources.tables import read_table
 from tests.brute_force import Fernet, unzip
 from tests.support import (
@@ -50,8 +54,8 @@ def token_length(size):
 
 
 def plaintexts(data_dir, fernet):
-    archives = input_rows(data_dir, "sealed_archives")
-    return {row["archive_id"]: fernet.open(row["content"]) for row in archives}
+    sealed = input_rows(data_dir, "sealed_archives")
+    return {row["archive_id"]: fernet.open(row["content"]) for row in sealed}
 
 
 def files_under(folder):
@@ -114,10 +118,10 @@ def test_a_wrong_key_or_an_altered_token_is_refused(spark, fernet):
             restore_text(rows, "x", "x", key).collect()
 
 
-def test_only_padded_url_safe_base64_is_a_token(spark, fernet):
-    token = fernet.seal(bytes(4800)).decode()
+def respellings(token):
+    """Texts that a lenient decoder would take for the token."""
     assert token.endswith("==")
-    respelt = [
+    return [
         token.replace("-", "+"),
         token.replace("_", "/"),
         token[:-2],
@@ -129,7 +133,11 @@ def test_only_padded_url_safe_base64_is_a_token(spark, fernet):
         token + "\n",
         token + "====",
     ]
-    rows = frame(spark, [{"x": text} for text in (token, *respelt)], "x string")
+
+
+def test_only_padded_url_safe_base64_is_a_token(spark, fernet):
+    token = fernet.seal(bytes(4800)).decode()
+    rows = frame(spark, [{"x": text} for text in (token, *respellings(token))], "x string")
     opened = try_unseal(rows, "x", "plain", KEY).where("plain IS NOT NULL")
     assert_rows(opened, [(token, bytes(4800))])
 
@@ -200,3 +208,31 @@ def test_extraction_writes_the_members_of_whole_archives_only(spark, data_dir, f
     assert_rows(extract_archives(spark, data_dir, KEY), expected)
     extract(read_table(spark, data_dir, "sealed_archives"), tmp_path / "deep" / "target", KEY)
     assert files_under(tmp_path) == files_under(tmp_path / "deep" / "target") == sorted(written)
+
+
+@pytest.mark.parametrize("run_bytes", [160, 2**20])
+def test_large_archives_give_what_small_ones_do(
+    spark, odd_dir, fernet, tmp_path, monkeypatch, run_bytes
+):
+    monkeypatch.setattr("margenta.sources.large_archives.RUN_BYTES", run_bytes)
+    tokens = [row["content"] for row in input_rows(odd_dir, "sealed_archives")]
+    tokens += [text.encode() for text in respellings(fernet.seal(bytes(4800)).decode())]
+    source = tmp_path / "source"
+    source.mkdir()
+    for n, token in enumerate(tokens):
+        (source / f"{n}.enc").write_bytes(token)
+
+    def extracted(target, **options):
+        manifest = extract_folder(spark, source, tmp_path / target, KEY, **options)
+        return manifest.withColumn("written_to", F.substring_index("written_to", target, -1))
+
+    assert_rows(extracted("streamed", large_bytes=0), extracted("whole"))
+    assert files_under(tmp_path / "streamed") == files_under(tmp_path / "whole") != []
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/decrypted-*"))
+
+
+def test_failing_storage_is_not_taken_for_a_damaged_archive(tmp_path, monkeypatch):
+    failing = Mock(size=lambda: 1000, read_at=Mock(side_effect=OSError("made up for the test")))
+    monkeypatch.setattr(archives, "open_file", lambda path: failing)
+    with pytest.raises(archives.StorageError):
+        archives._unpack("file:/unreachable.zip", f"file:{tmp_path}")
