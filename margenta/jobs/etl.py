@@ -43,10 +43,11 @@ def refused_archives(spark: SparkSession, staging: str) -> PublishedTable:
     return PublishedTable(spark, f"{staging}/refused-archives")
 
 
-def _quarantine_refused(manifest: DataFrame, staging: str, check_key: bool) -> None:
+def _quarantine_refused(manifest: DataFrame, staging: str, allow_empty: bool) -> None:
     statuses = dict(manifest.groupBy("status").count().collect())
-    if check_key and set(statuses) == {"bad_token"}:
-        raise ValueError("no delivery is authentic, so the key is probably wrong")
+    if "ok" not in statuses and not allow_empty:
+        hint = ", so the key is probably wrong" if set(statuses) == {"bad_token"} else ""
+        raise ValueError(f"no delivery gave a file; archives refused: {statuses or 'none'}{hint}")
     refused_archives(manifest.sparkSession, staging).replace(manifest.where("status != 'ok'"))
     log.info("%d files extracted; archives refused: %s", statuses.pop("ok", 0), statuses or "none")
 
@@ -59,7 +60,7 @@ def run_etl(
     key: KeyLike = None,
     force: bool = False,
     overwrite: bool = False,
-    check_key: bool = True,
+    allow_empty: bool = False,
 ) -> EtlReport:
     """Extract and stage the deliveries, then append cost and sales to the serving store.
 
@@ -73,8 +74,8 @@ def run_etl(
         force: extract and stage again although the stage is whole. Otherwise a whole stage is
             reused, and neither the source nor the key is touched.
         overwrite: replace what the two tables hold. By default each run adds its rows again.
-        check_key: fail, instead of staging an empty ledger, if every delivery is refused as
-            altered or foreign.
+        allow_empty: go on although no delivery gives a file. By default that is an error, so that
+            a wrong folder or key cannot put an empty stage in place of a good one.
     """
     stage = open_stage(spark, staging)
     if stage.is_whole() and not force:
@@ -82,7 +83,7 @@ def run_etl(
     else:
         extracted = storage.new_folder(f"{staging}/extracted", "run")
         manifest = extract_folder(spark, source, extracted, key)
-        _quarantine_refused(manifest, staging, check_key)
+        _quarantine_refused(manifest, staging, allow_empty)
         staged = write_stage(stage, extracted_exports(manifest))
     with held_back() as pending:
         ledger, store = stage.ledger(), ServingStore(spark, serving, pending)
@@ -99,7 +100,7 @@ def etl_full_run(spark: SparkSession, data_dir: str, key: KeyLike = None) -> Dat
     key = resolve_key(key)
     source = land_deliveries(spark, data_dir, "sealed_archives")
     store = ServingStore(spark, scratch_folder(spark, "serving"))
-    run_etl(spark, source, scratch_folder(spark, "staging"), store.root, key, check_key=False)
+    run_etl(spark, source, scratch_folder(spark, "staging"), store.root, key, allow_empty=True)
     costs, sales = (
         store.table(name).read().selectExpr(f"'{name}' AS tabla", "*") for name in LONG_TABLES
     )

@@ -6,8 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# The heap size counts only where Python starts the JVM itself; ``spark-submit`` has chosen its own.
+LAUNCH_SETTINGS = {"spark.ui.enabled": "false", "spark.driver.memory": "4g"}
+
+# These give way to any value that the session has already.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,8 +29,19 @@ SETTINGS = {
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("margenta").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**LAUNCH_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("margenta").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def together(spark: SparkSession, *actions: Callable) -> list:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from margenta.operators.joins import look_up
 from margenta.operators.versions import latest_per_key
+from margenta.session import set_defaults
 from margenta.sources.published import PublishedTable
 
 # State without a watermark grows with the keys, so it is kept on disk and saved as changes.
@@ -36,13 +37,11 @@ def start(
     if spark.sparkContext.master.startswith("local"):
         # Each partition is a store of its own, and the default 200 are too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    applied = set_defaults(spark, settings)
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
         return writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoint")
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

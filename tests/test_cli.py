@@ -8,6 +8,7 @@ import pytest
 from margenta.cli import main
 from margenta.operators.fernet import KEY_VARIABLE, resolve_key
 from margenta.schema import COSTS_TABLE, SALES_TABLE
+from margenta.session import DEFAULT_SETTINGS, set_defaults
 from margenta.sources import downloads
 from tests.odd_data import export_of, zip_of
 from tests.support import KEY, assert_rows, cost, sale, sample_dir
@@ -87,6 +88,11 @@ def test_named_queries_are_listed_and_run(run, capsys):
     assert run("query global_totals_long", sample_dir("sf0.001"), result=True).count() == 17
 
 
+def test_default_settings_give_way_to_the_sessions_own(spark):
+    assert set_defaults(spark, DEFAULT_SETTINGS) == []
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Bogota"
+
+
 def test_a_new_key_is_usable(run, capsys):
     run("new-key")
     assert resolve_key(capsys.readouterr().out.strip()) != resolve_key(KEY)

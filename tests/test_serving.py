@@ -74,6 +74,9 @@ def test_the_job_reports_quarantines_and_reuses_its_stage(spark, tmp_path, store
 
     with pytest.raises(ValueError, match="key is probably wrong"):
         run_etl(spark, source, staging, store.root, OTHER_KEY, force=True)
+    (tmp_path / "bare").mkdir()
+    with pytest.raises(ValueError, match="no delivery gave a file"):
+        run_etl(spark, tmp_path / "bare", staging, store.root, KEY, force=True)
     second = run_etl(spark, tmp_path / "gone", staging, store.root)
     assert (second.stage.action, second.stage.staged) == ("skipped", 3)
     assert_rows(store.inventory(), [(COSTS_TABLE, 1, 24), (SALES_TABLE, 2, 24)])
