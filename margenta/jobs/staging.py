@@ -41,6 +41,8 @@ def write_stage(stage: Stage, files: DataFrame) -> StageReport:
 
     The new stage is published only once it is known to hold every record that was read.
     """
+    if stage.is_streamed():
+        raise ValueError(f"a stream feeds {stage.root}; rebuild into another staging folder")
     read = Observation()
     version = stage.write(staged_rows(files).observe(read, F.expr("count(*) AS records")))
     report = _report("built", stage.read(version))

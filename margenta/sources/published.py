@@ -47,8 +47,8 @@ def held_back() -> Iterator[list[Callable]]:
     """Tables opened with this list as ``pending`` change only if the whole block succeeds."""
     pending = []
     yield pending
-    for commit in pending:
-        commit()
+    for change in pending:
+        change()
 
 
 class PublishedTable:
@@ -71,16 +71,19 @@ class PublishedTable:
         """Whether the table has been published and not dropped."""
         return self.version.schema is not None
 
-    def is_whole(self) -> bool:
-        """Whether the table exists, has lost no data, and no later write was left unfinished."""
-        begun = f"write={self.version.number + 1:06d}"
+    def is_intact(self) -> bool:
+        """Whether the table exists and has lost none of its data."""
         return (
             self.exists()
-            and not any(name.startswith(begun) for name in self._writes())
             and storage.exists(self.spark, self.version.adopted or self.root)
             and self._measure(self.version.folders) == self.version.folders
         )
 
+    def has_unfinished_write(self) -> bool:
+        """Whether a write was begun since this version and has not been published."""
+        begun = f"write={self.version.number + 1:06d}"
+        return any(name.startswith(begun) for name in self._writes())
+
     def size(self) -> int:
         """The bytes that the table's own folders hold."""
         return sum(self.version.folders.values())
@@ -128,16 +131,13 @@ class PublishedTable:
         notes = {**self.version.notes, **notes} if version.schema else {}
         number = self.version.number + 1
         version = Version(number, version.schema, version.folders, version.adopted, notes)
-        if self.pending is None:
-            self._commit(version)
-        else:
-            self.pending.append(partial(self._commit, version))
+        self._do(partial(self._commit, version))
         self.version = version
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, **notes) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self.publish(Version(0, schema.jsonValue()))
+            self.publish(Version(0, schema.jsonValue()), **notes)
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table as a copy of existing Parquet data, without moving a byte of it."""
@@ -176,7 +176,7 @@ class PublishedTable:
         if self.exists():
             self.publish(Version())
         for folder in self.unused_folders():
-            storage.discard(self.spark, folder)
+            self._do(partial(storage.discard, self.spark, folder))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished writes, for the owner to clear away."""
@@ -186,6 +186,12 @@ class PublishedTable:
     def _file(self, number: int) -> str:
         return f"{self.root}/versions/{number:06d}.json"
 
+    def _do(self, change: Callable) -> None:
+        if self.pending is None:
+            change()
+        else:
+            self.pending.append(change)
+
     def _commit(self, version: Version) -> None:
         text = json.dumps(asdict(version))
         try:

@@ -26,7 +26,8 @@ class ServingStore:
 
     def set_aside(self, name: str) -> PublishedTable:
         """The ledger rows that the last load of a table left out. It is not listed."""
-        return PublishedTable(self.spark, f"{self.root}/set-aside/{_checked(name)}")
+        root = f"{self.root}/set-aside/{_checked(name)}"
+        return PublishedTable(self.spark, root, pending=self.pending)
 
     def names(self) -> list[str]:
         """The tables that are present, in name order."""

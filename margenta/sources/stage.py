@@ -39,6 +39,20 @@ class Stage(PublishedTable):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, partition_by="outcome")
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to this stage, so that rebuilding it would double records."""
+        return "batch_id" in self.version.notes
+
+    def is_whole(self) -> bool:
+        """Whether the stage can be reused. A stream finishes its own interrupted writes."""
+        return self.is_intact() and (self.is_streamed() or not self.has_unfinished_write())
+
+    def open_for_stream(self) -> None:
+        """Start the stage empty for a stream, unless that has been done."""
+        self.create(STAGED, batch_id=-1)
+        if not self.is_streamed():
+            raise ValueError(f"{self.root} was staged in one go; a stream would double its records")
+
     def adopt_ledger(self, path: str) -> None:
         """Take a ledger that was staged elsewhere as the finished stage."""
         self.adopt(path, STAGED)

@@ -15,7 +15,7 @@ from margenta.sources.files import watch_folder
 from margenta.sources.pieces import read_in_pieces
 from margenta.sources.published import PublishedTable
 from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
-from margenta.sources.stage import PROVENANCE, STAGED, staged_rows
+from margenta.sources.stage import PROVENANCE, staged_rows
 from margenta.sources.tables import stream_table
 from margenta.streaming.runner import KeyedTable, append_once, first_copies, has_batch, start
 
@@ -33,7 +33,7 @@ def ingest_exports(
         with scratch_scope(stage.spark):
             append_once(stage, staged_rows(read_in_pieces(arrivals)), batch_id)
 
-    open_stage(spark, staging).create(STAGED)
+    open_stage(spark, staging).open_for_stream()
     arrivals = watch_folder(spark, source, pattern).select("file_id", "path", "length")
     return start(spark, arrivals.writeStream.foreachBatch(apply), staging, every)
 
@@ -55,7 +55,7 @@ def ingest_archives(
             append_once(refused, manifest.where("status != 'ok'"), batch_id)
             append_once(stage, staged_rows(extracted_exports(manifest)), batch_id)
 
-    open_stage(spark, staging).create(STAGED)
+    open_stage(spark, staging).open_for_stream()
     archives = watch_folder(spark, source).selectExpr("file_id AS archive_id", "path", "content")
     return start(spark, _first_sendings(archives).writeStream.foreachBatch(apply), staging, every)
 

@@ -61,7 +61,10 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
 
 def has_batch(table: PublishedTable, batch_id: int) -> bool:
     """Whether a micro-batch reached the table before a stop made Spark deliver it again."""
-    return table.version.notes.get("batch_id", -1) >= batch_id
+    last = table.version.notes.get("batch_id", -1)
+    if last > batch_id:
+        raise ValueError(f"{table.root} is ahead of its stream, whose checkpoint must be lost")
+    return last == batch_id
 
 
 def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:

@@ -22,7 +22,7 @@ from margenta.schema import (
     SERVED_LONG,
 )
 from margenta.sources import storage
-from margenta.sources.published import ConcurrentWriteError, PublishedTable
+from margenta.sources.published import ConcurrentWriteError, PublishedTable, held_back
 from margenta.sources.serving import ServingStore
 from margenta.sources.tables import read_ledger, read_table, table_path
 from tests.brute_force import archive_rows, long_totals
@@ -131,6 +131,14 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, tmp_path, change):
     assert_rows(PublishedTable(spark, tmp_path).read(), [(0,)])
 
 
+def test_a_held_back_drop_keeps_the_data_if_the_block_fails(spark, tmp_path):
+    PublishedTable(spark, tmp_path).replace(spark.range(1))
+    with pytest.raises(OSError), held_back() as pending:
+        PublishedTable(spark, tmp_path, pending=pending).drop()
+        raise OSError("a failure made up for the test")
+    assert_rows(PublishedTable(spark, tmp_path).read(), [(0,)])
+
+
 def test_a_table_opens_at_its_newest_version(spark, tmp_path):
     for number in range(10):
         table = PublishedTable(spark, tmp_path)

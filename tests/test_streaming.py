@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from margenta.jobs.etl import open_stage, refused_archives
+from margenta.jobs.staging import build_stage
 from margenta.schema import FEED, MONTH_COLUMNS, SALES_ACCOUNT, SALES_KEYS
 from margenta.sources.tables import SCHEMAS, stream_table
 from margenta.streaming import deliveries, feed, feed_sql
-from margenta.streaming.runner import KeyedTable
+from margenta.streaming.runner import KeyedTable, has_batch
 from tests.brute_force import accepted_rows, archive_rows, long_totals
 from tests.odd_data import START, export_of, zip_of
 from tests.support import (
@@ -126,6 +127,30 @@ def test_each_export_is_staged_once(spark, tmp_path):
     assert len(open_stage(spark, target).read().inputFiles()) == 2
 
 
+def test_a_stage_is_fed_by_a_stream_or_built_in_one_go_but_not_both(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    (source / "a.csv").write_bytes(export_of([cost(1.0)]))
+    build_stage(open_stage(spark, tmp_path / "batch"), source)
+    with pytest.raises(ValueError, match="would double"):
+        deliveries.ingest_exports(spark, source, tmp_path / "batch")
+
+    deliveries.ingest_exports(spark, source, tmp_path / "stream").awaitTermination()
+    stage = open_stage(spark, tmp_path / "stream")
+    stage.write(stage.read())
+    assert build_stage(stage, source).action == "skipped"
+    with pytest.raises(ValueError, match="a stream feeds"):
+        build_stage(stage, source, force=True)
+
+
+def test_a_table_ahead_of_its_stream_is_an_error(spark, tmp_path):
+    stage = open_stage(spark, tmp_path)
+    stage.create(FEED, batch_id=3)
+    assert has_batch(stage, 3) and not has_batch(stage, 4)
+    with pytest.raises(ValueError, match="checkpoint"):
+        has_batch(stage, 0)
+
+
 def test_each_archive_is_staged_once_whatever_its_name(spark, tmp_path, fernet):
     source, staging = tmp_path / "source", tmp_path / "staging"
     source.mkdir()
