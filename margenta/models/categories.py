@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from margenta.functions.text import normal_label
-from margenta.operators.joins import look_up, with_group_totals
+from margenta.operators.joins import join_on, look_up
 from margenta.plans.facts import on_sides
 from margenta.sources.scratch import materialize
 from margenta.sources.tables import read_ledger
@@ -45,11 +45,9 @@ def suggest_categories(ledger: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS votes"))
     )
     place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("votes"), "category"))
-    leaders = materialize(
-        with_group_totals(votes, ["word"], ["category"], F.expr("sum(votes) AS voters"))
-        .withColumn("place", place)
-        .where("place <= 2")
-    )
+    voters = votes.groupBy("word").agg(F.expr("sum(votes) AS voters"))
+    first_two = votes.withColumn("place", place).where("place <= 2")
+    leaders = materialize(join_on(first_two, voters, ["word"]))
     support = "nullif(votes - int(category <=> recorded), 0)"
     others = "voters - int(recorded IS NOT NULL)"
     best = "min_by(category, struct(-confidence, category)) FILTER (WHERE confidence IS NOT NULL)"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from margenta.functions.amounts import signed_total
 from margenta.operators.filters import actuals
-from margenta.operators.joins import with_group_totals
+from margenta.operators.joins import join_on, with_group_totals
 from margenta.operators.ledger_query import amount_totals
 from margenta.operators.ordering import along_order
 from margenta.operators.reshape import by_period
@@ -79,26 +79,22 @@ def largest_accounts(ledger: DataFrame, top: int = 10) -> DataFrame:
     Spark applies the rank limit in every task before the shuffle, so a business with very many
     accounts sends only ``top`` of them from each.
     """
-    accounts = with_group_totals(
-        totals_by(ledger, [*BUSINESS_YEAR, "nivel9"], ["cost"]),
-        BUSINESS_YEAR,
-        ["nivel9"],
-        F.expr("sum(cost) AS business_cost"),
-    )
+    accounts = totals_by(ledger, [*BUSINESS_YEAR, "nivel9"], ["cost"])
+    businesses = accounts.groupBy(*BUSINESS_YEAR).agg(F.expr("sum(cost) AS business_cost"))
     by_cost = Window.partitionBy(*BUSINESS_YEAR).orderBy(F.desc("cost"), "nivel9")
-    return (
+    largest = (
         accounts.where("cost > 0")
         .withColumn("position", F.row_number().over(by_cost))
         .where(F.col("position") <= top)
         .withColumn("cost_so_far", F.sum("cost").over(by_cost))
-        .selectExpr(
-            *BUSINESS_YEAR,
-            "position",
-            "nivel9",
-            "cost",
-            "cost / business_cost AS weight",
-            "cost_so_far / business_cost AS cum_weight",
-        )
+    )
+    return join_on(largest, businesses, BUSINESS_YEAR).selectExpr(
+        *BUSINESS_YEAR,
+        "position",
+        "nivel9",
+        "cost",
+        "cost / business_cost AS weight",
+        "cost_so_far / business_cost AS cum_weight",
     )
 
 

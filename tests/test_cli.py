@@ -64,6 +64,7 @@ def test_plain_exports_are_staged_validated_and_reported(run, tmp_path, command)
     put(tmp_path / "exports" / "ledger.CSV", EXPORT)
     put(tmp_path / "exports" / "notes.txt", b"Ano\n2024\n")
     run(f"{command} @exports @staging")
+    run("compact @staging")
     validation = run("validate @staging", result=True).select("total", "march_cost", "march_sales")
     assert_rows(validation, [(3, 4.0, 12.0)])
     report = run(
@@ -74,6 +75,16 @@ def test_plain_exports_are_staged_validated_and_reported(run, tmp_path, command)
     assert_rows(report, [("ACME", 3.0, 36.0), ("PENA", 1.0, 12.0)])
 
 
+def test_archives_are_ingested_loaded_and_exposed(run, spark, tmp_path, fernet):
+    put(tmp_path / "landing" / "a.zip.enc", fernet.seal(zip_of(("ledger.csv", EXPORT))))
+    manifest = run("extract @landing @extracted", result=True)
+    assert_rows(manifest.select("member", "n_bytes"), [("ledger.csv", len(EXPORT))])
+    run("ingest @landing @staging --sealed")
+    run("run @landing @staging @serving")
+    run("expose @serving dashboards")
+    assert_rows(spark.table(f"dashboards.{SALES_TABLE}").select("total_mes"), [(12.0,)] * 12)
+
+
 def test_files_are_sealed_opened_and_transcoded(run, tmp_path):
     put(tmp_path / "exports" / "ledger.csv", EXPORT)
     for step in ("seal @exports @sealed", "unseal @sealed @opened", "transcode @opened @utf8"):

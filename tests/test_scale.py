@@ -112,7 +112,8 @@ def test_ruling_rows_out_early_does_not_change_the_sample(hot_ledger, monkeypatc
 
 
 def test_the_largest_accounts_are_picked_before_the_shuffle(hot_ledger):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(largest_accounts(hot_ledger)))
+    plan = final_plan(largest_accounts(hot_ledger))
+    assert re.search("WindowGroupLimit.*Partial", plan) and plan.count("FileScan") <= 1
 
 
 def losing_first_attempts(rows):
