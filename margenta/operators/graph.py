@@ -7,7 +7,7 @@ step at most. Neither operator gathers a node's neighbours in one row.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from margenta.operators.joins import join_on
+from margenta.operators.joins import join_on, look_up
 from margenta.sources.scratch import materialize
 
 
@@ -52,7 +52,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its root, where it has one."""
-    moved = join_on(rows, roots.selectExpr(f"node AS {column}", "root AS moved"), [column], "left")
+    moved = look_up(rows, roots.selectExpr(f"node AS {column}", "root AS moved"), [column], "left")
     return moved.withColumn(column, F.coalesce("moved", column))
 
 
@@ -81,11 +81,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     left, which takes a number of steps logarithmic in the size of the largest component.
     """
     links, any_left = _step(_downhill(links), "true")
-    components = links.where("false").toDF("node", "root")
-    while any_left:
-        roots = _roots_of(links)
-        components = _follow(components, "root", roots).drop("moved").unionByName(roots)
-        for end in ("source", "target"):
-            links = _follow(links, end, roots).drop("moved")
-        links, any_left = _step(_downhill(links), "true")
-    return components
+    if not any_left:
+        return links.toDF("node", "root")
+    roots = _roots_of(links)
+    for end in ("source", "target"):
+        links = _follow(links, end, roots).drop("moved")
+    merged = connected_components(links)
+    return materialize(_follow(roots, "root", merged).drop("moved").unionByName(merged))

@@ -5,12 +5,16 @@ goes by compressed bytes, though, and copies of one row compress to almost nothi
 such a group can reach therefore deal with it themselves.
 """
 
+import posixpath
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from margenta.sources import storage
+
 # The parts that a group is split into: one for each bit of a long integer.
 SALTS = 64
 # A key is hot if it holds more than one row in this many, so fewer keys than this can be hot.
@@ -28,23 +32,23 @@ def join_on(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of text and numbers, uncompressed, is within the broadcast limit."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    """Whether a stored table's files are few enough bytes for the planner to broadcast it."""
+    spark = table.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(table.columns)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    folders = {unquote(posixpath.dirname(file)) for file in table.inputFiles()}
+    size = sum(storage.size_of(spark, folder) for folder in folders)
     return size <= int(number) * 1024 ** "bkmgt".index(unit)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """As ``join_on``, against a stored table that has no more than a few rows per key.
 
-    A table that is measured to be small is broadcast. Otherwise a sketch of the key columns finds
-    the hot keys. Their rows stay in place, and only the table's few rows for them are broadcast.
+    The planner broadcasts a small table. For a larger one, a sketch of the key columns finds the
+    hot keys. Their rows stay in place, and only the table's few rows for them are broadcast.
     """
     if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how)
+        return join_on(rows, table, keys, how)
     key = F.xxhash64(*keys)
     commonest, total = rows.agg(
         F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN)), F.count("*")

@@ -66,11 +66,11 @@ def test_salted_group_totals_equal_a_window(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize(("limit", "fits"), [("1KB", True), ("50", False), ("-1", False)])
+@pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("50", False), ("-1", False)])
 def test_a_lookup_equals_a_plain_join(spark, skewed, settings, how, limit, fits):
     settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     known = [{"g": group, "y": n} for n, group in enumerate([None, "cold 1", "unused"])]
-    table = frame(spark, known, "g string, y int")
+    table = materialize(frame(spark, known, "g string, y int"))
     assert fits_broadcast(table) == fits
     assert_rows(look_up(skewed, table, ["g"], how), join_on(skewed, table, ["g"], how))
 
@@ -112,6 +112,13 @@ def test_graph_operators_equal_a_breadth_first_search(spark, shape):
     assert_rows(connected_components(table), [pair for pair in roots if pair[0] != pair[1]])
 
 
+def test_components_around_a_hub_need_no_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [{"source": source, "target": target} for source, target in links_of("star")]
+    components = connected_components(frame(spark, rows, "source string, target string"))
+    assert_rows(components, [(f"{n:03d}", "000") for n in (*range(1, 70), 999)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
