@@ -4,18 +4,11 @@ Each step is written to shared storage, which keeps plans short and lets a lost
 step at most. Neither operator gathers a node's neighbours in one row.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from margenta.operators.joins import join_on, look_up
-from margenta.sources.scratch import materialize
-
-
-def _step(rows: DataFrame, unfinished: str) -> tuple[DataFrame, bool]:
-    """Materialize the rows and tell, from the same pass, whether any meets the condition."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({unfinished}) AS rows")))
-    return stored, seen.get["rows"] > 0
+from margenta.sources.scratch import materialize, materialize_counting
 
 
 def _extend(known: DataFrame, heads: DataFrame) -> DataFrame:
@@ -42,11 +35,11 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     )
     parents = direct.selectExpr("source AS target").distinct()
     reach = 1
-    paths, may_go_on = _step(join_on(direct, parents, ["target"], "left_semi"), "true")
+    paths, may_go_on = materialize_counting(join_on(direct, parents, ["target"], "left_semi"))
     while may_go_on:
         longer = _extend(paths, paths.where(f"distance = {reach}"))
         reach *= 2
-        paths, may_go_on = _step(longer, f"distance = {reach}")
+        paths, may_go_on = materialize_counting(longer, f"distance = {reach}")
     return _extend(direct, paths)
 
 
@@ -61,7 +54,7 @@ def _roots_of(links: DataFrame) -> DataFrame:
     roots = materialize(links.groupBy("source").agg(F.min("target")).toDF("node", "root"))
     moving = True
     while moving:
-        roots, moving = _step(_follow(roots, "root", roots), "moved IS NOT NULL")
+        roots, moving = materialize_counting(_follow(roots, "root", roots), "moved IS NOT NULL")
         roots = roots.drop("moved")
     return roots
 
@@ -80,7 +73,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction here. Trees of nodes are contracted into their roots until no link is
     left, which takes a number of steps logarithmic in the size of the largest component.
     """
-    links, any_left = _step(_downhill(links), "true")
+    links, any_left = materialize_counting(_downhill(links))
     if not any_left:
         return links.toDF("node", "root")
     roots = _roots_of(links)

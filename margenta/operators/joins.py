@@ -17,8 +17,9 @@ from margenta.sources import storage
 
 # The parts that a group is split into: one for each bit of a long integer.
 SALTS = 64
-# A key is hot if it holds more than one row in this many, so fewer keys than this can be hot.
-HOT_ONE_IN = 20
+# A key is hot if it has more rows than an average shuffle partition, of which there are taken to
+# be no fewer and no more than this. Fewer keys than partitions can be hot.
+_FEWEST_PARTITIONS, _MOST_PARTITIONS = 100, 50_000
 
 
 def join_on(
@@ -41,6 +42,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= int(number) * 1024 ** "bkmgt".index(unit)
 
 
+def _hot_hashes(rows: DataFrame, key: Column) -> list[int]:
+    """The values of a long column that a sketch finds more often than a partition has rows."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(max(partitions, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
+    sketch = F.call_function("approx_top_k", key, F.lit(partitions), F.lit(20 * partitions))
+    commonest, total = rows.agg(sketch, F.count("*")).first()
+    return [found for found, uses in commonest if uses > max(1, total / partitions)]
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """As ``join_on``, against a stored table that has no more than a few rows per key.
 
@@ -50,10 +60,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     if fits_broadcast(table):
         return join_on(rows, table, keys, how)
     key = F.xxhash64(*keys)
-    commonest, total = rows.agg(
-        F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN)), F.count("*")
-    ).first()
-    hot = [found for found, uses in commonest if uses * HOT_ONE_IN > total]
+    hot = _hot_hashes(rows, key)
     if not hot:
         return join_on(rows, table, keys, how)
     is_hot = key.isin(hot)

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from margenta.sources import storage
 from margenta.sources.tables import parquet_writer
@@ -60,3 +61,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "rows")
     parquet_writer(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize the rows and count, in the same pass, those that meet an SQL condition."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS rows")))
+    return stored, seen.get["rows"]

@@ -48,18 +48,23 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table ahead of costly per-row work, dealt out to all cores if it has few splits.
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """The table read from ``path``, dealt out to all cores if it has few splits.
 
     A table that is large or has many files is not shuffled.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     few_files = storage.count_files(spark, path) < cores
     small = few_files and storage.size_of(spark, path) < cores * _BYTES_PER_CORE
     return table.repartition(cores) if small else table
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table ahead of costly per-row work; see ``spread``."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the Parquet files that it has and that are added to it."""
     # Spark streams a plain path only if it is a folder, but a pattern may also match one file.
