@@ -1,7 +1,7 @@
 """Working space on shared storage, for results that must outlive an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -52,15 +52,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         storage.discard(spark, folder)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    parquet_writer(rows).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a Parquet table in the working space.
 
     This cuts the lineage, fixes anything random, survives the loss of executors, and gives the
     planner the true size of the rows for the joins that follow.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    parquet_writer(rows).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -68,3 +71,10 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     seen = Observation()
     stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS rows")))
     return stored, seen.get["rows"]
+
+
+def materialize_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation, and free the working space that it took on the way."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _store(compute(), folder)
