@@ -7,12 +7,31 @@ compared without moving the corpus.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margenta.llm.corpus import read_corpus_table, read_documents, texts_of
+from margenta.llm.corpus import in_fold, read_corpus_table, read_documents, texts_of
 from margenta.llm.decontamination import find_contamination
+from margenta.llm.language_model import score_texts, train_language_model
 from margenta.llm.line_dedup import find_repeated_lines, remove_lines
+from margenta.llm.near_dedup import find_near_duplicates
 from margenta.llm.packing import cut_pieces, place_pieces
 from margenta.llm.quality import REPETITIVE, TOO_SHORT, judge_quality
 from margenta.llm.secrets import KNOWN_FORMS, scan_secrets
+from margenta.llm.toxicity import THRESHOLD, toxicity, train_toxicity
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of every document under a model of six in seven of them."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(7, 2)
+    model = train_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +69,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, and whether it stands for it."""
+    found = find_near_duplicates(read_documents(spark, data_dir), shingle_words=4)
+    return found.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once shared lines stay only in their newest holder."""
     texts = texts_of(read_documents(spark, data_dir))
@@ -65,6 +90,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, learnt from three in four of the labels."""
+    documents, held_out = texts_of(read_documents(spark, data_dir)), in_fold(4, 2)
+    model = train_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(spark, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is copied from benchmark items, and from which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
