@@ -68,15 +68,18 @@ class Ftrl:
         start.destroy()
         state[:, coordinates.to_numpy()] = z.to_numpy(), n.to_numpy()
 
-    def fit(self, examples: DataFrame, values: np.ndarray) -> np.ndarray:
+    def fit(self, examples: DataFrame, values: np.ndarray, base_rate: float) -> np.ndarray:
         """One weight per coordinate, from a stored table of ``(order, label, present)``.
 
         ``present`` holds an example's coordinates as 32-bit integers, where it has their
-        ``values``. ``order`` is a hash that deals the examples out and orders them.
+        ``values``. ``order`` is a hash that deals the examples out and orders them. The
+        intercept starts where every example scores ``base_rate``.
         """
         n_shards = examples.count() // _EXAMPLES_PER_SHARD + 1
         shards = examples.withColumn("shard", F.pmod("order", F.lit(n_shards)))
         state = np.zeros((2, len(values)))
+        intercept = np.log(base_rate / (1 - base_rate)) / values[0]
+        state[0, 0] = -intercept * (self.beta / self.alpha + self.l2) - np.sign(intercept) * self.l1
         for _ in range(self.epochs):
             self._epoch(shards, values, state)
         return self.weights(np.arange(len(values)), *state)

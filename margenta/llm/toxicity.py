@@ -133,15 +133,16 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1))) < max_examples)
     sample = materialize(drawn.orderBy("doc_id").limit(max_examples))
     labelled = texts_of(documents).join(F.broadcast(sample), "doc_id")
-    return labelled.select(F.xxhash64("doc_id", "text").alias("order"), "label", "text")
+    return labelled.selectExpr("xxhash64(doc_id, text) AS order", "label", "lower(text) AS text")
 
 
-def _feature_values(examples: DataFrame, features: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+def _feature_values(
+    examples: DataFrame, features: np.ndarray, in_toxic: np.ndarray, rate: float
+) -> np.ndarray:
     """Each coordinate's value: the square of how far it lifts the toxic rate towards one."""
     counted = examples.select("present").mapInArrow(_count_coordinates, "coordinate int, texts long")
     coordinates, counts = counted.groupBy("coordinate").sum("texts").toArrow().columns
     in_all = np.bincount(coordinates, counts, len(features) + 1)[1:]
-    rate = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
     lift = np.maximum((in_toxic + 2 * rate) / (in_all + 2) - rate, 0) / (1 - rate)
     return np.append(_INTERCEPT_VALUE, lift**2 * np.where(features % 2, _PAIR_VALUE, 1))
 
@@ -157,7 +158,7 @@ def train_toxicity(
 
     At most ``max_examples`` labelled ids are used, and the ``max_features`` features that are in
     the most toxic ones, the smaller hash first at a tie. Labels with a null in either column are
-    ignored, and an id with both labels is toxic. Without any label, every text will score 0.
+    ignored, and an id with both labels is toxic. Without a toxic text, every text will score 0.
     """
     spark = documents.sparkSession
     with scratch_scope(spark):
@@ -172,14 +173,16 @@ def train_toxicity(
             .limit(max_features)
         )
         features, in_toxic = (c.to_numpy() for c in candidates.toArrow().sort_by("feature").columns)
+        if not len(features):
+            return ToxicityModel(features, np.zeros(0), -np.inf)
         schema = "order long, label int, present binary"
         encode = partial(_encode, spark.sparkContext.broadcast(features))
-        examples, n_examples = materialize_counting(sample.mapInArrow(encode, schema))
-        if not n_examples:
-            return ToxicityModel(features, np.zeros(0), -np.inf)
-        values = _feature_values(examples, features, in_toxic)
+        examples = materialize(sample.mapInArrow(encode, schema))
+        rate = examples.selectExpr("sum(label) / (count(*) + 1)").first()[0]
+        values = _feature_values(examples, features, in_toxic, rate)
         prune = partial(_prune, spark.sparkContext.broadcast(values >= _MIN_VALUE))
-        weights = learner.fit(materialize(examples.mapInArrow(prune, schema)), values) * values
+        pruned = materialize(examples.mapInArrow(prune, schema))
+        weights = learner.fit(pruned, values, rate) * values
     used = np.flatnonzero(weights[1:])
     return ToxicityModel(features[used], weights[1:][used], float(weights[0]))
 
@@ -200,7 +203,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
             margins = np.bincount(rows, trained.weights[places], batch.num_rows)
             yield pa.array(sigmoid(margins + trained.intercept))
 
-    return score(whole_text())
+    return score(F.lower(whole_text()))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
