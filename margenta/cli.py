@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from margenta.catalog import named_queries
-from margenta.jobs.encryption import open_files, seal_files
+from margenta.jobs.encryption import open_files, rotate_key, seal_files
 from margenta.jobs.etl import open_stage, run_etl
 from margenta.jobs.extraction import extract_folder, transcode
 from margenta.jobs.reporting import refresh_model
@@ -22,7 +22,7 @@ from margenta.schema import COSTS_TABLE, MONTHS, SALES_TABLE
 from margenta.session import get_session
 from margenta.sources.downloads import download
 from margenta.sources.exports import CSV_FILES
-from margenta.sources.files import read_every_file
+from margenta.sources.files import list_files
 from margenta.sources.published import held_back
 from margenta.sources.serving import ServingStore
 from margenta.streaming.deliveries import ingest_archives, ingest_exports
@@ -57,7 +57,7 @@ def _extract(args: Arguments) -> DataFrame:
 
 def _transcode(args: Arguments) -> DataFrame:
     """Convert every Latin-1 file of a folder to UTF-8."""
-    return transcode(read_every_file(get_session(), args.source), args.target)
+    return transcode(list_files(get_session(), args.source), args.target)
 
 
 def _stage(args: Arguments) -> None:
@@ -119,7 +119,7 @@ def _model(args: Arguments) -> DataFrame:
 
 
 def _expose(args: Arguments) -> None:
-    """Point views in a catalog database at the current serving tables, for reporting tools."""
+    """Keep views of the serving tables in a catalog database, for reporting tools."""
     _store(args).expose(args.database)
 
 
@@ -157,16 +157,22 @@ def _queries(_: Arguments) -> None:
 def _seal(args: Arguments) -> DataFrame:
     """Encrypt every file of a folder."""
     key = resolve_key()
-    return seal_files(read_every_file(get_session(), args.source), args.target, key)
+    return seal_files(list_files(get_session(), args.source), args.target, key)
 
 
 def _unseal(args: Arguments) -> DataFrame:
     """Decrypt every file of a folder."""
     key = resolve_key()
-    files = read_every_file(get_session(), args.source)
+    files = list_files(get_session(), args.source)
     return open_files(files.withColumnRenamed("file_id", "archive_id"), args.target, key)
 
 
+def _rotate_key(args: Arguments) -> DataFrame:
+    """Seal every sealed file of a folder again, under the key in FERNET_NEW_KEY."""
+    files = list_files(get_session(), args.source)
+    return rotate_key(files.withColumnRenamed("file_id", "archive_id"), args.target)
+
+
 def _new_key(_: Arguments) -> None:
     """Print a new encryption key."""
     print(generate_key())
@@ -214,6 +220,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "queries": (_queries, ""),
     "seal": (_seal, "source target --output"),
     "unseal": (_unseal, "source target --output"),
+    "rotate-key": (_rotate_key, "source target --output"),
     "new-key": (_new_key, ""),
 }
 

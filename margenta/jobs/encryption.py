@@ -1,20 +1,28 @@
-"""Sealing and opening files and columns, and moving them to a new key."""
+"""Sealing and opening files and columns, and moving them to a new key.
+
+The jobs on files take rows with a ``path`` and a ``length``, as ``list_files`` gives them, or with
+the ``content`` itself. Either way each file is streamed, so memory does not limit its size.
+"""
+
+import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margenta.operators.fernet import (
-    NEW_KEY_VARIABLE,
-    KeyLike,
-    resolve_key,
-    seal,
-    try_unseal,
-    unseal,
-)
+from margenta.operators.fernet import NEW_KEY_VARIABLE, KeyLike, resolve_key, seal, unseal
 from margenta.schema import LINE_KEY
-from margenta.sources.files import read_files, write_files
+from margenta.sources.files import (
+    file_path,
+    map_files,
+    read_chunks,
+    target_folder,
+    with_content,
+    write_file,
+)
 from margenta.sources.published import PublishedTable
 from margenta.sources.scratch import scratch_folder
+from margenta.sources.sealed import BadTokenError, SealedFile, seal_chunks
 from margenta.sources.tables import read_spread
 
 SEALED_SUFFIX = ".enc"
@@ -30,42 +38,65 @@ def plain_name(name: str = "file_name") -> Column:
 
 
 def seal_files(files: DataFrame, target: str, key: KeyLike = None) -> DataFrame:
-    """Write each ``file_id, file_name, content`` row as a sealed file; return ids and names."""
-    named = files.select(
-        "file_id", F.concat("file_name", F.lit(SEALED_SUFFIX)).alias("sealed_name"), "content"
-    )
-    return write_files(seal(named, "content", "content", key), target, "file_id", "sealed_name")
+    """Seal each ``file_id, file_name`` into a folder; return its new name, path and length."""
+    key, folder = resolve_key(key), target_folder(files.sparkSession, target)
+
+    def seal_file(file: dict) -> list[dict]:
+        name = file["file_name"] + SEALED_SUFFIX
+        path = file_path(folder, file["file_id"], name)
+        length, _ = write_file(path, seal_chunks(read_chunks(file["path"]), key))
+        return [{"sealed_name": name, "path": path, "length": length}]
+
+    sealed = map_files(files, seal_file, "sealed_name string")
+    return sealed.select("file_id", "sealed_name", "path", "length")
 
 
 def open_files(archives: DataFrame, target: str, key: KeyLike = None) -> DataFrame:
-    """Write the plaintext of each authentic ``archive_id, file_name, content`` row; report all."""
-    opened = try_unseal(archives, "content", "content", key).select(
-        "archive_id",
-        F.expr("content IS NOT NULL AS valid"),
-        F.when(F.expr("content IS NOT NULL"), plain_name()).alias("plain_name"),
-        F.expr("bigint(length(content)) AS n_bytes"),
-        F.expr("sha2(content, 256) AS sha256"),
-        "content",
-    )
-    return write_files(opened, target, "archive_id", "plain_name")
+    """Write the plaintext of each authentic ``archive_id, file_name`` into a folder; report all."""
+    key, folder = resolve_key(key), target_folder(archives.sparkSession, target)
+
+    def open_archive(archive: dict) -> list[dict]:
+        try:
+            with SealedFile(archive["path"], key) as plain:
+                path = file_path(folder, archive["archive_id"], archive["plain_name"])
+                size, digest = write_file(path, plain.chunks())
+        except BadTokenError:
+            return [{"valid": False, "plain_name": None}]
+        return [{"valid": True, "n_bytes": size, "sha256": digest}]
+
+    added = "valid boolean, plain_name string, n_bytes bigint, sha256 string"
+    opened = map_files(archives.withColumn("plain_name", plain_name()), open_archive, added)
+    return opened.select("archive_id", "valid", "plain_name", "n_bytes", "sha256")
 
 
 def rotate_key(
     archives: DataFrame, target: str, key: KeyLike = None, new_key: KeyLike = None
 ) -> DataFrame:
-    """Store the archives at ``target`` under a new key, and return them as stored.
+    """Seal each ``archive_id, file_name`` into a folder again, under a new key.
 
-    A refused token has status ``bad_token`` and no content. Plaintext exists only inside a task.
+    Returns each archive's ``status``, its new ``path`` and ``length`` and the ``sha256`` of its
+    plaintext, all three null for a ``bad_token``. Plaintext exists only inside a task.
     """
-    opened = try_unseal(archives, "content", "content", key).selectExpr(
-        "*",
-        "IF(content IS NULL, 'bad_token', 'rotated') AS status",
-        "sha2(content, 256) AS sha256",
-    )
-    sealed = seal(opened, "content", "content", resolve_key(new_key, NEW_KEY_VARIABLE))
-    table = PublishedTable(archives.sparkSession, target)
-    table.replace(sealed.withColumn("content", F.expr("binary(content)")))
-    return table.read()
+    key, new_key = resolve_key(key), resolve_key(new_key, NEW_KEY_VARIABLE)
+    folder = target_folder(archives.sparkSession, target)
+
+    def rotate(archive: dict) -> list[dict]:
+        path, digest = file_path(folder, archive["archive_id"], archive["file_name"]), hashlib.sha256()
+
+        def digested(plain: SealedFile) -> Iterator[bytes]:
+            for chunk in plain.chunks():
+                digest.update(chunk)
+                yield chunk
+
+        try:
+            with SealedFile(archive["path"], key) as plain:
+                length, _ = write_file(path, seal_chunks(digested(plain), new_key))
+        except BadTokenError:
+            return [{"status": "bad_token", "path": None, "length": None}]
+        return [{"status": "rotated", "path": path, "length": length, "sha256": digest.hexdigest()}]
+
+    rotated = map_files(archives, rotate, "status string, path string, length bigint, sha256 string")
+    return rotated.select("archive_id", "status", "path", "length", "sha256")
 
 
 def store_sealed(rows: DataFrame, column: str, target: str, key: KeyLike = None) -> DataFrame:
@@ -82,12 +113,9 @@ def restore_text(rows: DataFrame, column: str, into: str, key: KeyLike = None) -
 
 def seal_exports(spark: SparkSession, data_dir: str, key: KeyLike = None) -> DataFrame:
     """Seal every export for transfer, and show the tokens that the written files hold."""
-    target = scratch_folder(spark, "sealed")
-    names = seal_files(read_spread(spark, data_dir, "export_files"), target, key)
-    return (
-        read_files(spark, target)
-        .join(names, "file_id", "left")
-        .selectExpr("file_id", "sealed_name", "string(content) AS token", "length AS token_length")
+    exports = read_spread(spark, data_dir, "export_files")
+    return with_content(seal_files(exports, scratch_folder(spark, "sealed"), key)).selectExpr(
+        "file_id", "sealed_name", "string(content) AS token", "length AS token_length"
     )
 
 
@@ -102,12 +130,9 @@ def rotate_archive_key(
 ) -> DataFrame:
     """Seal all stored deliveries again under a new key."""
     archives = read_spread(spark, data_dir, "sealed_archives")
-    return rotate_key(archives, scratch_folder(spark, "rotated"), key, new_key).selectExpr(
-        "archive_id",
-        "status",
-        "string(content) AS token",
-        "bigint(length(content)) AS token_length",
-        "sha256",
+    rotated = rotate_key(archives, scratch_folder(spark, "rotated"), key, new_key)
+    return with_content(rotated).selectExpr(
+        "archive_id", "status", "string(content) AS token", "length AS token_length", "sha256"
     )
 
 

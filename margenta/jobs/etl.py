@@ -13,7 +13,7 @@ from margenta.operators.fernet import KeyLike, resolve_key
 from margenta.schema import COSTS_TABLE, SALES_TABLE
 from margenta.session import together
 from margenta.sources import storage
-from margenta.sources.published import PublishedTable, held_back
+from margenta.sources.published import Changes, PublishedTable, held_back
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.serving import ServingStore
 from margenta.sources.stage import Stage
@@ -33,14 +33,16 @@ class EtlReport:
     sales: LoadReport
 
 
-def open_stage(spark: SparkSession, staging: str) -> Stage:
+def open_stage(spark: SparkSession, staging: str, pending: Changes | None = None) -> Stage:
     """The stage that the job keeps under its staging location."""
-    return Stage(spark, f"{staging}/ledger")
+    return Stage(spark, f"{staging}/ledger", pending)
 
 
-def refused_archives(spark: SparkSession, staging: str) -> PublishedTable:
+def refused_archives(
+    spark: SparkSession, staging: str, pending: Changes | None = None
+) -> PublishedTable:
     """The deliveries that gave no file when the stage was last built, each with the cause."""
-    return PublishedTable(spark, f"{staging}/refused-archives")
+    return PublishedTable(spark, f"{staging}/refused-archives", pending=pending)
 
 
 def _quarantine_refused(manifest: DataFrame, staging: str, allow_empty: bool) -> None:
@@ -64,11 +66,12 @@ def run_etl(
 ) -> EtlReport:
     """Extract and stage the deliveries, then append cost and sales to the serving store.
 
-    Neither table changes until both loads are written, since a share needs the two in step.
+    The two tables change together or not at all, since a share needs them in step.
 
     Args:
         source: folder of sealed ZIP archives.
-        staging: folder for the extracted files, the stage and the quarantines.
+        staging: folder for the stage and the quarantines, and for the extracted files until
+            they are staged.
         serving: folder of the serving store.
         key: the deliveries' key; by default the one in the environment.
         force: extract and stage again although the stage is whole. Otherwise a whole stage is
@@ -82,9 +85,12 @@ def run_etl(
         staged = reuse_stage(stage)
     else:
         extracted = storage.new_folder(f"{staging}/extracted", "run")
-        manifest = extract_folder(spark, source, extracted, key)
-        _quarantine_refused(manifest, staging, allow_empty)
-        staged = write_stage(stage, extracted_exports(manifest))
+        try:
+            manifest = extract_folder(spark, source, extracted, key)
+            _quarantine_refused(manifest, staging, allow_empty)
+            staged = write_stage(stage, extracted_exports(manifest))
+        finally:
+            storage.discard(spark, extracted)
     with held_back() as pending:
         ledger, store = stage.ledger(), ServingStore(spark, serving, pending)
         costs, sales = together(

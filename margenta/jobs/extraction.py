@@ -1,13 +1,18 @@
 """Extraction: from sealed deliveries to readable export files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from margenta.operators.fernet import Key, KeyLike, resolve_key, try_unseal
-from margenta.sources import storage
+from margenta.operators.fernet import KeyLike, resolve_key
 from margenta.sources.archives import unpack_archives
-from margenta.sources.files import read_every_file, write_files
-from margenta.sources.large_archives import LARGE_ARCHIVE_BYTES, decrypt_to_files
+from margenta.sources.files import (
+    file_path,
+    list_files,
+    map_files,
+    read_chunks,
+    target_folder,
+    write_file,
+    write_files,
+)
 from margenta.sources.pieces import read_in_pieces
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.tables import read_spread
@@ -21,41 +26,25 @@ def land_deliveries(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
+def as_archives(files: DataFrame) -> DataFrame:
+    """``archive_id, path, length`` of listed files."""
+    return files.selectExpr("file_id AS archive_id", "path", "length")
+
+
 def extract(archives: DataFrame, target: str, key: KeyLike = None) -> DataFrame:
-    """Authenticate, decrypt and unpack ``archive_id, content`` rows into a folder.
+    """Authenticate, decrypt and unpack archives of any size into a folder.
 
+    A row has an ``archive_id``, and a ``path`` and ``length`` or else the ``content`` itself.
     Returns the manifest: a row for each member written, and one for each archive that gave none.
     The decrypted ZIP itself is never stored.
     """
-    return unpack_archives(try_unseal(archives, "content", "content", key), target)
-
-
-def _extract_large(archives: DataFrame, target: str, key: Key) -> DataFrame:
-    decrypted = scratch_folder(archives.sparkSession, "decrypted")
-    try:
-        return unpack_archives(decrypt_to_files(archives, decrypted, key), target)
-    finally:
-        storage.discard(archives.sparkSession, decrypted)
-
+    return unpack_archives(archives, target, resolve_key(key))
 
-def extract_folder(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    key: KeyLike = None,
-    large_bytes: int = LARGE_ARCHIVE_BYTES,
-) -> DataFrame:
-    """``extract`` every file under ``source``. The manifest also has each archive's ``path``.
 
-    A file longer than ``large_bytes`` is never held in memory. Its decrypted ZIP lies in the
-    working space until it is unpacked.
-    """
+def extract_folder(spark: SparkSession, source: str, target: str, key: KeyLike = None) -> DataFrame:
+    """``extract`` every file under ``source``."""
     key = resolve_key(key)
-    files = read_every_file(spark, source).withColumnRenamed("file_id", "archive_id")
-    is_large = F.col("length") > large_bytes
-    manifest = extract(files.where(~is_large).select("archive_id", "path", "content"), target, key)
-    large = files.where(is_large).select("archive_id", "path")
-    return manifest if large.isEmpty() else manifest.unionByName(_extract_large(large, target, key))
+    return extract(as_archives(list_files(spark, source)), target, key).drop("length")
 
 
 def extracted_exports(manifest: DataFrame) -> DataFrame:
@@ -67,22 +56,23 @@ def extracted_exports(manifest: DataFrame) -> DataFrame:
 
 
 def transcode(files: DataFrame, target: str) -> DataFrame:
-    """Write each Latin-1 file as UTF-8; return the sizes and the digest of what was written."""
-    converted = files.selectExpr(
-        "file_id",
-        "file_name",
-        "bigint(length(content)) AS bytes_in",
-        "binary(decode(content, 'ISO-8859-1')) AS content",
-    ).selectExpr("*", "bigint(length(content)) AS bytes_out", "sha2(content, 256) AS sha256")
-    return write_files(converted, target, "file_id", "file_name").drop("file_name")
+    """Write each Latin-1 file as UTF-8, a chunk at a time; return the sizes and the new digest."""
+    folder = target_folder(files.sparkSession, target)
+
+    def convert(file: dict) -> list[dict]:
+        chunks = (chunk.decode("latin-1").encode() for chunk in read_chunks(file["path"]))
+        size, digest = write_file(file_path(folder, file["file_id"], file["file_name"]), chunks)
+        return [{"bytes_out": size, "sha256": digest}]
+
+    converted = map_files(files, convert, "bytes_out bigint, sha256 string")
+    return converted.selectExpr("file_id", "length AS bytes_in", "bytes_out", "sha256")
 
 
 def extract_archives(spark: SparkSession, data_dir: str, key: KeyLike = None) -> DataFrame:
     """Unpack every delivered archive and list what came out of it."""
-    key = resolve_key(key)
-    source = land_deliveries(spark, data_dir, "sealed_archives")
-    manifest = extract_folder(spark, source, scratch_folder(spark, "extracted"), key)
-    return manifest.drop("path", "written_to")
+    archives = read_spread(spark, data_dir, "sealed_archives").select("archive_id", "content")
+    manifest = extract(archives, scratch_folder(spark, "extracted"), key)
+    return manifest.drop("path", "length", "written_to")
 
 
 def transcode_exports(spark: SparkSession, data_dir: str) -> DataFrame:

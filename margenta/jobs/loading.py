@@ -29,8 +29,13 @@ from margenta.schema import (
     SERVED_WIDE,
     WIDE_TABLE,
 )
-from margenta.sources.published import PublishedTable
-from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
+from margenta.sources.published import PublishedTable, Version
+from margenta.sources.scratch import (
+    materialize,
+    materialize_counting,
+    scratch_folder,
+    scratch_scope,
+)
 from margenta.sources.serving import ServingStore
 from margenta.sources.tables import SCHEMAS, read_ledger, small_table, table_path
 
@@ -140,18 +145,23 @@ def append_wide(table: PublishedTable, rows: DataFrame, overwrite: bool = False)
         return append_numbered(table, number_rows(conform(rows, SERVED_WIDE), COST_KEYS), overwrite)
 
 
-def _set_aside(undated: DataFrame, table: PublishedTable) -> int:
-    seen = Observation()
-    table.replace(undated.hint("rebalance").observe(seen, F.expr("count(*) AS rows")))
-    return seen.get["rows"]
-
-
 def _load(
     rows: DataFrame, result: DataFrame, append: Callable, store: ServingStore, name: str
 ) -> LoadReport:
-    """Append the dated part of a result, and keep the undated rows behind it for repair."""
-    set_aside = _set_aside(rows.where("ano IS NULL"), store.set_aside(name))
-    inserted = append(store.table(name), result.where("ano IS NOT NULL"))
+    """Append the dated part of a result, and then keep the undated rows behind it for repair.
+
+    The ledger is read again for those only if the result shows that there are any.
+    """
+    aside = store.set_aside(name)
+    undated, set_aside = Version(0, rows.schema.jsonValue()), 0
+    with scratch_scope(store.spark):
+        result, any_undated = materialize_counting(result, "ano IS NULL")
+        if any_undated:
+            seen = Observation()
+            counted = rows.where("ano IS NULL").hint("rebalance").observe(seen, F.expr("count(*) AS n"))
+            undated, set_aside = aside.write(counted), seen.get["n"]
+        inserted = append(store.table(name), result.where("ano IS NOT NULL"))
+    aside.publish(undated)
     log.info("%s: %d rows inserted, %d set aside", name, inserted, set_aside)
     return LoadReport(name, inserted, set_aside)
 

@@ -35,13 +35,13 @@ HAVING cost > sales
 def refresh_model(costs: DataFrame, sales: DataFrame, target: str) -> DataFrame:
     """Rebuild the calendar and both fact tables under ``target``; return the share measure.
 
-    All three are written before any is published, so a failed refresh leaves the old model.
+    The three change together, so a refresh that stops anywhere leaves the old model.
     """
     spark = costs.sparkSession
     costs, sales = (with_periods(rows).where("periodo IS NOT NULL") for rows in (costs, sales))
     model = {COSTS_TABLE: costs, SALES_TABLE: sales, CALENDAR_TABLE: calendar_of(costs)}
     with held_back() as pending:
-        tables = {name: PublishedTable(spark, f"{target}/{name}", None, pending) for name in model}
+        tables = {name: PublishedTable(spark, f"{target}/{name}", (), pending) for name in model}
         together(spark, *[partial(tables[name].replace, model[name]) for name in model])
     return calendar_share(tables[COSTS_TABLE].read(), tables[SALES_TABLE].read())
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from margenta.jobs.extraction import land_deliveries
 from margenta.sources.exports import FAULTS, judge_records, read_export_table, read_exports
-from margenta.sources.files import read_files
+from margenta.sources.files import list_files
 from margenta.sources.published import PublishedTable
 from margenta.sources.scratch import materialize, scratch_folder
 from margenta.sources.stage import Stage, staged_rows
@@ -85,7 +85,7 @@ def stage_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     source = land_deliveries(spark, data_dir, "export_files")
     stage = Stage(spark, scratch_folder(spark, "stage"))
     report = build_stage(stage, source)
-    sizes = read_files(spark, source).agg(
+    sizes = list_files(spark, source).agg(
         F.lit(report.staged + report.rejected).cast("bigint").alias("n_records"),
         F.expr("coalesce(sum(length), 0) AS raw_bytes"),
         F.lit(stage.size()).cast("bigint").alias("stage_bytes"),

@@ -137,19 +137,3 @@ def unseal(rows: DataFrame, column: str, into: str, key: KeyLike = None) -> Data
         " THEN raise_error('a token is altered or was sealed under another key') ELSE _plain END"
     )
     return try_unseal(rows, column, "_plain", key).withColumn(into, F.expr(checked)).drop("_plain")
-
-
-def decrypt_runs(runs: DataFrame, key: Key) -> DataFrame:
-    """Decrypt each ``run``: some blocks of an authenticated token, led by the block before them.
-
-    Spark expects padding, which only the run marked ``is_last`` has. The others are given some:
-    no bytes, encrypted as if they followed the run.
-    """
-    secret, cbc, run = _secret(runs.sparkSession, key.encrypting), F.lit("CBC"), F.col("run")
-
-    def last_block(data: Column) -> Column:
-        return F.substring(data, -BLOCK_BYTES, BLOCK_BYTES)
-
-    padding = last_block(F.aes_encrypt(F.lit(b""), secret, cbc, F.lit("PKCS"), last_block(run)))
-    padded = F.when(F.col("is_last"), run).otherwise(F.concat(run, padding))
-    return runs.withColumn("run", F.try_aes_decrypt(padded, secret, cbc))

@@ -16,8 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where a later step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets a task write the stage's outcomes, or a table's years, without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Lets a task write the years of a stage or a table without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Deliveries are often small. More of them per task make for fewer and larger Parquet files.
     "spark.sql.files.openCostInBytes": str(512 * 2**10),
     # By default a stream looks up each new file in a task of its own.

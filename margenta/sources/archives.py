@@ -1,31 +1,28 @@
-"""Unpacking ZIP archives on the executors, straight into files."""
+"""Unpacking sealed ZIP archives on the executors, straight into files."""
 
 import hashlib
-import io
 import lzma
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
-
-from margenta.sources import storage
-from margenta.sources.files import new_file, open_file, safe_name, subfolder
-from margenta.sources.scratch import materialize
-
-_MEMBER = pa.schema(
-    {
-        "member": pa.string(),
-        "status": pa.string(),
-        "n_bytes": pa.int64(),
-        "sha256": pa.string(),
-        "written_to": pa.string(),
-    }
+
+from margenta.operators.fernet import Key
+from margenta.sources.files import (
+    CHUNK_BYTES,
+    map_files,
+    new_files,
+    safe_name,
+    subfolder,
+    target_folder,
 )
+from margenta.sources.sealed import BadTokenError, SealedFile
+
+_MEMBER = "member string, status string, n_bytes bigint, sha256 string, written_to string"
 
 # What ``zipfile`` raises on archives that are cut, corrupt, encrypted or oddly compressed.
 _DAMAGE = (
@@ -39,105 +36,60 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_CHUNK_BYTES = 2**20
-
-
-class StorageError(Exception):
-    """An archive could not be read. That fails the task; it is no reason to refuse the archive."""
-
 
-class _StoredZip(io.RawIOBase):
-    """A file on any storage, behaving as ``zipfile`` expects of a local one."""
 
-    def __init__(self, path: str) -> None:
-        self.path, self.file, self.position = path, open_file(path), 0
+class _BadZipError(Exception):
+    """The archive is at fault, and not the storage that its members are written to."""
 
-    def seekable(self) -> bool:
-        return True
 
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self.position, self.file.size())[whence]
-        if position < 0:
-            raise OSError("seek before the start of the file")
-        self.position = position
-        return position
+@contextmanager
+def _reading_zip() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as damage:
+        raise _BadZipError from damage
 
-    def readinto(self, buffer: memoryview) -> int:
-        size = min(len(buffer), self.file.size() - self.position)
-        if size <= 0:
-            return 0
-        try:
-            buffer[:size] = self.file.read_at(size, self.position)
-        except OSError as error:
-            raise StorageError(self.path) from error
-        self.position += size
-        return size
 
-    def close(self) -> None:
-        self.file.close()
+def _inflated(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
+    with _reading_zip(), archive.open(entry) as member:
+        while chunk := member.read(CHUNK_BYTES):
+            yield chunk
 
 
-def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
-    with archive.open(entry) as member:
-        while chunk := member.read(_CHUNK_BYTES):
-            yield chunk
+def _write_members(plain: SealedFile, folder: str) -> list[dict]:
+    """Inflate each member once. They get their names only when all have matched their checksums."""
+    with _reading_zip():
+        archive = zipfile.ZipFile(plain)
+    members = {}
+    with new_files() as write:
+        for entry in archive.infolist():
+            if not entry.is_dir():
+                path = f"{folder}/{safe_name(entry.filename)}"
+                size, digest = write(path, _inflated(archive, entry))
+                members[entry.filename] = {"n_bytes": size, "sha256": digest, "written_to": path}
+    return [{"member": name, "status": "ok", **written} for name, written in members.items()]
 
 
-def _open_whole(file: io.IOBase) -> zipfile.ZipFile | None:
-    """The archive, if every member inflates and matches its checksum."""
+def _unpack(target: str, key: Key, archive: dict) -> list[dict]:
+    source = hashlib.sha256(archive["path"].encode()).hexdigest()[:16]
+    folder = f"{subfolder(target, archive['archive_id'])}/archive-{archive['archive_id']}-{source}"
     try:
-        archive = zipfile.ZipFile(file)
-        for entry in archive.infolist():
-            for _ in _chunks(archive, entry):
-                pass
-    except _DAMAGE:
-        return None
-    return archive
-
-
-def _write_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, folder: str) -> dict:
-    path, digest = f"{folder}/{safe_name(entry.filename)}", hashlib.sha256()
-    with new_file(path) as stream:
-        for chunk in _chunks(archive, entry):
-            digest.update(chunk)
-            stream.write(chunk)
-        size = stream.tell()
-    described = (entry.filename, "ok", size, digest.hexdigest(), path)
-    return dict(zip(_MEMBER.names, described, strict=True))
-
-
-def _unpack(content: bytes | str | None, folder: str) -> list[dict]:
-    if content is None:
+        with SealedFile(archive["path"], key) as plain:
+            return _write_members(plain, folder) or [{"status": "empty"}]
+    except BadTokenError:
         return [{"status": "bad_token"}]
-    with io.BytesIO(content) if isinstance(content, bytes) else _StoredZip(content) as file:
-        archive = _open_whole(file)
-        if archive is None:
-            return [{"status": "bad_zip"}]
-        files = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
-        written = [_write_member(archive, entry, folder) for entry in files.values()]
-    return written or [{"status": "empty"}]
+    except _BadZipError:
+        return [{"status": "bad_zip"}]
 
 
-def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Write the members of ``archive_id, content`` rows, one subfolder per archive.
+def unpack_archives(archives: DataFrame, folder: str, key: Key) -> DataFrame:
+    """Write the members of sealed archives, in one subfolder per source path, whatever the ids.
 
-    ``content`` is a ZIP archive's bytes or its path. Members are streamed, so their size is not
-    limited by memory, and nothing is written from an archive that does not unpack whole.
+    Archives and members are streamed, so their size is not limited by memory, and nothing is left
+    of an archive that does not unpack whole.
 
     After the archive's own columns, the result lists each member with status ``ok`` and the path it
-    was ``written_to``, and each other archive as ``bad_token`` (null), ``bad_zip`` or ``empty``.
+    was ``written_to``, and each other archive as ``bad_token``, ``bad_zip`` or ``empty``.
     """
-    target = storage.qualified(archives.sparkSession, folder)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            described, manifest = batch.drop_columns("content"), []
-            for archive, content in zip(described.to_pylist(), batch["content"], strict=True):
-                archive_id = archive["archive_id"]
-                place = f"{subfolder(target, archive_id)}/archive-{archive_id}"
-                manifest += [archive | row for row in _unpack(content.as_py(), place)]
-            yield pa.RecordBatch.from_pylist(manifest, pa.schema([*described.schema, *_MEMBER]))
-
-    storage.make_folder(archives.sparkSession, target)
-    schema = StructType([*archives.drop("content").schema, *from_arrow_schema(_MEMBER)])
-    return materialize(archives.mapInArrow(unpack, schema))
+    unpack = partial(_unpack, target_folder(archives.sparkSession, folder), key)
+    return map_files(archives, unpack, _MEMBER)

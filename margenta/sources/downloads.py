@@ -1,23 +1,26 @@
 """Fetching deliveries from their URLs into a landing folder, on the executors."""
 
 import posixpath
-import shutil
-from collections.abc import Iterator
+from functools import partial
 from urllib.parse import unquote, urlsplit
 from urllib.request import urlopen
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from margenta.sources import storage
-from margenta.sources.files import file_path, hashed_id, new_file
+from margenta.sources.files import (
+    CHUNK_BYTES,
+    file_path,
+    for_each,
+    hashed_id,
+    new_files,
+    target_folder,
+)
 from margenta.sources.scratch import materialize
 
 
 def _fetch(url: str, path: str, timeout: float) -> int:
-    with urlopen(url, timeout=timeout) as response, new_file(path) as stream:
-        shutil.copyfileobj(response, stream)
-        size = stream.tell()
+    with urlopen(url, timeout=timeout) as response, new_files() as write:
+        size, _ = write(path, iter(partial(response.read, CHUNK_BYTES), b""))
         announced = int(response.headers.get("Content-Length", size))
         if size != announced:
             raise OSError(f"{size} of {announced} bytes arrived for {path}")
@@ -32,19 +35,13 @@ def download(urls: DataFrame, folder: str, timeout: float = 300) -> DataFrame:
     A file's id comes from its URL, so fetching a URL again refreshes its file.
     """
     spark = urls.sparkSession
-    target = storage.qualified(spark, folder)
+    target = target_folder(spark, folder)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            url = row.pop("url")
-            name = unquote(posixpath.basename(urlsplit(url).path))
-            size = _fetch(url, file_path(target, row["file_id"], name), timeout)
-            yield pa.RecordBatch.from_pylist([row | {"file_name": name, "n_bytes": size}])
+    def fetch(row: dict) -> list[dict]:
+        name = unquote(posixpath.basename(urlsplit(row["url"]).path))
+        size = _fetch(row["url"], file_path(target, row["file_id"], name), timeout)
+        return [{"file_name": name, "n_bytes": size}]
 
-    storage.make_folder(spark, target)
     wanted = urls.select(hashed_id("url").alias("file_id"), "url").distinct()
-    return materialize(
-        wanted.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-            fetch, "file_id bigint, file_name string, n_bytes bigint"
-        )
-    )
+    dealt_out = wanted.repartition(spark.sparkContext.defaultParallelism)
+    return materialize(for_each(dealt_out, fetch, "file_id bigint, file_name string, n_bytes bigint"))

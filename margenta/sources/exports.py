@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from margenta.functions.text import LATIN_CAPITALS, without_accents
 from margenta.schema import DOUBLE_COLUMNS, LEDGER_COLUMNS, TEXT_COLUMNS
-from margenta.sources.files import read_files, write_files
+from margenta.sources.files import as_files, list_files
 from margenta.sources.pieces import PIECE_BYTES, read_in_pieces
-from margenta.sources.scratch import scratch_folder
 from margenta.sources.tables import read_spread, read_table
 
 CSV_FILES = "*.[cC][sS][vV]"
@@ -42,11 +41,7 @@ def read_exports(
     A file longer than ``piece_bytes`` comes as several rows, each a small export with the same
     header, so that it is parsed by many tasks.
     """
-    files = read_files(spark, path, pattern)
-    is_large = F.col("length") > piece_bytes
-    small = files.where(~is_large).select("file_id", "path", "content")
-    large = files.where(is_large).select("file_id", "path", "length")
-    return small if large.isEmpty() else small.unionByName(read_in_pieces(large, piece_bytes))
+    return read_in_pieces(list_files(spark, path, pattern), piece_bytes)
 
 
 def read_export_table(
@@ -62,9 +57,7 @@ def read_export_table(
     exports = small.select("file_id", "content")
     if large.isEmpty():
         return exports
-    folder = scratch_folder(spark, "landing")
-    write_files(large.select("file_id", "file_name", "content"), folder, "file_id", "file_name")
-    pieces = read_in_pieces(read_files(spark, folder).drop("content"), piece_bytes)
+    pieces = read_in_pieces(as_files(large.select("file_id", "content")), piece_bytes)
     return exports.unionByName(pieces.drop("path"))
 
 

@@ -1,33 +1,44 @@
-"""Folders of raw files: reading them as rows, and writing rows out as one file each.
+"""Folders of raw files: listing them, working through them by path, and writing rows out as files.
 
-Spark reads whole files but cannot write them, so executors write through Arrow's file systems.
+Spark's file source holds a file as one value, hides names that start with ``_`` or ``.``, passes
+over empty files and cannot write. So executors list, read and write through Arrow's file systems.
 """
 
 import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from margenta.sources import storage
-from margenta.sources.scratch import materialize
-from margenta.sources.tables import STREAM_OPTIONS, small_table
+from margenta.sources.scratch import materialize, materialize_scoped, scratch_folder
+from margenta.sources.tables import STREAM_OPTIONS
+
+CHUNK_BYTES = 2**20
+
+_TASK_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 2**17
 
 # Consecutive ids share a subfolder, and hashed ids are spread over all of them.
 _IDS_PER_FOLDER = 10_000
 _FOLDERS = 1000
 
 _LONGEST_NAME = 200
-_HIDDEN = re.compile("/[._]")
+# What Spark, Hadoop and this library leave beside data, and uploads that are still under way.
+_NOT_DATA = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.(crc|draft)|.*\._COPYING_")
 _QUALIFIED = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -71,7 +82,7 @@ def subfolder(folder: str, file_id: int) -> str:
 
 
 def file_path(folder: str, file_id: int, name: str) -> str:
-    """Where a file goes so that equal names stay apart and ``read_files`` finds its id."""
+    """Where a file goes so that equal names stay apart and ``list_files`` finds its id."""
     return f"{subfolder(folder, file_id)}/{file_id}-{safe_name(name)}"
 
 
@@ -80,58 +91,142 @@ def hashed_id(column: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(column), 1)
 
 
+def read_chunks(path: str) -> Iterator[bytes]:
+    """The content of a file, in parts of bounded size."""
+    with open_file(path) as file:
+        for start in range(0, file.size(), CHUNK_BYTES):
+            yield file.read_at(min(CHUNK_BYTES, file.size() - start), start)
+
+
 @contextmanager
-def new_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename at the end, so a repeated task leaves one whole file."""
-    filesystem, location = open_filesystem(path)
-    folder = posixpath.dirname(location)
-    filesystem.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    stream = filesystem.open_output_stream(draft, compression=None)
+def new_files() -> Iterator[Callable[[str, Iterable[bytes]], tuple[int, str]]]:
+    """Gives a function that writes chunks to a path and returns their size and SHA-256.
+
+    The files have hidden names until the block has succeeded, so a failed or repeated task leaves
+    whole files or none.
+    """
+    drafts = []
+
+    def write(path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+        filesystem, location = open_filesystem(path)
+        folder, digest = posixpath.dirname(location), hashlib.sha256()
+        filesystem.create_dir(folder)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            drafts.append((filesystem, draft, location))
+            for chunk in chunks:
+                digest.update(chunk)
+                stream.write(chunk)
+            return stream.tell(), digest.hexdigest()
+
     try:
-        with stream:
-            yield stream
+        yield write
     except Exception:
-        filesystem.delete_file(draft)
+        for filesystem, draft, _ in drafts:
+            filesystem.delete_file(draft)
         raise
-    filesystem.move(draft, location)
+    for filesystem, draft, location in drafts:
+        filesystem.move(draft, location)
+
+
+def write_file(path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+    """Write one file, whole or not at all, and return its size and SHA-256."""
+    with new_files() as write:
+        return write(path, chunks)
+
+
+def target_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder for executors to write to, and return the path by which they reach it."""
+    storage.make_folder(spark, folder)
+    return storage.qualified(spark, folder)
+
+
+def for_each(
+    rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: StructType | str, batch: int = 512
+) -> DataFrame:
+    """The rows that ``work`` makes of each row. Columns that it leaves out are the row's, or null."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (row | new for given in batches for row in given.to_pylist() for new in work(row))
+        while some := list(islice(made, batch)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(run, struct)
+
+
+def _with_columns(rows: DataFrame, added: str) -> StructType:
+    new = StructType.fromDDL(added)
+    return StructType([*rows.drop(*new.names).schema, *new])
 
 
 def write_files(files: DataFrame, folder: str, id_column: str, name_column: str) -> DataFrame:
-    """Write each non-null ``content`` as ``<id>-<name>``, in numbered subfolders of ``folder``.
+    """Write each ``content`` as ``<id>-<name>``, in numbered subfolders of ``folder``.
 
-    The files are written by the time this returns. The result is the rows without their content.
+    The files are written by the time this returns, a null content as an empty one. The result is
+    the rows with a ``path`` and a ``length`` in place of their content.
     """
-    target = storage.qualified(files.sparkSession, folder)
+    target = target_folder(files.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, names = batch[id_column].to_pylist(), batch[name_column].to_pylist()
-            for file_id, name, content in zip(ids, names, batch["content"], strict=True):
-                if content.is_valid:
-                    with new_file(file_path(target, file_id, name)) as stream:
-                        stream.write(content.as_buffer())
-            yield batch.drop_columns("content")
+    def write(file: dict) -> list[dict]:
+        path = file_path(target, file[id_column], file[name_column])
+        return [{"path": path, "length": write_file(path, [file["content"] or b""])[0]}]
 
-    storage.make_folder(files.sparkSession, target)
-    return materialize(files.mapInArrow(write, files.drop("content").schema))
+    schema = _with_columns(files.drop("content"), "path string, length bigint")
+    return materialize(for_each(files, write, schema))
 
 
-def _load(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
-    return _identify(
-        reader.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        .load(str(path))
-    )
+def as_files(files: DataFrame) -> DataFrame:
+    """Rows with a ``path`` and a ``length``. Files given as ``content`` go to the working space."""
+    if "content" not in files.columns:
+        return files
+    named = files.withColumns({"_id": hashed_id("content"), "_name": F.expr("uuid()")})
+    folder = scratch_folder(files.sparkSession, "landing")
+    return write_files(named, folder, "_id", "_name").drop("_id", "_name")
+
 
+def count_tasks(files: DataFrame) -> tuple[int, int]:
+    """How many tasks should share the work on files that have a ``length``, and the longest one."""
+    work, longest = files.selectExpr(
+        f"coalesce(sum(length + {_OPENING_BYTES}), 0)", "coalesce(max(length), 0)"
+    ).first()
+    return max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES), longest
 
-def _identify(files: DataFrame) -> DataFrame:
+
+def map_files(files: DataFrame, work: Callable[[dict], Iterable[dict]], added: str) -> DataFrame:
+    """Run ``work`` on every file now, and store its rows, which have the ``added`` columns too.
+
+    Only paths are dealt out to the tasks, so no file is too large. Files that are given as
+    ``content`` have a path only until this returns.
+    """
+
+    def run() -> DataFrame:
+        stored = as_files(files)
+        return for_each(stored.repartition(count_tasks(stored)[0]), work, _with_columns(stored, added))
+
+    return materialize_scoped(files.sparkSession, run)
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the whole ``content`` of each ``path`` that is not null, for files that fit in a cell."""
+
+    def read(file: dict) -> list[dict]:
+        return [{"content": file["path"] and b"".join(read_chunks(file["path"]))}]
+
+    dealt_out = files.repartition(count_tasks(files)[0])
+    return for_each(dealt_out, read, _with_columns(files, "content binary"), batch=1)
+
+
+def _identify(files: DataFrame, unique_ids: bool) -> DataFrame:
     """Add id and name. A number that starts a name is an id only in the subfolder for that id."""
     written_id = F.regexp_extract("path", r"/\d+/(-?\d+)-[^/]*\z", 1).try_cast("bigint")
     found_in = F.regexp_extract("path", r"/(\d+)/[^/]*\z", 1)
     belongs_in = F.pmod(F.floor(written_id.cast("decimal(19)") / _IDS_PER_FOLDER), F.lit(_FOLDERS))
     laid_out = found_in == belongs_in.cast("string")
+    if unique_ids:
+        claimed = F.when(laid_out, written_id).otherwise(hashed_id("path"))
+        laid_out &= F.count("*").over(Window.partitionBy(claimed)) == 1
     name = F.substring_index("path", "/", -1)
     without_id = F.regexp_replace(name, r"\A-?\d+-", "")
     return files.select(
@@ -139,30 +234,59 @@ def _identify(files: DataFrame) -> DataFrame:
         F.when(laid_out, without_id).otherwise(name).alias("file_name"),
         "path",
         "length",
-        "content",
     )
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """``file_id, file_name, path, length, content`` of the files under a path that match.
+def _entries(pattern: str, descend: bool, entry: dict) -> Iterator[dict]:
+    """A file as it is, or what a folder holds. Folders are the entries without a ``length``."""
+    if entry["length"] is not None:
+        yield entry
+        return
+    filesystem, location = open_filesystem(entry["path"])
+    for found in filesystem.get_file_info(fs.FileSelector(location)):
+        wanted = not found.is_file or fnmatchcase(found.base_name, pattern)
+        if wanted and not _NOT_DATA.fullmatch(found.base_name):
+            inner = {"path": f"{entry['path']}/{found.base_name}", "length": found.size}
+            yield from _entries(pattern, descend, inner) if descend else [inner]
+
 
-    A file laid out by ``write_files`` gets its id back; any other gets a hash of its path.
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """A stored table of ``file_id, file_name, path, length`` for a file, or those under a folder.
+
+    Executors list the subfolders. Every file that matches is there, whatever its name and size. A
+    file laid out by ``write_files`` gets its id back, unless another claims the same; any other
+    gets a hash of its path.
     """
-    return _load(spark.read, path, pattern)
+    root = storage.qualified(spark, path)
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"there is no file or folder {root}")
+    length = storage.size_of(spark, root) if storage.is_file(spark, root) else None
+    start = spark.range(1, numPartitions=1).select(
+        F.lit(root).alias("path"), F.lit(length).cast("bigint").alias("length")
+    )
+    schema = "path string, length bigint"
+    top = for_each(start, partial(_entries, pattern, False), schema)
+    dealt_out = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    return materialize(_identify(for_each(dealt_out, partial(_entries, pattern, True), schema), True))
 
 
-def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``read_files``, with the files of no bytes too, which Spark's scan passes over."""
-    folder = storage.qualified(spark, folder)
-    filesystem, root = open_filesystem(folder)
-    found = filesystem.get_file_info([root])
-    if not found[0].is_file:
-        found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-    names = [file.path.removeprefix(root) for file in found if file.is_file and not file.size]
-    empty = [(folder + name, None, 0, b"") for name in names if not _HIDDEN.search(name)]
-    return read_files(spark, folder).unionByName(_identify(small_table(spark, empty, _FILE_SCHEMA)))
+def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """As ``list_files``, with the ``content`` of each file."""
+    return with_content(list_files(spark, path, pattern))
+
+
+def is_unwatched(spark: SparkSession, folder: str) -> Column:
+    """Whether a file under the folder is empty or hidden, so that Spark's file source misses it."""
+    below = F.substr(F.col("path"), F.lit(len(storage.qualified(spark, folder)) + 1))
+    return below.rlike("/[._]") | (F.col("length") == 0)
 
 
 def watch_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """As ``read_files``, as a stream with one row for each file that appears in a folder."""
-    return _load(spark.readStream.options(**STREAM_OPTIONS), folder, pattern)
+    """As ``list_files``, as a stream of the files that appear in a folder; see ``is_unwatched``."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .options(recursiveFileLookup=True, pathGlobFilter=pattern, **STREAM_OPTIONS)
+        .load(str(folder))
+    )
+    return _identify(files.where(~is_unwatched(spark, folder)), unique_ids=False)

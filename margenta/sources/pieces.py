@@ -1,102 +1,136 @@
 """Reading exports that a DataFrame lists, the large ones cut at record borders in parallel.
 
 A line break ends a record only outside quotes, which a task cannot see from its own block. So the
-first pass counts each block's quotes and notes its first line break under both assumptions; the
-counts of the earlier blocks then pick the right one. The second pass reads between the cuts. Only
-one small row per block is shuffled. (Ge et al., "Speculative Distributed CSV Data Parsing for Big
-Data Analytics", SIGMOD 2019, describe this as the two-pass approach.)
+first pass notes, for a block that starts outside quotes and for one that starts inside, where its
+first record ends and how the block leaves the quoting. Those of the earlier blocks, composed, then
+pick the right cut, and the second pass reads between the cuts. Only one small row per block is
+shuffled. (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD
+2019, describe this as the two-pass approach.)
+
+The rule is the parser's: a quote opens only at the start of a field, and only if it is closed
+later. A run of an even number of quotes therefore changes nothing. An odd run *flips* the state if
+it starts a field, and otherwise *resets* it to outside, being a closing quote or plain text.
 """
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from margenta.sources.files import open_file
+from margenta.sources.files import count_tasks, for_each, open_file
 
 PIECE_BYTES = 4 * 2**20
 
-_TASK_BYTES = 128 * 2**20
-# Opening a file takes about as long as reading this much of it.
-_OPENING_BYTES = 2**17
 # A file of terabytes gets longer blocks, which bounds the window over its blocks.
 _BLOCKS_PER_FILE = 2**20
 
-_HEADER = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")++\n')
-
-
-def _scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: its quotes, and the ends of its first lines after an even and an odd number."""
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        with open_file(block["path"]) as file:
-            data = np.frombuffer(file.read_at(block["size"], block["start"]), np.uint8)
-        quotes, breaks = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
-        parity = np.searchsorted(quotes, breaks) % 2
-        block["quotes"] = len(quotes)
-        for name, ends in (("even_cut", breaks[parity == 0]), ("odd_cut", breaks[parity == 1])):
-            block[name] = block["start"] + int(ends[0]) + 1 if len(ends) else -1
-        yield pa.RecordBatch.from_pylist([block])
+_FIRST_RECORD = rb'(?:\r?\n)*+(?:[^"\n]++|(?<![^|\n])"(?:[^"]++|"")*+%b|")++\n'
+_HEADER = re.compile(_FIRST_RECORD % b'"')
+# For the start of a file in which a quote may still be closed further on.
+_HEADER_SO_FAR = re.compile(_FIRST_RECORD % rb'(?:"|\Z)')
+
+_SCANNED = (
+    "file_id bigint, path string, length bigint, start bigint, outside_cut bigint,"
+    " inside_cut bigint, resets boolean, flips bigint, quotes_end bigint"
+)
+
+
+def _read_block(file: pa.NativeFile, start: int, size: int) -> np.ndarray:
+    """A block behind the byte before it, with the rest of a run of quotes that starts in it."""
+    data = file.read_at(size + 1, start - 1) if start else b"\n" + file.read_at(size, 0)
+    while data.endswith(b'"') and data.strip(b'"') and start + len(data) <= file.size():
+        more = file.read_at(len(data), start + len(data) - 1)
+        data += more[: len(more) - len(more.lstrip(b'"')) + 1]
+    return np.frombuffer(data, np.uint8)
+
+
+def _scan_block(block: dict) -> list[dict]:
+    with open_file(block["path"]) as file:
+        data = _read_block(file, block["start"], block["size"])
+    edges = np.flatnonzero(np.diff(data == ord('"'), prepend=False, append=False))
+    runs, ends = edges[0::2], edges[1::2]
+    # A run that begins before the block belongs to an earlier one.
+    odd = ((ends - runs) % 2 == 1) & (runs > 0)
+    runs, ends = runs[odd], ends[odd]
+    resetting = ~np.isin(data[runs - 1], list(b"|\n"))
+    # For each number of runs passed: how many had been passed at the last reset, and the flips since.
+    passed = np.arange(len(runs) + 1)
+    reset_at = np.maximum.accumulate(passed * np.append(False, resetting))
+    flips = passed - reset_at
+
+    found = {"resets": bool(reset_at[-1]), "flips": int(flips[-1])}
+    if len(runs):
+        found["quotes_end"] = block["start"] + int(ends[-1]) - 1
+    breaks = np.flatnonzero(data[1 : block["size"] + 1] == ord("\n")) + 1
+    before = np.searchsorted(runs, breaks)
+    for name, inside in (("outside_cut", 0), ("inside_cut", 1)):
+        cuts = breaks[(flips[before] + inside * (reset_at[before] == 0)) % 2 == 0]
+        found[name] = block["start"] + int(cuts[0]) if len(cuts) else None
+    return [found]
 
 
 def _find_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """``file_id, path, cut, stop``: byte ranges of whole records that together cover each file."""
+    """``cut`` and ``stop`` of byte ranges of whole records that together cover each file.
+
+    ``quotes_end`` is where the file's last odd run ends. A quote still open there is plain text.
+    """
     step = f"greatest({piece_bytes}L, length DIV {_BLOCKS_PER_FILE} + 1)"
     blocks = files.selectExpr(
         "file_id", "path", "length", f"explode(sequence(0L, length - 1, {step})) AS start"
     ).withColumn("size", F.expr(f"least({step}, length - start)"))
-    scanned = blocks.repartition(tasks).mapInArrow(
-        _scan_blocks,
-        "file_id bigint, path string, length bigint, start bigint, size bigint,"
-        " quotes bigint, even_cut bigint, odd_cut bigint",
-    )
-    in_file = Window.partitionBy("path").orderBy("start")
-    cut = "CASE WHEN start = 0 THEN 0 WHEN quotes_before % 2 = 0 THEN even_cut ELSE odd_cut END"
+    whole_file = Window.partitionBy("file_id", "path")
+    in_file = whole_file.orderBy("start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    cut = """
+        CASE WHEN start = 0 THEN 0
+             WHEN (flipped - coalesce(flipped_at_reset, 0)) % 2 = 1 AND start < quotes_end
+             THEN inside_cut ELSE outside_cut END"""
     return (
-        scanned.withColumn("quotes_before", F.sum("quotes").over(in_file) - F.col("quotes"))
+        for_each(blocks.repartition(tasks), _scan_block, _SCANNED)
+        .withColumn("flipped", F.sum("flips").over(in_file) - F.col("flips"))
+        .withColumn("flipped_at_reset", F.max(F.expr("IF(resets, flipped, NULL)")).over(earlier))
+        .withColumn("quotes_end", F.max("quotes_end").over(whole_file))
         .withColumn("cut", F.expr(cut))
-        .where("cut >= 0")
+        .where("cut IS NOT NULL")
         .withColumn("stop", F.coalesce(F.lead("cut").over(in_file), "length"))
-        .select("file_id", "path", "cut", "stop")
+        .select("file_id", "path", "cut", "stop", "quotes_end")
     )
 
 
-def _header_of(file: pa.NativeFile) -> bytes:
+def _header_of(file: pa.NativeFile, quotes_end: int) -> bytes:
     """The bytes of a file up to the end of its first record."""
     size = 2**12
-    while True:
-        start = file.read_at(min(size, file.size()), 0)
-        header = _HEADER.match(start)
-        if header or len(start) < size:
-            return header.group() if header else start
+    while size < file.size():
+        # A run of quotes that was cut off could pass for a closing one.
+        start = file.read_at(size, 0).rstrip(b'"')
+        if header := (_HEADER if len(start) >= quotes_end else _HEADER_SO_FAR).match(start):
+            return header.group()
         size *= 4
+    whole = file.read_at(file.size(), 0)
+    return header.group() if (header := _HEADER.match(whole)) else whole
 
 
-def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (row for batch in batches for row in batch.to_pylist()):
-        cut, stop = piece.pop("cut"), piece.pop("stop")
-        with open_file(piece["path"]) as file:
-            header = _header_of(file) if cut else b""
-            start = max(cut, len(header))
-            piece["content"] = header + file.read_at(max(0, stop - start), start)
-        yield pa.RecordBatch.from_pylist([piece])
+def _read_piece(piece: dict) -> list[dict]:
+    with open_file(piece["path"]) as file:
+        header = _header_of(file, piece["quotes_end"] or 0) if piece["cut"] else b""
+        start = max(piece["cut"], len(header))
+        return [{"content": header + file.read_at(max(0, piece["stop"] - start), start)}]
 
 
 def read_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Turn ``file_id, path, length`` rows into ``file_id, path, content`` pieces with headers.
 
-    No folder is listed, so the number of files is not limited by one machine's memory.
+    The records are the same at every ``piece_bytes``. No folder is listed, so the number of files
+    is not limited by one machine's memory.
     """
-    work, longest = files.selectExpr(
-        f"coalesce(sum(length + {_OPENING_BYTES}), 0)", "coalesce(max(length), 0)"
-    ).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    tasks, longest = count_tasks(files)
     is_large = F.col("length") > piece_bytes
-    pieces = files.where(~is_large).selectExpr("file_id", "path", "0L AS cut", "length AS stop")
+    pieces = files.where(~is_large).selectExpr(
+        "file_id", "path", "0L AS cut", "length AS stop", "length AS quotes_end"
+    )
     if longest > piece_bytes:
         pieces = pieces.unionByName(_find_pieces(files.where(is_large), piece_bytes, tasks))
-    return pieces.repartition(tasks).mapInArrow(
-        _read_pieces, "file_id bigint, path string, content binary"
-    )
+    schema = "file_id bigint, path string, content binary"
+    return for_each(pieces.repartition(tasks), _read_piece, schema, batch=1)

@@ -6,15 +6,18 @@ goes to a new folder, and a small numbered file then says which folders make up
     <root>/data/write=000002-<id>/ano=2024/part-*.zstd.parquet
     <root>/versions/000002.json
 
-Readers see the old table or the new one. Replaced folders stay where they are.
+Readers see the old table or the new one. A replaced folder that this process wrote stays for the
+readers of one more version, or until the application ends; other folders are never removed.
 """
 
 import json
+import posixpath
+import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,11 @@ from margenta.functions.text import quoted
 from margenta.sources import storage
 from margenta.sources.tables import parquet_writer
 
+_COMMITTED, _VOID = "committed", "void"
+
+# For each table's root, the folders that the last change made here has replaced.
+_last_replaced: dict[str, list[str]] = {}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after it was opened here. Nothing was published."""
@@ -40,32 +48,69 @@ class Version:
     # Parquet data elsewhere that is read in place and never written to.
     adopted: str | None = None
     notes: dict = field(default_factory=dict)
+    # The file, relative to the table, that must say "committed" for this version to count.
+    mark: str | None = None
+
+
+Changes = list[tuple["PublishedTable", Version]]
 
 
 @contextmanager
-def held_back() -> Iterator[list[Callable]]:
-    """Tables opened with this list as ``pending`` change only if the whole block succeeds."""
+def held_back() -> Iterator[Changes]:
+    """Tables opened with this list as ``pending`` all change when the block ends, or none does.
+
+    Their new versions name one mark, which is written last. A stop before that leaves versions
+    that every reader passes over.
+    """
     pending = []
     yield pending
-    for change in pending:
-        change()
+    if not pending:
+        return
+    tables = list(dict.fromkeys(table for table, _ in pending))
+    shared = posixpath.commonprefix([f"{table.root}/" for table in tables]).rpartition("/")[0]
+    mark = posixpath.join(shared, "commit-marks", uuid.uuid4().hex)
+    for table, version in pending:
+        table._commit(replace(version, mark=posixpath.relpath(mark, table.root)))
+    if not _decide(tables[0].spark, mark, _COMMITTED):
+        raise ConcurrentWriteError(f"a table under {shared} changed while it was being written")
+    for table in tables:
+        table._after_commit()
+
+
+def _decide(spark: SparkSession, mark: str, outcome: str) -> bool:
+    """Whether a mark has this outcome. The first to write one decides it."""
+    try:
+        storage.publish_text(spark, mark, outcome)
+    except FileExistsError:
+        return storage.read_text(spark, mark) == outcome
+    return True
 
 
 class PublishedTable:
-    """The table at ``root`` as it was when opened, plus what has been published through here."""
+    """The table at ``root`` as it was when opened, plus what has been published through here.
+
+    Partitions are tracked, and can be replaced, by the first column of ``partition_by``.
+    ``on_change`` is called with the table whenever a change has been committed.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        partition_by: str | None = None,
-        pending: list[Callable] | None = None,
+        partition_by: Sequence[str] = (),
+        pending: Changes | None = None,
+        on_change: Callable[["PublishedTable"], None] | None = None,
     ) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
-        self.partition_by, self.pending = partition_by, pending
-        self.version = Version()
-        if newest := self._newest_number():
-            self.version = Version(**json.loads(storage.read_text(spark, self._file(newest))))
+        self.partition_by, self.pending, self.on_change = list(partition_by), pending, on_change
+        self.version, self._open_marks = Version(newest := self._newest_number()), []
+        for number in range(newest, 0, -1):
+            version = Version(**json.loads(storage.read_text(spark, self._file(number))))
+            if not version.mark or self._is_committed(mark := f"{self.root}/{version.mark}"):
+                self.version = replace(version, number=newest)
+                break
+            self._open_marks.append(mark)
+        self._folders_seen = set(self.version.folders)
 
     def exists(self) -> bool:
         """Whether the table has been published and not dropped."""
@@ -119,11 +164,11 @@ class PublishedTable:
         """Write the rows as a version that nobody sees until it is published."""
         number = self.version.number + 1
         target = storage.new_folder(f"{self.root}/data", f"write={number:06d}")
-        parquet_writer(rows).parquet(target, partitionBy=self.partition_by, compression="zstd")
+        parquet_writer(rows).partitionBy(*self.partition_by).parquet(target, compression="zstd")
         folders = [name := target.rpartition("/")[2]]
         if self.partition_by:
             parts = storage.list_names(self.spark, target)
-            folders = [f"{name}/{part}" for part in parts if part.startswith(self.partition_by)]
+            folders = [f"{name}/{part}" for part in parts if part.startswith(self.partition_by[0])]
         return Version(number, rows.schema.jsonValue(), self._measure(folders))
 
     def publish(self, version: Version, **notes) -> None:
@@ -131,8 +176,14 @@ class PublishedTable:
         notes = {**self.version.notes, **notes} if version.schema else {}
         number = self.version.number + 1
         version = Version(number, version.schema, version.folders, version.adopted, notes)
-        self._do(partial(self._commit, version))
+        if self.pending is None:
+            self._commit(version)
+        else:
+            self.pending.append((self, version))
         self.version = version
+        self._folders_seen.update(version.folders)
+        if self.pending is None:
+            self._after_commit()
 
     def create(self, schema: StructType, **notes) -> None:
         """Start the table empty, unless it exists."""
@@ -157,26 +208,35 @@ class PublishedTable:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int], **notes) -> None:
         """Put the rows in place of the given partitions. The others are not rewritten."""
-        values = list(values)
+        column, values = self.partition_by[0], list(values)
         if self.version.adopted:
             adopted = self.read(Version(0, self.version.schema, adopted=self.version.adopted))
-            rows = adopted.where(~F.col(self.partition_by).isin(values)).unionByName(rows)
-        replaced = tuple(f"/{self.partition_by}={value}" for value in values)
+            rows = adopted.where(~F.col(column).isin(values)).unionByName(rows)
+        replaced = tuple(f"/{column}={value}" for value in values)
         kept = {name: n for name, n in self.version.folders.items() if not name.endswith(replaced)}
         new = self.write(rows)
         self.publish(Version(0, new.schema, {**kept, **new.folders}), **notes)
 
     def compact(self) -> None:
         """Rewrite the files that many small appends have left as a few of even size."""
-        columns = [self.partition_by] if self.partition_by else []
-        self.replace(self.read().hint("rebalance", *columns))
+        self.replace(self.read().hint("rebalance", *self.partition_by))
+
+    def merge_small_writes(self, most: int) -> None:
+        """Once the table consists of so many writes, rewrite the smaller half of them as one."""
+        old, sizes = self.version, Counter()
+        for name, size in old.folders.items():
+            sizes[name.partition("/")[0]] += size
+        if len(sizes) >= most:
+            small = tuple(write for write, _ in sizes.most_common()[most // 2 :])
+            merged = {name: size for name, size in old.folders.items() if name.startswith(small)}
+            rows = self.read(Version(0, old.schema, merged)).hint("rebalance", *self.partition_by)
+            kept = {name: size for name, size in old.folders.items() if name not in merged}
+            self.publish(replace(old, folders=kept | self.write(rows).folders))
 
     def drop(self) -> None:
         """Remove the table, if there is one, and the data that this process wrote for it."""
         if self.exists():
             self.publish(Version())
-        for folder in self.unused_folders():
-            self._do(partial(storage.discard, self.spark, folder))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished writes, for the owner to clear away."""
@@ -186,18 +246,34 @@ class PublishedTable:
     def _file(self, number: int) -> str:
         return f"{self.root}/versions/{number:06d}.json"
 
-    def _do(self, change: Callable) -> None:
-        if self.pending is None:
-            change()
-        else:
-            self.pending.append(change)
+    def _is_committed(self, mark: str) -> bool:
+        return storage.exists(self.spark, mark) and storage.read_text(self.spark, mark) == _COMMITTED
 
     def _commit(self, version: Version) -> None:
-        text = json.dumps(asdict(version))
+        """Write a version's file, once the versions that were passed over can no longer count."""
         try:
-            storage.publish_text(self.spark, self._file(version.number), text)
+            if all(_decide(self.spark, mark, _VOID) for mark in self._open_marks):
+                text = json.dumps(asdict(version))
+                return storage.publish_text(self.spark, self._file(version.number), text)
         except FileExistsError:
-            raise ConcurrentWriteError(f"{self.root} changed while it was being written") from None
+            pass
+        raise ConcurrentWriteError(f"{self.root} changed while it was being written")
+
+    def _after_commit(self) -> None:
+        if self.on_change:
+            self.on_change(self)
+        used = {name.partition("/")[0] for name in self.version.folders}
+        replaced = [
+            name if name.partition("/")[0] in used else name.partition("/")[0]
+            for name in self._folders_seen.difference(self.version.folders)
+        ]
+        for names, at_exit in ((_last_replaced.pop(self.root, []), False), (replaced, True)):
+            for write, _, part in (name.partition("/") for name in names):
+                storage.discard(self.spark, f"{self.root}/data/{write}", part, at_exit)
+        _last_replaced[self.root], self._folders_seen = replaced, set(self.version.folders)
+        if not self.exists():
+            for folder in self.unused_folders():
+                storage.discard(self.spark, folder)
 
     def _newest_number(self) -> int:
         """Found by bisection, because a stream leaves a version for each of its batches."""

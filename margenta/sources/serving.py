@@ -1,12 +1,12 @@
 """The serving store: the named tables that loads add to and that dashboards read."""
 
 import re
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from margenta.sources import storage
-from margenta.sources.published import PublishedTable
+from margenta.sources.published import Changes, PublishedTable
 from margenta.sources.tables import small_table
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
@@ -15,14 +15,13 @@ _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 class ServingStore:
     """A folder of published tables, each partitioned by fiscal year."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, pending: list[Callable] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, pending: Changes | None = None) -> None:
         self.spark, self.root, self.pending = spark, str(root).rstrip("/"), pending
 
     def table(self, name: str) -> PublishedTable:
         """The table of that name in its current state, whether or not it exists yet."""
-        return PublishedTable(self.spark, f"{self.root}/{_checked(name)}", "ano", self.pending)
+        root, refresh = f"{self.root}/{_checked(name)}", partial(self._refresh_views, name)
+        return PublishedTable(self.spark, root, ["ano"], self.pending, refresh)
 
     def set_aside(self, name: str) -> PublishedTable:
         """The ledger rows that the last load of a table left out. It is not listed."""
@@ -48,11 +47,22 @@ class ServingStore:
         return small_table(self.spark, rows, "tabla string, position int, registros bigint")
 
     def expose(self, database: str) -> None:
-        """Point a view per table at its current state, for tools that connect to the catalog."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)}")
+        """Keep a view per table in a catalog database, for the tools that connect to it.
+
+        The store remembers the database, so every later change, by any job, updates its views.
+        """
+        storage.make_folder(self.spark, f"{self.root}/exposed-in/{_checked(database)}")
         for name in self.names():
-            query = self.table(name).as_sql()
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+            self._refresh_views(name, self.table(name))
+
+    def _refresh_views(self, name: str, table: PublishedTable) -> None:
+        databases = storage.list_names(self.spark, f"{self.root}/exposed-in")
+        for database in filter(_TABLE_NAME.fullmatch, databases):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            if table.exists():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {table.as_sql()}")
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
 
     def sql(self, text: str, **parameters) -> DataFrame:
         """Answer Spark SQL in which the tables go by their names; ``:name`` marks a parameter."""

@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from margenta.schema import LEDGER, LEDGER_COLUMNS
 from margenta.sources.exports import parse_exports
-from margenta.sources.published import PublishedTable
+from margenta.sources.published import Changes, PublishedTable
 
 # Where a record came from and, if it was rejected, why and with what text.
 PROVENANCE = ("file_id", "path", "reason", "record")
@@ -30,14 +30,14 @@ def staged_rows(files: DataFrame) -> DataFrame:
 
 
 class Stage(PublishedTable):
-    """Staged records in folders by outcome, so that one pass writes ledger and quarantine.
+    """Staged records in folders by outcome and year.
 
-    Rows without a year have files of their own, which lets a load find them from Parquet
-    statistics instead of reading the ledger a second time.
+    One pass thus writes both ledger and quarantine, and a job on one year, or on the rows without
+    a year, reads no other.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, partition_by="outcome")
+    def __init__(self, spark: SparkSession, root: str, pending: Changes | None = None) -> None:
+        super().__init__(spark, root, ["outcome", "ano"], pending)
 
     def is_streamed(self) -> bool:
         """Whether a stream appends to this stage, so that rebuilding it would double records."""

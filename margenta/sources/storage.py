@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what is at the path is a file."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -91,10 +97,19 @@ def new_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder if this process made it through ``new_folder``; leave any other alone."""
-    if folder in _own_folders:
-        filesystem, location = _locate(spark, folder)
-        filesystem.delete(location, True)
+def discard(spark: SparkSession, folder: str, part: str = "", at_exit: bool = False) -> None:
+    """Remove a folder if this process made it through ``new_folder``; leave any other alone.
+
+    With ``part``, only that subfolder goes; with ``at_exit``, not before the application ends.
+    """
+    if folder not in _own_folders:
+        return
+    filesystem, location = _locate(spark, f"{folder}/{part}")
+    if at_exit:
+        filesystem.deleteOnExit(location)
+        return
+    filesystem.cancelDeleteOnExit(location)
+    filesystem.delete(location, True)
+    if not part:
         gone = [own for own in _own_folders.copy() if own.startswith(folder)]
         _own_folders.difference_update(gone)

@@ -2,8 +2,9 @@
 
 import base64
 import hashlib
+import random
 import time
-from pathlib import Path
+import tracemalloc
 from unittest.mock import Mock
 
 import pytest
@@ -16,9 +17,11 @@ from margenta.jobs.encryption import (
     open_files,
     restore_text,
     rotate_archive_key,
+    rotate_key,
     seal_exports,
+    seal_files,
 )
-from margenta.jobs.etl import etl_full_run
+from margenta.jobs.etl import etl_full_run, open_stage, run_etl
 from margenta.jobs.extraction import extract, extract_archives, extract_folder
 from margenta.operators.fernet import (
     MissingKeyError,
@@ -30,14 +33,18 @@ from margenta.operators.fernet import (
 )
 from margenta.schema import LINE_KEY
 from margenta.sources import archives
+from margenta.sources.files import list_files, write_file
+from margenta.sources.sealed import SealedFile, StorageError, seal_chunks
 from margenta.sources.tables import read_table
 from tests.brute_force import Fernet, unzip
+from tests.odd_data import export_of, zip_of
 from tests.support import (
     KEY,
     KEY_BYTES,
     OTHER_KEY,
     OTHER_KEY_BYTES,
     assert_rows,
+    cost,
     frame,
     input_rows,
     records,
@@ -103,8 +110,8 @@ def test_the_key_is_in_no_plan(spark, capsys):
 
 def test_tokens_hold_even_if_the_optimizer_inlines_everything(spark, settings, fernet):
     settings({"spark.sql.optimizer.collapseProjectAlwaysInline": True})
-    sealed = seal(spark.range(5).selectExpr("'same' AS text"), "text", "token", KEY)
-    tokens = {row.token for row in sealed.where("token IS NOT NULL").collect()}
+    rows = seal(spark.range(5).selectExpr("'same' AS text"), "text", "token", KEY)
+    tokens = {row.token for row in rows.where("token IS NOT NULL").collect()}
     assert [fernet.open(token) for token in tokens] == [b"same"] * 5
 
 
@@ -210,29 +217,71 @@ def test_extraction_writes_the_members_of_whole_archives_only(spark, data_dir, f
     assert files_under(tmp_path) == files_under(tmp_path / "deep" / "target") == sorted(written)
 
 
-@pytest.mark.parametrize("run_bytes", [160, 2**20])
-def test_large_archives_give_what_small_ones_do(
-    spark, odd_dir, fernet, tmp_path, monkeypatch, run_bytes
+@pytest.mark.parametrize("chunk_bytes", [161, 2**20])
+def test_archives_give_the_same_members_at_any_chunk_size(
+    spark, odd_dir, fernet, tmp_path, monkeypatch, chunk_bytes
 ):
-    monkeypatch.setattr("margenta.sources.large_archives.RUN_BYTES", run_bytes)
+    for module in ("archives", "sealed"):
+        monkeypatch.setattr(f"margenta.sources.{module}.CHUNK_BYTES", chunk_bytes)
     tokens = [row["content"] for row in input_rows(odd_dir, "sealed_archives")]
     tokens += [text.encode() for text in respellings(fernet.seal(bytes(4800)).decode())]
-    source = tmp_path / "source"
+    source, expected, written = tmp_path / "source", [], []
     source.mkdir()
     for n, token in enumerate(tokens):
         (source / f"{n}.enc").write_bytes(token)
-
-    def extracted(target, **options):
-        manifest = extract_folder(spark, source, tmp_path / target, KEY, **options)
-        return manifest.withColumn("written_to", F.substring_index("written_to", target, -1))
-
-    assert_rows(extracted("streamed", large_bytes=0), extracted("whole"))
-    assert files_under(tmp_path / "streamed") == files_under(tmp_path / "whole") != []
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/decrypted-*"))
-
-
-def test_failing_storage_is_not_taken_for_a_damaged_archive(tmp_path, monkeypatch):
+        status, members = unzip(fernet.open(token))
+        expected += [(f"file:{source}/{n}.enc", name, status) for name in members or [None]]
+        written += members.values()
+    manifest = extract_folder(spark, source, tmp_path / "target", KEY)
+    assert_rows(manifest.select("path", "member", "status"), expected)
+    assert files_under(tmp_path / "target") == sorted(written) != []
+
+
+def test_files_of_many_chunks_are_sealed_rotated_and_opened(spark, fernet, tmp_path):
+    contents = [random.Random(size).randbytes(size) for size in (0, 16, 2**20, 3 * 2**20 + 5)]
+    (tmp_path / "plain").mkdir()
+    for content in contents:
+        (tmp_path / "plain" / f"_{len(content)}").write_bytes(content)
+
+    def archives_in(folder):
+        return list_files(spark, tmp_path / folder).withColumnRenamed("file_id", "archive_id")
+
+    seal_files(list_files(spark, tmp_path / "plain"), tmp_path / "sealed", KEY)
+    assert sorted(map(fernet.open, files_under(tmp_path / "sealed"))) == sorted(contents)
+    rotate_key(archives_in("sealed"), tmp_path / "rotated", KEY, OTHER_KEY)
+    open_files(archives_in("rotated"), tmp_path / "opened", OTHER_KEY)
+    assert files_under(tmp_path / "opened") == sorted(contents)
+
+
+def test_a_large_file_is_sealed_and_opened_in_little_memory(tmp_path):
+    path, key = f"file:{tmp_path}/large.enc", resolve_key(KEY)
+    tracemalloc.start()
+    write_file(path, seal_chunks((bytes(2**20) for _ in range(100)), key))
+    with SealedFile(path, key) as plain:
+        zeros = sum(chunk.count(0) for chunk in plain.chunks())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert zeros == 100 * 2**20 and peak < 16 * 2**20
+
+
+def test_archives_with_hidden_names_or_the_same_id_all_count(spark, fernet, tmp_path):
+    amounts = {"jan/0/1-data.zip.enc": 1.0, "feb/0/1-data.zip.enc": 7.0, "_b.zip.enc": 3.0}
+    for name, amount in amounts.items():
+        (file := tmp_path / "source" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(fernet.seal(zip_of(("a.csv", export_of([cost(amount)])))))
+    run_etl(spark, tmp_path / "source", tmp_path / "staging", tmp_path / "serving", KEY)
+    ledger = open_stage(spark, tmp_path / "staging").ledger()
+    assert_rows(ledger.select("vr_ene_sum"), [(amount,) for amount in amounts.values()])
+    assert ledger.select("file_id").distinct().count() == 3
+    assert not files_under(tmp_path / "staging" / "extracted")
+
+
+def test_failing_storage_is_not_taken_for_a_damaged_archive(tmp_path, fernet, monkeypatch):
+    (tmp_path / "a.enc").write_bytes(fernet.seal(zip_of(("a.csv", b"Ano"))))
+    archive = {"archive_id": 1, "path": f"file:{tmp_path}/a.enc"}
+    with pytest.raises(OSError):
+        archives._unpack(f"file:{tmp_path}/a.enc/not-a-folder", resolve_key(KEY), archive)
     failing = Mock(size=lambda: 1000, read_at=Mock(side_effect=OSError("made up for the test")))
-    monkeypatch.setattr(archives, "open_file", lambda path: failing)
-    with pytest.raises(archives.StorageError):
-        archives._unpack("file:/unreachable.zip", f"file:{tmp_path}")
+    monkeypatch.setattr("margenta.sources.sealed.open_file", lambda path: failing)
+    with pytest.raises(StorageError):
+        archives._unpack(f"file:{tmp_path}", resolve_key(KEY), archive)

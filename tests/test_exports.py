@@ -24,7 +24,7 @@ from margenta.quality.exports import (
 from margenta.quality.ledger import validate_run
 from margenta.schema import LEDGER_COLUMNS
 from margenta.sources.exports import parse_exports, read_export_table, read_exports
-from margenta.sources.files import read_every_file, read_files, safe_name
+from margenta.sources.files import read_files, safe_name
 from margenta.sources.published import PublishedTable
 from margenta.sources.stage import Stage
 from margenta.sources.tables import read_table
@@ -134,7 +134,7 @@ def test_transcoding(spark, data_dir, tmp_path):
         [(n, len(latin[n]), len(utf8[n]), hashlib.sha256(utf8[n]).hexdigest()) for n in latin],
     )
     transcode(read_table(spark, data_dir, "export_files"), tmp_path / "a b%20c")
-    written = read_every_file(spark, tmp_path / "a b%20c").select("file_id", "content")
+    written = read_files(spark, tmp_path / "a b%20c").select("file_id", "content")
     assert_rows(written, utf8.items())
 
 
@@ -165,6 +165,33 @@ def test_large_files_are_cut_at_record_borders(spark, tmp_path, piece_bytes):
     assert_rows(parse_exports(pieces), parse_exports(whole))
 
 
+@pytest.mark.parametrize("stray", [b'TUBO 5"', b'a"b"c"', b'"never closed'])
+def test_a_stray_quote_does_not_stop_the_cutting(spark, tmp_path, stray):
+    after = b"1|plain\n" if stray.startswith(b'"') else b'1|"two\nlines"\n'
+    (tmp_path / "a.csv").write_bytes(b"Ano|Nivel9\n1|" + stray + b"\n" + after * 1000)
+    pieces = read_exports(spark, tmp_path, "*", 100)
+    assert pieces.selectExpr("max(length(content))").first()[0] < 250
+    assert_rows(parse_exports(pieces).groupBy("reason").count(), [(None, 1001)])
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 3, 16])
+def test_any_quoting_gives_the_same_records_at_any_piece_size(spark, tmp_path, piece_bytes):
+    draw = random.Random(piece_bytes)
+    for n in range(150):
+        noise = bytes(draw.choices(b'"""|\n\n\ra1', k=draw.randint(0, 60)))
+        (tmp_path / f"{n}.csv").write_bytes(b"Nivel9\n" * (n % 2) + noise)
+    whole, pieces = read_exports(spark, tmp_path), read_exports(spark, tmp_path, "*", piece_bytes)
+    assert_rows(parse_exports(pieces), parse_exports(whole))
+
+
+def test_hidden_names_are_staged_and_markers_are_not(spark, tmp_path):
+    source = tmp_path / "_source"
+    (source / "_late" / "deep").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", ".c.csv", "_late/deep/d.csv", "_SUCCESS", ".a.csv.crc"):
+        (source / name).write_bytes(export_of([cost(1.0)]))
+    assert build_stage(Stage(spark, tmp_path / "stage"), source).staged == 4
+
+
 def test_large_table_rows_are_cut_at_record_borders(spark, odd_dir):
     whole, pieces = read_export_table(spark, odd_dir), read_export_table(spark, odd_dir, 64)
     assert pieces.count() > whole.count() + 100

@@ -1,5 +1,8 @@
 """The batch job, loads, upkeep and the store: ids, atomicity and reruns."""
 
+from itertools import count
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -93,6 +96,89 @@ def test_cost_is_not_loaded_if_sales_fail(spark, tmp_path, store, odd_dir, monke
     assert store.names() == []
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make the so-manieth small file from now on fail to appear."""
+    publish_text = storage.publish_text
+
+    def arrange(number):
+        calls = count(1)
+
+        def publish(*args):
+            if next(calls) == number:
+                raise OSError("a stop made up for the test")
+            publish_text(*args)
+
+        monkeypatch.setattr(storage, "publish_text", publish)
+
+    return arrange
+
+
+def test_a_stop_at_any_commit_leaves_cost_and_sales_in_step(spark, tmp_path, store, stop_at):
+    frame(spark, [cost(1.0), sale(2.0)]).write.parquet(f"{tmp_path}/given")
+    open_stage(spark, tmp_path).adopt_ledger(f"{tmp_path}/given")
+    for number in range(1, 6):
+        stop_at(number)
+        with pytest.raises(OSError, match="made up"):
+            run_etl(spark, tmp_path / "source", tmp_path, store.root)
+        assert store.names() == []
+    run_etl(spark, tmp_path / "source", tmp_path, store.root)
+    moved = (tmp_path / "serving").rename(tmp_path / "moved")
+    assert_rows(ServingStore(spark, moved).inventory(), [(COSTS_TABLE, 1, 12), (SALES_TABLE, 2, 12)])
+
+
+def test_a_stopped_model_refresh_leaves_the_whole_old_model(spark, store, stop_at):
+    rows = frame(spark, [{"id": 1, "ano": 2024, "mes": "MARZO"}], SERVED_LONG)
+    refresh_model(rows, rows, store.root)
+    for number in range(1, 5):
+        stop_at(number)
+        with pytest.raises(OSError, match="made up"):
+            refresh_model(rows.limit(0), rows.limit(0), store.root)
+        assert [store.count(name) for name in store.names()] == [1, 1, 1]
+
+
+def test_a_writer_that_opened_a_table_in_the_middle_of_a_commit_is_refused(spark, store, monkeypatch):
+    publish_text, late = storage.publish_text, []
+
+    def publish(spark, path, text):
+        if text == "committed":
+            late.append(store.table("t"))
+        publish_text(spark, path, text)
+
+    monkeypatch.setattr(storage, "publish_text", publish)
+    with held_back() as pending:
+        load_sales(frame(spark, [sale(1.0)]), ServingStore(spark, store.root, pending), "t")
+    with pytest.raises(ConcurrentWriteError):
+        append_long(late[0], long_rows(spark, (2024, "MAYO", 2.0)))
+    assert store.count("t") == 12
+
+
+def test_a_failed_load_keeps_what_the_last_one_set_aside(spark, store, monkeypatch):
+    load_costs(frame(spark, [cost(1.0, ano=None)]), store)
+    monkeypatch.setattr(PublishedTable, "append", Mock(side_effect=OSError("made up for the test")))
+    with pytest.raises(OSError, match="made up"):
+        load_costs(frame(spark, [cost(2.0, ano=None)]), store)
+    assert_rows(store.set_aside(COSTS_TABLE).read().select("vr_ene_sum"), [(1.0,)])
+
+
+def test_replaced_data_of_this_process_is_freed_one_version_later(spark, tmp_path, store):
+    load_costs(frame(spark, [cost(1.0, ano=2023), cost(1.0)]), store, "t")
+    for _ in range(4):
+        reload_cost_year(store.table("t"), frame(spark, [cost(5.0)]), 2024)
+    assert sorted(path.name for path in tmp_path.rglob("ano=*")) == ["ano=2023", *["ano=2024"] * 2]
+    assert store.count("t") == 24
+
+
+def test_exposed_views_follow_later_loads_and_drops(spark, store):
+    store.expose("live")
+    for loads in (1, 2):
+        with held_back() as pending:
+            load_sales(frame(spark, [sale(1.0)]), ServingStore(spark, store.root, pending))
+        assert spark.table(f"live.{SALES_TABLE}").count() == 12 * loads
+    store.drop(SALES_TABLE)
+    assert not spark.catalog.tableExists(f"live.{SALES_TABLE}")
+
+
 def test_ids_continue_across_appends_and_missing_columns_are_null(spark, store):
     first = long_rows(spark, (2024, "TOTAL_ANUAL", 3.0), (2025, "ABRIL", 2.0), (2025, "ENERO", 1.0))
     assert append_long(store.table("t"), first) == 3
