@@ -1,4 +1,11 @@
-"""Streaming jobs over delivered files: incremental staging, and sales from sealed archives."""
+"""Streaming jobs over delivered files: incremental staging, and sales from sealed archives.
+
+All tables of a job change together, once per micro-batch. An archive counts as seen only once its
+token has opened, and refused tokens are tried again at every start, so a wrong key loses nothing.
+"""
+
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,36 +13,99 @@ from pyspark.sql.streaming import StreamingQuery
 
 from margenta.functions.amounts import row_total, signed_total
 from margenta.jobs.etl import open_stage, refused_archives
-from margenta.jobs.extraction import extract, extracted_exports, land_deliveries
-from margenta.operators.fernet import KeyLike, resolve_key
+from margenta.jobs.extraction import as_archives, extract, extracted_exports, land_deliveries
+from margenta.operators.fernet import Key, KeyLike, resolve_key
 from margenta.operators.filters import ACTUAL_SALES, filter_rows
 from margenta.operators.reshape import to_long
 from margenta.schema import LINE_YEAR, MONTH_COLUMNS, MONTHS, SALES_TABLE, TERRITORY
-from margenta.sources.files import watch_folder
+from margenta.sources.files import (
+    as_files,
+    is_unwatched,
+    list_files,
+    map_files,
+    read_chunks,
+    watch_folder,
+    with_content,
+)
 from margenta.sources.pieces import read_in_pieces
-from margenta.sources.published import PublishedTable
+from margenta.sources.published import Changes, PublishedTable, held_back
 from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
 from margenta.sources.stage import PROVENANCE, staged_rows
 from margenta.sources.tables import stream_table
-from margenta.streaming.runner import KeyedTable, append_once, first_copies, has_batch, start
+from margenta.streaming.runner import KeyedTable, append_batch, has_batch, start, year_and_bucket
 
 _SALES_GROUP = (*LINE_YEAR, TERRITORY)
 _SALES_INPUTS = (*PROVENANCE, "outcome", *_SALES_GROUP, "nombre_cia", "nivel1", *MONTH_COLUMNS)
 
 
+def _not_in(table: PublishedTable, rows: DataFrame, column: str) -> DataFrame:
+    return materialize(rows.join(table.read(), column, "left_anti") if table.exists() else rows)
+
+
+def _ingest(
+    spark: SparkSession,
+    source: str,
+    staging: str,
+    pattern: str,
+    every: str | None,
+    exports_in: Callable[[DataFrame, Changes], DataFrame],
+) -> StreamingQuery:
+    """Stage the exports that ``exports_in`` finds in each new file, once.
+
+    The few files that Spark's file source misses are found by a listing of our own, at the start
+    and, in a job that keeps running, with each batch.
+    """
+
+    def sweep(spark: SparkSession) -> None:
+        with scratch_scope(spark), held_back() as pending:
+            swept = PublishedTable(spark, f"{staging}/swept-files", pending=pending)
+            listed = list_files(spark, source, pattern).where(is_unwatched(spark, source))
+            if not listed.isEmpty() and not (files := _not_in(swept, listed, "path")).isEmpty():
+                append_batch(swept, files.select("path"))
+                append_batch(open_stage(spark, staging, pending), staged_rows(exports_in(files, pending)))
+
+    def apply(arrivals: DataFrame, batch_id: int) -> None:
+        spark = arrivals.sparkSession
+        with scratch_scope(spark), held_back() as pending:
+            stage = open_stage(spark, staging, pending)
+            if not has_batch(stage, batch_id):
+                append_batch(stage, staged_rows(exports_in(arrivals, pending)), batch_id=batch_id)
+        if every:
+            sweep(spark)
+
+    sweep(spark)
+    writer = watch_folder(spark, source, pattern).writeStream.foreachBatch(apply)
+    return start(spark, writer, staging, every)
+
+
 def ingest_exports(
     spark: SparkSession, source: str, staging: str, pattern: str = "*", every: str | None = None
 ) -> StreamingQuery:
     """Stage each export that appears under ``source`` exactly once, with its rejected records."""
+    open_stage(spark, staging).open_for_stream()
+    return _ingest(spark, source, staging, pattern, every, lambda files, _: read_in_pieces(files))
 
-    def apply(arrivals: DataFrame, batch_id: int) -> None:
-        stage = open_stage(arrivals.sparkSession, staging)
-        with scratch_scope(stage.spark):
-            append_once(stage, staged_rows(read_in_pieces(arrivals)), batch_id)
 
-    open_stage(spark, staging).open_for_stream()
-    arrivals = watch_folder(spark, source, pattern).select("file_id", "path", "length")
-    return start(spark, arrivals.writeStream.foreachBatch(apply), staging, every)
+def _digest(archive: dict) -> list[dict]:
+    digest = hashlib.sha256()
+    for chunk in read_chunks(archive["path"]):
+        digest.update(chunk)
+    return [{"digest": digest.digest()}]
+
+
+def _extract_unseen(archives: DataFrame, target: str, key: Key, pending: Changes) -> DataFrame:
+    """The manifest of the archives whose token has not opened before. Only digests are shuffled."""
+    spark = archives.sparkSession
+    opened = PublishedTable(spark, f"{target}/opened-archives", pending=pending)
+    firsts = (
+        map_files(as_files(archives), _digest, "digest binary")
+        .groupBy("digest")
+        .agg(F.expr("min(struct(archive_id, path, length)) AS first"))
+        .select("first.*", "digest")
+    )
+    manifest = extract(_not_in(opened, firsts, "digest"), scratch_folder(spark, "extracted"), key)
+    append_batch(opened, manifest.where("status != 'bad_token'").select("digest").distinct())
+    return manifest.drop("digest")
 
 
 def ingest_archives(
@@ -43,37 +113,40 @@ def ingest_archives(
 ) -> StreamingQuery:
     """As ``ingest_exports``, for sealed archives, so that new ones need no rebuild of the stage.
 
-    An archive that is sent again, under whatever name, is dropped unopened.
+    An archive that is sent again, under whatever name, is dropped unopened. A refused token is
+    tried again for as long as its file lies under ``source``.
     """
     key = resolve_key(key)
 
-    def apply(arrivals: DataFrame, batch_id: int) -> None:
-        spark = arrivals.sparkSession
-        stage, refused = open_stage(spark, staging), refused_archives(spark, staging)
-        with scratch_scope(spark):
-            manifest = extract(arrivals, scratch_folder(spark, "extracted"), key)
-            append_once(refused, manifest.where("status != 'ok'"), batch_id)
-            append_once(stage, staged_rows(extracted_exports(manifest)), batch_id)
-
-    open_stage(spark, staging).open_for_stream()
-    archives = watch_folder(spark, source).selectExpr("file_id AS archive_id", "path", "content")
-    return start(spark, _first_sendings(archives).writeStream.foreachBatch(apply), staging, every)
+    def unpack(files: DataFrame, refused: PublishedTable) -> DataFrame:
+        manifest = _extract_unseen(as_archives(files), staging, key, refused.pending)
+        append_batch(refused, manifest.where("status != 'ok'").drop("length"))
+        return extracted_exports(manifest)
 
+    def exports_in(files: DataFrame, pending: Changes) -> DataFrame:
+        return unpack(files, refused_archives(files.sparkSession, staging, pending))
 
-def _first_sendings(archives: DataFrame) -> DataFrame:
-    """Each token once. The tokens' digests are all the state there is."""
-    digested = archives.withColumn("digest", F.sha2("content", 256))
-    return first_copies(digested, "digest").drop("digest")
+    open_stage(spark, staging).open_for_stream()
+    with scratch_scope(spark), held_back() as pending:
+        refused = refused_archives(spark, staging, pending)
+        if refused.exists() and not (tokens := refused.read().where("status = 'bad_token'")).isEmpty():
+            again = materialize(list_files(spark, source).join(tokens, "path", "left_semi"))
+            refused.replace(refused.read().join(again, "path", "left_anti").select(*tokens.columns))
+            append_batch(open_stage(spark, staging, pending), staged_rows(unpack(again, refused)))
+    return _ingest(spark, source, staging, "*", every, exports_in)
 
 
-def running_sales(spark: SparkSession, target: str) -> KeyedTable:
+def running_sales(spark: SparkSession, target: str, pending: Changes | None = None) -> KeyedTable:
     """The long sales table that ``track_sales`` keeps; ``net`` is ``total_mes`` with its sign."""
-    return KeyedTable(spark, f"{target}/{SALES_TABLE}", [*_SALES_GROUP, "mes"])
+    root, keys = f"{target}/{SALES_TABLE}", [*_SALES_GROUP, "mes"]
+    return KeyedTable(spark, root, keys, part=year_and_bucket(), pending=pending)
 
 
-def sales_quarantine(spark: SparkSession, target: str) -> PublishedTable:
+def sales_quarantine(
+    spark: SparkSession, target: str, pending: Changes | None = None
+) -> PublishedTable:
     """The archives and the records that ``track_sales`` refused."""
-    return PublishedTable(spark, f"{target}/quarantine")
+    return PublishedTable(spark, f"{target}/quarantine", pending=pending)
 
 
 def _refusals(manifest: DataFrame, records: DataFrame) -> DataFrame:
@@ -84,7 +157,7 @@ def _refusals(manifest: DataFrame, records: DataFrame) -> DataFrame:
     return rejected.unionByName(archives, allowMissingColumns=True)
 
 
-def _add_sales(sales: KeyedTable, records: DataFrame, batch_id: int) -> None:
+def _add_sales(sales: KeyedTable, records: DataFrame, **notes) -> None:
     """Add the records to the signed totals, so that signs cancel across deliveries too."""
     months = [
         signed_total(column).alias(month)
@@ -98,7 +171,7 @@ def _add_sales(sales: KeyedTable, records: DataFrame, batch_id: int) -> None:
     totals = nets.groupBy(*sales.keys).agg(
         F.expr("abs(sum(net)) AS total_mes"), F.expr("sum(net) AS net")
     )
-    sales.upsert(totals, batch_id=batch_id)
+    sales.upsert(totals, **notes)
 
 
 def track_sales(
@@ -106,22 +179,40 @@ def track_sales(
 ) -> StreamingQuery:
     """Keep monthly sales current from a stream of ``archive_id, content`` rows.
 
-    A resent archive is dropped unopened. Extracted files last only as long as their batch.
+    A resent archive is dropped unopened. Extracted files last only as long as their batch, while
+    refused tokens are kept, since the stream will not deliver them again.
     """
-    key = resolve_key(key)
+    key, spark = resolve_key(key), archives.sparkSession
+
+    def take_in(batch: DataFrame, quarantine: PublishedTable, unopened: PublishedTable, **notes) -> None:
+        pending = quarantine.pending
+        manifest = _extract_unseen(batch, target, key, pending)
+        records = materialize(staged_rows(extracted_exports(manifest)).select(*_SALES_INPUTS))
+        append_batch(quarantine, _refusals(manifest, records))
+        tokens = manifest.where("status = 'bad_token'").select("archive_id", "path", "length")
+        if not tokens.isEmpty():
+            append_batch(unopened, with_content(tokens).select("archive_id", "content"))
+        _add_sales(running_sales(batch.sparkSession, target, pending), records, **notes)
+
+    def refusal_tables(spark: SparkSession, pending: Changes) -> tuple[PublishedTable, ...]:
+        unopened = PublishedTable(spark, f"{target}/unopened-archives", pending=pending)
+        return sales_quarantine(spark, target, pending), unopened
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sales, quarantine = running_sales(spark, target), sales_quarantine(spark, target)
-        with scratch_scope(spark):
-            manifest = extract(batch, scratch_folder(spark, "extracted"), key)
-            records = materialize(staged_rows(extracted_exports(manifest)).select(*_SALES_INPUTS))
-            append_once(quarantine, _refusals(manifest, records), batch_id)
-            if not has_batch(sales.table, batch_id):
-                _add_sales(sales, records, batch_id)
-
-    new = _first_sendings(archives.select("archive_id", "content"))
-    return start(archives.sparkSession, new.writeStream.foreachBatch(apply), target, every)
+        if not has_batch(running_sales(spark, target).table, batch_id):
+            with scratch_scope(spark), held_back() as pending:
+                take_in(batch, *refusal_tables(spark, pending), batch_id=batch_id)
+
+    with scratch_scope(spark), held_back() as pending:
+        quarantine, unopened = refusal_tables(spark, pending)
+        if unopened.exists():
+            again = unopened.read()
+            unopened.drop()
+            quarantine.replace(quarantine.read().where("reason != 'bad_token'"))
+            take_in(again, quarantine, unopened)
+    writer = archives.select("archive_id", "content").writeStream.foreachBatch(apply)
+    return start(spark, writer, target, every)
 
 
 def _staged_totals(spark: SparkSession, staging: str, *keys: str) -> DataFrame:

@@ -24,7 +24,7 @@ from margenta.schema import (
 )
 from margenta.sources.scratch import materialize, scratch_folder, scratch_scope
 from margenta.sources.tables import stream_table
-from margenta.streaming.runner import KeyedTable, first_copies, start
+from margenta.streaming.runner import KeyedTable, first_copies, start, year_and_bucket
 
 LATE_SECONDS = 3600
 
@@ -93,7 +93,7 @@ def track_cost_share(feed: DataFrame, target: str, every: str | None = None) ->
 
     def apply(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        lines = KeyedTable(spark, f"{target}/lines", LINE_KEY, VERSION_ORDER)
+        lines = KeyedTable(spark, f"{target}/lines", LINE_KEY, VERSION_ORDER, year_and_bucket())
         with scratch_scope(spark):
             versions = materialize(latest_per_key(batch))
             lines.upsert(versions)

@@ -4,17 +4,23 @@ A job keeps its checkpoint inside its target folder. Starting it again on the sa
 where it stopped. No job sets a watermark, because a restatement counts however late it comes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from margenta.operators.joins import look_up
 from margenta.operators.versions import latest_per_key
+from margenta.schema import PRODUCT_LINE
 from margenta.session import set_defaults
-from margenta.sources.published import PublishedTable
+from margenta.sources.published import Changes, PublishedTable, Version
+
+# With this many writes, a table's smaller ones are merged, which bounds its version files.
+MOST_WRITES = 64
+BUCKETS_PER_YEAR = 16
 
 # State without a watermark grows with the keys, so it is kept on disk and saved as changes.
 STATE_SETTINGS = {
@@ -67,44 +73,76 @@ def has_batch(table: PublishedTable, batch_id: int) -> bool:
     return last == batch_id
 
 
-def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch's rows, unless they are there already."""
-    if not has_batch(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+def append_batch(table: PublishedTable, rows: DataFrame, **notes) -> None:
+    """Append to a table that gets a write from every micro-batch."""
+    table.append(rows, **notes)
+    table.merge_small_writes(MOST_WRITES)
+
+
+def year_and_bucket() -> Column:
+    """A partition number for dated rows, from the year and a hash of the product line."""
+    bucket = F.pmod(F.hash(*PRODUCT_LINE), F.lit(BUCKETS_PER_YEAR))
+    return F.col("ano").cast("bigint") * BUCKETS_PER_YEAR + bucket
 
 
 class KeyedTable:
     """A table that holds one current row per key.
 
     An upsert only appends, so it costs what the batch holds; reading picks each key's last row,
-    by ``order`` or else by arrival. The table is folded once its later writes outweigh the first,
-    which keeps both the reading overhead and the total rewriting within a constant factor.
+    by ``order`` or else by arrival. ``part``, an integer computed from the key, partitions the
+    table, so that a batch reads and folds only the partitions that it touches. A partition is
+    folded once its later writes outweigh the largest, which keeps both the reading overhead and
+    the total rewriting within a constant factor.
     """
 
     # Fewer writes are not worth folding, and more make too many small files.
-    FOLD_BETWEEN = (8, 256)
+    FOLD_BETWEEN = (8, MOST_WRITES)
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        part: Column | None = None,
+        pending: Changes | None = None,
     ) -> None:
-        self.table, self.keys, self.order = PublishedTable(spark, root), keys, (*order, "arrival")
+        self.table = PublishedTable(spark, root, [] if part is None else ["part"], pending)
+        self.keys, self.order, self.part = keys, (*order, "arrival"), part
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Add rows, at most one per key."""
-        arrival = F.lit(self.table.version.number).cast("bigint")
-        self.table.append(rows.withColumn("arrival", arrival), **notes)
-        first, *later = self.table.version.folders.values()
+        rows = rows.withColumn("arrival", F.lit(self.table.version.number).cast("bigint"))
+        if self.part is not None:
+            rows = rows.withColumn("part", self.part).hint("rebalance", "part")
+        self.table.append(rows, **notes)
         fewest, most = self.FOLD_BETWEEN
-        if len(later) >= most or (len(later) >= fewest and sum(later) >= first):
+        sizes = defaultdict(list)
+        for folder, size in self.table.version.folders.items():
+            sizes[folder.partition("/part=")[2]].append(size)
+        due = [part for part, own in sizes.items() if len(own) > fewest and sum(own) >= 2 * max(own)]
+        if due and self.part is None:
             self.table.replace(self._current(self.table.read()))
+        elif parts := list(map(int, due)):
+            folded = self._current(self._read_parts(parts)).hint("rebalance", "part")
+            self.table.replace_partitions(folded, parts)
+        self.table.merge_small_writes(most)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match it on its key columns."""
-        rows = self.table.read()
+        if among is None or self.part is None:
+            rows = self.table.read()
+        else:
+            rows = self._read_parts([part for (part,) in among.select(self.part).distinct().collect()])
         if among is not None:
             rows = look_up(rows, among, among.columns, "left_semi")
-        return self._current(rows).drop("arrival")
+        return self._current(rows).drop("arrival", "part")
+
+    def _read_parts(self, parts: Sequence[int]) -> DataFrame:
+        version, endings = self.table.version, tuple(f"/part={part}" for part in parts)
+        folders = {name: size for name, size in version.folders.items() if name.endswith(endings)}
+        return self.table.read(Version(0, version.schema, folders)).where(F.col("part").isin(parts))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        single_write = len(self.table.version.folders) <= 1
-        return rows if single_write else latest_per_key(rows, self.keys, self.order)
+        writes = {folder.partition("/")[0] for folder in self.table.version.folders}
+        return rows if len(writes) <= 1 else latest_per_key(rows, self.keys, self.order)

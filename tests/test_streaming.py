@@ -1,5 +1,6 @@
 """Streams reach the batch result, whatever the batches and wherever they are stopped."""
 
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -8,18 +9,21 @@ import pytest
 from margenta.jobs.etl import open_stage, refused_archives
 from margenta.jobs.staging import build_stage
 from margenta.schema import FEED, MONTH_COLUMNS, SALES_ACCOUNT, SALES_KEYS
+from margenta.sources.published import PublishedTable
 from margenta.sources.tables import SCHEMAS, stream_table
 from margenta.streaming import deliveries, feed, feed_sql
-from margenta.streaming.runner import KeyedTable, has_batch
+from margenta.streaming.runner import KeyedTable, append_batch, has_batch, year_and_bucket
 from tests.brute_force import accepted_rows, archive_rows, long_totals
 from tests.odd_data import START, export_of, zip_of
 from tests.support import (
     KEY,
     KEY_BYTES,
+    OTHER_KEY,
     arrow_table,
     assert_matches_sql,
     assert_rows,
     cost,
+    final_plan,
     frame,
     input_rows,
     sale,
@@ -91,6 +95,66 @@ def test_a_keyed_table_keeps_the_last_row_and_folds_its_writes(spark, tmp_path,
     assert len(table.table.version.folders) == 2
 
 
+def test_a_batch_reads_and_folds_only_the_partitions_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FOLD_BETWEEN", (2, 64))
+    keys, schema = ["ano", "negocio", "linea"], "ano int, negocio string, linea string, v int"
+    table = KeyedTable(spark, tmp_path, keys, part=year_and_bucket())
+    rows = [{"ano": 2020 + n % 3, "negocio": str(n), "linea": None, "v": 0} for n in range(12)]
+    table.upsert(frame(spark, rows, schema))
+    before = set(table.table.read().inputFiles())
+    for value in (1, 2):
+        table.upsert(frame(spark, [rows[0] | {"v": value}], schema))
+    assert len(before - set(table.table.read().inputFiles())) == 1 < len(before)
+    assert_rows(table.read(), [rows[0] | {"v": 2}, *rows[1:]])
+    one = table.read(among=frame(spark, rows[:1], schema).select(*keys))
+    assert len(one.inputFiles()) == 1 and re.search(r"PartitionFilters: \[[^]]*part", final_plan(one))
+
+
+def test_a_streamed_table_never_lists_many_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("margenta.streaming.runner.MOST_WRITES", 4)
+    for n in range(9):
+        append_batch(table := PublishedTable(spark, tmp_path), spark.range(n, n + 1), batch_id=n)
+    assert len(table.version.folders) < 4 and has_batch(table, 8)
+    assert_rows(table.read(), spark.range(9))
+
+
+def test_files_that_the_file_source_misses_are_staged_once(spark, tmp_path):
+    (source := tmp_path / "source").mkdir()
+    for wave, names in enumerate([["a.csv", "_b.csv", "_c=1.csv"], [".d.csv"]]):
+        for name in names:
+            (source / name).write_bytes(export_of([cost(1.0)]))
+        deliveries.ingest_exports(spark, source, tmp_path / "target").awaitTermination()
+        assert open_stage(spark, tmp_path / "target").ledger().count() == 3 + wave
+
+
+def test_staging_archives_with_a_wrong_key_first_loses_nothing(spark, tmp_path, fernet):
+    source, staging = tmp_path / "source", tmp_path / "staging"
+    source.mkdir()
+    first, second = (fernet.seal(zip_of(("a.csv", export_of([cost(x)])))) for x in (1.0, 2.0))
+    for name, token in {"a": first, "again": first, "_b": second, "empty": b""}.items():
+        (source / name).write_bytes(token)
+    for key in (OTHER_KEY, KEY, KEY):
+        deliveries.ingest_archives(spark, source, staging, key).awaitTermination()
+        (source / f"resent-{key}").write_bytes(second)
+    assert_rows(open_stage(spark, staging).ledger().select("vr_ene_sum"), [(1.0,), (2.0,)])
+    refused = refused_archives(spark, staging).read().select("path", "status")
+    assert_rows(refused, [(f"file:{source}/empty", "bad_token")])
+
+
+def test_tracking_sales_with_a_wrong_key_first_loses_nothing(spark, tmp_path, fernet):
+    sold, target = fernet.seal(zip_of(("a.csv", export_of([sale(-10.0)])))), tmp_path / "target"
+    for wave, (key, tokens) in enumerate([(OTHER_KEY, [sold, b"no token"]), (KEY, []), (KEY, [sold])]):
+        rows = [{"archive_id": 10 * wave + n, "content": token} for n, token in enumerate(tokens)]
+        if rows:
+            deliver(tmp_path, "sealed_archives", rows)
+        archives = stream_table(spark, tmp_path, "sealed_archives")
+        deliveries.track_sales(archives, target, key).awaitTermination()
+        totals = deliveries.running_sales(spark, target).read().select("total_mes")
+        assert_rows(totals, [(10.0,)] * 12 * (key == KEY))
+    refused = deliveries.sales_quarantine(spark, target).read().select("archive_id", "reason")
+    assert_rows(refused, [(1, "bad_token")])
+
+
 def staged_totals(rows, *keys):
     groups = defaultdict(list)
     for row in rows:
