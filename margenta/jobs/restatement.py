@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from margenta.operators.bloom import broadcast_filter, might_contain
 from margenta.operators.cleaning import fold_text_columns
-from margenta.operators.joins import join_on, look_up
+from margenta.operators.joins import fits_broadcast, join_on, look_up
 from margenta.operators.versions import latest_per_key
 from margenta.schema import LEDGER_COLUMNS, LINE_KEY
 from margenta.sources.published import PublishedTable
@@ -12,18 +13,28 @@ from margenta.sources.scratch import materialize, scratch_folder
 from margenta.sources.tables import read_ledger, read_table
 
 
+def _split_off_untouched(ledger: DataFrame, restated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ledger rows that are certainly not restated, and those that have to be joined to find out."""
+    if fits_broadcast(restated):
+        return ledger.where("false"), ledger
+    key = F.xxhash64(*LINE_KEY)
+    likely = might_contain(broadcast_filter(restated.select(key)), key)
+    return ledger.where(~likely), materialize(ledger.where(likely))
+
+
 def apply_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """The ledger with the newest version of each restated line in place of its staged rows.
 
-    ``origin`` says whether a row was ``kept``, ``replaced`` or ``added``. While the restated lines
-    are few, the ledger is only scanned, never shuffled.
+    ``origin`` says whether a row was ``kept``, ``replaced`` or ``added``. Untouched rows are only
+    scanned, not shuffled: the restated keys are broadcast or, if too many, a Bloom filter of them.
     """
     newest = materialize(latest_per_key(fold_text_columns(feed)))
     restated = newest.select(*LINE_KEY)
-    kept = look_up(ledger, restated, LINE_KEY, "left_anti").selectExpr(
+    untouched, candidates = _split_off_untouched(ledger, restated)
+    kept = untouched.unionByName(look_up(candidates, restated, LINE_KEY, "left_anti")).selectExpr(
         *LEDGER_COLUMNS, "'kept' AS origin", "bigint(NULL) AS change_id"
     )
-    staged = join_on(ledger.select(*LINE_KEY).distinct(), restated, LINE_KEY, "left_semi")
+    staged = join_on(candidates.select(*LINE_KEY).distinct(), restated, LINE_KEY, "left_semi")
     replaced = staged.withColumn("origin", F.lit("replaced"))
     applied = join_on(newest, replaced, LINE_KEY, "left").selectExpr(
         *LEDGER_COLUMNS, "coalesce(origin, 'added') AS origin", "change_id"

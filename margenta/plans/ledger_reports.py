@@ -61,7 +61,8 @@ def filter_ledger_rows(
 def ledger_query_wide_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All amounts per line, year and top account, each row with its ``position`` in key order."""
     keys = (*LINE_YEAR, "nivel1")
-    return number_rows(query_ledger(read_ledger(spark, data_dir), group_by=keys), keys).rows
+    numbered = number_rows(query_ledger(read_ledger(spark, data_dir), group_by=keys), keys)
+    return numbered.rows.orderBy("position")
 
 
 def ledger_query_long_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Saved reports: stored arguments of the general ledger query, checked and run together.
 
 The saved arguments are configuration and become expressions. All reports then share one scan of
-the ledger: each row is emitted once for every report whose filters it meets.
+the ledger, which skips what none of them covers. A row is emitted once for every report whose
+filters it meets, and reports with the same filters and keys are computed once.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from margenta.operators.filters import COMPARISONS, Filter, condition, typed_operand
@@ -87,18 +90,16 @@ def _report_rows(
     scans = [ledger.select(*columns).where("false")]
     for start in range(0, len(reports), REPORTS_PER_SCAN):
         batch = reports[start : start + REPORTS_PER_SCAN]
-        matches = [
-            F.when(condition(LEDGER, report.filters), F.expr(f"{report.spec_id}L"))
-            for report in batch
-        ]
+        covers = {report.spec_id: condition(LEDGER, report.filters) for report in batch}
+        matches = [F.when(covered, F.expr(f"{spec_id}L")) for spec_id, covered in covers.items()]
         values = " ".join(
             f"WHEN {report.spec_id}L THEN CAST(array("
             f"{', '.join(f'string({key})' for key in report.group_keys)}) AS array<string>)"
             for report in batch
         )
         scans.append(
-            ledger.withColumn("spec_id", F.explode(F.array(*matches)))
-            .where("spec_id IS NOT NULL")
+            ledger.where(reduce(or_, covers.values()))
+            .withColumn("spec_id", F.explode(F.array_compact(F.array(*matches))))
             .selectExpr(
                 "spec_id", f"CASE spec_id {values} END AS group_values", "1 AS covered", *columns
             )
@@ -106,17 +107,31 @@ def _report_rows(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans, placeholders)
 
 
+def _report_groups(
+    ledger: DataFrame, reports: Sequence[SavedReport], columns: Sequence[str], *totals: Column
+) -> DataFrame:
+    """``spec_id``, ``group_values`` and the totals of the columns, per group of every report."""
+    alike = defaultdict(list)
+    for report in reports:
+        alike[frozenset(report.filters), report.group_keys].append(report)
+    rows = _report_rows(ledger, [same[0] for same in alike.values()], columns)
+    groups = rows.groupBy("spec_id", "group_values").agg(*totals)
+    owners = F.array("spec_id")
+    for first, *others in alike.values():
+        if others:
+            ids = F.lit([report.spec_id for report in (first, *others)])
+            owners = F.when(F.col("spec_id") == first.spec_id, ids).otherwise(owners)
+    return groups.withColumn("spec_id", F.explode(owners))
+
+
 def run_reports(ledger: DataFrame, reports: Sequence[SavedReport]) -> DataFrame:
     """The long result of every valid report. Invalid ones are skipped and logged."""
     valid = [report for report in reports if report.status == "ok"]
     skipped = {report.spec_id: report.status for report in reports if report.status != "ok"}
     if skipped:
         log.warning("skipped saved reports: %s", skipped)
-    totals = (
-        _report_rows(ledger, valid, [*MONTH_COLUMNS, *QUARTER_COLUMNS])
-        .groupBy("spec_id", "group_values")
-        .agg(*amount_totals(AMOUNTS))
-    )
+    amounts = [*MONTH_COLUMNS, *QUARTER_COLUMNS]
+    totals = _report_groups(ledger, valid, amounts, *amount_totals(AMOUNTS))
     with_quarters = F.col("spec_id").isin([report.spec_id for report in valid if report.quarters])
     with_annual = F.col("spec_id").isin([report.spec_id for report in valid if report.annual])
     return (
@@ -129,11 +144,7 @@ def run_reports(ledger: DataFrame, reports: Sequence[SavedReport]) -> DataFrame:
 def size_reports(ledger: DataFrame, reports: Sequence[SavedReport]) -> DataFrame:
     """Dry run: each report's status and, if it is valid, the rows and groups it would cover."""
     valid = [report for report in reports if report.status == "ok"]
-    groups = (
-        _report_rows(ledger, valid, [])
-        .groupBy("spec_id", "group_values")
-        .agg(F.expr("sum(covered) AS covered"))
-    )
+    groups = _report_groups(ledger, valid, [], F.expr("sum(covered) AS covered"))
     statuses = small_table(
         ledger.sparkSession,
         [(report.spec_id, report.status) for report in reports],

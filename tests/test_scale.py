@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from margenta.jobs.loading import append_long
 from margenta.jobs.restatement import apply_feed
+from margenta.jobs.staging import stage_exports
 from margenta.models.sampling import draw_sample
 from margenta.models.seasonality import fill_missing_months
-from margenta.plans.ledger_reports import filter_ledger_rows, month_slice
-from margenta.plans.saved import saved_reports
+from margenta.operators.filters import Filter
+from margenta.operators.joins import look_up
+from margenta.plans.ledger_reports import filter_ledger_rows, ledger_query_wide_sorted, month_slice
+from margenta.plans.saved import SavedReport, run_reports, saved_reports
 from margenta.plans.shares import cost_share_by_business_line
 from margenta.plans.structure import drill_down_cost, largest_accounts
 from margenta.quality.exports import find_resent
@@ -21,7 +24,7 @@ from margenta.sources.exports import parse_exports
 from margenta.sources.files import read_files, write_files
 from margenta.sources.scratch import materialize
 from margenta.sources.serving import ServingStore
-from margenta.sources.tables import read_table
+from margenta.sources.tables import read_ledger, read_table
 from tests.support import assert_rows, cost, final_plan, frame, sample_dir
 
 # The JVM interprets a method with more bytes of code than this instead of compiling it.
@@ -56,6 +59,48 @@ def test_saved_reports_share_one_scan(spark):
     assert final_plan(saved_reports(spark, sample_dir("sf0.001"))).count("FileScan") == 1
 
 
+def test_saved_reports_that_all_filter_prune_the_scan(spark, full_plans):
+    reports = [SavedReport(n, "ok", (Filter("ano", "=", 2020 + n % 2),)) for n in range(3)]
+    result = run_reports(read_ledger(spark, sample_dir("sf0.001")), reports)
+    assert "PushedFilters: [Or(EqualTo(ano,2020),EqualTo(ano,2021))]" in final_plan(result)
+    assert_rows(*(result.where(f"spec_id = {n}").drop("spec_id") for n in (0, 2)))
+
+
+def test_a_year_filter_prunes_the_stage(spark, full_plans):
+    plan = final_plan(stage_exports(spark, sample_dir("sf0.001")).where("ano = 2024"))
+    assert re.search(r"PartitionFilters: \[[^]]*ano#\d+ = 2024", plan)
+
+
+def test_the_sorted_report_comes_in_order_from_many_ranges(spark, many_ranges):
+    positions = [row.position for row in ledger_query_wide_sorted(spark, sample_dir()).collect()]
+    assert positions == list(range(1, len(positions) + 1))
+
+
+def test_without_broadcasts_a_merge_shuffles_only_likely_restated_rows(spark, settings):
+    ledger, feed = (read_table(spark, sample_dir(), name) for name in ("ledger", "ledger_feed"))
+    expected = apply_feed(ledger, feed).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    merged = apply_feed(ledger, feed)
+    assert_rows(merged, expected)
+    before, _, after = final_plan(merged).partition("ledger.parquet")
+    assert "Exchange" not in before and "ledger.parquet" not in after
+
+
+def test_a_key_with_three_percent_of_the_rows_is_split(spark, settings):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("IF(id % 33 = 0, 0, id) AS key")
+    table = materialize(rows.distinct())
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 100,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
+    tasks = look_up(rows, table, ["key"], "inner").select(F.spark_partition_id())
+    sizes = Counter(tasks.toArrow()[0].to_pylist())
+    assert sizes.total() == 100_000 and max(sizes.values()) < 1500
+
+
 def test_the_parser_stays_small_enough_to_be_compiled(spark, capsys):
     parse_exports(read_table(spark, sample_dir("sf0.001"), "export_files")).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
@@ -75,7 +120,7 @@ def hot_ledger(spark):
         "vr_feb_sum": F.col("id").cast("double"),
     }
     rows = template.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
-    return materialize(rows.withColumns(varied).drop("id").repartition(4))
+    return materialize(rows.withColumns(varied).drop("id").repartition(8))
 
 
 HOT_JOINS = {
@@ -95,6 +140,7 @@ def test_a_hot_key_is_spread_without_adaptive_help(hot_ledger, settings, job):
     settings(
         {
             "spark.sql.shuffle.partitions": 32,
+            "spark.sql.files.openCostInBytes": 2**27,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.enabled": False,
         }
