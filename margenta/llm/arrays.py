@@ -63,7 +63,9 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Ragged data as an Arrow column with the raw bytes of each row."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def raw_values(column: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +131,9 @@ def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Lower-case A-Z and split at the ASCII ``separators``, which include all white space."""
-    folding = bytes(range(256)).lower().translate(bytes.maketrans(separators, b" " * len(separators)))
+    folding = bytes(range(256)).lower().translate(
+        bytes.maketrans(separators, b" " * len(separators))
+    )
     raw, text_bounds = raw_values(pc.binary_replace_slice(texts, 0, 0, " "))
     data = raw.tobytes().translate(folding) + b" " * 8
     inside = np.frombuffer(data, np.uint8) != ord(" ")

@@ -95,7 +95,9 @@ def _probe(widths: Sequence[int], prefixes: Broadcast, reach: int, batches: Batc
             for shingle, at, first, end in found.tolist()
         ]
         by_row = list_array(pa.array(probes, _PROBE), np.searchsorted(places, words.bounds))
-        counted = batch.drop_columns("text").append_column("n_words", pa.array(np.diff(words.bounds)))
+        counted = batch.drop_columns("text").append_column(
+            "n_words", pa.array(np.diff(words.bounds))
+        )
         yield counted.append_column("probes", by_row)
 
 

@@ -24,7 +24,9 @@ def count_up(stop: Column, step: int = 1) -> Column:
 
 def _sums_from(first: Column, numbers: Column) -> Column:
     return F.aggregate(
-        numbers, F.array(first), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one)
+        numbers, F.array(first), lambda sums, one: F.array_append(
+            sums, F.element_at(sums, -1) + one
+        )
     )
 
 
@@ -35,11 +37,15 @@ def running_sums(numbers: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
         before = F.slice(_sums_from(F.lit(0), totals), 1, F.size(blocks))
         return F.flatten(
-            F.zip_with(before, blocks, lambda sum_, block: F.slice(_sums_from(sum_, block), 2, _BLOCK))
+            F.zip_with(
+                before, blocks, lambda sum_, block: F.slice(_sums_from(sum_, block), 2, _BLOCK)
+            )
         )
 
     def cut(whole: Column) -> Column:
-        return F.transform(count_up(F.size(whole), _BLOCK), lambda at: F.slice(whole, at + 1, _BLOCK))
+        return F.transform(
+            count_up(F.size(whole), _BLOCK), lambda at: F.slice(whole, at + 1, _BLOCK)
+        )
 
     return let(let(numbers, cut), join_blocks)
 

@@ -43,13 +43,16 @@ class Ftrl:
         weights = shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
         return np.where(coordinates == 0, weights, np.maximum(weights, 0))
 
-    def update(self, state: np.ndarray, present: np.ndarray, values: np.ndarray, label: int) -> None:
+    def update(
+        self, state: np.ndarray, present: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Learn, in place, from an example that has these values at the ``present`` coordinates."""
         z, n = state[:, present]
         weights = self.weights(present, z, n)
         gradient = (sigmoid(weights @ values) - label) * values
         grown = n + gradient**2
-        state[:, present] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights, grown
+        slowdown = (np.sqrt(grown) - np.sqrt(n)) / self.alpha
+        state[:, present] = z + gradient - slowdown * weights, grown
 
     def _epoch(self, shards: DataFrame, values: np.ndarray, state: np.ndarray) -> None:
         start = shards.sparkSession.sparkContext.broadcast((values, state))
@@ -58,7 +61,9 @@ class Ftrl:
             scales, local = start.value[0], start.value[1].copy()
             shard = shard.sort_by("order")
             coordinates, bounds = raw_values(shard["present"].combine_chunks(), "<i4")
-            for (first, end), label in zip(pairwise(bounds), shard["label"].to_pylist(), strict=True):
+            for (first, end), label in zip(
+                pairwise(bounds), shard["label"].to_pylist(), strict=True
+            ):
                 self.update(local, coordinates[first:end], scales[coordinates[first:end]], label)
             touched = np.unique(coordinates)
             return pa.table({"coordinate": touched, "z": local[0, touched], "n": local[1, touched]})

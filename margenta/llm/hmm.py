@@ -53,7 +53,7 @@ class HiddenMarkovModel:
     def from_counts(cls, counts: np.ndarray, prior_tokens: float) -> Self:
         """The maximization step, on ``stacked`` expected counts.
 
-        Each state also gets ``prior_tokens`` drawn from the unigram model, so nothing is impossible.
+        Each state also gets ``prior_tokens`` from the unigram model, so nothing is impossible.
         """
         starts, transitions, emissions = np.split(counts, [2, 2 + counts.shape[1]])
         unigram = _normalized(emissions.sum(axis=1, keepdims=True) + 1, 0)
@@ -86,14 +86,18 @@ class HiddenMarkovModel:
         logs[places] = np.log10(scales)
         return np.add.reduceat(logs, bounds[:-1])
 
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, continues: np.ndarray) -> Self:
+    def expected_counts(
+        self, symbols: np.ndarray, bounds: np.ndarray, continues: np.ndarray
+    ) -> Self:
         """The expectation step of Baum-Welch: a forward and a backward pass over the sequences."""
         order, places, steps = _time_major(bounds)
         laid_out, kinds = symbols[places].astype(np.intp), continues[order].astype(np.intp)
         emitted, ones = self.emissions.take(laid_out, axis=0), np.ones(len(self.transitions))
         belief, predicted = np.empty_like(emitted), self.starts[kinds]
         for step in steps:
-            forward = np.multiply(emitted[step], predicted[: step.stop - step.start], out=belief[step])
+            forward = np.multiply(
+                emitted[step], predicted[: step.stop - step.start], out=belief[step]
+            )
             rescale = 1 / (forward @ ones)[:, None]
             forward *= rescale
             emitted[step] *= rescale

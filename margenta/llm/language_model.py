@@ -71,7 +71,7 @@ class Vocabulary:
     """The commonest tokens, most frequent first, and totals over all the others.
 
     The first ``n_own`` tokens are symbols of their own, numbered after the word classes.
-    ``class_sizes`` holds, per class, the count plus one of every other word, and one for a new word.
+    ``class_sizes`` sums, per class, the count plus one of every other word and of a new word.
     """
 
     tokens: pa.Array
@@ -101,7 +101,9 @@ def _count_tokens(batches: Batches) -> Batches:
     for batch in slices(batches, 4 * _SLICE_BYTES):
         tokens = _Tokens.of(batch["text"])
         uses = np.bincount(tokens.places)
-        yield pa.record_batch({"token": tokens.distinct, "word_class": tokens.classes(), "uses": uses})
+        yield pa.record_batch(
+            {"token": tokens.distinct, "word_class": tokens.classes(), "uses": uses}
+        )
 
 
 def _choose_vocabulary(counts: DataFrame, max_symbols: int, max_listed: int) -> Vocabulary:
@@ -152,7 +154,8 @@ def _reestimate(segments: DataFrame, hmm: HiddenMarkovModel) -> HiddenMarkovMode
     states = [f"state_{state}" for state in range(counts.shape[1])]
     schema = ", ".join(["row long", *(f"{state} float" for state in states)])
     model = segments.sparkSession.sparkContext.broadcast(hmm)
-    summed = segments.mapInArrow(partial(_expect, model), schema).groupBy("row").sum(*states).toArrow()
+    expected = segments.mapInArrow(partial(_expect, model), schema)
+    summed = expected.groupBy("row").sum(*states).toArrow()
     model.destroy()
     rows, *columns = (column.to_numpy() for column in summed.columns)
     counts[rows] = np.stack(columns, axis=1)
@@ -203,7 +206,9 @@ def _score(model: Broadcast, batches: Batches) -> Batches:
         in_class = log_counts - np.log10(vocabulary.class_sizes[symbols % WORD_CLASSES])
         n_known, log_count, spelling = (
             np.add.reduceat(values[tokens.places], tokens.bounds[:-1])
-            for values in (np.sign(counts), log_counts, np.where(symbols < WORD_CLASSES, in_class, 0))
+            for values in (
+                np.sign(counts), log_counts, np.where(symbols < WORD_CLASSES, in_class, 0)
+            )
         )
         n_tokens = np.diff(tokens.bounds)
         unlisted = tokens.distinct.take(tokens.places[(counts == 0)[tokens.places]])
@@ -236,7 +241,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     # Both scores have a factor of (count + 1) for each unlisted word, which the join supplies.
     rare = (
-        look_up(scored.selectExpr("row", "explode(unlisted) AS token"), model.counts, ["token"], "inner")
+        look_up(
+            scored.selectExpr("row", "explode(unlisted) AS token"), model.counts, ["token"], "inner"
+        )
         .groupBy("row")
         .agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(uses + 1)) AS log_rare"))
     )

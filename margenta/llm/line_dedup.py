@@ -61,7 +61,9 @@ def _seen_again(expected: int, batches: Batches) -> Batches:
 
 def _twice_seen(texts: DataFrame, min_length: int, max_bytes: int) -> Broadcast:
     hashes, total = materialize_counting(
-        texts.select("text").mapInArrow(partial(_hash_lines, min_length), "hash long, repeated boolean")
+        texts.select("text").mapInArrow(
+            partial(_hash_lines, min_length), "hash long, repeated boolean"
+        )
     )
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, total // _HASHES_PER_SHARD + 1)

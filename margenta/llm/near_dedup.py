@@ -99,8 +99,12 @@ def _confirm(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _band_stars(nodes: DataFrame) -> DataFrame:
     """``(bucket, node, centre, members)`` for every member of a bucket but its centre."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
-    return materialize(look_up(members, materialize(centres.where("members > 1")), ["bucket"], "inner"))
+    centres = members.groupBy("bucket").agg(
+        F.min("node").alias("centre"), F.count("*").alias("members")
+    )
+    return materialize(
+        look_up(members, materialize(centres.where("members > 1")), ["bucket"], "inner")
+    )
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -128,7 +132,9 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     it share at most ``size - lead``, so the partner can have no more than ``reach`` shingles.
     """
     listed = sets.mapInArrow(_list_shingles, "node long, root long, shingles array<long>")
-    held = listed.selectExpr("node", "root", "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = listed.selectExpr(
+        "node", "root", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
     # Shingles with the same holders would make the same bucket, so it is named after those.
     bucket = "if(min(root) < max(root), bit_xor(xxhash64(node)), NULL) AS bucket"
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr(bucket))
@@ -195,11 +201,16 @@ def _components(texts: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     unsettled, any_left = materialize_counting(_unsettled(stars, roots))
     if not any_left:
         return roots
-    return _settle(_rare_shingle_buckets(unsettled.join(sets, "node"), percent), sets, roots, percent)
+    return _settle(
+        _rare_shingle_buckets(unsettled.join(sets, "node"), percent), sets, roots, percent
+    )
 
 
 def find_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, banding: Banding = Banding()
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    banding: Banding = Banding(),
 ) -> DataFrame:
     """A stored table of ``(doc_id, text_hash, n_shingles, component_id, is_first)`` for every row.
 

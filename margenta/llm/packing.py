@@ -63,7 +63,7 @@ class OpenWindows:
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
-    """``(window, offset)`` of each piece in turn. A window is named after the piece that opens it."""
+    """``(window, offset)`` of each piece in turn. A window is named after its first piece."""
     windows, places = OpenWindows(capacity), []
     for piece, length in enumerate(lengths):
         window, room = windows.take(length) or (piece, capacity)

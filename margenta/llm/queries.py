@@ -54,7 +54,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of words, symbols and repeats, and the quality rules that it breaks."""
+    """Each document's counts of words, symbols and repeats, and the rules that it breaks."""
     basic = F.lit([TOO_SHORT.name, REPETITIVE.name])
     return judge_quality(read_documents(spark, data_dir)).select(
         "doc_id",
@@ -72,7 +72,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and whether it stands for it."""
     found = find_near_duplicates(read_documents(spark, data_dir), shingle_words=4)
-    return found.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+    return found.selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = texts_of(read_documents(spark, data_dir))
     counted = texts.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
     cleaned = remove_lines(counted, find_repeated_lines(texts, keep="last"), count_as="n_dropped")
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic, learnt from three in four of the labels."""
     documents, held_out = texts_of(read_documents(spark, data_dir)), in_fold(4, 2)
     model = train_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(spark, model).alias("score"))
+    scored = documents.select(
+        "doc_id", held_out.alias("held_out"), toxicity(spark, model).alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 

@@ -30,19 +30,26 @@ def quote_passages(text: Column) -> Column:
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        return F.struct(
+            level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body")
+        )
 
     def group(lines: Column) -> Column:
         def level_at(number: Column) -> Column:
             return F.coalesce(F.get(lines, number)["level"], F.lit(-1))
 
         def passage(start: Column, end: Column) -> Column:
-            introduces = (level_at(end) > level_at(start)) & lines[end - 1]["body"].rlike(_ATTRIBUTION)
+            goes_deeper = level_at(end) > level_at(start)
+            introduces = goes_deeper & lines[end - 1]["body"].rlike(_ATTRIBUTION)
             own = F.slice(lines, start + 1, end - start - introduces.cast("int"))
-            return F.struct(level_at(start).alias("level"), F.concat_ws("\n", own["body"]).alias("body"))
+            return F.struct(
+                level_at(start).alias("level"), F.concat_ws("\n", own["body"]).alias("body")
+            )
 
         def between(edges: Column) -> Column:
-            return F.transform(count_up(F.size(edges) - 1), lambda at: passage(edges[at], edges[at + 1]))
+            return F.transform(
+                count_up(F.size(edges) - 1), lambda at: passage(edges[at], edges[at + 1])
+            )
 
         numbers = count_up(F.size(lines) + 1)
         return let(F.filter(numbers, lambda at: level_at(at) != level_at(at - 1)), between)
@@ -86,7 +93,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
     """``(conv_id, message, parent)`` of each message that quotes an earlier one."""
     sentences = parsed.where("message.turn IS NOT NULL").select(*_MESSAGE, F.inline("sentences"))
     originals = materialize(
-        sentences.where("level = 0").groupBy("conv_id", "hash").agg(F.min("message").alias("parent"))
+        sentences.where("level = 0").groupBy("conv_id", "hash").agg(
+            F.min("message").alias("parent")
+        )
     )
     return materialize(
         look_up(sentences.where("level > 0"), originals, ["conv_id", "hash"], "inner")
@@ -109,7 +118,9 @@ def _chains(parents: DataFrame) -> DataFrame:
     )
     chains, moving = materialize_counting(first_replies.withColumn("moving", F.lit(True)))
     while moving:
-        ahead = chains.selectExpr("conv_id", "message AS head", "struct(head, position, moving) AS next")
+        ahead = chains.selectExpr(
+            "conv_id", "message AS head", "struct(head, position, moving) AS next"
+        )
         chains = chains.where("NOT moving").unionByName(
             join_on(chains.where("moving"), ahead, ["conv_id", "head"], "left").selectExpr(
                 *_MESSAGE,

@@ -106,11 +106,12 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
             lost = F.when(at >= window, gain[counts[leaving] - 1]).otherwise(0.0)
             won = gain[counts[entering] - (entering == leaving).cast("int")]
             total = state["total"] - lost + won
+
+            def recount(count: Column, code: Column) -> Column:
+                return count + (code == entering).cast("int") - (code == leaving).cast("int")
+
             return F.struct(
-                F.transform(
-                    counts,
-                    lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
-                ).alias("counts"),
+                F.transform(counts, recount).alias("counts"),
                 total.alias("total"),
                 F.when(at >= window - 1, F.least(state["lowest"], total)).alias("lowest"),
             )

@@ -106,7 +106,9 @@ def _leaves(region: str, encoder: ChunkEncoder) -> np.ndarray:
     return np.array([list(map(len, parts)), encoder.count(parts)]).T
 
 
-def _edit(text: str, stored: bytes | None, edits: Sequence[dict | None], encoder: ChunkEncoder) -> tuple:
+def _edit(
+    text: str, stored: bytes | None, edits: Sequence[dict | None], encoder: ChunkEncoder
+) -> tuple:
     """The edited text, its count and tree, and how many characters had to be encoded."""
     tree, encoded = stored and SegmentTree.from_bytes(stored), 0
     if not tree or tree.total(_CHARS) != len(text):
@@ -170,7 +172,9 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
         batches = (pa.record_batch(list(batch), ["text", "tree", "edits"]) for batch in columns)
         for batch in slices(batches):
             rows = batch.to_pylist()
-            yield pa.array([_edit(r["text"], r["tree"], r["edits"] or [], encoder) for r in rows], _EDITED)
+            yield pa.array(
+                [_edit(r["text"], r["tree"], r["edits"] or [], encoder) for r in rows], _EDITED
+            )
 
     edited = edit(F.make_valid_utf8(whole_text()), "token_tree", edits.cast(EDITS))
     return _with_fields(counted, edited, _EDITED)

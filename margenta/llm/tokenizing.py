@@ -60,7 +60,7 @@ def _borders(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Chunks:
-    """Encoded texts. Chunk ``i`` is ``data[cuts[i]:cuts[i + 1]]``, the distinct one ``kinds[i]``."""
+    """Encoded texts. Chunk ``i`` is ``data[cuts[i]:cuts[i + 1]]``, and of kind ``kinds[i]``."""
 
     data: np.ndarray
     cuts: np.ndarray
@@ -113,5 +113,7 @@ class ChunkEncoder:
         cuts = np.sort(np.concatenate([_borders(data), bounds], dtype=np.int32), kind="stable")
         cuts = cuts[run_starts(cuts)]
         coded = binary_array(data, cuts).dictionary_encode()
-        kinds, text_bounds = coded.indices.to_numpy(), np.searchsorted(cuts, bounds.astype(np.int32))
+        kinds, text_bounds = coded.indices.to_numpy(), np.searchsorted(
+            cuts, bounds.astype(np.int32)
+        )
         return Chunks(data, cuts, kinds, text_bounds, *self._encode_distinct(coded.dictionary))

@@ -140,7 +140,9 @@ def _feature_values(
     examples: DataFrame, features: np.ndarray, in_toxic: np.ndarray, rate: float
 ) -> np.ndarray:
     """Each coordinate's value: the square of how far it lifts the toxic rate towards one."""
-    counted = examples.select("present").mapInArrow(_count_coordinates, "coordinate int, texts long")
+    counted = examples.select("present").mapInArrow(
+        _count_coordinates, "coordinate int, texts long"
+    )
     coordinates, counts = counted.groupBy("coordinate").sum("texts").toArrow().columns
     in_all = np.bincount(coordinates, counts, len(features) + 1)[1:]
     lift = np.maximum((in_toxic + 2 * rate) / (in_all + 2) - rate, 0) / (1 - rate)
@@ -206,6 +208,8 @@ def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
     return score(F.lower(whole_text()))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns and repeats, whose ``toxicity`` is below the threshold."""
     return documents.where(toxicity(documents.sparkSession, model) < threshold)

@@ -54,8 +54,11 @@ def unigram_scores(rows: list[dict]) -> list[tuple]:
 
 
 def known_secrets(text: str | None) -> list[str]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     found = [
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(kinds)
@@ -95,7 +98,9 @@ def near_duplicates(rows: list[dict], width: int, percent: int = 80) -> list[tup
                 for member in (merged := groups[i] | groups[j]):
                     groups[member] = merged
     names = [min({rows[at]["doc_id"] for at in group} - {None}, default=None) for group in groups]
-    return [(row["doc_id"], len(own), name) for row, own, name in zip(rows, sets, names, strict=True)]
+    return [
+        (row["doc_id"], len(own), name) for row, own, name in zip(rows, sets, names, strict=True)
+    ]
 
 
 def kept_lines(rows: list[dict], keeper=max) -> list[list[str]]:

@@ -16,7 +16,9 @@ CLASHING = (
     "decision", "computed", "key", "row", "node", "size", "lines", "spans", "score", "label",
     "text_hash", "n_words", "n_tokens", "kept", "length", "offset", "message", "odd.name",
 )
-DOCUMENTS = "doc_id long, text string, n_chars long, " + ", ".join(f"`{c}` string" for c in CLASHING)
+DOCUMENTS = "doc_id long, text string, n_chars long, " + ", ".join(
+    f"`{c}` string" for c in CLASHING
+)
 BENCHMARK = "item_id long, text string, window string"
 LABELS = "doc_id long, toxic int, text string"
 
@@ -27,7 +29,9 @@ INSULT = "zorblat"
 def words(seed: int, count: int) -> list[str]:
     """Invented words, which two seeds hardly ever share."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(4, 11))) for _ in range(count)]
+    return [
+        "".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(4, 11))) for _ in range(count)
+    ]
 
 
 def prose(seed: int, count: int) -> str:
@@ -38,7 +42,9 @@ def document_rows(texts: Iterable) -> list[dict]:
     """Rows from ``(doc_id, text)`` pairs, or from texts that are then numbered from 0."""
     pairs = (each if isinstance(each, tuple) else (at, each) for at, each in enumerate(texts))
     extra = dict.fromkeys(CLASHING, "extra")
-    return [{"doc_id": key, "text": text, "n_chars": len(text or ""), **extra} for key, text in pairs]
+    return [
+        {"doc_id": key, "text": text, "n_chars": len(text or ""), **extra} for key, text in pairs
+    ]
 
 
 def documents(spark: SparkSession, texts: Iterable) -> DataFrame:

@@ -17,9 +17,13 @@ def test_texts_of_two_words_only_where_every_prefix_is_hot(spark, many_ranges, s
     draw = random.Random(0)
     texts = [" ".join(draw.choices("ab", k=draw.randint(0, 90))) for _ in range(120)]
     items = [{"item_id": n, "text": " ".join(draw.choices("ab", k=n))} for n in range(7, 30)]
-    found = find_contamination(documents(spark, texts), frame(spark, items, BENCHMARK), rows_per_salt=50)
+    found = find_contamination(
+        documents(spark, texts), frame(spark, items, BENCHMARK), rows_per_salt=50
+    )
     expected = brute_force.contamination(document_rows(texts), items)
-    assert_rows(found.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)"), [r[:4] for r in expected])
+    assert_rows(
+        found.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)"), [r[:4] for r in expected]
+    )
 
 
 def test_a_twentieth_of_the_words_is_enough_and_twelve_in_a_row_are_not(spark):

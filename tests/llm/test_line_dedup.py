@@ -20,7 +20,9 @@ def test_kept_texts_equal_brute_force(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("filter_bytes", [8, 2**20])
-def test_the_first_holder_keeps_a_line_whatever_the_size_of_the_filter(spark, settings, filter_bytes):
+def test_the_first_holder_keeps_a_line_whatever_the_size_of_the_filter(
+    spark, settings, filter_bytes
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     corpus, rows = documents(spark, ODD_TEXTS), document_rows(ODD_TEXTS)
     expected = [

@@ -21,7 +21,9 @@ def assert_exact(spark, texts, width):
 
 def test_groups_equal_brute_force(spark, corpus_dir):
     expected = brute_force.near_duplicates(input_rows(corpus_dir, "documents"), 4)
-    assert_rows(near_duplicate_groups(spark, corpus_dir), [(*row, row[0] == row[2]) for row in expected])
+    assert_rows(
+        near_duplicate_groups(spark, corpus_dir), [(*row, row[0] == row[2]) for row in expected]
+    )
 
 
 @pytest.mark.parametrize("size", [6, 60, 3000])

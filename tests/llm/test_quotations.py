@@ -57,8 +57,16 @@ def test_a_forked_thread_becomes_two_conversations_without_quotes(spark):
 
 def test_a_large_reply_tree_is_restored_from_its_quotes(spark, many_ranges, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    draw, own = random.Random(0), [f"{prose(turn, 12)}. {prose(-turn - 999, 5)}!" for turn in range(300)]
-    parents = [None, *(turn - 1 if turn < 70 else draw.choice([0, draw.randrange(turn)]) for turn in range(1, 300))]
+    draw, own = random.Random(0), [
+        f"{prose(turn, 12)}. {prose(-turn - 999, 5)}!" for turn in range(300)
+    ]
+    parents = [
+        None,
+        *(
+            turn - 1 if turn < 70 else draw.choice([0, draw.randrange(turn)])
+            for turn in range(1, 300)
+        ),
+    ]
     rows, places, expected = [], {}, []
     for turn, parent in enumerate(parents):
         text = own[turn]
@@ -70,7 +78,9 @@ def test_a_large_reply_tree_is_restored_from_its_quotes(spark, many_ranges, sett
         rows.append((7, turn, "user", text))
         expected.append((*places[turn], turn, parent, own[turn]))
     linked = link_quotations(messages(spark, rows).repartition(3))
-    assert_rows(linked.selectExpr("head.turn AS first", "position", "turn", "parent_turn", "text"), expected)
+    assert_rows(
+        linked.selectExpr("head.turn AS first", "position", "turn", "parent_turn", "text"), expected
+    )
     parts = records(format_chats(linked, max_messages=32).where("first_turn = 0").orderBy("part"))
     assert [part["turns"] for part in parts[:2]] == [list(range(32)), list(range(32, 64))]
 
@@ -98,7 +108,9 @@ def test_nulls_repeats_ties_and_lost_parents(spark):
         (0, None, long),
         (1, 0, ""),
     ]
-    assert_rows(link_quotations(messages(spark, rows)).select("turn", "parent_turn", "text"), expected)
+    assert_rows(
+        link_quotations(messages(spark, rows)).select("turn", "parent_turn", "text"), expected
+    )
 
 
 def test_no_messages_give_no_conversations(spark):

@@ -27,7 +27,9 @@ def test_known_forms_equal_brute_force_and_stay_among_all_spans(spark, corpus_di
     expected = []
     for row in input_rows(corpus_dir, "documents"):
         spans = brute_force.known_secrets(row["text"])
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [
+            sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")
+        ]
         expected.append((row["doc_id"], *counts, brute_force.sha256(",".join(spans)), spans))
     found = records(secret_spans(spark, corpus_dir))
     for row in found:
@@ -37,8 +39,12 @@ def test_known_forms_equal_brute_force_and_stay_among_all_spans(spark, corpus_di
 
 def test_incremental_entropy_equals_that_of_the_best_window(spark):
     draw = random.Random(0)
-    texts = ["".join(draw.choices("abcdefgh"[:n], k=draw.randint(6, 90))) for n in [*range(1, 9)] * 4]
-    measured = documents(spark, texts).orderBy("doc_id").select(peak_entropy(F.col("text"), "abcdefgh", 6))
+    texts = [
+        "".join(draw.choices("abcdefgh"[:n], k=draw.randint(6, 90))) for n in [*range(1, 9)] * 4
+    ]
+    measured = documents(spark, texts).orderBy("doc_id").select(
+        peak_entropy(F.col("text"), "abcdefgh", 6)
+    )
     best = [max(map(brute_force.entropy, brute_force.windows(text, 6))) for text in texts]
     assert [bits for (bits,) in measured.collect()] == pytest.approx(best, abs=1e-9)
 
@@ -68,7 +74,9 @@ def test_nearly_all_random_keys_are_found(spark):
 
 
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
-    texts = [f"sha256-{RANDOM_BASE64}", f"{RANDOM_BASE64}EXAMPLE", "password=example", RANDOM_BASE64]
+    texts = [
+        f"sha256-{RANDOM_BASE64}", f"{RANDOM_BASE64}EXAMPLE", "password=example", RANDOM_BASE64
+    ]
     assert list(map(len, spans_of(spark, texts))) == [0, 0, 1, 1]
     assert list(map(len, spans_of(spark, texts, allow_list=["^q7.*a0$"]))) == [1, 1, 1, 0]
 

@@ -31,7 +31,9 @@ def test_every_row_gets_a_probability(spark, corpus_dir):
     ids = [row["doc_id"] for row in input_rows(corpus_dir, "documents")]
     expected = [(key, brute_force.in_fold(key, 4)) for key in ids]
     assert_rows([(row["doc_id"], row["held_out"]) for row in scores], expected)
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scores)
+    assert all(
+        0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scores
+    )
 
 
 def test_held_out_documents_are_classified_well(spark):
