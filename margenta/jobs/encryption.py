@@ -81,7 +81,8 @@ def rotate_key(
     folder = target_folder(archives.sparkSession, target)
 
     def rotate(archive: dict) -> list[dict]:
-        path, digest = file_path(folder, archive["archive_id"], archive["file_name"]), hashlib.sha256()
+        path = file_path(folder, archive["archive_id"], archive["file_name"])
+        digest = hashlib.sha256()
 
         def digested(plain: SealedFile) -> Iterator[bytes]:
             for chunk in plain.chunks():
@@ -95,7 +96,9 @@ def rotate_key(
             return [{"status": "bad_token", "path": None, "length": None}]
         return [{"status": "rotated", "path": path, "length": length, "sha256": digest.hexdigest()}]
 
-    rotated = map_files(archives, rotate, "status string, path string, length bigint, sha256 string")
+    rotated = map_files(
+        archives, rotate, "status string, path string, length bigint, sha256 string"
+    )
     return rotated.select("archive_id", "status", "path", "length", "sha256")
 
 

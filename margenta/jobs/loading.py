@@ -158,7 +158,9 @@ def _load(
         result, any_undated = materialize_counting(result, "ano IS NULL")
         if any_undated:
             seen = Observation()
-            counted = rows.where("ano IS NULL").hint("rebalance").observe(seen, F.expr("count(*) AS n"))
+            counted = rows.where("ano IS NULL").hint("rebalance").observe(
+                seen, F.expr("count(*) AS n")
+            )
             undated, set_aside = aside.write(counted), seen.get["n"]
         inserted = append(store.table(name), result.where("ano IS NOT NULL"))
     aside.publish(undated)

@@ -44,4 +44,6 @@ def download(urls: DataFrame, folder: str, timeout: float = 300) -> DataFrame:
 
     wanted = urls.select(hashed_id("url").alias("file_id"), "url").distinct()
     dealt_out = wanted.repartition(spark.sparkContext.defaultParallelism)
-    return materialize(for_each(dealt_out, fetch, "file_id bigint, file_name string, n_bytes bigint"))
+    return materialize(
+        for_each(dealt_out, fetch, "file_id bigint, file_name string, n_bytes bigint")
+    )

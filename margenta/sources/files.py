@@ -142,9 +142,12 @@ def target_folder(spark: SparkSession, folder: str) -> str:
 
 
 def for_each(
-    rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: StructType | str, batch: int = 512
+    rows: DataFrame,
+    work: Callable[[dict], Iterable[dict]],
+    schema: StructType | str,
+    batch: int = 512,
 ) -> DataFrame:
-    """The rows that ``work`` makes of each row. Columns that it leaves out are the row's, or null."""
+    """The rows that ``work`` makes of each row. Columns left out are the row's, or null."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -203,7 +206,9 @@ def map_files(files: DataFrame, work: Callable[[dict], Iterable[dict]], added: s
 
     def run() -> DataFrame:
         stored = as_files(files)
-        return for_each(stored.repartition(count_tasks(stored)[0]), work, _with_columns(stored, added))
+        return for_each(
+            stored.repartition(count_tasks(stored)[0]), work, _with_columns(stored, added)
+        )
 
     return materialize_scoped(files.sparkSession, run)
 
@@ -267,7 +272,9 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     schema = "path string, length bigint"
     top = for_each(start, partial(_entries, pattern, False), schema)
     dealt_out = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    return materialize(_identify(for_each(dealt_out, partial(_entries, pattern, True), schema), True))
+    return materialize(
+        _identify(for_each(dealt_out, partial(_entries, pattern, True), schema), True)
+    )
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:

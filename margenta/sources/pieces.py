@@ -55,7 +55,7 @@ def _scan_block(block: dict) -> list[dict]:
     odd = ((ends - runs) % 2 == 1) & (runs > 0)
     runs, ends = runs[odd], ends[odd]
     resetting = ~np.isin(data[runs - 1], list(b"|\n"))
-    # For each number of runs passed: how many had been passed at the last reset, and the flips since.
+    # For each number of runs passed: how many it was at the last reset, and the flips since.
     passed = np.arange(len(runs) + 1)
     reset_at = np.maximum.accumulate(passed * np.append(False, resetting))
     flips = passed - reset_at

@@ -247,7 +247,8 @@ class PublishedTable:
         return f"{self.root}/versions/{number:06d}.json"
 
     def _is_committed(self, mark: str) -> bool:
-        return storage.exists(self.spark, mark) and storage.read_text(self.spark, mark) == _COMMITTED
+        decided = storage.exists(self.spark, mark)
+        return decided and storage.read_text(self.spark, mark) == _COMMITTED
 
     def _commit(self, version: Version) -> None:
         """Write a version's file, once the versions that were passed over can no longer count."""

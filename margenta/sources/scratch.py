@@ -74,7 +74,7 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 
 
 def materialize_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the result of a computation, and free the working space that it took on the way."""
+    """Materialize the result of a computation, and free the working space that it took."""
     folder = scratch_folder(spark, "rows")
     with scratch_scope(spark):
         return _store(compute(), folder)

@@ -62,7 +62,9 @@ def _ingest(
             listed = list_files(spark, source, pattern).where(is_unwatched(spark, source))
             if not listed.isEmpty() and not (files := _not_in(swept, listed, "path")).isEmpty():
                 append_batch(swept, files.select("path"))
-                append_batch(open_stage(spark, staging, pending), staged_rows(exports_in(files, pending)))
+                append_batch(
+                    open_stage(spark, staging, pending), staged_rows(exports_in(files, pending))
+                )
 
     def apply(arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
@@ -129,7 +131,8 @@ def ingest_archives(
     open_stage(spark, staging).open_for_stream()
     with scratch_scope(spark), held_back() as pending:
         refused = refused_archives(spark, staging, pending)
-        if refused.exists() and not (tokens := refused.read().where("status = 'bad_token'")).isEmpty():
+        tokens = refused.read().where("status = 'bad_token'") if refused.exists() else None
+        if tokens is not None and not tokens.isEmpty():
             again = materialize(list_files(spark, source).join(tokens, "path", "left_semi"))
             refused.replace(refused.read().join(again, "path", "left_anti").select(*tokens.columns))
             append_batch(open_stage(spark, staging, pending), staged_rows(unpack(again, refused)))
@@ -184,7 +187,9 @@ def track_sales(
     """
     key, spark = resolve_key(key), archives.sparkSession
 
-    def take_in(batch: DataFrame, quarantine: PublishedTable, unopened: PublishedTable, **notes) -> None:
+    def take_in(
+        batch: DataFrame, quarantine: PublishedTable, unopened: PublishedTable, **notes
+    ) -> None:
         pending = quarantine.pending
         manifest = _extract_unseen(batch, target, key, pending)
         records = materialize(staged_rows(extracted_exports(manifest)).select(*_SALES_INPUTS))

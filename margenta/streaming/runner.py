@@ -120,7 +120,9 @@ class KeyedTable:
         sizes = defaultdict(list)
         for folder, size in self.table.version.folders.items():
             sizes[folder.partition("/part=")[2]].append(size)
-        due = [part for part, own in sizes.items() if len(own) > fewest and sum(own) >= 2 * max(own)]
+        due = [
+            part for part, own in sizes.items() if len(own) > fewest and sum(own) >= 2 * max(own)
+        ]
         if due and self.part is None:
             self.table.replace(self._current(self.table.read()))
         elif parts := list(map(int, due)):
@@ -133,7 +135,9 @@ class KeyedTable:
         if among is None or self.part is None:
             rows = self.table.read()
         else:
-            rows = self._read_parts([part for (part,) in among.select(self.part).distinct().collect()])
+            rows = self._read_parts(
+                [part for (part,) in among.select(self.part).distinct().collect()]
+            )
         if among is not None:
             rows = look_up(rows, among, among.columns, "left_semi")
         return self._current(rows).drop("arrival", "part")

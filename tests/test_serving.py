@@ -124,7 +124,9 @@ def test_a_stop_at_any_commit_leaves_cost_and_sales_in_step(spark, tmp_path, sto
         assert store.names() == []
     run_etl(spark, tmp_path / "source", tmp_path, store.root)
     moved = (tmp_path / "serving").rename(tmp_path / "moved")
-    assert_rows(ServingStore(spark, moved).inventory(), [(COSTS_TABLE, 1, 12), (SALES_TABLE, 2, 12)])
+    assert_rows(
+        ServingStore(spark, moved).inventory(), [(COSTS_TABLE, 1, 12), (SALES_TABLE, 2, 12)]
+    )
 
 
 def test_a_stopped_model_refresh_leaves_the_whole_old_model(spark, store, stop_at):
@@ -137,7 +139,9 @@ def test_a_stopped_model_refresh_leaves_the_whole_old_model(spark, store, stop_a
         assert [store.count(name) for name in store.names()] == [1, 1, 1]
 
 
-def test_a_writer_that_opened_a_table_in_the_middle_of_a_commit_is_refused(spark, store, monkeypatch):
+def test_a_writer_that_opened_a_table_in_the_middle_of_a_commit_is_refused(
+    spark, store, monkeypatch
+):
     publish_text, late = storage.publish_text, []
 
     def publish(spark, path, text):

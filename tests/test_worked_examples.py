@@ -74,7 +74,10 @@ def test_the_change_point_ignores_gaps_and_takes_the_earliest_of_equal_splits(ru
 
 
 def test_smoothing_skips_months_without_sales_and_missing_years(run):
-    rows = *year(2020, [10, 99, 20] + [0] * 9, [100, 0, 100] + [0] * 9), *year(2022, 50, [100] + [0] * 11)
+    rows = (
+        *year(2020, [10, 99, 20] + [0] * 9, [100, 0, 100] + [0] * 9),
+        *year(2022, 50, [100] + [0] * 11),
+    )
     expected = [(2020, 1, 0.1, 0.1), (2020, 3, 0.2, 0.13), (2022, 1, 0.5, 0.241)]
     assert_rows(run(trends.share_smoothing, *rows).drop("negocio", "linea"), expected)
 
@@ -101,7 +104,8 @@ def test_lines_with_equal_shares_share_a_rank(run):
 
 def test_territories_weigh_by_sales_whose_signs_cancel_only_within_a_line(run):
     north = {"pais_territorio_negocio": "NORTE"}
-    rows = cost(3, **north), sale(-5, **north), sale(1, **north), sale(2, linea="002", **north), sale(2)
+    sales = sale(-5, **north), sale(1, **north), sale(2, linea="002", **north), sale(2)
+    rows = cost(3, **north), *sales
     expected = [(2024, "NORTE", 36.0, 72.0, 0.5, 0.75), (2024, None, None, 24.0, None, 0.25)]
     assert_rows(run(shares.share_by_territory, *rows), expected)
 
@@ -139,7 +143,8 @@ def test_a_null_level_is_a_node_of_the_cost_structure(run):
 
 def test_rows_without_a_company_are_neither_budget_nor_actual(run):
     budget = {"nombre_cia": "PRESUPUESTOS"}
-    rows = cost(6), cost(8, **budget), cost(99, nombre_cia=None), sale(-5, **budget), sale(2, linea=None)
+    costs = cost(6), cost(8, **budget), cost(99, nombre_cia=None)
+    rows = *costs, sale(-5, **budget), sale(2, linea=None)
     result = run(structure.budget_vs_actual, *rows).where("month_no = 1")
     expected = [
         ("cost", "001", 6.0, 8.0, -2.0, 0.75),
@@ -157,7 +162,9 @@ def test_dashboard_shares_come_from_sums_of_month_rows(run):
     costs = served(("A", "ENERO", 1), ("A", "ENERO", 1), ("A", "TRIMESTRE_1", 9), (None, "MAYO", 3))
     sales = served(("A", "MAYO", 8), ("B", "MAYO", 2))
     result = run(dashboard.dashboard_kpis, served_costs=costs, served_sales=sales)
-    result = result.where("grain IN ('0000', '0100')").select("grain", "negocio", "cost", "sales", "share")
+    result = result.where("grain IN ('0000', '0100')").select(
+        "grain", "negocio", "cost", "sales", "share"
+    )
     expected = [
         ("0000", None, 5.0, 10.0, 0.5),
         ("0100", "A", 2.0, 8.0, 0.25),
@@ -175,7 +182,9 @@ def test_symbols_become_plain_text_and_a_lone_warning_sign_stays(run):
 
 
 def test_stored_quarters_and_percentages_are_checked_row_by_row(run):
-    stored = zip((*QUARTER_COLUMNS, *PERCENT_COLUMNS), (2, 3, 5, None, 20, 40, None, 0), strict=True)
+    stored = zip(
+        (*QUARTER_COLUMNS, *PERCENT_COLUMNS), (2, 3, 5, None, 20, 40, None, 0), strict=True
+    )
     row = cost([None] + [1] * 11, **dict(stored))
     quarters = run(reconciliation.quarter_reconciliation, row, row)
     expected = [(3, 5.0, 3.0, 2.0), (4, None, 3.0, -3.0)] * 2
@@ -196,7 +205,10 @@ def test_a_credit_in_its_own_group_overstates_cost_twice_over(run):
 
 
 def test_served_cost_is_equal_doubled_missing_or_left_over(run):
-    served = [{"ano": 2024, "negocio": "0001", "linea": line, "mes": "MAYO", "total_mes": 12} for line in (None, "twice", "twice", "old")]
+    served = [
+        {"ano": 2024, "negocio": "0001", "linea": line, "mes": "MAYO", "total_mes": 12}
+        for line in (None, "twice", "twice", "old")
+    ]
     ledger = [cost(1, linea=line) for line in (None, "twice", "new")]
     result = run(reconciliation.served_vs_ledger, *ledger, served_costs=served)
     expected = [
