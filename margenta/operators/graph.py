@@ -7,15 +7,15 @@ step at most. Neither operator gathers a node's neighbours in one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from margenta.operators.joins import join_on, look_up
+from margenta.operators.joins import join_in_tiles, join_on, look_up
 from margenta.sources.scratch import materialize, materialize_counting
 
 
 def _extend(known: DataFrame, heads: DataFrame) -> DataFrame:
     """The shortest of the known paths and of those that put a head in front of a known one."""
+    legs = heads.toDF("source", "via", "first_leg"), known.toDF("via", "target", "second_leg")
     longer = (
-        heads.toDF("source", "via", "first_leg")
-        .join(known.toDF("via", "target", "second_leg"), "via")
+        join_in_tiles(*legs, "via")
         .where("source != target")
         .selectExpr("source", "target", "first_leg + second_leg AS distance")
     )
@@ -54,7 +54,8 @@ def _roots_of(links: DataFrame) -> DataFrame:
     roots = materialize(links.groupBy("source").agg(F.min("target")).toDF("node", "root"))
     moving = True
     while moving:
-        roots, moving = materialize_counting(_follow(roots, "root", roots), "moved IS NOT NULL")
+        jumped = _follow(_follow(roots, "root", roots).drop("moved"), "root", roots)
+        roots, moving = materialize_counting(jumped, "moved IS NOT NULL")
         roots = roots.drop("moved")
     return roots
 
@@ -76,8 +77,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, any_left = materialize_counting(_downhill(links))
     if not any_left:
         return links.toDF("node", "root")
-    roots = _roots_of(links)
-    for end in ("source", "target"):
-        links = _follow(links, end, roots).drop("moved")
-    merged = connected_components(links)
-    return materialize(_follow(roots, "root", merged).drop("moved").unionByName(merged))
+    found = roots = _roots_of(links)
+    while True:
+        for end in ("source", "target"):
+            links = _follow(links, end, roots).drop("moved")
+        links, any_left = materialize_counting(_downhill(links))
+        if not any_left:
+            return found
+        roots = _roots_of(links)
+        found = materialize(_follow(found, "root", roots).drop("moved").union(roots))

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from margenta.sources import storage
+from margenta.sources.scratch import materialize
 
 # The parts that a group is split into: one for each bit of a long integer.
 SALTS = 64
 # A key is hot if it has more rows than an average shuffle partition, of which there are taken to
 # be no fewer and no more than this. Fewer keys than partitions can be hot.
-_FEWEST_PARTITIONS, _MOST_PARTITIONS = 100, 50_000
+_FEWEST_PARTITIONS, _MOST_PARTITIONS = 100, 2000
 
 
 def join_on(
@@ -46,7 +47,7 @@ def _hot_hashes(rows: DataFrame, key: Column) -> list[int]:
     """The values of a long column that a sketch finds more often than a partition has rows."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(max(partitions, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
-    sketch = F.call_function("approx_top_k", key, F.lit(partitions), F.lit(20 * partitions))
+    sketch = F.call_function("approx_top_k", key, F.lit(partitions))
     commonest, total = rows.agg(sketch, F.count("*")).first()
     return [found for found, uses in commonest if uses > max(1, total / partitions)]
 
@@ -68,6 +69,32 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     return in_place.unionByName(join_on(rows.where(~is_hot), table, keys, how))
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 4096) -> DataFrame:
+    """Inner join of two stored tables in which a key may have many rows on both sides.
+
+    Such a key's rows are cut into strips of about ``tile_rows`` on either side, and each pair of
+    strips meets under a key of its own.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    strips = sides.groupBy(key).agg(
+        F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS _n_left"),
+        F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS _n_right"),
+    )
+    hubs = materialize(strips.where("_n_left * _n_right > 1"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            look_up(rows, hubs, [key], "left")
+            .withColumn(f"_{own}", F.pmod(F.hash(*rows.columns), F.coalesce(f"_n_{own}", F.lit(1))))
+            .withColumn(f"_{other}", F.expr(f"explode(sequence(0, coalesce(_n_{other}, 1) - 1))"))
+            .drop("_n_left", "_n_right")
+        )
+
+    tile = ["_left", "_right"]
+    joined = tiled(left, "left", "right").join(tiled(right, "right", "left"), [key, *tile])
+    return joined.drop(*tile)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], member: Sequence[str], *totals: Column
 ) -> DataFrame:

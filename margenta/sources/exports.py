@@ -92,7 +92,9 @@ def read_headers(files: DataFrame) -> DataFrame:
 
 def split_records(files: DataFrame) -> DataFrame:
     """As ``read_headers``, plus ``records``: the text of the file's records, header first."""
-    found = F.expr(f"regexp_extract_all({_TEXT}, r'{_RECORD}', 0)")
+    lines = rf"array_remove(split(replace({_TEXT}, '\r\n', '\n'), '\n'), '')"
+    records = f"regexp_extract_all({_TEXT}, r'{_RECORD}', 0)"
+    found = F.expr(f"IF(contains(content, X'22'), {records}, {lines})")
     return _with_header(files.withColumn("records", found), "get(records, 0)")
 
 
@@ -112,8 +114,8 @@ def _places(columns: Sequence[str]) -> str:
 
 def _values(places: str) -> str:
     """SQL for a record's fields at those places, with null for the null tokens."""
-    picked = f"transform({places}, place -> get(fields, place))"
-    return f"transform({picked}, value -> IF(value IN {NULL_TOKENS}, NULL, value))"
+    value = "get(fields, place)"
+    return f"transform({places}, place -> IF({value} IN {NULL_TOKENS}, NULL, {value}))"
 
 
 def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:

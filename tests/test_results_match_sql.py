@@ -1,12 +1,11 @@
 """Every query that has a DuckDB statement beside it returns what that statement returns."""
 
-import importlib
-import pkgutil
+import importlib.util
 import re
 
 import pytest
 
-import margenta
+from margenta.catalog import named_queries
 from tests.support import assert_matches_sql
 
 # Steps that compare all pairs of rows, call Python row by row, or open one window on all rows.
@@ -16,13 +15,10 @@ UNSCALABLE = re.compile(
 
 
 def stated_queries():
-    for found in pkgutil.walk_packages(margenta.__path__, "margenta."):
-        if found.name.endswith("_sql"):
-            code = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                query = getattr(code, name.lower(), None)
-                if name.isupper() and getattr(query, "__module__", None) == code.__name__:
-                    yield pytest.param(query, sql, id=name.lower())
+    for name, query in named_queries().items():
+        if importlib.util.find_spec(beside := f"{query.__module__}_sql"):
+            if sql := getattr(importlib.import_module(beside), name.upper(), None):
+                yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

@@ -13,7 +13,7 @@ from margenta.jobs.staging import stage_exports
 from margenta.models.sampling import draw_sample
 from margenta.models.seasonality import fill_missing_months
 from margenta.operators.filters import Filter
-from margenta.operators.joins import look_up
+from margenta.operators.joins import join_in_tiles, look_up
 from margenta.plans.ledger_reports import filter_ledger_rows, ledger_query_wide_sorted, month_slice
 from margenta.plans.saved import SavedReport, run_reports, saved_reports
 from margenta.plans.shares import cost_share_by_business_line
@@ -101,6 +101,17 @@ def test_a_key_with_three_percent_of_the_rows_is_split(spark, settings):
     assert sizes.total() == 100_000 and max(sizes.values()) < 1500
 
 
+def test_a_hub_of_a_many_to_many_join_is_cut_into_tiles(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    left, right = (
+        spark.range(200).selectExpr(f"id AS {x}", "greatest(id, 150) AS k") for x in "ab"
+    )
+    joined = join_in_tiles(left, right, "k", tile_rows=16)
+    assert_rows(joined, left.join(right, "k"))
+    sizes = Counter(joined.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    assert max(sizes.values()) < 0.4 * sizes.total()
+
+
 def test_the_parser_stays_small_enough_to_be_compiled(spark, capsys):
     parse_exports(read_table(spark, sample_dir("sf0.001"), "export_files")).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
