@@ -53,9 +53,10 @@ def _item_windows(window_words: int, batches: Batches) -> Batches:
             if size := min(window_words, end - first):
                 width, item = min(SHINGLE_WORDS, size), words.spelt(first, end)
                 hashes = window_hashes(words.hashes[first:end], width).view(np.int64)
-                for start in range(len(item) - size + 1):
+                distinct = {tuple(item[at : at + size]): at for at in range(len(item) - size + 1)}
+                for window, start in distinct.items():
                     rows.append(row)
-                    spelt.append(item[start : start + size])
+                    spelt.append(window)
                     shingles.append(hashes[start : start + size - width + 1])
         if rows:
             items = batch["item_id"].take(rows)
