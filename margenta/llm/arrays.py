@@ -107,9 +107,9 @@ class Words:
         """For each word, how many its text has from there on."""
         return np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.starts))
 
-    def spelt(self, first: int, end: int) -> list[bytes]:
-        """The words numbered from ``first`` to before ``end``."""
-        return self.data[self.starts[first] : self.ends[end - 1]].split()
+    def phrase(self, first: int, end: int) -> bytes:
+        """The words numbered from ``first`` to before ``end``, with single blanks between."""
+        return b" ".join(self.data[self.starts[first] : self.ends[end - 1]].split())
 
 
 def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

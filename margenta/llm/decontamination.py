@@ -36,31 +36,37 @@ Batches = Iterator[pa.RecordBatch]
 
 SHINGLE_WORDS = 4
 
-_WINDOWS = "item_id string, words array<binary>, shingles array<long>"
-_PROBE = pa.struct(
-    {"shingle": pa.int64(), "position": pa.int32(), "context": pa.list_(pa.binary())}
-)
+_WINDOWS = "item_id string, phrase binary, size int, shingles array<long>"
+_PROBE = pa.struct({"shingle": pa.int64(), "position": pa.int32(), "context": pa.binary()})
 _PROBED = (
     "doc_id long, text_hash long, n_words long,"
-    " probes array<struct<shingle long, position int, context array<binary>>>"
+    " probes array<struct<shingle long, position int, context binary>>"
 )
 
 
+def _windows_of(words: Words, first: int, end: int, size: int) -> dict[bytes, np.ndarray]:
+    """The distinct phrases of ``size`` words in one item, each with the hashes of its shingles."""
+    width = min(SHINGLE_WORDS, size)
+    hashes = window_hashes(words.hashes[first:end], width).view(np.int64)
+    return {
+        words.phrase(first + at, first + at + size): hashes[at : at + size - width + 1]
+        for at in range(end - first - size + 1)
+    }
+
+
 def _item_windows(window_words: int, batches: Batches) -> Batches:
     for batch in slices(batches):
-        words, rows, spelt, shingles = find_words(batch["text"], NOT_ALPHANUMERIC), [], [], []
-        for row, (first, end) in enumerate(pairwise(words.bounds)):
-            if size := min(window_words, end - first):
-                width, item = min(SHINGLE_WORDS, size), words.spelt(first, end)
-                hashes = window_hashes(words.hashes[first:end], width).view(np.int64)
-                distinct = {tuple(item[at : at + size]): at for at in range(len(item) - size + 1)}
-                for window, start in distinct.items():
-                    rows.append(row)
-                    spelt.append(window)
-                    shingles.append(hashes[start : start + size - width + 1])
-        if rows:
-            items = batch["item_id"].take(rows)
-            yield pa.record_batch({"item_id": items, "words": spelt, "shingles": shingles})
+        words = find_words(batch["text"], NOT_ALPHANUMERIC)
+        windows = [
+            (row, phrase, np.int32(size), shingles)
+            for row, (first, end) in enumerate(pairwise(words.bounds))
+            if (size := min(window_words, end - first))
+            for phrase, shingles in _windows_of(words, first, end, size).items()
+        ]
+        if windows:
+            rows, *columns = map(pa.array, zip(*windows, strict=True))
+            names = ["item_id", "phrase", "size", "shingles"]
+            yield pa.record_batch([batch["item_id"].take(rows), *columns], names)
 
 
 def _shingles_in(words: Words, widths: Sequence[int], wanted: Broadcast) -> list[np.ndarray]:
@@ -92,7 +98,7 @@ def _probe(widths: Sequence[int], prefixes: Broadcast, reach: int, batches: Batc
         rows = np.searchsorted(words.bounds, places, "right") - 1
         found = np.stack([shingles, places, words.bounds[rows], words.bounds[rows + 1]], axis=1)
         probes = [
-            (shingle, at - first, words.spelt(max(first, at - reach), min(end, at + reach + 1)))
+            (shingle, at - first, words.phrase(max(first, at - reach), min(end, at + reach + 1)))
             for shingle, at, first, end in found.tolist()
         ]
         by_row = list_array(pa.array(probes, _PROBE), np.searchsorted(places, words.bounds))
@@ -133,12 +139,13 @@ def _hits(probed: DataFrame, prefixes: DataFrame, reach: int, rows_per_salt: int
     probes = look_up(probed.select("row", "n_words", F.inline("probes")), hot, ["shingle"], "left")
     probes = probes.withColumn("salt", F.expr("pmod(xxhash64(row, position), coalesce(salts, 1))"))
     windows = prefixes.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    skipped = f"greatest(least(position, {reach}) - lead, 0)"
     places = "flatten(collect_set(sequence(start, start + size - 1)))"
     return (
         probes.join(windows, ["shingle", "salt"])
-        .withColumns({"start": F.expr("position - lead"), "size": F.size("words")})
+        .withColumn("start", F.expr("position - lead"))
         .where("size <= n_words AND start BETWEEN 0 AND n_words - size")
-        .where(f"slice(context, greatest(least(position, {reach}) - lead, 0) + 1, size) = words")
+        .where(f"slice(split(context, ' '), {skipped} + 1, size) = split(phrase, ' ')")
         .groupBy("row")
         .agg(
             F.expr(f"bigint(size(array_distinct({places}))) AS n_hit"),
@@ -174,7 +181,7 @@ def find_contamination(
             "window", F.monotonically_increasing_id()
         )
     )
-    found = windows.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct().collect()
+    found = windows.select(F.least("size", F.lit(SHINGLE_WORDS))).distinct().collect()
     widths = sorted(width for (width,) in found) or [SHINGLE_WORDS]
 
     prefixes, reach = _prefixes(windows, texts, widths), window_words - 1
