@@ -20,12 +20,13 @@ from tokenizers import Tokenizer
 from margenta.llm.arrays import binary_array, bounds_of, ranges, raw_values, run_starts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# More text at once has a smaller share of distinct words, and takes more memory.
-SLICE_BYTES = 18 * 2**20
+SLICE_BYTES = 6 * 2**20
 
 # A pre-token always ends where a blank or a line break follows anything but white space.
 BORDER = re.compile(r"(?<=\S)[ \n]")
 _CHUNKS_PER_CALL = 256
+# An encoder forgets the chunks that it knows once they have this many tokens.
+_MAX_KNOWN_TOKENS = 2**22
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -90,6 +91,11 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._token_bytes = token_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.binary())
+        self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> list:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -109,11 +115,15 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> Chunks:
         """Encode a column of valid UTF-8 without nulls."""
+        if len(self._ids) > _MAX_KNOWN_TOKENS:
+            self._forget()
         data, bounds = raw_values(texts)
         cuts = np.sort(np.concatenate([_borders(data), bounds], dtype=np.int32), kind="stable")
         cuts = cuts[run_starts(cuts)]
-        coded = binary_array(data, cuts).dictionary_encode()
-        kinds, text_bounds = coded.indices.to_numpy(), np.searchsorted(
-            cuts, bounds.astype(np.int32)
-        )
-        return Chunks(data, cuts, kinds, text_bounds, *self._encode_distinct(coded.dictionary))
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, binary_array(data, cuts)]).dictionary_encode()
+        ids, id_bounds = self._encode_distinct(coded.dictionary[n_known:])
+        self._bounds = np.append(self._bounds, id_bounds[1:] + len(self._ids))
+        self._known, self._ids = coded.dictionary, np.append(self._ids, ids)
+        kinds, text_bounds = coded.indices[n_known:], np.searchsorted(cuts, bounds.astype(np.int32))
+        return Chunks(data, cuts, kinds.to_numpy(), text_bounds, self._ids, self._bounds)

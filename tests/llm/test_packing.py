@@ -67,12 +67,15 @@ def test_sequences_from_many_shards_give_the_documents_back(spark, many_ranges):
     assert all(row["input_ids"].count(-1) == 50 - sum(row["lengths"]) for row in sequences.values())
 
 
-def test_chunks_give_the_ids_of_the_whole_text(spark):
+def test_chunks_give_the_ids_of_the_whole_text_whatever_is_remembered(spark, monkeypatch):
+    monkeypatch.setattr("margenta.llm.tokenizing._MAX_KNOWN_TOKENS", 20_000)
     parts = [*" \n\t\r\x1c\x85\xa0 ᠎  　.,!'sé1あ”🙂", "  ", "ab", "'ll", "<|endoftext|>"]
     draw = random.Random(0)
-    texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(5000)]
-    chunks = ChunkEncoder(*broadcast_vocabulary(spark).value).encode(pa.array(texts))
-    assert [chunks.ids_of(row).tolist() for row in range(len(texts))] == list(map(token_ids, texts))
+    encoder = ChunkEncoder(*broadcast_vocabulary(spark).value)
+    for size in [500] * 10 + [1, 0]:
+        texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(size)] + [""]
+        chunks = encoder.encode(pa.array(texts))
+        assert [chunks.ids_of(row).tolist() for row in range(size + 1)] == [*map(token_ids, texts)]
 
 
 def test_a_tokenizer_that_cannot_be_cut_into_chunks_is_refused(spark):
