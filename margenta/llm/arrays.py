@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
@@ -131,9 +133,8 @@ def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Lower-case A-Z and split at the ASCII ``separators``, which include all white space."""
-    folding = bytes(range(256)).lower().translate(
-        bytes.maketrans(separators, b" " * len(separators))
-    )
+    blanking = bytes.maketrans(separators, b" " * len(separators))
+    folding = bytes(range(256)).lower().translate(blanking)
     raw, text_bounds = raw_values(pc.binary_replace_slice(texts, 0, 0, " "))
     data = raw.tobytes().translate(folding) + b" " * 8
     inside = np.frombuffer(data, np.uint8) != ord(" ")

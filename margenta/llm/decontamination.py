@@ -9,7 +9,7 @@ Neither table is broadcast or has its texts shuffled. Bloom filters of the bench
 decide which places of a document take part in the joins.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from margenta.llm.arrays import (
     NOT_ALPHANUMERIC,
+    Batches,
     Words,
     find_words,
     list_array,
@@ -32,8 +33,6 @@ from margenta.operators.bloom import broadcast_filter
 from margenta.operators.joins import look_up
 from margenta.sources.scratch import materialize
 
-Batches = Iterator[pa.RecordBatch]
-
 SHINGLE_WORDS = 4
 
 _WINDOWS = "item_id string, phrase binary, size int, shingles array<long>"
@@ -109,8 +108,9 @@ def _probe(widths: Sequence[int], prefixes: Broadcast, reach: int, batches: Batc
 
 
 def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The windows that can occur at all, each with its rarest ``shingle``, its ``uses`` in the
-    corpus and the ``lead`` of words before it.
+    """The windows that can occur at all, each with its rarest ``shingle``.
+
+    That shingle has ``uses`` in the corpus, and a ``lead`` of words before it in the window.
     """
     members = windows.select("window", F.posexplode("shingles").alias("lead", "shingle"))
     count = partial(_count_shingles, widths, broadcast_filter(members.select("shingle")))

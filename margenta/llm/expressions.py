@@ -23,11 +23,10 @@ def count_up(stop: Column, step: int = 1) -> Column:
 
 
 def _sums_from(first: Column, numbers: Column) -> Column:
-    return F.aggregate(
-        numbers, F.array(first), lambda sums, one: F.array_append(
-            sums, F.element_at(sums, -1) + one
-        )
-    )
+    def extend(sums: Column, number: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + number)
+
+    return F.aggregate(numbers, F.array(first), extend)
 
 
 def running_sums(numbers: Column) -> Column:

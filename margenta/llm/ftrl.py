@@ -5,7 +5,6 @@ coordinate is then averaged over the shards that touched it.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +60,9 @@ class Ftrl:
             scales, local = start.value[0], start.value[1].copy()
             shard = shard.sort_by("order")
             coordinates, bounds = raw_values(shard["present"].combine_chunks(), "<i4")
-            for (first, end), label in zip(
-                pairwise(bounds), shard["label"].to_pylist(), strict=True
-            ):
-                self.update(local, coordinates[first:end], scales[coordinates[first:end]], label)
+            examples = np.split(coordinates, bounds[1:-1])
+            for present, label in zip(examples, shard["label"].to_pylist(), strict=True):
+                self.update(local, present, scales[present], label)
             touched = np.unique(coordinates)
             return pa.table({"coordinate": touched, "z": local[0, touched], "n": local[1, touched]})
 

@@ -7,7 +7,6 @@ shuffle, and only suspected repeats are counted exactly, by the SHA-256 of their
 """
 
 import hashlib
-from collections.abc import Iterator
 from functools import partial
 from typing import Literal
 
@@ -18,15 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from margenta.llm.arrays import slices
+from margenta.llm.arrays import Batches, slices
 from margenta.llm.corpus import apply_decisions, text_hash, texts_of
 from margenta.llm.expressions import count_up, let
 from margenta.operators.bloom import MAX_FILTER_BYTES, BloomFilter, broadcast_filter
 from margenta.operators.joins import look_up
 from margenta.sources.scratch import materialize, materialize_counting
 
-Batches = Iterator[pa.RecordBatch]
-
 _HASHES_PER_SHARD = 2**23
 _SLICE_BYTES = 2**23
 _KEEPERS = {"first": F.min, "last": F.max}

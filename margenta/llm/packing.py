@@ -4,7 +4,7 @@
 joins the pieces of each sequence. Token ids travel as little-endian unsigned 32-bit integers.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from margenta.llm.arrays import list_array, raw_values, slices
+from margenta.llm.arrays import Batches, list_array, raw_values, slices
 from margenta.llm.corpus import texts_of
 from margenta.llm.tokenizing import SLICE_BYTES, ChunkEncoder, broadcast_vocabulary
 from margenta.sources.scratch import materialize_counting
@@ -73,9 +73,7 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     return places
 
 
-def _cut(
-    vocabulary: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut(vocabulary: Broadcast, capacity: int, end_id: int, batches: Batches) -> Batches:
     encoder, end = ChunkEncoder(*vocabulary.value), np.array([end_id], "<u4")
     for batch in slices(batches, SLICE_BYTES):
         chunks, pieces = encoder.encode(batch["text"]), []

@@ -107,13 +107,13 @@ def _leaves(region: str, encoder: ChunkEncoder) -> np.ndarray:
 
 
 def _edit(
-    text: str, stored: bytes | None, edits: Sequence[dict | None], encoder: ChunkEncoder
+    text: str, stored: bytes | None, edits: Sequence[dict | None] | None, encoder: ChunkEncoder
 ) -> tuple:
     """The edited text, its count and tree, and how many characters had to be encoded."""
     tree, encoded = stored and SegmentTree.from_bytes(stored), 0
     if not tree or tree.total(_CHARS) != len(text):
         tree, encoded = SegmentTree.over(_leaves(text, encoder)), len(text)
-    for edit in edits:
+    for edit in edits or ():
         if not edit or edit["start"] is None or edit["end"] is None:
             continue
         start = min(max(edit["start"], 0), len(text))
@@ -169,12 +169,9 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
     @F.arrow_udf("text string, n_tokens long, token_tree binary, chars_encoded long")
     def edit(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(*vocabulary.value)
-        batches = (pa.record_batch(list(batch), ["text", "tree", "edits"]) for batch in columns)
+        batches = (pa.record_batch(list(batch), ["text", "stored", "edits"]) for batch in columns)
         for batch in slices(batches):
-            rows = batch.to_pylist()
-            yield pa.array(
-                [_edit(r["text"], r["tree"], r["edits"] or [], encoder) for r in rows], _EDITED
-            )
+            yield pa.array([_edit(**row, encoder=encoder) for row in batch.to_pylist()], _EDITED)
 
     edited = edit(F.make_valid_utf8(whole_text()), "token_tree", edits.cast(EDITS))
     return _with_fields(counted, edited, _EDITED)

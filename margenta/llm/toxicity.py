@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from margenta.llm.arrays import (
     GOLDEN,
     NOT_ALPHANUMERIC,
+    Batches,
     binary_array,
     bounds_of,
     find_words,
@@ -33,8 +34,6 @@ from margenta.llm.ftrl import Ftrl, sigmoid
 from margenta.operators.bloom import BloomFilter
 from margenta.sources.scratch import materialize, materialize_counting, scratch_scope
 
-Batches = Iterator[pa.RecordBatch]
-
 THRESHOLD = 0.3
 HASH_BITS = 40
 

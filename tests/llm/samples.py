@@ -16,9 +16,8 @@ CLASHING = (
     "decision", "computed", "key", "row", "node", "size", "lines", "spans", "score", "label",
     "text_hash", "n_words", "n_tokens", "kept", "length", "offset", "message", "odd.name",
 )
-DOCUMENTS = "doc_id long, text string, n_chars long, " + ", ".join(
-    f"`{c}` string" for c in CLASHING
-)
+_EXTRA = ", ".join(f"`{name}` string" for name in CLASHING)
+DOCUMENTS = f"doc_id long, text string, n_chars long, {_EXTRA}"
 BENCHMARK = "item_id long, text string, window string"
 LABELS = "doc_id long, toxic int, text string"
 

@@ -5,9 +5,10 @@ from margenta.sources.scratch import materialize
 from margenta.sources.tables import table_path
 from tests.llm.samples import BENCHMARK, INSULT, LABELS, documents, prose, token_ids
 from tests.support import arrow_table, records
+from tests.test_scale import losing_first_attempts
 
 
-def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_just_what_it_is_for_although_tasks_fail(spark, tmp_path):
     passage, item = prose(900, 60), prose(901, 20)
     clean = {key: prose(key, 70) for key in range(80)}
     toxic = {key: f"{prose(key, 30)} {INSULT}" for key in range(100, 130)}
@@ -30,7 +31,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     *filters, pack = (stage for _, stage in corpus_pipeline.STAGES)
     columns = docs.dtypes
     for stage, texts in zip(filters, expected, strict=True):
-        docs = materialize(stage(spark, docs, str(tmp_path)))
+        docs = materialize(stage(spark, losing_first_attempts(docs), str(tmp_path)))
         kept = sorted((row["doc_id"], row["text"], row["n_chars"]) for row in records(docs))
         assert kept == [(key, text, len(text)) for key, text in sorted(texts.items())]
         assert docs.dtypes == columns

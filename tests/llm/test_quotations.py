@@ -57,16 +57,10 @@ def test_a_forked_thread_becomes_two_conversations_without_quotes(spark):
 
 def test_a_large_reply_tree_is_restored_from_its_quotes(spark, many_ranges, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    draw, own = random.Random(0), [
-        f"{prose(turn, 12)}. {prose(-turn - 999, 5)}!" for turn in range(300)
-    ]
-    parents = [
-        None,
-        *(
-            turn - 1 if turn < 70 else draw.choice([0, draw.randrange(turn)])
-            for turn in range(1, 300)
-        ),
-    ]
+    draw = random.Random(0)
+    own = [f"{prose(turn, 12)}. {prose(turn + 999, 5)}!" for turn in range(300)]
+    parents = [None, *range(69)]
+    parents += [draw.choice([0, draw.randrange(turn)]) for turn in range(70, 300)]
     rows, places, expected = [], {}, []
     for turn, parent in enumerate(parents):
         text = own[turn]
