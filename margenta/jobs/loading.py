@@ -145,6 +145,12 @@ def append_wide(table: PublishedTable, rows: DataFrame, overwrite: bool = False)
         return append_numbered(table, number_rows(conform(rows, SERVED_WIDE), COST_KEYS), overwrite)
 
 
+def _write_counted(table: PublishedTable, rows: DataFrame) -> tuple[Version, int]:
+    seen = Observation()
+    version = table.write(rows.hint("rebalance").observe(seen, F.expr("count(*) AS rows")))
+    return version, seen.get["rows"]
+
+
 def _load(
     rows: DataFrame, result: DataFrame, append: Callable, store: ServingStore, name: str
 ) -> LoadReport:
@@ -157,11 +163,7 @@ def _load(
     with scratch_scope(store.spark):
         result, any_undated = materialize_counting(result, "ano IS NULL")
         if any_undated:
-            seen = Observation()
-            counted = rows.where("ano IS NULL").hint("rebalance").observe(
-                seen, F.expr("count(*) AS n")
-            )
-            undated, set_aside = aside.write(counted), seen.get["n"]
+            undated, set_aside = _write_counted(aside, rows.where("ano IS NULL"))
         inserted = append(store.table(name), result.where("ano IS NOT NULL"))
     aside.publish(undated)
     log.info("%s: %d rows inserted, %d set aside", name, inserted, set_aside)

@@ -206,9 +206,8 @@ def map_files(files: DataFrame, work: Callable[[dict], Iterable[dict]], added: s
 
     def run() -> DataFrame:
         stored = as_files(files)
-        return for_each(
-            stored.repartition(count_tasks(stored)[0]), work, _with_columns(stored, added)
-        )
+        dealt_out = stored.repartition(count_tasks(stored)[0])
+        return for_each(dealt_out, work, _with_columns(stored, added))
 
     return materialize_scoped(files.sparkSession, run)
 
@@ -272,9 +271,8 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     schema = "path string, length bigint"
     top = for_each(start, partial(_entries, pattern, False), schema)
     dealt_out = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    return materialize(
-        _identify(for_each(dealt_out, partial(_entries, pattern, True), schema), True)
-    )
+    files = for_each(dealt_out, partial(_entries, pattern, True), schema)
+    return materialize(_identify(files, unique_ids=True))
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:

@@ -206,7 +206,7 @@ class PublishedTable:
         """Make the rows the whole table."""
         self.publish(self.write(rows), **notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int], **notes) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int | str], **notes) -> None:
         """Put the rows in place of the given partitions. The others are not rewritten."""
         column, values = self.partition_by[0], list(values)
         if self.version.adopted:

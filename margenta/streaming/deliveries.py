@@ -62,9 +62,8 @@ def _ingest(
             listed = list_files(spark, source, pattern).where(is_unwatched(spark, source))
             if not listed.isEmpty() and not (files := _not_in(swept, listed, "path")).isEmpty():
                 append_batch(swept, files.select("path"))
-                append_batch(
-                    open_stage(spark, staging, pending), staged_rows(exports_in(files, pending))
-                )
+                rows = staged_rows(exports_in(files, pending))
+                append_batch(open_stage(spark, staging, pending), rows)
 
     def apply(arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
@@ -149,7 +148,7 @@ def sales_quarantine(
     spark: SparkSession, target: str, pending: Changes | None = None
 ) -> PublishedTable:
     """The archives and the records that ``track_sales`` refused."""
-    return PublishedTable(spark, f"{target}/quarantine", pending=pending)
+    return PublishedTable(spark, f"{target}/quarantine", ["reason"], pending)
 
 
 def _refusals(manifest: DataFrame, records: DataFrame) -> DataFrame:
@@ -177,6 +176,32 @@ def _add_sales(sales: KeyedTable, records: DataFrame, **notes) -> None:
     sales.upsert(totals, **notes)
 
 
+class _SalesTables:
+    """The tables of ``track_sales``, opened for one change that they make together."""
+
+    def __init__(self, spark: SparkSession, target: str, key: Key, pending: Changes) -> None:
+        self.target, self.key, self.pending = target, key, pending
+        self.sales = running_sales(spark, target, pending)
+        self.quarantine = sales_quarantine(spark, target, pending)
+        self.unopened = PublishedTable(spark, f"{target}/unopened-archives", pending=pending)
+
+    def take_in(self, archives: DataFrame, **notes) -> None:
+        manifest = _extract_unseen(archives, self.target, self.key, self.pending)
+        records = materialize(staged_rows(extracted_exports(manifest)).select(*_SALES_INPUTS))
+        append_batch(self.quarantine, _refusals(manifest, records))
+        tokens = manifest.where("status = 'bad_token'").select("archive_id", "path", "length")
+        if not tokens.isEmpty():
+            append_batch(self.unopened, with_content(tokens).select("archive_id", "content"))
+        _add_sales(self.sales, records, **notes)
+
+    def retry_unopened(self) -> None:
+        if self.unopened.exists():
+            archives = self.unopened.read()
+            self.unopened.drop()
+            self.quarantine.replace_partitions(self.quarantine.read().limit(0), ["bad_token"])
+            self.take_in(archives)
+
+
 def track_sales(
     archives: DataFrame, target: str, key: KeyLike = None, every: str | None = None
 ) -> StreamingQuery:
@@ -187,35 +212,14 @@ def track_sales(
     """
     key, spark = resolve_key(key), archives.sparkSession
 
-    def take_in(
-        batch: DataFrame, quarantine: PublishedTable, unopened: PublishedTable, **notes
-    ) -> None:
-        pending = quarantine.pending
-        manifest = _extract_unseen(batch, target, key, pending)
-        records = materialize(staged_rows(extracted_exports(manifest)).select(*_SALES_INPUTS))
-        append_batch(quarantine, _refusals(manifest, records))
-        tokens = manifest.where("status = 'bad_token'").select("archive_id", "path", "length")
-        if not tokens.isEmpty():
-            append_batch(unopened, with_content(tokens).select("archive_id", "content"))
-        _add_sales(running_sales(batch.sparkSession, target, pending), records, **notes)
-
-    def refusal_tables(spark: SparkSession, pending: Changes) -> tuple[PublishedTable, ...]:
-        unopened = PublishedTable(spark, f"{target}/unopened-archives", pending=pending)
-        return sales_quarantine(spark, target, pending), unopened
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if not has_batch(running_sales(spark, target).table, batch_id):
-            with scratch_scope(spark), held_back() as pending:
-                take_in(batch, *refusal_tables(spark, pending), batch_id=batch_id)
+        with scratch_scope(batch.sparkSession), held_back() as pending:
+            tables = _SalesTables(batch.sparkSession, target, key, pending)
+            if not has_batch(tables.sales.table, batch_id):
+                tables.take_in(batch, batch_id=batch_id)
 
     with scratch_scope(spark), held_back() as pending:
-        quarantine, unopened = refusal_tables(spark, pending)
-        if unopened.exists():
-            again = unopened.read()
-            unopened.drop()
-            quarantine.replace(quarantine.read().where("reason != 'bad_token'"))
-            take_in(again, quarantine, unopened)
+        _SalesTables(spark, target, key, pending).retry_unopened()
     writer = archives.select("archive_id", "content").writeStream.foreachBatch(apply)
     return start(spark, writer, target, every)
 

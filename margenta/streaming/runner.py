@@ -116,6 +116,9 @@ class KeyedTable:
         if self.part is not None:
             rows = rows.withColumn("part", self.part).hint("rebalance", "part")
         self.table.append(rows, **notes)
+        self._fold()
+
+    def _fold(self) -> None:
         fewest, most = self.FOLD_BETWEEN
         sizes = defaultdict(list)
         for folder, size in self.table.version.folders.items():
@@ -135,9 +138,8 @@ class KeyedTable:
         if among is None or self.part is None:
             rows = self.table.read()
         else:
-            rows = self._read_parts(
-                [part for (part,) in among.select(self.part).distinct().collect()]
-            )
+            touched = among.select(self.part).distinct().collect()
+            rows = self._read_parts([part for (part,) in touched])
         if among is not None:
             rows = look_up(rows, among, among.columns, "left_semi")
         return self._current(rows).drop("arrival", "part")

@@ -9,7 +9,6 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from margenta.jobs.encryption import (
     decrypt_archives,

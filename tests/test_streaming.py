@@ -107,9 +107,8 @@ def test_a_batch_reads_and_folds_only_the_partitions_that_it_touches(spark, tmp_
     assert len(before - set(table.table.read().inputFiles())) == 1 < len(before)
     assert_rows(table.read(), [rows[0] | {"v": 2}, *rows[1:]])
     one = table.read(among=frame(spark, rows[:1], schema).select(*keys))
-    assert len(one.inputFiles()) == 1 and re.search(
-        r"PartitionFilters: \[[^]]*part", final_plan(one)
-    )
+    assert len(one.inputFiles()) == 1
+    assert re.search(r"PartitionFilters: \[[^]]*part", final_plan(one))
 
 
 def test_a_streamed_table_never_lists_many_writes(spark, tmp_path, monkeypatch):
@@ -145,9 +144,8 @@ def test_staging_archives_with_a_wrong_key_first_loses_nothing(spark, tmp_path,
 
 def test_tracking_sales_with_a_wrong_key_first_loses_nothing(spark, tmp_path, fernet):
     sold, target = fernet.seal(zip_of(("a.csv", export_of([sale(-10.0)])))), tmp_path / "target"
-    for wave, (key, tokens) in enumerate(
-        [(OTHER_KEY, [sold, b"no token"]), (KEY, []), (KEY, [sold])]
-    ):
+    starts = [(OTHER_KEY, [sold, b"no token"]), (KEY, []), (KEY, [sold])]
+    for wave, (key, tokens) in enumerate(starts):
         rows = [{"archive_id": 10 * wave + n, "content": token} for n, token in enumerate(tokens)]
         if rows:
             deliver(tmp_path, "sealed_archives", rows)
