@@ -11,7 +11,7 @@ A bucket is never gathered in one task: its centre comes from an aggregate and i
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # A centre's set is copied once for so many members, which spreads a large star over many tasks.
 _MEMBERS_PER_SALT = 128
-# How many more centres an unsettled bucket gets in each round, so that few rounds are needed.
-_CENTRE_GROWTH = 16
+# The centres that an unsettled bucket gets at first, and their growth, which keeps the rounds few.
+_FIRST_CENTRES, _CENTRE_GROWTH = 4, 16
 
 
 def _digests(sets: list[np.ndarray]) -> pa.Array:
@@ -102,9 +102,8 @@ def _band_stars(nodes: DataFrame) -> DataFrame:
     centres = members.groupBy("bucket").agg(
         F.min("node").alias("centre"), F.count("*").alias("members")
     )
-    return materialize(
-        look_up(members, materialize(centres.where("members > 1")), ["bucket"], "inner")
-    )
+    stars = look_up(members, materialize(centres.where("members > 1")), ["bucket"], "inner")
+    return materialize(stars.where("node != centre"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -150,31 +149,45 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _settle(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Add the links that the buckets still hide, star by star, and return the new roots.
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """A summary of each bucket in which two members of different components could still match."""
+    return (
+        members.groupBy("bucket", "root")
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr("min(size) AS smallest"),
+            F.expr("max(struct(reach, node)) AS best"),
+        )
+        .groupBy("bucket")
+        .agg(
+            F.expr("sum(members) AS members"),
+            F.expr("sum(members) - max(members) AS outsiders"),
+            F.expr("max(struct(members, root)).root AS main_root"),
+            F.expr("min(smallest) AS smallest"),
+            F.expr("max(best) AS best"),
+        )
+        .where("outsiders > 0 AND smallest <= best.reach")
+    )
+
+
+def _hidden_links(members: DataFrame, sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+    """Tables of the links between roots that the buckets still hide, one per round of stars.
 
     A centre is compared with every member of another component that it could match, and then
     leaves. So does a member whose reach is too short for any other. The member with the longest
-    reach is always a centre; more are drawn from outside its component.
+    reach is always a centre; a few more are drawn from outside the bucket's largest component.
     """
-    members, left = materialize_counting(members)
-    centres = _CENTRE_GROWTH // 4
-    while left:
-        buckets = members.groupBy("bucket").agg(
-            F.expr("count(*) AS members"),
-            F.expr("min(size) AS smallest"),
-            F.expr("min(root) < max(root) AS mixed"),
-            F.expr("max(struct(reach, node, root)) AS best"),
-        )
-        buckets, left = materialize_counting(buckets.where("mixed AND smallest <= best.reach"))
-        if not left:
-            break
-        drawn = f"pmod(xxhash64(node), {2**31}) / {2**31} < {centres} / members"
+    members, centres = materialize(members), _FIRST_CENTRES
+    while True:
+        buckets, any_open = materialize_counting(_open_buckets(members))
+        if not any_open:
+            return
+        drawn = f"pmod(xxhash64(node), {2**31}) / {2**31} < {centres} / outsiders"
         members = materialize(
             look_up(members, buckets, ["bucket"], "inner")
             .where("smallest <= reach AND size <= best.reach")
-            .withColumn("is_centre", F.expr(f"node = best.node OR root != best.root AND {drawn}"))
-            .drop("smallest", "mixed", "best")
+            .withColumn("is_centre", F.expr(f"node = best.node OR root != main_root AND {drawn}"))
+            .select(*members.columns, "members", "is_centre")
         )
         chosen = members.where("is_centre").selectExpr(
             "bucket", "node AS centre", "root AS source", "size AS needs", "reach AS allows"
@@ -182,13 +195,15 @@ def _settle(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int)
         edges = look_up(members, chosen, ["bucket"], "inner").withColumnRenamed("root", "target")
         edges = edges.where("source != target AND needs <= reach AND size <= allows")
         links = _confirm(edges.where("NOT is_centre OR centre < node"), sets, percent)
-        links, linked = materialize_counting(links)
+        links, any_linked = materialize_counting(links)
         members = members.where("NOT is_centre").drop("is_centre", "members")
-        if linked:
-            roots = connected_components(links.union(roots))
-            members = materialize(_with_roots(members, roots))
         centres *= _CENTRE_GROWTH
-    return roots
+        if any_linked:
+            yield links
+            # Those who joined a centre take its root, and so are not compared with each other.
+            joined = materialize(links.groupBy("target").agg(F.min("source")).toDF("root", "new"))
+            members = look_up(members, joined, ["root"], "left")
+            members = members.withColumn("root", F.coalesce("new", "root")).drop("new")
 
 
 def _components(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -201,9 +216,9 @@ def _components(texts: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     unsettled, any_left = materialize_counting(_unsettled(stars, roots))
     if not any_left:
         return roots
-    return _settle(
-        _rare_shingle_buckets(unsettled.join(sets, "node"), percent), sets, roots, percent
-    )
+    members = _rare_shingle_buckets(unsettled.join(sets, "node"), percent)
+    links = list(_hidden_links(members, sets, percent))
+    return connected_components(reduce(DataFrame.union, [*links, roots])) if links else roots
 
 
 def find_near_duplicates(
