@@ -1,6 +1,8 @@
 """The recursions of a hidden Markov model, run on many sequences at once inside a task."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+from itertools import pairwise, starmap
 from typing import Self
 
 import numpy as np
@@ -8,7 +10,7 @@ import numpy as np
 from margenta.llm.arrays import bounds_of, ranges
 
 
-def _time_major(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+def _time_major(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[slice]]:
     """Lay ragged sequences out step by step, longest first, so that a step is one matrix product.
 
     Gives the sequences in that order, the place of each laid-out value, and each step's slice.
@@ -17,8 +19,7 @@ def _time_major(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]
     order = np.argsort(-lengths, kind="stable")
     running = np.bincount(lengths)[:0:-1].cumsum()[::-1]
     places = bounds[order][ranges(0, running)] + np.repeat(np.arange(len(running)), running)
-    edges = bounds_of(running).tolist()
-    return order, places, list(map(slice, edges, edges[1:]))
+    return order, places, starmap(slice, pairwise(map(int, bounds_of(running))))
 
 
 def _normalized(weights: np.ndarray, axis: int) -> np.ndarray:
@@ -63,6 +64,10 @@ class HiddenMarkovModel:
             _normalized(emissions + prior_tokens * unigram, 0),
         )
 
+    def in_single_precision(self) -> Self:
+        """The same model in half the bytes, which is exact enough for expected counts."""
+        return type(self)(*(table.astype(np.float32) for table in astuple(self)))
+
     def stacked(self) -> np.ndarray:
         """All three tables, one beneath the other."""
         return np.concatenate([self.starts, self.transitions, self.emissions])
@@ -91,8 +96,9 @@ class HiddenMarkovModel:
     ) -> Self:
         """The expectation step of Baum-Welch: a forward and a backward pass over the sequences."""
         order, places, steps = _time_major(bounds)
+        steps = list(steps)
         laid_out, kinds = symbols[places].astype(np.intp), continues[order].astype(np.intp)
-        emitted, ones = self.emissions.take(laid_out, axis=0), np.ones(len(self.transitions))
+        emitted, ones = self.emissions.take(laid_out, axis=0), np.ones_like(self.starts[0])
         belief, predicted = np.empty_like(emitted), self.starts[kinds]
         for step in steps:
             forward = np.multiply(

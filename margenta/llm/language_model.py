@@ -7,8 +7,9 @@ broadcast is thus bounded, while the table of all counts grows with the corpus a
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ class _Tokens:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Tokens":
+    def of(cls, texts: pa.Array) -> Self:
         trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts)).cast(pa.string())
         # Splitting leaves an empty string after a final blank, and of an empty text.
         ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
@@ -81,6 +82,10 @@ class Vocabulary:
     n_tokens: int
     n_distinct: int
 
+    def symbols_only(self) -> Self:
+        """Without the tokens that are listed just for their counts."""
+        return replace(self, tokens=self.tokens[: self.n_own], counts=self.counts[: self.n_own])
+
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each distinct token, and its count if it is listed here, else zero."""
         ranks = pc.index_in(tokens.distinct, self.tokens).fill_null(len(self.tokens)).to_numpy()
@@ -139,7 +144,7 @@ def _encode_segments(vocabulary: Broadcast, batches: Batches) -> Batches:
 
 def _expect(model: Broadcast, batches: Batches) -> Batches:
     """One partition's expected counts, a row for each row of the stacked model that it uses."""
-    counts = np.zeros_like(model.value.stacked())
+    counts = np.zeros(model.value.stacked().shape)
     for batch in slices(batches, 2**18, "symbols"):
         segments = raw_values(batch["symbols"], _SYMBOL)
         counts += model.value.expected_counts(*segments, np.asarray(batch["continues"])).stacked()
@@ -153,7 +158,7 @@ def _reestimate(segments: DataFrame, hmm: HiddenMarkovModel) -> HiddenMarkovMode
     counts = np.zeros_like(hmm.stacked())
     states = [f"state_{state}" for state in range(counts.shape[1])]
     schema = ", ".join(["row long", *(f"{state} float" for state in states)])
-    model = segments.sparkSession.sparkContext.broadcast(hmm)
+    model = segments.sparkSession.sparkContext.broadcast(hmm.in_single_precision())
     expected = segments.mapInArrow(partial(_expect, model), schema)
     summed = expected.groupBy("row").sum(*states).toArrow()
     model.destroy()
@@ -189,7 +194,7 @@ def train_language_model(
     symbol_counts = np.append(vocabulary.class_sizes, vocabulary.counts[: vocabulary.n_own])
     hmm = HiddenMarkovModel.initial(symbol_counts, states, seed)
     with scratch_scope(spark):
-        encode = partial(_encode_segments, spark.sparkContext.broadcast(vocabulary))
+        encode = partial(_encode_segments, spark.sparkContext.broadcast(vocabulary.symbols_only()))
         segments = materialize(texts.mapInArrow(encode, "symbols binary, continues boolean"))
         for _ in range(iterations):
             hmm = _reestimate(segments, hmm)

@@ -81,6 +81,14 @@ def test_words_beyond_the_broadcast_get_their_counts_from_the_join(spark):
     assert sorted(row["score"] for row in scores) == pytest.approx(broadcast_scores)
 
 
+def test_a_model_of_no_text_scores_every_token_as_one_of_its_classes(spark):
+    model = train_language_model(documents(spark, []), iterations=1)
+    scores = score_texts(documents(spark, ["two words", None]), model)
+    assert_rows(
+        scores.select("n_tokens", "n_known", "perplexity"), [(3, 0, 1024.0), (1, 0, 1024.0)]
+    )
+
+
 def test_the_states_learn_which_words_go_together(spark):
     draw, languages = random.Random(0), [words(1, 30), words(2, 30)]
     texts = [" ".join(draw.choices(languages[at % 2], k=300)) for at in range(60)]
