@@ -111,6 +111,11 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
+def _rerooted(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    moved = look_up(rows, merged.toDF("root", "new_root"), ["root"], "left")
+    return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+
 def _unsettled(stars: DataFrame, roots: DataFrame) -> DataFrame:
     """``(node, root)`` of the nodes that share a bucket with a non-centre of another component."""
     members = materialize(_with_roots(stars.select("bucket", "node"), roots))
@@ -170,8 +175,8 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _hidden_links(members: DataFrame, sets: DataFrame, percent: int) -> Iterator[DataFrame]:
-    """Tables of the links between roots that the buckets still hide, one per round of stars.
+def _settle(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """The roots once the links that the buckets still hide have been found, star by star.
 
     A centre is compared with every member of another component that it could match, and then
     leaves. So does a member whose reach is too short for any other. The member with the longest
@@ -181,7 +186,7 @@ def _hidden_links(members: DataFrame, sets: DataFrame, percent: int) -> Iterator
     while True:
         buckets, any_open = materialize_counting(_open_buckets(members))
         if not any_open:
-            return
+            return roots
         drawn = f"pmod(xxhash64(node), {2**31}) / {2**31} < {centres} / outsiders"
         members = materialize(
             look_up(members, buckets, ["bucket"], "inner")
@@ -195,15 +200,12 @@ def _hidden_links(members: DataFrame, sets: DataFrame, percent: int) -> Iterator
         edges = look_up(members, chosen, ["bucket"], "inner").withColumnRenamed("root", "target")
         edges = edges.where("source != target AND needs <= reach AND size <= allows")
         links = _confirm(edges.where("NOT is_centre OR centre < node"), sets, percent)
-        links, any_linked = materialize_counting(links)
+        merged = connected_components(links)
         members = members.where("NOT is_centre").drop("is_centre", "members")
+        if not merged.isEmpty():
+            members = _rerooted(members, merged)
+            roots = materialize(_rerooted(roots, merged).union(merged))
         centres *= _CENTRE_GROWTH
-        if any_linked:
-            yield links
-            # Those who joined a centre take its root, and so are not compared with each other.
-            joined = materialize(links.groupBy("target").agg(F.min("source")).toDF("root", "new"))
-            members = look_up(members, joined, ["root"], "left")
-            members = members.withColumn("root", F.coalesce("new", "root")).drop("new")
 
 
 def _components(texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -217,8 +219,7 @@ def _components(texts: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     if not any_left:
         return roots
     members = _rare_shingle_buckets(unsettled.join(sets, "node"), percent)
-    links = list(_hidden_links(members, sets, percent))
-    return connected_components(reduce(DataFrame.union, [*links, roots])) if links else roots
+    return _settle(members, sets, roots, percent)
 
 
 def find_near_duplicates(
