@@ -8,11 +8,15 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from margenta.session import set_defaults
 from margenta.sources import storage
 from margenta.sources.tables import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default the shuffle files of a finished step stay until the JVM happens to collect its plan.
+_STEPWISE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _session_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -74,7 +78,14 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 
 
 def materialize_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the result of a computation, and free the working space that it took."""
-    folder = scratch_folder(spark, "rows")
-    with scratch_scope(spark):
-        return _store(compute(), folder)
+    """Materialize the result of a computation, and free the working space that it took.
+
+    Each of its steps also frees its shuffle files, unless the session has a setting for that.
+    """
+    folder, applied = scratch_folder(spark, "rows"), set_defaults(spark, _STEPWISE_SETTINGS)
+    try:
+        with scratch_scope(spark):
+            return _store(compute(), folder)
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
