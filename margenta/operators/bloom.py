@@ -13,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from margenta.session import broadcast
+
 MAX_FILTER_BYTES = 64 * 2**20
 # About one false positive in a thousand.
 _BYTES_PER_HASH = 3
@@ -58,7 +60,7 @@ def broadcast_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Br
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _BIT_FIELDS)
     filled = hashes.toDF("hash").groupBy(F.expr(word)).agg(F.bit_or(F.expr(bits))).toArrow()
     bloom.words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(bloom)
+    return broadcast(hashes.sparkSession, bloom)
 
 
 def might_contain(bloom: Broadcast, hashes: Column) -> Column:

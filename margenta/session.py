@@ -1,9 +1,10 @@
 """A Spark session with the settings that these jobs are designed for."""
 
+import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The heap size counts only where Python starts the JVM itself; ``spark-submit`` has chosen its own.
@@ -44,6 +45,21 @@ def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     return unset
 
 
+class _WithItsClasses:
+    """Unpickles as the value itself. Plain pickling would only name the value's classes."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package to executors that have no installed copy of it."""
+    return spark.sparkContext.broadcast(_WithItsClasses(value))
+
+
 def together(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions side by side, so that one's idle cores serve the others.
 
