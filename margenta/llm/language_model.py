@@ -30,6 +30,7 @@ from margenta.llm.arrays import (
 from margenta.llm.corpus import texts_of
 from margenta.llm.hmm import HiddenMarkovModel
 from margenta.operators.joins import look_up
+from margenta.session import broadcast
 from margenta.sources.scratch import materialize, scratch_scope
 
 Batches = Iterator[pa.RecordBatch]
@@ -158,7 +159,7 @@ def _reestimate(segments: DataFrame, hmm: HiddenMarkovModel) -> HiddenMarkovMode
     counts = np.zeros_like(hmm.stacked())
     states = [f"state_{state}" for state in range(counts.shape[1])]
     schema = ", ".join(["row long", *(f"{state} float" for state in states)])
-    model = segments.sparkSession.sparkContext.broadcast(hmm.in_single_precision())
+    model = broadcast(segments.sparkSession, hmm.in_single_precision())
     expected = segments.mapInArrow(partial(_expect, model), schema)
     summed = expected.groupBy("row").sum(*states).toArrow()
     model.destroy()
@@ -194,7 +195,7 @@ def train_language_model(
     symbol_counts = np.append(vocabulary.class_sizes, vocabulary.counts[: vocabulary.n_own])
     hmm = HiddenMarkovModel.initial(symbol_counts, states, seed)
     with scratch_scope(spark):
-        encode = partial(_encode_segments, spark.sparkContext.broadcast(vocabulary.symbols_only()))
+        encode = partial(_encode_segments, broadcast(spark, vocabulary.symbols_only()))
         segments = materialize(texts.mapInArrow(encode, "symbols binary, continues boolean"))
         for _ in range(iterations):
             hmm = _reestimate(segments, hmm)
@@ -237,7 +238,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     null or empty text is scored as one end token. Every row gives one row, also with a null or
     repeated id, so an empty table gives none. Other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.vocabulary, model.hmm))
+    shared = broadcast(documents.sparkSession, (model.vocabulary, model.hmm))
     schema = (
         "doc_id long, n_tokens long, n_known long, log_count double, score double,"
         " unlisted array<binary>"

@@ -32,6 +32,7 @@ from margenta.llm.arrays import (
 from margenta.llm.corpus import texts_of, whole_text
 from margenta.llm.ftrl import Ftrl, sigmoid
 from margenta.operators.bloom import BloomFilter
+from margenta.session import broadcast
 from margenta.sources.scratch import materialize, materialize_counting, scratch_scope
 
 THRESHOLD = 0.3
@@ -177,11 +178,11 @@ def train_toxicity(
         if not len(features):
             return ToxicityModel(features, np.zeros(0), -np.inf)
         schema = "order long, label int, present binary"
-        encode = partial(_encode, spark.sparkContext.broadcast(features))
+        encode = partial(_encode, broadcast(spark, features))
         examples = materialize(sample.mapInArrow(encode, schema))
         rate = examples.selectExpr("sum(label) / (count(*) + 1)").first()[0]
         values = _feature_values(examples, features, in_toxic, rate)
-        prune = partial(_prune, spark.sparkContext.broadcast(values >= _MIN_VALUE))
+        prune = partial(_prune, broadcast(spark, values >= _MIN_VALUE))
         pruned = materialize(examples.mapInArrow(prune, schema))
         weights = learner.fit(pruned, values, rate) * values
     used = np.flatnonzero(weights[1:])
@@ -194,7 +195,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
     The whole text counts, however long, and nothing else of the row does. A null or empty text
     gets the score of a text without any weighted feature.
     """
-    shared = spark.sparkContext.broadcast((model, _FeatureIndex(model.features)))
+    shared = broadcast(spark, (model, _FeatureIndex(model.features)))
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
