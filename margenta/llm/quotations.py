@@ -13,10 +13,10 @@ from margenta.llm.expressions import count_up, let, unpacked
 from margenta.operators.joins import join_on, look_up
 from margenta.sources.scratch import materialize, materialize_counting
 
-_QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
+_QUOTE_MARKS = r"(?md)^[ \t]*>[ \t>]*"
 # A line such as "On Monday, Ada wrote:", in English, French, German or Spanish.
 _ATTRIBUTION = r"(?i)\b(wrote|writes|a écrit|schrieb[^:]{0,80}|escribió) ?:\s*$"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\s*\n"
+_SENTENCE_BREAK = r"[.!?\n](?:(?<!\n)\s|[ \t]*\n)"
 
 # A message is named by its thread and by a struct of its turn and a hash of its content.
 _MESSAGE = ["conv_id", "message"]
@@ -28,11 +28,10 @@ def quote_passages(text: Column) -> Column:
     Level 0 is the author's own. A line that only introduces a deeper quotation is left out.
     """
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(
-            level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body")
-        )
+    def parse(line: Column, body: Column) -> Column:
+        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+        return F.struct(level.alias("level"), body.alias("body"))
 
     def group(lines: Column) -> Column:
         def level_at(number: Column) -> Column:
@@ -54,14 +53,16 @@ def quote_passages(text: Column) -> Column:
         numbers = count_up(F.size(lines) + 1)
         return let(F.filter(numbers, lambda at: level_at(at) != level_at(at - 1)), between)
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), group)
+    text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    unmarked = F.regexp_replace(text, _QUOTE_MARKS, "")
+    return let(F.zip_with(F.split(text, "\n"), F.split(unmarked, "\n"), parse), group)
 
 
 def _sentences(passage: Column, min_length: int) -> Column:
     """``(level, hash, length)`` of each sentence, whatever its case, wrapping and punctuation."""
     plain = F.transform(
         F.split(F.lower(passage["body"]), _SENTENCE_BREAK),
-        lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""),
+        lambda sentence: F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", ""),
     )
     return F.transform(
         F.filter(plain, lambda sentence: F.length(sentence) >= min_length),
