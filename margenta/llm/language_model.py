@@ -6,7 +6,6 @@ the class of its last two bytes and then drawn from that class by its own count.
 broadcast is thus bounded, while the table of all counts grows with the corpus and is only joined.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from margenta.llm.arrays import (
+    Batches,
     binary_array,
     bounds_of,
     list_array,
@@ -33,8 +33,6 @@ from margenta.operators.joins import look_up
 from margenta.session import broadcast
 from margenta.sources.scratch import materialize, scratch_scope
 
-Batches = Iterator[pa.RecordBatch]
-
 WORD_CLASSES = 1024
 
 _MAX_BROADCAST_WORD_BYTES = 64
@@ -210,11 +208,10 @@ def _score(model: Broadcast, batches: Batches) -> Batches:
         symbols, counts = vocabulary.look_up(tokens)
         log_counts = np.log10(counts + 1)
         in_class = log_counts - np.log10(vocabulary.class_sizes[symbols % WORD_CLASSES])
+        in_class[symbols >= WORD_CLASSES] = 0
         n_known, log_count, spelling = (
             np.add.reduceat(values[tokens.places], tokens.bounds[:-1])
-            for values in (
-                np.sign(counts), log_counts, np.where(symbols < WORD_CLASSES, in_class, 0)
-            )
+            for values in (np.sign(counts), log_counts, in_class)
         )
         n_tokens = np.diff(tokens.bounds)
         unlisted = tokens.distinct.take(tokens.places[(counts == 0)[tokens.places]])
@@ -246,10 +243,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = texts_of(documents).mapInArrow(partial(_score, shared), schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     # Both scores have a factor of (count + 1) for each unlisted word, which the join supplies.
+    unlisted = scored.selectExpr("row", "explode(unlisted) AS token")
     rare = (
-        look_up(
-            scored.selectExpr("row", "explode(unlisted) AS token"), model.counts, ["token"], "inner"
-        )
+        look_up(unlisted, model.counts, ["token"], "inner")
         .groupBy("row")
         .agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(uses + 1)) AS log_rare"))
     )
