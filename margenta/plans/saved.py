@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -91,7 +92,9 @@ def _report_rows(
     for start in range(0, len(reports), REPORTS_PER_SCAN):
         batch = reports[start : start + REPORTS_PER_SCAN]
         covers = {report.spec_id: condition(LEDGER, report.filters) for report in batch}
-        matches = [F.when(covered, F.expr(f"{spec_id}L")) for spec_id, covered in covers.items()]
+        # ``array_compact`` would do without this id, but it is interpreted, conditions included.
+        no_id = F.expr(f"{next(n for n in count() if n not in covers)}L")
+        matches = [F.when(covers[n], F.expr(f"{n}L")).otherwise(no_id) for n in covers]
         values = " ".join(
             f"WHEN {report.spec_id}L THEN CAST(array("
             f"{', '.join(f'string({key})' for key in report.group_keys)}) AS array<string>)"
@@ -99,7 +102,7 @@ def _report_rows(
         )
         scans.append(
             ledger.where(reduce(or_, covers.values()))
-            .withColumn("spec_id", F.explode(F.array_compact(F.array(*matches))))
+            .withColumn("spec_id", F.explode(F.array_remove(F.array(*matches), no_id)))
             .selectExpr(
                 "spec_id", f"CASE spec_id {values} END AS group_values", "1 AS covered", *columns
             )
