@@ -31,7 +31,8 @@ def test_each_stage_removes_just_what_it_is_for_although_tasks_fail(spark, tmp_p
     *filters, pack = (stage for _, stage in corpus_pipeline.STAGES)
     columns = docs.dtypes
     for stage, texts in zip(filters, expected, strict=True):
-        docs = materialize(stage(spark, losing_first_attempts(docs), str(tmp_path)))
+        flaky = losing_first_attempts(docs.selectExpr("struct(*) AS row")).select("row.*")
+        docs = materialize(stage(spark, flaky, str(tmp_path)))
         kept = sorted((row["doc_id"], row["text"], row["n_chars"]) for row in records(docs))
         assert kept == [(key, text, len(text)) for key, text in sorted(texts.items())]
         assert docs.dtypes == columns
