@@ -1,4 +1,4 @@
-"""The export format, parsed by JVM expressions.
+"""The export format, parsed and written by JVM expressions.
 
 Exports are Latin-1 text with ``|`` between fields, double quotes around fields that hold
 separators or line breaks, and a header whose columns and order differ from file to file. Spark's
@@ -6,12 +6,12 @@ CSV reader binds columns by position and knows one null token, so it cannot read
 Here every file is matched to the ledger by its own header, and no record is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margenta.functions.text import LATIN_CAPITALS, without_accents
+from margenta.functions.text import LATIN_CAPITALS, REPLACEMENT_CHARACTER, without_accents
 from margenta.schema import DOUBLE_COLUMNS, LEDGER_COLUMNS, TEXT_COLUMNS
 from margenta.sources.files import as_files, list_files
 from margenta.sources.pieces import PIECE_BYTES, read_in_pieces
@@ -25,12 +25,20 @@ NUMBER_FORM = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # Why a record is rejected, in the order in which the faults are looked for.
 FAULTS = ("bad_header", "ragged", "bad_number")
 
+# The first line of an export that is written here.
+HEADER = ("|".join(LEDGER_COLUMNS).replace("_", " ").title() + "\n").encode("latin-1")
+
+# Rewrites the text of an amount before it is judged.
+Reread = Callable[[Column], Column]
+
 _TEXT = "decode(content, 'ISO-8859-1')"
 # Stands between fields once quotes are gone. Latin-1 text cannot contain it.
 _BREAK = "\N{SYMBOL FOR UNIT SEPARATOR}"
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^|\n])"{_IN_QUOTES}"|"|\r(?!\n))++'
 _FIELD = rf'\|(?:"({_IN_QUOTES})"(?![^|])|([^|]*+))'
+_NEEDS_QUOTES = r'[|"\r\n]'
+_BEYOND_LATIN = r"[^\x00-\xff]"
 
 
 def read_exports(
@@ -118,7 +126,9 @@ def _values(places: str) -> str:
     return f"transform({places}, place -> IF({value} IN {NULL_TOKENS}, NULL, {value}))"
 
 
-def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+def judge_records(
+    files: DataFrame, keep_empty_files: bool = False, reread: Reread | None = None
+) -> DataFrame:
     """Every data record with the ``reason`` to reject it, if any, and its values as text.
 
     The values are ``ano`` and the arrays ``texts`` and ``numbers``. Handled as 37 columns, they
@@ -128,6 +138,7 @@ def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     carried = [column for column in files.columns if column != "content"]
     located = split_records(files).selectExpr(
         "* EXCEPT (names, columns)",
+        "get(records, 0) AS header",
         "size(columns) AS width",
         f"{_places(['ano'])} AS year_place",
         f"{_places(TEXT_COLUMNS)} AS text_places",
@@ -135,6 +146,7 @@ def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     )
     values = explode_records(located, keep_empty_files).selectExpr(
         *carried,
+        "header",
         "record",
         "collides",
         "size(fields) != width AS ragged",
@@ -142,6 +154,8 @@ def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
         f"{_values('text_places')} AS texts",
         f"{_values('number_places')} AS numbers",
     )
+    if reread:
+        values = values.withColumn("numbers", F.transform("numbers", reread))
     numbers = f"concat_ws('{_BREAK}', numbers, '')"
     reason = rf"""
         CASE WHEN record IS NULL THEN NULL
@@ -150,17 +164,18 @@ def judge_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
              WHEN ano NOT RLIKE r'\A{YEAR_FORM}\z'
                OR {numbers} NOT RLIKE r'\A(?:{NUMBER_FORM}{_BREAK})*+\z' THEN 'bad_number'
         END AS reason"""
-    return values.selectExpr(*carried, "record", reason, "ano", "texts", "numbers")
+    return values.selectExpr(*carried, "header", "record", reason, "ano", "texts", "numbers")
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame, reread: Reread | None = None) -> DataFrame:
     """One row per data record of the files, which keep their columns other than ``content``.
 
     An accepted record has the ledger columns, typed and free of accents. A rejected one has
-    instead its ``reason`` and its text in ``record``.
+    instead its ``reason``, its text in ``record`` and its file's ``header``, to be read again by.
     """
-    typed = judge_records(files).withColumns(
+    typed = judge_records(files, reread=reread).withColumns(
         {
+            "header": F.expr("IF(reason IS NULL, NULL, header)"),
             "record": F.expr("IF(reason IS NULL, NULL, record)"),
             "ano": F.expr("int(IF(reason IS NULL, ano, NULL))"),
             "texts": F.transform(F.expr("IF(reason IS NULL, texts, NULL)"), without_accents),
@@ -173,4 +188,29 @@ def parse_exports(files: DataFrame) -> DataFrame:
         **{name: f"numbers[{n}] AS {name}" for n, name in enumerate(DOUBLE_COLUMNS)},
     }
     carried = [column for column in files.columns if column != "content"]
-    return typed.selectExpr(*carried, "reason", "record", *map(columns.get, LEDGER_COLUMNS))
+    values = map(columns.get, LEDGER_COLUMNS)
+    return typed.selectExpr(*carried, "reason", "record", "header", *values)
+
+
+def _as_field(value: Column) -> Column:
+    text = F.regexp_replace(F.replace(value, F.lit(REPLACEMENT_CHARACTER)), _BEYOND_LATIN, "?")
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(_NEEDS_QUOTES), in_quotes).otherwise(text)
+
+
+def format_records(ledger: DataFrame) -> DataFrame:
+    """Each ledger row as the bytes of a ``record`` under ``HEADER``, with its line end.
+
+    Numbers read back exactly, and a null is an empty field. U+FFFD is deleted and any other
+    character beyond Latin-1 becomes ``?``; ``n_lossy`` counts the row's values that had either.
+    """
+    values = F.array(*[F.col(name).cast("string") for name in LEDGER_COLUMNS])
+    # One test per row spares most rows the work on each of their fields.
+    special = F.concat_ws("", *TEXT_COLUMNS).rlike(f"{_NEEDS_QUOTES}|{_BEYOND_LATIN}")
+    fields = F.when(F.col("special"), F.transform("texts", _as_field)).otherwise(F.col("texts"))
+    lossy = F.filter("texts", lambda text: text.rlike(_BEYOND_LATIN))
+    line = F.concat(F.array_join(fields, "|", ""), F.lit("\n"))
+    return ledger.select(values.alias("texts"), special.alias("special")).select(
+        F.encode(line, "ISO-8859-1").alias("record"),
+        F.when(F.col("special"), F.size(lossy)).otherwise(0).alias("n_lossy"),
+    )

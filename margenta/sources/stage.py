@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from margenta.schema import LEDGER, LEDGER_COLUMNS
-from margenta.sources.exports import parse_exports
+from margenta.sources.exports import Reread, parse_exports
 from margenta.sources.published import Changes, PublishedTable
 
 # Where a record came from and, if it was rejected, why and with what text.
@@ -13,19 +13,19 @@ PROVENANCE = ("file_id", "path", "reason", "record")
 
 STAGED = StructType(
     [StructField("file_id", LongType())]
-    + [StructField(name, StringType()) for name in PROVENANCE[1:]]
+    + [StructField(name, StringType()) for name in (*PROVENANCE[1:], "header")]
     + LEDGER.fields
     + [StructField("outcome", StringType())]
 )
 
 
-def staged_rows(files: DataFrame) -> DataFrame:
+def staged_rows(files: DataFrame, reread: Reread | None = None) -> DataFrame:
     """The records of ``file_id, path, content`` rows in the form in which the stage keeps them."""
     outcome = (
         "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN ano IS NULL THEN 'undated'"
         " ELSE 'dated' END"
     )
-    parsed = parse_exports(files.select("file_id", "path", "content"))
+    parsed = parse_exports(files.select("file_id", "path", "content"), reread)
     return parsed.withColumn("outcome", F.expr(outcome))
 
 

@@ -9,7 +9,7 @@ import re
 import zipfile
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
 
@@ -69,13 +69,14 @@ def read_export(content: bytes) -> tuple[list[str], list[list[str]]]:
     return [name.replace(" ", "_") for name in header], data
 
 
-def judge_export(content: bytes) -> Iterator[tuple[str, dict | None]]:
+def judge_export(content: bytes, reread: Callable = str) -> Iterator[tuple[str, dict | None]]:
     """The verdict on each data record and, if it is accepted, its ledger row."""
     names, data = read_export(content)
     columns = [name.lower() for name in names]
     for record in data:
         cells = dict(zip(columns, record, strict=False))
         given = {name: value for name, value in cells.items() if value not in NULL_TOKENS}
+        given |= {name: reread(given[name]) for name in DOUBLE_COLUMNS if name in given}
         year_ok = re.fullmatch("[0-9]{1,9}", given.get("ano", "0"))
         if len(set(columns)) < len(columns):
             yield "bad_header", None
