@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from margenta.jobs.extraction import extract_folder, extracted_exports, land_deliveries
 from margenta.jobs.loading import LoadReport, last_id, load_costs, load_sales
@@ -13,7 +14,7 @@ from margenta.operators.fernet import KeyLike, resolve_key
 from margenta.schema import COSTS_TABLE, SALES_TABLE
 from margenta.session import together
 from margenta.sources import storage
-from margenta.sources.published import Changes, PublishedTable, held_back
+from margenta.sources.published import Changes, PublishedTable, Version
 from margenta.sources.scratch import scratch_folder
 from margenta.sources.serving import ServingStore
 from margenta.sources.stage import Stage
@@ -54,6 +55,53 @@ def _quarantine_refused(manifest: DataFrame, staging: str, allow_empty: bool) ->
     log.info("%d files extracted; archives refused: %s", statuses.pop("ok", 0), statuses or "none")
 
 
+def stage_deliveries(
+    spark: SparkSession, source: str, staging: str, key: KeyLike = None, allow_empty: bool = False
+) -> StageReport:
+    """Build the stage anew from a folder of sealed archives. Their plaintext is not kept."""
+    extracted = storage.new_folder(f"{staging}/extracted", "run")
+    try:
+        manifest = extract_folder(spark, source, extracted, key)
+        _quarantine_refused(manifest, staging, allow_empty)
+        return write_stage(open_stage(spark, staging), extracted_exports(manifest))
+    finally:
+        storage.discard(spark, extracted)
+
+
+def _note_unfinished(store: ServingStore, load: dict | None) -> None:
+    store.journal().publish(Version(0, StructType().jsonValue()), unfinished=load)
+
+
+def load_stage(stage: Stage, store: ServingStore, overwrite: bool = False) -> list[LoadReport]:
+    """Load cost and sales from a stage in one commit, and return their reports.
+
+    The store notes the load before it starts, and that same commit takes the note away.
+    """
+    spark, ledger = stage.spark, stage.ledger()
+    _note_unfinished(store, {"stage": storage.qualified(spark, stage.root), "overwrite": overwrite})
+    with store.all_at_once() as held:
+        reports = together(
+            spark,
+            partial(load_costs, ledger, held, overwrite=overwrite),
+            partial(load_sales, ledger, held, overwrite=overwrite),
+        )
+        _note_unfinished(held, None)
+    return reports
+
+
+def resume_load(store: ServingStore) -> list[LoadReport]:
+    """Finish the last load if it was stopped, from its stage as that is now.
+
+    Wherever the stop fell, the load counts once: if it was committed, only the views are renewed
+    and there are no reports. Running the whole job again would append a second time in that case.
+    """
+    if load := store.journal().version.notes.get("unfinished"):
+        return load_stage(Stage(store.spark, load["stage"]), store, load["overwrite"])
+    store.refresh_views()
+    log.info("no load is unfinished")
+    return []
+
+
 def run_etl(
     spark: SparkSession,
     source: str,
@@ -84,21 +132,9 @@ def run_etl(
     if stage.is_whole() and not force:
         staged = reuse_stage(stage)
     else:
-        extracted = storage.new_folder(f"{staging}/extracted", "run")
-        try:
-            manifest = extract_folder(spark, source, extracted, key)
-            _quarantine_refused(manifest, staging, allow_empty)
-            staged = write_stage(stage, extracted_exports(manifest))
-        finally:
-            storage.discard(spark, extracted)
-    with held_back() as pending:
-        ledger, store = stage.ledger(), ServingStore(spark, serving, pending)
-        costs, sales = together(
-            spark,
-            partial(load_costs, ledger, store, overwrite=overwrite),
-            partial(load_sales, ledger, store, overwrite=overwrite),
-        )
-    return EtlReport(staged, costs, sales)
+        staged = stage_deliveries(spark, source, staging, key, allow_empty)
+        stage = open_stage(spark, staging)
+    return EtlReport(staged, *load_stage(stage, ServingStore(spark, serving), overwrite))
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, key: KeyLike = None) -> DataFrame:

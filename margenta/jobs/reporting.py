@@ -3,10 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from margenta.functions.amounts import share
 from margenta.functions.periods import MONTH_LIST
 from margenta.jobs.loading import EARLIER_LOADS, working_store
 from margenta.plans.dashboard import calendar_of, calendar_share, read_served, with_periods
+from margenta.plans.facts import SIDES
 from margenta.schema import COSTS_TABLE, SALES_TABLE, WIDE_TABLE
 from margenta.session import together
 from margenta.sources.published import PublishedTable, held_back
@@ -46,6 +49,19 @@ def refresh_model(costs: DataFrame, sales: DataFrame, target: str) -> DataFrame:
     return calendar_share(tables[COSTS_TABLE].read(), tables[SALES_TABLE].read())
 
 
+def yearly_report(spark: SparkSession, database: str) -> DataFrame:
+    """Month rows, cost, sales and share per year, read through the views of an exposed store."""
+    # One statement looks up both names, so a load cannot fall between them.
+    both = spark.sql(
+        f"SELECT ano, mes, total_mes, 'cost' AS side FROM {database}.{COSTS_TABLE}"
+        f" UNION ALL SELECT ano, mes, total_mes, 'sales' FROM {database}.{SALES_TABLE}"
+    )
+    counts = [f"count_if(side = '{side}') AS {side}_rows" for side in SIDES]
+    totals = [f"coalesce(sum(IF(side = '{side}', total_mes, 0)), 0) AS {side}" for side in SIDES]
+    years = both.where(f"mes IN ({MONTH_LIST})").groupBy("ano").agg(*map(F.expr, counts + totals))
+    return years.withColumn("share", share())
+
+
 def bi_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the reporting model and give cost over sales per territory and period."""
     return refresh_model(*read_served(spark, data_dir), scratch_folder(spark, "model"))

@@ -12,6 +12,7 @@ readers of one more version, or until the application ends; other folders are ne
 
 import json
 import posixpath
+import re
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -28,6 +29,7 @@ from margenta.sources import storage
 from margenta.sources.tables import parquet_writer
 
 _COMMITTED, _VOID = "committed", "void"
+_WRITE = re.compile(r"write=(?P<number>[0-9]+)-")
 
 # For each table's root, the folders that the last change made here has replaced.
 _last_replaced: dict[str, list[str]] = {}
@@ -102,6 +104,7 @@ class PublishedTable:
         on_change: Callable[["PublishedTable"], None] | None = None,
     ) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
+        self.data_folder = f"{self.root}/data"
         self.partition_by, self.pending, self.on_change = list(partition_by), pending, on_change
         self.version, self._open_marks = Version(newest := self._newest_number()), []
         for number in range(newest, 0, -1):
@@ -139,8 +142,8 @@ class PublishedTable:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.root}")
         schema = StructType.fromJson(version.schema)
-        paths = [f"{self.root}/data/{folder}" for folder in version.folders]
-        options = {"basePath": f"{self.root}/data"} if paths else {}
+        paths = [f"{self.data_folder}/{folder}" for folder in version.folders]
+        options = {"basePath": self.data_folder} if paths else {}
         rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
         rows = rows.selectExpr(*schema.names)
         if version.adopted:
@@ -151,7 +154,7 @@ class PublishedTable:
     def as_sql(self) -> str:
         """A query for the table as it is now, which any Spark session can run."""
         schema, version = self.read().schema, self.version
-        data = storage.qualified(self.spark, f"{self.root}/data")
+        data = storage.qualified(self.spark, self.data_folder)
         sources = [f"parquet.{quoted(version.adopted)}"] if version.adopted else []
         if version.folders:
             folders = quoted(f"{data}/{{{','.join(version.folders)}}}")
@@ -163,12 +166,9 @@ class PublishedTable:
     def write(self, rows: DataFrame) -> Version:
         """Write the rows as a version that nobody sees until it is published."""
         number = self.version.number + 1
-        target = storage.new_folder(f"{self.root}/data", f"write={number:06d}")
+        target = storage.new_folder(self.data_folder, f"write={number:06d}")
         parquet_writer(rows).partitionBy(*self.partition_by).parquet(target, compression="zstd")
-        folders = [name := target.rpartition("/")[2]]
-        if self.partition_by:
-            parts = storage.list_names(self.spark, target)
-            folders = [f"{name}/{part}" for part in parts if part.startswith(self.partition_by[0])]
+        folders = self._folders_of(target.rpartition("/")[2])
         return Version(number, rows.schema.jsonValue(), self._measure(folders))
 
     def publish(self, version: Version, **notes) -> None:
@@ -211,7 +211,7 @@ class PublishedTable:
         column, values = self.partition_by[0], list(values)
         if self.version.adopted:
             adopted = self.read(Version(0, self.version.schema, adopted=self.version.adopted))
-            rows = adopted.where(~F.col(column).isin(values)).unionByName(rows)
+            rows = adopted.where(~F.col(column).isin(values).eqNullSafe(True)).unionByName(rows)
         replaced = tuple(f"/{column}={value}" for value in values)
         kept = {name: n for name, n in self.version.folders.items() if not name.endswith(replaced)}
         new = self.write(rows)
@@ -221,17 +221,22 @@ class PublishedTable:
         """Rewrite the files that many small appends have left as a few of even size."""
         self.replace(self.read().hint("rebalance", *self.partition_by))
 
+    def compact_new_writes(self) -> None:
+        """Compact only the partitions that were written to since this was last called."""
+        partitions = {name: name.partition("/")[2] for name in self.version.folders}
+        new = partitions.keys() - self.version.notes.get("compacted", [])
+        if changed := {partitions[name] for name in new}:
+            version = self._rewritten(name for name in partitions if partitions[name] in changed)
+            self.publish(version, compacted=list(version.folders))
+
     def merge_small_writes(self, most: int) -> None:
         """Once the table consists of so many writes, rewrite the smaller half of them as one."""
-        old, sizes = self.version, Counter()
-        for name, size in old.folders.items():
+        folders, sizes = self.version.folders, Counter()
+        for name, size in folders.items():
             sizes[name.partition("/")[0]] += size
         if len(sizes) >= most:
             small = tuple(write for write, _ in sizes.most_common()[most // 2 :])
-            merged = {name: size for name, size in old.folders.items() if name.startswith(small)}
-            rows = self.read(Version(0, old.schema, merged)).hint("rebalance", *self.partition_by)
-            kept = {name: size for name, size in old.folders.items() if name not in merged}
-            self.publish(replace(old, folders=kept | self.write(rows).folders))
+            self.publish(self._rewritten(name for name in folders if name.startswith(small)))
 
     def drop(self) -> None:
         """Remove the table, if there is one, and the data that this process wrote for it."""
@@ -240,8 +245,36 @@ class PublishedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished writes, for the owner to clear away."""
-        used = {folder.partition("/")[0] for folder in self.version.folders}
-        return [f"{self.root}/data/{name}" for name in self._writes() if name not in used]
+        return [f"{self.data_folder}/{name}" for name in self._unused()]
+
+    def free_unused(self) -> None:
+        """Delete now the unused folders that this process wrote, but for a write in progress."""
+        if not self._void_open_marks():
+            raise ConcurrentWriteError(f"{self.root} changed after it was opened")
+        for write, _, part in (name.partition("/") for name in self._unused()):
+            begun = _WRITE.match(write)
+            if begun and int(begun["number"]) <= self.version.number:
+                storage.discard(self.spark, f"{self.data_folder}/{write}", part)
+
+    def _unused(self) -> list[str]:
+        """Whole writes, and the replaced partitions of those that are still used in part."""
+        used = {name.partition("/")[0] for name in self.version.folders}
+        stored = (self._folders_of(write) if write in used else [write] for write in self._writes())
+        return [name for names in stored for name in names if name not in self.version.folders]
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.partition_by:
+            return [write]
+        parts = storage.list_names(self.spark, f"{self.data_folder}/{write}")
+        return [f"{write}/{part}" for part in parts if part.startswith(self.partition_by[0])]
+
+    def _rewritten(self, folders: Iterable[str]) -> Version:
+        """The table with the rows of these folders in one new write of evenly sized files."""
+        old = self.version
+        merged = {name: old.folders[name] for name in folders}
+        rows = self.read(Version(0, old.schema, merged)).hint("rebalance", *self.partition_by)
+        kept = {name: size for name, size in old.folders.items() if name not in merged}
+        return replace(old, folders=kept | self.write(rows).folders)
 
     def _file(self, number: int) -> str:
         return f"{self.root}/versions/{number:06d}.json"
@@ -250,10 +283,13 @@ class PublishedTable:
         decided = storage.exists(self.spark, mark)
         return decided and storage.read_text(self.spark, mark) == _COMMITTED
 
+    def _void_open_marks(self) -> bool:
+        return all(_decide(self.spark, mark, _VOID) for mark in self._open_marks)
+
     def _commit(self, version: Version) -> None:
         """Write a version's file, once the versions that were passed over can no longer count."""
         try:
-            if all(_decide(self.spark, mark, _VOID) for mark in self._open_marks):
+            if self._void_open_marks():
                 text = json.dumps(asdict(version))
                 return storage.publish_text(self.spark, self._file(version.number), text)
         except FileExistsError:
@@ -270,7 +306,7 @@ class PublishedTable:
         ]
         for names, at_exit in ((_last_replaced.pop(self.root, []), False), (replaced, True)):
             for write, _, part in (name.partition("/") for name in names):
-                storage.discard(self.spark, f"{self.root}/data/{write}", part, at_exit)
+                storage.discard(self.spark, f"{self.data_folder}/{write}", part, at_exit)
         _last_replaced[self.root], self._folders_seen = replaced, set(self.version.folders)
         if not self.exists():
             for folder in self.unused_folders():
@@ -288,7 +324,7 @@ class PublishedTable:
         return bisect_left(range(1, unused), True, key=is_unused)
 
     def _writes(self) -> list[str]:
-        return storage.list_names(self.spark, f"{self.root}/data")
+        return storage.list_names(self.spark, self.data_folder)
 
     def _measure(self, folders: Iterable[str]) -> dict[str, int]:
-        return {name: storage.size_of(self.spark, f"{self.root}/data/{name}") for name in folders}
+        return {name: storage.size_of(self.spark, f"{self.data_folder}/{name}") for name in folders}

@@ -1,16 +1,23 @@
 """The serving store: the named tables that loads add to and that dashboards read."""
 
+import hashlib
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from margenta.sources import storage
-from margenta.sources.published import Changes, PublishedTable
+from margenta.sources.published import Changes, PublishedTable, held_back
 from margenta.sources.tables import small_table
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
+_refreshing = threading.Lock()
+
 
 class ServingStore:
     """A folder of published tables, each partitioned by fiscal year."""
@@ -20,7 +27,7 @@ class ServingStore:
 
     def table(self, name: str) -> PublishedTable:
         """The table of that name in its current state, whether or not it exists yet."""
-        root, refresh = f"{self.root}/{_checked(name)}", partial(self._refresh_views, name)
+        root, refresh = f"{self.root}/{_checked(name)}", partial(self._after_change, name)
         return PublishedTable(self.spark, root, ["ano"], self.pending, refresh)
 
     def set_aside(self, name: str) -> PublishedTable:
@@ -28,10 +35,20 @@ class ServingStore:
         root = f"{self.root}/set-aside/{_checked(name)}"
         return PublishedTable(self.spark, root, pending=self.pending)
 
-    def names(self) -> list[str]:
-        """The tables that are present, in name order."""
+    def journal(self) -> PublishedTable:
+        """A table without rows, whose notes tell of a load that has not ended. It is not listed."""
+        return PublishedTable(self.spark, f"{self.root}/load-journal", pending=self.pending)
+
+    @contextmanager
+    def all_at_once(self) -> Iterator[Self]:
+        """This store, with every change held back until the block ends."""
+        with held_back() as pending:
+            yield type(self)(self.spark, self.root, pending)
+
+    def names(self, with_dropped: bool = False) -> list[str]:
+        """The tables that are present, in name order, or all that have a folder."""
         folders = filter(_TABLE_NAME.fullmatch, storage.list_names(self.spark, self.root))
-        return [name for name in folders if self.table(name).exists()]
+        return [name for name in folders if with_dropped or self.table(name).exists()]
 
     def count(self, name: str) -> int:
         """The number of rows in a table."""
@@ -52,17 +69,51 @@ class ServingStore:
         The store remembers the database, so every later change, by any job, updates its views.
         """
         storage.make_folder(self.spark, f"{self.root}/exposed-in/{_checked(database)}")
-        for name in self.names():
-            self._refresh_views(name, self.table(name))
-
-    def _refresh_views(self, name: str, table: PublishedTable) -> None:
-        databases = storage.list_names(self.spark, f"{self.root}/exposed-in")
-        for database in filter(_TABLE_NAME.fullmatch, databases):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            if table.exists():
-                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {table.as_sql()}")
-            else:
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Bring the exposed views to the committed state of the store, all at the same moment."""
+        databases, shown = self._databases(), {}
+        with _refreshing:
+            # Another job may commit meanwhile, and an older state must not be the last one shown.
+            while databases and (current := self._queries()) and current != shown:
+                for database in databases:
+                    self._show(database, current)
+                shown = current
+
+    def _databases(self) -> list[str]:
+        marked = storage.list_names(self.spark, f"{self.root}/exposed-in")
+        return list(filter(_TABLE_NAME.fullmatch, marked))
+
+    def _queries(self) -> dict[str, str]:
+        return {name: self.table(name).as_sql() for name in self.names()}
+
+    def _show(self, database: str, queries: dict[str, str]) -> None:
+        """Only one view names files, since a catalog changes one view at a time.
+
+        It has a branch per table. A table's view picks its own, and the optimizer drops the rest.
+        """
+        location = hashlib.sha256(storage.qualified(self.spark, self.root).encode()).hexdigest()
+        whole, branches = f"{database}._store_{location[:16]}", []
+        for name, query in queries.items():
+            rows = (f"{'struct(*)' if each == name else 'NULL'} AS {each}" for each in queries)
+            branches.append(f"SELECT '{name}' AS _table, {', '.join(rows)} FROM ({query})")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self._define(whole, " UNION ALL ".join(branches))
+        for name in queries:
+            branch = f"SELECT {name}.* FROM {whole} WHERE _table = '{name}'"
+            self._define(f"{database}.{name}", branch)
+
+    def _define(self, view: str, query: str) -> None:
+        """``CREATE OR REPLACE`` would drop the view first, and a reader could find it missing."""
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS {query}")
+
+    def _after_change(self, name: str, table: PublishedTable) -> None:
+        if not table.exists():
+            for database in self._databases():
                 self.spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+        self.refresh_views()
 
     def sql(self, text: str, **parameters) -> DataFrame:
         """Answer Spark SQL in which the tables go by their names; ``:name`` marks a parameter."""

@@ -1,5 +1,6 @@
 """The batch job, loads, upkeep and the store: ids, atomicity and reruns."""
 
+import re
 from itertools import count
 from unittest.mock import Mock
 
@@ -7,9 +8,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from margenta.jobs.etl import etl_full_run, open_stage, refused_archives, run_etl
+from margenta.jobs.etl import (
+    etl_full_run,
+    load_stage,
+    open_stage,
+    refused_archives,
+    resume_load,
+    run_etl,
+)
 from margenta.jobs.loading import NotNullError, append_long, append_wide, load_costs, load_sales
-from margenta.jobs.reporting import refresh_model
+from margenta.jobs.reporting import refresh_model, yearly_report
 from margenta.jobs.restatement import apply_feed
 from margenta.jobs.upkeep import keep_latest_loads, reload_cost_year, upsert_long
 from margenta.operators.ledger_query import query_ledger
@@ -117,7 +125,7 @@ def stop_at(monkeypatch):
 def test_a_stop_at_any_commit_leaves_cost_and_sales_in_step(spark, tmp_path, store, stop_at):
     frame(spark, [cost(1.0), sale(2.0)]).write.parquet(f"{tmp_path}/given")
     open_stage(spark, tmp_path).adopt_ledger(f"{tmp_path}/given")
-    for number in range(1, 6):
+    for number in range(1, 8):
         stop_at(number)
         with pytest.raises(OSError, match="made up"):
             run_etl(spark, tmp_path / "source", tmp_path, store.root)
@@ -129,6 +137,62 @@ def test_a_stop_at_any_commit_leaves_cost_and_sales_in_step(spark, tmp_path, sto
     )
 
 
+@pytest.fixture
+def small_stage(spark, tmp_path):
+    frame(spark, [cost(1.0), sale(-4.0)]).write.parquet(f"{tmp_path}/given")
+    stage = open_stage(spark, tmp_path)
+    stage.adopt_ledger(f"{tmp_path}/given")
+    return stage
+
+
+def assert_report_shows(spark, database: str, loads: int) -> None:
+    rows = 12 * loads
+    assert_rows(yearly_report(spark, database), [(2024, rows, rows, 1.0 * rows, 4.0 * rows, 0.25)])
+
+
+def test_a_resumed_load_counts_once_in_an_attached_report(spark, store, small_stage, stop_at):
+    store.expose("attached")
+    load_stage(small_stage, store)
+    for loads, number in enumerate((2, 4, 7), 1):
+        stop_at(number)
+        with pytest.raises(OSError, match="made up"):
+            load_stage(small_stage, store)
+        assert_report_shows(spark, "attached", loads)
+        assert len(resume_load(ServingStore(spark, store.root))) == 2
+        assert resume_load(store) == []
+        assert_report_shows(spark, "attached", loads + 1)
+
+
+@pytest.mark.parametrize(("views_renewed", "loads_shown"), [(0, 1), (1, 2), (2, 2)])
+def test_a_stop_between_views_leaves_them_in_step(
+    spark, store, small_stage, monkeypatch, views_renewed, loads_shown
+):
+    database, define, calls = f"stopped_{views_renewed}", ServingStore._define, count()
+    load_stage(small_stage, store)
+    store.expose(database)
+
+    def define_or_stop(*args):
+        if next(calls) == views_renewed:
+            raise OSError("a stop made up for the test")
+        define(*args)
+
+    monkeypatch.setattr(ServingStore, "_define", define_or_stop)
+    with pytest.raises(OSError, match="made up"):
+        load_stage(small_stage, store)
+    assert_report_shows(spark, database, loads_shown)
+    assert resume_load(store) == []
+    assert_report_shows(spark, database, 2)
+
+
+def test_a_view_reads_only_its_own_table_year_and_column(spark, store, small_stage, capsys):
+    load_stage(small_stage, store)
+    store.expose("pruned")
+    spark.sql(f"SELECT mes FROM pruned.{SALES_TABLE} WHERE ano = 2024").explain("formatted")
+    plan = capsys.readouterr().out
+    assert COSTS_TABLE not in plan and "ReadSchema: struct<mes:string>" in plan
+    assert re.search(r"PartitionFilters: .*= 2024", plan)
+
+
 def test_a_stopped_model_refresh_leaves_the_whole_old_model(spark, store, stop_at):
     rows = frame(spark, [{"id": 1, "ano": 2024, "mes": "MARZO"}], SERVED_LONG)
     refresh_model(rows, rows, store.root)
