@@ -1,11 +1,12 @@
-"""Unpacking sealed ZIP archives on the executors, straight into files."""
+"""Packing ZIP archives and unpacking sealed ones on the executors, a chunk at a time."""
 
 import hashlib
+import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -93,3 +94,31 @@ def unpack_archives(archives: DataFrame, folder: str, key: Key) -> DataFrame:
     """
     unpack = partial(_unpack, target_folder(archives.sparkSession, folder), key)
     return map_files(archives, unpack, _MEMBER)
+
+
+class _Pipe(io.RawIOBase):
+    """Holds what is written until it is taken. It cannot seek, so ``zipfile`` never goes back."""
+
+    def __init__(self) -> None:
+        self._written = []
+
+    def write(self, data: bytes) -> int:
+        self._written.append(bytes(data))
+        return len(data)
+
+    def take(self) -> bytes:
+        data, self._written = b"".join(self._written), []
+        return data
+
+
+def zip_chunks(name: str, content: Iterable[bytes]) -> Iterator[bytes]:
+    """A ZIP archive of one deflated member of any size, in about as many parts as its content."""
+    pipe = _Pipe()
+    with (
+        zipfile.ZipFile(pipe, "w", zipfile.ZIP_DEFLATED) as archive,
+        archive.open(name, "w", force_zip64=True) as member,
+    ):
+        for chunk in content:
+            member.write(chunk)
+            yield pipe.take()
+    yield pipe.take()

@@ -81,6 +81,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
+def rename(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a finished folder its final path, at which there must be nothing yet."""
+    filesystem, location = _locate(spark, target)
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, folder)[1], location):
+        raise FileExistsError(target)
+
+
 def new_folder(parent: str, prefix: str) -> str:
     """A path under ``parent`` that nothing else uses. Writing to it creates it."""
     folder = f"{str(parent).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
