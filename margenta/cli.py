@@ -8,9 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from margenta.catalog import named_queries
+from margenta.jobs.delivery import deliver
 from margenta.jobs.encryption import open_files, rotate_key, seal_files
-from margenta.jobs.etl import open_stage, run_etl
+from margenta.jobs.etl import open_stage, resume_load, run_etl
 from margenta.jobs.extraction import extract_folder, transcode
+from margenta.jobs.reclaim import reclaim_storage
+from margenta.jobs.replay import replay_rejected
 from margenta.jobs.reporting import refresh_model
 from margenta.jobs.staging import build_stage
 from margenta.jobs.upkeep import keep_latest_loads, reload_cost_year, reload_sales_year
@@ -20,10 +23,9 @@ from margenta.operators.ledger_query import query_ledger
 from margenta.quality.ledger import validate_run
 from margenta.schema import COSTS_TABLE, MONTHS, SALES_TABLE
 from margenta.session import get_session
-from margenta.sources.downloads import download
+from margenta.sources.downloads import URLS_VARIABLE, delivery_urls, download
 from margenta.sources.exports import CSV_FILES
 from margenta.sources.files import list_files
-from margenta.sources.published import held_back
 from margenta.sources.serving import ServingStore
 from margenta.streaming.deliveries import ingest_archives, ingest_exports
 
@@ -38,16 +40,37 @@ def _store(args: Arguments) -> ServingStore:
     return ServingStore(get_session(), args.serving)
 
 
+def _put_out(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output, compression="zstd")
+    else:
+        result.show(truncate=False)
+
+
 def _run(args: Arguments) -> None:
     """Extract, stage and load: the whole batch job."""
     places = (args.source, args.staging, args.serving)
     run_etl(get_session(), *places, force=args.force, overwrite=args.overwrite)
 
 
-def _fetch(args: Arguments) -> DataFrame:
-    """Download the deliveries listed in a text file, one URL per line."""
-    lines = get_session().read.text(args.urls).selectExpr("trim(value) AS url")
-    return download(lines.where("url != ''"), args.target)
+def _resume(args: Arguments) -> None:
+    """Finish a load that was stopped, so that it counts once in cost and in sales."""
+    resume_load(_store(args))
+
+
+def _fetch(args: Arguments) -> None:
+    """Download deliveries and report each; fails at the end if any could not be fetched."""
+    spark = get_session()
+    lines = spark.read.text(args.urls).toDF("url") if args.urls else delivery_urls(spark)
+    report = download(lines.selectExpr("nullif(trim(url), '') AS url"), args.target)
+    _put_out(report.orderBy(report["error"].isNull()), args)
+    if failures := report.where("error IS NOT NULL").count():
+        raise ValueError(f"{failures} of {report.count()} downloads failed")
+
+
+def _deliver(args: Arguments) -> None:
+    """Export the staged ledger as sealed deliveries, and prove them by staging them again."""
+    deliver(_ledger(args), args.target, args.proof, deliveries=args.deliveries)
 
 
 def _extract(args: Arguments) -> DataFrame:
@@ -74,6 +97,11 @@ def _ingest(args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _replay(args: Arguments) -> DataFrame:
+    """Stage the rejected records whose only fault is an amount in local notation."""
+    return replay_rejected(open_stage(get_session(), args.staging)).groupBy("status").count()
+
+
 def _compact(args: Arguments) -> None:
     """Merge the small files that repeated ingestion has left in the stage."""
     open_stage(get_session(), args.staging).compact()
@@ -106,8 +134,8 @@ def _dedupe(args: Arguments) -> None:
 
 def _reload_year(args: Arguments) -> None:
     """Replace one fiscal year of the long cost and sales tables from the stage."""
-    with held_back() as pending:
-        ledger, store = _ledger(args), ServingStore(get_session(), args.serving, pending)
+    ledger = _ledger(args)
+    with _store(args).all_at_once() as store:
         reload_cost_year(store.table(COSTS_TABLE), ledger, args.year)
         reload_sales_year(store.table(SALES_TABLE), ledger, args.year)
 
@@ -140,6 +168,11 @@ def _drop(args: Arguments) -> None:
     print(*store.table(args.table).unused_folders(), sep="\n")
 
 
+def _reclaim(args: Arguments) -> None:
+    """Merge the files that loads have left and print the data folders that can now be deleted."""
+    print(*reclaim_storage(_store(args)).left, sep="\n")
+
+
 def _query(args: Arguments) -> DataFrame:
     """Run a named query on a folder of input tables."""
     query = named_queries().get(args.name)
@@ -185,7 +218,10 @@ _ARGUMENTS = {
     "target": {"help": "folder to write to"},
     "staging": {"help": "folder of the stage and its quarantines"},
     "serving": {"help": "folder of the serving store"},
+    "proof": {"help": "new folder for the stage that is built from the deliveries"},
+    "urls": {"nargs": "?", "help": f"text file with one URL per line; by default ${URLS_VARIABLE}"},
     "year": {"type": int},
+    "--deliveries": {"type": int, "help": "how many files to write; by default one per task"},
     "--force": {"action": "store_true", "help": "stage again although the stage is whole"},
     "--overwrite": {"action": "store_true", "help": "replace the served rows instead of adding"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -201,11 +237,14 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "run": (_run, "source staging serving --force --overwrite"),
+    "resume": (_resume, "serving"),
     "fetch": (_fetch, "urls target --output"),
+    "deliver": (_deliver, "staging target proof --deliveries"),
     "extract": (_extract, "source target --output"),
     "transcode": (_transcode, "source target --output"),
     "stage": (_stage, "source staging --force"),
     "ingest": (_ingest, "source staging --sealed --every"),
+    "replay": (_replay, "staging --output"),
     "compact": (_compact, "staging"),
     "validate": (_validate, "staging --output"),
     "report": (_report, "staging --where --by --months --quarters --annual --long --output"),
@@ -216,6 +255,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "sql": (_sql, "serving statement --output"),
     "tables": (_tables, "serving --output"),
     "drop": (_drop, "serving table"),
+    "reclaim": (_reclaim, "serving"),
     "query": (_query, "name data_dir --output"),
     "queries": (_queries, ""),
     "seal": (_seal, "source target --output"),
@@ -239,10 +279,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("margenta").setLevel(logging.INFO)
     try:
-        result = args.action(args)
-        if result is not None and args.output:
-            result.write.parquet(args.output, compression="zstd")
-        elif result is not None:
-            result.show(truncate=False)
+        if (result := args.action(args)) is not None:
+            _put_out(result, args)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"margenta: {error}\n")

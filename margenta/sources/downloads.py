@@ -1,49 +1,96 @@
 """Fetching deliveries from their URLs into a landing folder, on the executors."""
 
+import hashlib
+import os
 import posixpath
+from collections.abc import Iterable, Iterator
 from functools import partial
+from http.client import HTTPException
 from urllib.parse import unquote, urlsplit
 from urllib.request import urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from margenta.sources.files import (
     CHUNK_BYTES,
     file_path,
     for_each,
     hashed_id,
-    new_files,
+    read_chunks,
     target_folder,
+    write_file,
 )
 from margenta.sources.scratch import materialize
+from margenta.sources.tables import small_table
 
+URLS_VARIABLE = "DELIVERY_URLS"
 
-def _fetch(url: str, path: str, timeout: float) -> int:
-    with urlopen(url, timeout=timeout) as response, new_files() as write:
-        size, _ = write(path, iter(partial(response.read, CHUNK_BYTES), b""))
-        announced = int(response.headers.get("Content-Length", size))
-        if size != announced:
-            raise OSError(f"{size} of {announced} bytes arrived for {path}")
-    return size
+_SCHEMES = ("http", "https", "file")
+_REPORT = (
+    "file_id bigint, url string, file_name string, status string, n_bytes bigint, sha256 string,"
+    " error string"
+)
+
+
+class _SourceError(Exception):
+    """The source is at fault, and not the storage that its file is written to."""
+
+
+def delivery_urls(spark: SparkSession, urls: Iterable[str] | None = None) -> DataFrame:
+    """The given URLs as a table; by default those in the environment, separated by white space."""
+    if urls is None and not (urls := os.environ.get(URLS_VARIABLE, "").split()):
+        raise ValueError(f"no URLs were given, and {URLS_VARIABLE} names none")
+    return small_table(spark, [(url,) for url in urls], "url string")
+
+
+def _received(url: str, timeout: float) -> Iterator[bytes]:
+    size = 0
+    try:
+        if urlsplit(url).scheme not in _SCHEMES:
+            raise _SourceError(f"the scheme is none of {', '.join(_SCHEMES)}")
+        with urlopen(url, timeout=timeout) as response:
+            while chunk := response.read(CHUNK_BYTES):
+                size += len(chunk)
+                yield chunk
+            announced = int(response.headers.get("Content-Length", size))
+    except (OSError, HTTPException, ValueError) as error:
+        raise _SourceError(f"{type(error).__name__}: {error}") from error
+    if size != announced:
+        raise _SourceError(f"{size} of {announced} bytes arrived")
+
+
+def _inspect(path: str) -> dict:
+    size, digest = 0, hashlib.sha256()
+    try:
+        for chunk in read_chunks(path):
+            size += len(chunk)
+            digest.update(chunk)
+    except FileNotFoundError:
+        return {"status": "failed"}
+    return {"status": "landed", "n_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _fetch(folder: str, timeout: float, wanted: dict) -> list[dict]:
+    address = wanted["url"].partition("#")[0].partition("?")[0]
+    name, error = unquote(posixpath.basename(address)), None
+    path = file_path(folder, wanted["file_id"], name)
+    try:
+        write_file(path, _received(wanted["url"], timeout))
+    except _SourceError as failure:
+        error = str(failure)
+    return [{"file_name": name, "error": error, **_inspect(path)}]
 
 
 def download(urls: DataFrame, folder: str, timeout: float = 300) -> DataFrame:
-    """Stream each distinct ``url`` into a folder; return ``file_id, file_name, n_bytes``.
+    """Stream each distinct ``url`` into a folder, and report what the folder then holds for it.
 
-    A file appears only once it has arrived whole. A download that fails on all of Spark's task
-    attempts fails the job, since a ledger that lacks a delivery would be wrong without showing it.
-    A file's id comes from its URL, so fetching a URL again refreshes its file.
+    ``status`` is ``landed``, with the ``n_bytes`` and ``sha256`` of the stored file, or ``failed``.
+    A source that is missing, breaks off or is silent for ``timeout`` seconds gets an ``error``,
+    leaves no partial file and does not stop the others. A file's id comes from its URL, so a URL
+    that is fetched again refreshes its one file, or keeps it if this attempt fails.
     """
     spark = urls.sparkSession
-    target = target_folder(spark, folder)
-
-    def fetch(row: dict) -> list[dict]:
-        name = unquote(posixpath.basename(urlsplit(row["url"]).path))
-        size = _fetch(row["url"], file_path(target, row["file_id"], name), timeout)
-        return [{"file_name": name, "n_bytes": size}]
-
-    wanted = urls.select(hashed_id("url").alias("file_id"), "url").distinct()
-    dealt_out = wanted.repartition(spark.sparkContext.defaultParallelism)
-    return materialize(
-        for_each(dealt_out, fetch, "file_id bigint, file_name string, n_bytes bigint")
-    )
+    wanted = urls.where("url IS NOT NULL").select(hashed_id("url").alias("file_id"), "url")
+    dealt_out = wanted.repartition(spark.sparkContext.defaultParallelism, "url").distinct()
+    fetch = partial(_fetch, target_folder(spark, folder), timeout)
+    return materialize(for_each(dealt_out, fetch, _REPORT))

@@ -1,6 +1,5 @@
 """The command line, driven as an operator would drive it."""
 
-import io
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,7 @@ from margenta.cli import main
 from margenta.operators.fernet import KEY_VARIABLE, resolve_key
 from margenta.schema import COSTS_TABLE, SALES_TABLE
 from margenta.session import DEFAULT_SETTINGS, set_defaults
-from margenta.sources import downloads
+from margenta.sources.downloads import URLS_VARIABLE
 from tests.odd_data import export_of, zip_of
 from tests.support import KEY, assert_rows, cost, sale, sample_dir
 
@@ -123,11 +122,21 @@ def test_mistakes_end_with_a_message(run, capsys, command, message):
     assert message in capsys.readouterr().err
 
 
-def test_a_download_that_is_cut_short_leaves_no_file(tmp_path, monkeypatch):
-    class CutResponse(io.BytesIO):
-        headers = {"Content-Length": "10"}
-
-    monkeypatch.setattr(downloads, "urlopen", lambda url, timeout: CutResponse(b"half"))
-    with pytest.raises(OSError, match="4 of 10 bytes"):
-        downloads._fetch("https://example.invalid/a", f"file:{tmp_path}/a", timeout=1)
-    assert not list(tmp_path.iterdir())
+def test_a_failed_download_fails_the_command_after_the_others(run, tmp_path, monkeypatch, capsys):
+    there, absent = put(tmp_path / "a.enc", b"a"), tmp_path / "b.enc"
+    monkeypatch.setenv(URLS_VARIABLE, f"{absent.as_uri()} {there.as_uri()}")
+    with pytest.raises(SystemExit):
+        run("fetch @landing")
+    assert "1 of 2 downloads failed" in capsys.readouterr().err
+    assert [path.read_bytes() for path in (tmp_path / "landing").rglob("*.enc")] == [b"a"]
+
+
+def test_a_replayed_ledger_is_sent_on_and_served(run, tmp_path):
+    put(tmp_path / "exports" / "ledger.csv", export_of([cost(3.0), sale(-12.0, vr_ene_sum="(6)")]))
+    run("stage @exports @staging")
+    assert_rows(run("replay @staging", result=True), [("recovered", 1)])
+    run("deliver @staging @outbox @proof --deliveries 1")
+    for command in ("run @outbox @received", "resume", "reclaim"):
+        run(f"{command} @serving")
+    total = run("sql @serving", f"SELECT sum(total_mes) FROM {SALES_TABLE}", result=True)
+    assert_rows(total, [(138.0,)])
