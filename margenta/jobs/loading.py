@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from margenta.functions.periods import label_order
 from margenta.operators.filters import ACTUAL_COST, ACTUAL_SALES, filter_rows
 from margenta.operators.ledger_query import query_ledger
-from margenta.operators.ordering import Numbered, number_rows
+from margenta.operators.ordering import Numbered, in_runs, number_rows
 from margenta.operators.reshape import to_long
 from margenta.plans.ledger_reports import monthly_costs, monthly_sales
 from margenta.schema import (
@@ -48,6 +48,9 @@ EARLIER_LOADS = {
     WIDE_TABLE: "served_wide",
 }
 
+# A task sorts all its rows by year before it writes them, at a few hundred bytes a row.
+_ROWS_PER_WRITER = 2**19
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -94,7 +97,8 @@ def conform(rows: DataFrame, schema: StructType, names: Sequence[str] = ()) -> D
 
 def number_long(rows: DataFrame) -> Numbered:
     """Number any long result month by month, then by its keys."""
-    return number_rows(conform(rows, SERVED_LONG), [label_order(), *FIGURE_KEYS, "total_mes"])
+    order = [label_order(), *FIGURE_KEYS, "total_mes"]
+    return in_runs(number_rows(conform(rows, SERVED_LONG), order), _ROWS_PER_WRITER)
 
 
 def number_months(groups: DataFrame) -> Numbered:
@@ -102,7 +106,8 @@ def number_months(groups: DataFrame) -> Numbered:
 
     Only the groups are sorted, a twelfth of the rows; each month's numbers follow by arithmetic.
     """
-    ranked, size = number_rows(conform(groups, SERVED_WIDE, (*COST_KEYS, *MONTHS)), COST_KEYS)
+    numbered = number_rows(conform(groups, SERVED_WIDE, (*COST_KEYS, *MONTHS)), COST_KEYS)
+    ranked, size = in_runs(numbered, _ROWS_PER_WRITER // len(MONTHS))
     position = F.col("position") + (label_order() - 1) * size
     return Numbered(to_long(ranked).withColumn("position", position), size * len(MONTHS))
 
@@ -142,7 +147,8 @@ def append_wide(table: PublishedTable, rows: DataFrame, overwrite: bool = False)
     if missing := [name for name in SERVED_WIDE.names[1:] if name not in present]:
         raise ValueError(f"a wide load needs the columns {missing}")
     with scratch_scope(table.spark):
-        return append_numbered(table, number_rows(conform(rows, SERVED_WIDE), COST_KEYS), overwrite)
+        numbered = number_rows(conform(rows, SERVED_WIDE), COST_KEYS)
+        return append_numbered(table, in_runs(numbered, _ROWS_PER_WRITER), overwrite)
 
 
 def _write_counted(table: PublishedTable, rows: DataFrame) -> tuple[Version, int]:

@@ -43,6 +43,18 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column]) -> Numbered:
     return Numbered(ranged.selectExpr(position, "* EXCEPT (_slot)"), sum(sizes.values()))
 
 
+def in_runs(numbered: Numbered, length: int) -> Numbered:
+    """The same rows, at most ``length`` to a task. If there are more, a task's are consecutive.
+
+    Stored rows are otherwise split by compressed bytes, which say little about their number.
+    """
+    rows, size = numbered
+    if size <= length:
+        return numbered
+    run = F.expr(f"int((position - 1) div {length})")
+    return Numbered(rows.repartitionById((size - 1) // length + 1, run), size)
+
+
 def along_order(
     rows: DataFrame,
     group: Sequence[str],
