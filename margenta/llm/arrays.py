@@ -4,7 +4,7 @@ Ragged data is held as one array of values and ``bounds``, where row ``i`` is
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -34,6 +34,20 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def releasing(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The same work, after which the memory that it has freed goes back to the system.
+
+    Spark reuses a Python worker, whose allocators would keep that memory through all later jobs.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of rows that have these sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from margenta.llm.arrays import Batches, list_array, raw_values, slices
+from margenta.llm.arrays import Batches, list_array, raw_values, releasing, slices
 from margenta.llm.corpus import texts_of
 from margenta.llm.tokenizing import SLICE_BYTES, ChunkEncoder, broadcast_vocabulary
 from margenta.sources.scratch import materialize_counting
@@ -103,7 +103,7 @@ def cut_pieces(
     """
     vocabulary = broadcast_vocabulary(documents.sparkSession, tokenizer_path)
     texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
-    return texts.mapInArrow(partial(_cut, vocabulary, capacity, end_id), _PIECES)
+    return texts.mapInArrow(releasing(partial(_cut, vocabulary, capacity, end_id)), _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = 2**13) -> DataFrame:

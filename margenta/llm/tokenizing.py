@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from margenta.llm.arrays import binary_array, bounds_of, ranges, raw_values, run_starts
 
@@ -88,6 +89,9 @@ class ChunkEncoder:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        # The model's own word cache is never freed, so every task would leave one in its worker.
+        if isinstance(self._tokenizer.model, BPE):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._token_bytes = token_bytes
