@@ -1,8 +1,10 @@
 """Checks on the staged ledger as a table: schema, columns, budget rows, repeats and spikes."""
 
 import operator
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from margenta.schema import (
 )
 from margenta.sources.tables import read_ledger, read_spread, small_table, table_path
 
+# A task of the profile holds the distinct values among about this many cells of the table.
+_CELLS_PER_TASK = 2**21
+
 
 def require_ledger_schema(stage: DataFrame) -> None:
     """Fail unless the table has exactly the ledger's column names and types."""
@@ -66,20 +71,49 @@ def audit_budget_filter(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for place, column in enumerate(batch.columns):
+            values, uses = column.value_counts().flatten()
+            is_number, size = pa.types.is_floating(values.type), len(values)
+            yield pa.record_batch(
+                {
+                    "place": pa.repeat(pa.scalar(place, pa.int32()), size),
+                    "text": pa.nulls(size, pa.string()) if is_number else values.cast(pa.string()),
+                    "number": values if is_number else pa.nulls(size, pa.float64()),
+                    "uses": uses,
+                }
+            )
+
+
+def _count_values(table: DataFrame) -> DataFrame:
+    """``(place, text, number, uses)`` for each distinct value, null included, of each column.
+
+    Amounts seldom repeat, so combining a whole split before the shuffle would hold nearly all its
+    cells. Combining each batch is enough to keep a common value from flooding one task.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, table.count() * len(table.columns) // _CELLS_PER_TASK + 1)
+    cells = [name if kind == "string" else f"double({name})" for name, kind in table.dtypes]
+    return (
+        table.selectExpr(*cells)
+        .mapInArrow(_count_in_batches, "place int, text string, number double, uses bigint")
+        # Grouping normalises a double, so a shuffle on the number itself would be done again.
+        .withColumn("shard", F.expr(f"int(pmod(xxhash64(place, text, number), {tasks}))"))
+        .repartitionById(tasks, "shard")
+        .groupBy("shard", "place", "text", "number")
+        .agg(F.expr("sum(uses) AS uses"))
+        .drop("shard")
+    )
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, range and longest text of every text or numeric column.
 
-    One scan counts ``(column, value)`` pairs, so a column's values are spread over all tasks.
+    One scan counts ``(column, value)`` pairs, so a column's values are spread over all tasks. The
+    rows are counted first, to give a larger table more tasks rather than larger ones.
     """
-    cells = ", ".join(
-        f"{n}, {name}, double(NULL)" if kind == "string" else f"{n}, string(NULL), double({name})"
-        for n, (name, kind) in enumerate(table.dtypes)
-    )
-    values = (
-        table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (place, text, number)")
-        .groupBy("place", "text", "number")
-        .agg(F.expr("count(*) AS uses"))
-    )
+    values = _count_values(table)
     # These keep every column in the profile of an empty table.
     unused = [(place, 0) for place in range(len(table.columns))]
     placeholders = small_table(table.sparkSession, unused, "place int, uses bigint")
