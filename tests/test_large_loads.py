@@ -1,12 +1,14 @@
 """However large a load is, no task writes more than a fixed number of its rows."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from margenta.jobs.etl import LONG_TABLES, open_stage, run_etl
 from margenta.jobs.loading import load_costs
 from margenta.schema import COSTS_TABLE, MONTH_LABELS
 from margenta.sources.serving import ServingStore
-from tests.support import cost, frame
+from tests.support import cost, frame, sale
 
 
 def ledger_of(spark, templates, lines):
@@ -33,3 +35,25 @@ def test_a_large_load_from_one_split_is_written_by_several_tasks(spark, tmp_path
     load_costs(ledger_of(spark, [cost(1.0)], 50_000), store)
     assert_loaded(store.table(COSTS_TABLE), 50_000)
     assert largest_file(tmp_path) <= 2**19
+
+
+@pytest.fixture
+def short_runs(monkeypatch):
+    monkeypatch.setattr("margenta.jobs.loading._ROWS_PER_WRITER", 120, raising=False)
+
+
+@pytest.fixture
+def stage(spark, tmp_path):
+    ledger_of(spark, [cost(1.0), sale(2.0)], 25).write.parquet(f"{tmp_path}/ledger")
+    stage = open_stage(spark, f"{tmp_path}/staging")
+    stage.adopt_ledger(f"{tmp_path}/ledger")
+    return stage
+
+
+def test_each_run_of_the_job_writes_both_tables_in_runs(spark, tmp_path, stage, short_runs):
+    store = ServingStore(spark, tmp_path / "serving")
+    for _ in range(2):
+        run_etl(spark, f"{tmp_path}/landing", f"{tmp_path}/staging", store.root)
+    for name in LONG_TABLES:
+        assert_loaded(store.table(name), 25, loads=2)
+    assert largest_file(tmp_path / "serving") == 120
