@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from margenta.jobs.etl import LONG_TABLES, open_stage, run_etl
-from margenta.jobs.loading import load_costs
+from margenta.jobs.loading import NotNullError, append_months, load_costs
+from margenta.plans.ledger_reports import monthly_costs
 from margenta.schema import COSTS_TABLE, MONTH_LABELS
 from margenta.sources.serving import ServingStore
 from tests.support import cost, frame, sale
@@ -57,3 +58,14 @@ def test_each_run_of_the_job_writes_both_tables_in_runs(spark, tmp_path, stage,
     for name in LONG_TABLES:
         assert_loaded(store.table(name), 25, loads=2)
     assert largest_file(tmp_path / "serving") == 120
+
+
+def test_a_load_of_several_runs_is_refused_whole(spark, tmp_path, short_runs):
+    table = ServingStore(spark, tmp_path).table(COSTS_TABLE)
+    groups = monthly_costs(ledger_of(spark, [cost(1.0), cost(1.0, ano=None)], 30), long=False)
+    with pytest.raises(NotNullError, match="360 of 720"):
+        append_months(table, groups)
+    assert not list(tmp_path.rglob("*.parquet"))
+    append_months(table, groups.where("ano IS NOT NULL"))
+    assert_loaded(table, 30)
+    assert largest_file(tmp_path) == 120
