@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from margenta.jobs.etl import LONG_TABLES, open_stage, run_etl
+from margenta.jobs.etl import LONG_TABLES, load_stage, open_stage, run_etl
 from margenta.jobs.loading import NotNullError, append_months, load_costs
 from margenta.plans.ledger_reports import monthly_costs
 from margenta.schema import COSTS_TABLE, MONTH_LABELS
@@ -69,3 +69,14 @@ def test_a_load_of_several_runs_is_refused_whole(spark, tmp_path, short_runs):
     append_months(table, groups.where("ano IS NOT NULL"))
     assert_loaded(table, 30)
     assert largest_file(tmp_path) == 120
+
+
+def test_exposed_views_show_every_run_of_a_load(spark, tmp_path, stage, short_runs):
+    store = ServingStore(spark, tmp_path / "serving")
+    store.expose("loaded_in_runs")
+    try:
+        load_stage(stage, store)
+        assert [spark.table(f"loaded_in_runs.{name}").count() for name in LONG_TABLES] == [300, 300]
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS loaded_in_runs CASCADE")
+    assert largest_file(tmp_path / "serving") == 120
